@@ -49,9 +49,7 @@ def describe_domains(sightings: DataFrame, watchlist: Watchlist) -> DataFrame:
     closest = first_per_key(
         score_pairs(sightings, watchlist), ["domain"], [F.desc("threat_score"), "edit_dist", "brand_name"]
     )
-    known = first_seen.join(closest, "domain", "left").withColumn(
-        "has_lure", has_lure_word(F.col("domain"), watchlist.rules)
-    )
+    known = first_seen.join(closest, "domain", "left").withColumn("has_lure", has_lure_word(watchlist.rules))
     single = ", ".join(f"concat_ws('=', '{name}', {value})" for name, value in _TRAITS.items())
     words = "regexp_extract_all(replace(domain, coalesce(token, ''), '-'), '[a-z]+(?=.*[.])', 0)"
     return known.selectExpr(

@@ -68,7 +68,7 @@ def certificate_renewals(
         "domain",
         "certificate.cert_sha256",
         "position",
-        from_epoch_seconds(F.col("certificate.second")).alias("seen_at"),
+        from_epoch_seconds("certificate.second").alias("seen_at"),
         F.expr("previous.cert_sha256 AS previous_sha256"),
         F.expr("certificate.second - previous.second AS gap_seconds"),
         F.expr("certificate.issuer IS DISTINCT FROM previous.issuer AS issuer_changed"),
@@ -86,8 +86,8 @@ def indicator_validity_periods(alerts: DataFrame, slice_seconds: int = DAY) -> D
     within_slices = _merge_spans(by_start, F.floor(F.col("first") / slice_seconds))
     return _merge_spans(within_slices, F.lit(0)).select(
         "domain",
-        from_epoch_seconds(F.col("first")).alias("valid_from"),
-        from_epoch_seconds(F.col("last")).alias("valid_until"),
+        from_epoch_seconds("first").alias("valid_from"),
+        from_epoch_seconds("last").alias("valid_until"),
         "certificates",
     )
 

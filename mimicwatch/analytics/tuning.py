@@ -40,7 +40,7 @@ def prefilter_missed_alerts(messages: DataFrame, watchlist: Watchlist) -> DataFr
         F.bool_or("kept").alias("kept"),
         F.count_distinct(F.struct("cert_sha256")).alias("lost_alerts"),
     )
-    lost = score(counted.where("NOT kept"), watchlist.rules, watchlist.rules.alert_score)
+    lost = score(counted.where("NOT kept"), watchlist.rules)
     return lost.select(*PAIR_KEY, "attack_type", "threat_score", "lost_alerts")
 
 
@@ -120,7 +120,7 @@ def allowlist_suppressions(sightings: DataFrame, watchlist: Watchlist) -> DataFr
     hidden = materialize(covered.distinct())
     owned = flatten_allowlist(watchlist.brands).toDF("brand_name", "owned")
     would_alert = (
-        score(close_pairs(hidden, watchlist, rules.alert_score), rules, rules.alert_score)
+        score(close_pairs(hidden, watchlist, rules.alert_score), rules)
         .join(owned, "brand_name", "left")
         .groupBy("legit_domain", *PAIR_KEY)
         .agg(F.expr("count_if(endswith('.' || domain, '.' || owned)) = 0 AS is_foreign"))
@@ -165,7 +165,7 @@ def lure_word_candidates(
     tokens, domain = watchlist.scoring_tokens, F.col("domain")
     names = sightings.select("domain")
     branded = remove_allowlisted(tokens.matches(names, [without_hyphens(domain)]), watchlist)
-    flags = branded.select("domain", (~has_lure_word(domain, watchlist.rules)).alias("is_target"))
+    flags = branded.select("domain", (~has_lure_word(watchlist.rules)).alias("is_target"))
     domains = flags.union(names.selectExpr("domain", "false")).groupBy("domain")
 
     words = F.regexp_extract_all(domain, F.lit(rf"(?s)[a-z]{{{min_length},}}+(?=.*\.)"), 0)

@@ -1 +1,5 @@
-"""Column expressions: host names, times, JSON, binary fields, similarity and X.509."""
+"""Column expressions: host names, times, JSON, binary fields, similarity and X.509.
+
+Every step of an expression is a call into the JVM, and a large one takes longer to build than a
+small micro-batch takes to run. Expressions are immutable, so the package caches the large ones.
+"""

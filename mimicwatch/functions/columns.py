@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MAX_SEPARATE_SEARCHES = 20
+
 
 def once(value: Column) -> Column:
     """``value``, computed a single time per row however later steps use it.
@@ -21,6 +23,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def fields_once(struct: Column) -> Column:
+    """``once`` for a struct, giving a column per field."""
+    return F.inline(F.array(struct))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if one of the conditions holds; false if there are none."""
     conditions = list(conditions)
@@ -32,6 +39,15 @@ def any_word_pattern(words: Iterable[str]) -> str:
     return "|".join(re.escape(word) for word in sorted(words, key=len, reverse=True)) or "(?!)"
 
 
+def contains_any(text: Column, words: Sequence[str]) -> Column:
+    """Whether one of the words occurs in the text."""
+    # Separate searches are several times faster than a pattern, until the generated method
+    # grows too long for the JVM to compile.
+    if len(words) > _MAX_SEPARATE_SEARCHES:
+        return text.rlike(any_word_pattern(words))
+    return any_of(text.contains(word) for word in words)
+
+
 def substrings(text: Column, size: Column | int) -> Column:
     """All substrings of ``size`` characters, in order; none if the text is shorter."""
     size = F.lit(size)

@@ -11,21 +11,21 @@ from pyspark.sql import functions as F
 
 
 def as_string(value: Column) -> Column:
-    """The variant's text if it is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """The variant's text if it is a JSON string, the only type that can be cast to bytes."""
+    return value.try_cast("binary").cast("string")
 
 
-def string_at(document: Column, path: str) -> Column:
+def string_at(document: Column | str, path: str) -> Column:
     """The JSON string at a case-sensitive path."""
-    return as_string(F.try_variant_get(document, path, "variant"))
+    return F.try_variant_get(document, path, "binary").cast("string")
 
 
-def number_at(document: Column, path: str) -> Column:
-    """The JSON number at a case-sensitive path, as a double."""
-    value = F.try_variant_get(document, path, "variant")
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+def strings_at(document: Column | str, path: str) -> Column:
+    """The JSON array at a case-sensitive path; elements other than strings are null."""
+    return F.try_variant_get(document, path, "array<binary>").cast("array<string>")
 
 
-def strings_at(document: Column, path: str) -> Column:
-    """The JSON array at a case-sensitive path; elements other than strings are null."""
-    return F.transform(F.try_variant_get(document, path, "array<variant>"), as_string)
+def number_at(document: Column | str, path: str) -> Column:
+    """The JSON number at a case-sensitive path, as a double."""
+    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+    return F.when(~kind.isin("STRING", "BOOLEAN"), F.try_variant_get(document, path, "double"))

@@ -1,4 +1,6 @@
-"""Jaro-Winkler similarity (Winkler 1990), which Spark lacks, and a cheap upper bound on it."""
+"""Jaro-Winkler similarity (Winkler 1990), which Spark lacks, and a cheap test that spares most calls."""
+
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -19,33 +21,33 @@ def jaro_winkler(text: Column, token: Column) -> Column:
     return F.arrow_udf(jaro_winkler_batch, IntegerType())(text, token)
 
 
-def letter_mask(text: Column) -> Column:
-    """The set of a text's characters as 64 bits; characters may share a bit."""
-    return F.aggregate(
-        F.split(text, ""),
-        F.expr("0L"),
-        lambda mask, letter: mask.bitwiseOR(
-            F.call_function("shiftleft", F.expr("1L"), F.ascii(letter))
-        ),
+def letter_mask(column: str) -> Column:
+    """Which of the letters a to z occur in a text, as one bit each."""
+    letters = enumerate(string.ascii_lowercase)
+    return F.expr(" | ".join(f"(int(contains({column}, '{c}')) << {bit})" for bit, c in letters))
+
+
+def most_matches(length: Column, mask: Column, other_length: Column, other_mask: Column) -> Column:
+    """How many characters two texts can have in common, given their ``letter_mask``."""
+    return F.least(
+        length - F.bit_count(mask.bitwiseAND(F.bitwise_not(other_mask))),
+        other_length - F.bit_count(other_mask.bitwiseAND(F.bitwise_not(mask))),
     )
 
 
-def jaro_winkler_bound(
-    text: Column, text_mask: Column, token: Column, token_mask: Column
+def could_reach(
+    percent: int, matches: Column, length: Column, other_length: Column, same_initial: Column
 ) -> Column:
-    """A percentage that ``jaro_winkler`` never exceeds, computed without leaving the JVM.
+    """False if two texts with at most so many ``matches`` have a ``jaro_winkler`` below ``percent``.
 
-    A character that the other side lacks cannot match, and the prefix bonus needs equal first
-    characters. This rules out nearly all unrelated pairs.
+    It assumes that no character is out of order and, given equal initials, the full prefix bonus.
     """
-    text_length, token_length = F.length(text), F.length(token)
-    matches = F.least(
-        text_length - F.bit_count(text_mask.bitwiseAND(F.bitwise_not(token_mask))),
-        token_length - F.bit_count(token_mask.bitwiseAND(F.bitwise_not(text_mask))),
-    )
-    jaro = (F.try_divide(matches * (text_length + token_length), text_length * token_length) + 1) / 3
-    bonus = F.when(F.ascii(text) == F.ascii(token), _PREFIX_LENGTH * _PREFIX_WEIGHT).otherwise(0.0)
-    return F.coalesce(100 * (bonus + (1 - bonus) * jaro + _EPSILON), F.lit(0.0))
+
+    def with_bonus(bonus: float) -> Column:
+        jaro = (percent / 100 - 2 * _EPSILON - bonus) / (1 - bonus)
+        return matches * (length + other_length) >= (3 * jaro - 1) * length * other_length
+
+    return with_bonus(_PREFIX_LENGTH * _PREFIX_WEIGHT) & (with_bonus(0.0) | same_initial)
 
 
 def jaro_winkler_batch(texts: pa.Array, tokens: pa.Array) -> pa.Array:

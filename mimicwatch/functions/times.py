@@ -6,6 +6,8 @@ session's time zone. These helpers do not, so results are the same on every clus
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,9 +24,10 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
-def from_epoch_seconds(seconds: Column) -> Column:
+@cache
+def from_epoch_seconds(column: str) -> Column:
     """The time at whole seconds, halves away from zero; null for NaN or outside years 1-9999."""
-    seconds = seconds.cast("double")
+    seconds = F.col(column).cast("double")
     # Exact, and much cheaper than ``round``, which builds a decimal for every value.
     rounded = (seconds * 2).cast("bigint") - seconds.cast("bigint")
     in_range = (seconds > _FIRST_SECOND - 0.5) & (seconds < _LAST_SECOND + 0.5)

@@ -15,8 +15,11 @@ from mimicwatch.sources.warehouse import Warehouse
 
 
 def land_archive(warehouse: Warehouse, entries: DataFrame, watchlist: Watchlist) -> str:
-    """Land the archive's suspect messages in place of an earlier backfill; returns their folder."""
-    folder = f"{warehouse.landing}/backfill"
+    """Land the archive's suspect messages in place of an earlier backfill; returns their folder.
+
+    It is not the collectors' landing folder, so a streaming load does not pick them up again.
+    """
+    folder = warehouse.folder("backfill_landing")
     landing.write_message_batches(suspect_messages(entries, watchlist), folder, mode="overwrite")
     return folder
 
@@ -30,7 +33,8 @@ def rebuild_from_archive(
     """
     check_label(tlp)
     lines = landing.read_lines(warehouse.spark, land_archive(warehouse, entries, watchlist))
-    raw_rows(lines).write.parquet(warehouse.raw, mode="overwrite")
-    warehouse.domains.replace(domain_rows(extract_fields(warehouse.read_raw())))
+    loaded = warehouse.raw.replace(raw_rows(lines))
+    certificates = extract_fields(warehouse.raw.read(loaded))
+    warehouse.domains.replace(domain_rows(certificates), raw_version=loaded.version)
     refresh_alerts(warehouse, watchlist)
     publish_feed(warehouse.alerts.read(), warehouse.partner_export, tlp)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mimicwatch.functions.times import period_start, utc_now
+from mimicwatch.functions.times import MINUTE, period_start, utc_now
 from mimicwatch.operators.domains import (
     DOMAIN_KEY,
     dedup_domains,
@@ -13,8 +13,10 @@ from mimicwatch.operators.domains import (
     sighting_order,
 )
 from mimicwatch.operators.keys import lookup
+from mimicwatch.operators.messages import extract_fields
 from mimicwatch.sources.scratch import materialize
 from mimicwatch.sources.store import Table
+from mimicwatch.sources.warehouse import Warehouse
 
 
 def domain_rows(certificates: DataFrame) -> DataFrame:
@@ -34,6 +36,16 @@ def batched_domain_rows(certificates: DataFrame, arrival: str, period: int) -> D
     return _stamped(dedup_domains(sightings, within=["batch_start"]))
 
 
+def refresh_domains(warehouse: Warehouse) -> None:
+    """Append the names of the raw rows not consumed yet, deduplicated per minute of landing."""
+    source = warehouse.raw.head()
+    consumed = warehouse.domains.head().notes.get("raw_version", -1)
+    if source.version > consumed:
+        certificates = extract_fields(warehouse.raw.appended(consumed, source))
+        rows = batched_domain_rows(certificates, "landed_at", MINUTE)
+        warehouse.domains.append(rows, raw_version=source.version)
+
+
 def merge_domains(table: Table, load: DataFrame) -> DataFrame:
     """Merge ``domain_rows`` into the table so that each key keeps its earliest sighting.
 

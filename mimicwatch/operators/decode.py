@@ -7,11 +7,13 @@ merged at the end, when the kilobytes of base64 have shrunk to a few fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mimicwatch.functions.binary import from_base64, unsigned_at
-from mimicwatch.functions.columns import once
+from mimicwatch.functions.columns import fields_once, once
 from mimicwatch.functions.x509 import certificate_fields
 from mimicwatch.operators.messages import MESSAGE_COLUMNS, MESSAGE_TYPE
 from mimicwatch.operators.prefilter import with_suspect_hits
@@ -28,8 +30,8 @@ _HEADER_BYTES = 12
 _LENGTH_BYTES = 3
 
 
-def with_leaf(entries: DataFrame) -> DataFrame:
-    """Add ``ts_ms``, ``entry_type``, ``der_length``, the certificate ``der`` and its ``sha256``."""
+@cache
+def _leaf_steps() -> tuple[dict[str, Column], ...]:
     leaf, payload, size = F.col("_leaf"), F.col("_payload"), F.col("der_length")
     # The leaf of a precertificate holds only its unsigned body; the whole is in the extra data.
     located = F.when(
@@ -38,24 +40,28 @@ def with_leaf(entries: DataFrame) -> DataFrame:
     complete = F.col("ts_ms").isNotNull() & F.col("entry_type").isNotNull()
     complete &= size.between(1, F.length(payload) - _LENGTH_BYTES)
     return (
-        entries.withColumn("_leaf", once(from_base64(F.col("leaf_input"))))
-        .withColumns(
-            {
-                "ts_ms": unsigned_at(leaf, *_TIME_FIELD),
-                "entry_type": unsigned_at(leaf, *_TYPE_FIELD).cast("int"),
-            }
-        )
-        .withColumn("_payload", once(located))
-        .withColumn("der_length", unsigned_at(payload, 0, _LENGTH_BYTES).cast("int"))
-        .withColumn("der", once(F.when(complete, F.substring(payload, _LENGTH_BYTES + 1, size))))
-        .withColumn("sha256", F.sha2("der", 256))
-        .drop("_leaf", "_payload")
+        {"_leaf": once(from_base64(F.col("leaf_input")))},
+        {
+            "ts_ms": unsigned_at(leaf, *_TIME_FIELD),
+            "entry_type": unsigned_at(leaf, *_TYPE_FIELD).cast("int"),
+        },
+        {"_payload": once(located)},
+        {"der_length": unsigned_at(payload, 0, _LENGTH_BYTES).cast("int")},
+        {"der": once(F.when(complete, F.substring(payload, _LENGTH_BYTES + 1, size)))},
+        {"sha256": F.sha2("der", 256)},
     )
 
 
+def with_leaf(entries: DataFrame) -> DataFrame:
+    """Add ``ts_ms``, ``entry_type``, ``der_length``, the certificate ``der`` and its ``sha256``."""
+    for columns in _leaf_steps():
+        entries = entries.withColumns(columns)
+    return entries.drop("_leaf", "_payload")
+
+
 def with_certificate(entries: DataFrame) -> DataFrame:
     """``with_leaf``, plus the certificate's fields; ``serial`` is null where it does not parse."""
-    return with_leaf(entries).select("*", F.inline(F.array(certificate_fields(F.col("der")))))
+    return with_leaf(entries).select("*", fields_once(certificate_fields(F.col("der"))))
 
 
 def with_message(entries: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +28,26 @@ DOMAIN_COLUMNS = (
 )
 
 
+@cache
+def _name_parts() -> dict[str, Column]:
+    name = F.col("name")
+    return {
+        "domain": hostnames.bare_domain(name),
+        "tld": hostnames.last_label(F.lower(name)),
+        "is_wildcard": name.startswith("*."),
+    }
+
+
+@cache
+def _labels() -> tuple[Column, Column]:
+    label = hostnames.registered_label(F.col("domain"))
+    return label, hostnames.fold_homoglyphs(F.col("registered_sld"))
+
+
 def with_labels(rows: DataFrame) -> DataFrame:
     """Add the ``domain``'s second-last label, ``registered_sld``, and its folded ``sld_norm``."""
-    labelled = rows.withColumn("registered_sld", hostnames.registered_label(F.col("domain")))
-    return labelled.withColumn("sld_norm", hostnames.fold_homoglyphs(F.col("registered_sld")))
+    label, folded = _labels()
+    return rows.withColumn("registered_sld", label).withColumn("sld_norm", folded)
 
 
 def normalize_domains(certificates: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -39,22 +56,15 @@ def normalize_domains(certificates: DataFrame, carry: Sequence[str] = ()) -> Dat
     ``certificates`` has the typed fields that ``operators.messages`` gives. The columns named in
     ``carry`` are kept too.
     """
-    name = F.col("name")
-    names = certificates.withColumn("name", F.explode("all_domains")).where(name.isNotNull())
-    parsed = names.withColumns(
-        {
-            "domain": hostnames.bare_domain(name),
-            "tld": hostnames.last_label(F.lower(name)),
-            "is_wildcard": name.startswith("*."),
-        }
-    )
-    return with_labels(parsed).select(*carry, *DOMAIN_COLUMNS)
-
-
-def sighting_order() -> list[Column]:
+    names = certificates.selectExpr("*", "explode(all_domains) AS name").where("name IS NOT NULL")
+    return with_labels(names.withColumns(_name_parts())).select(*carry, *DOMAIN_COLUMNS)
+
+
+@cache
+def sighting_order() -> tuple[Column, ...]:
     """Earliest first. The rest only settles ties, so that reruns keep the same row."""
     others = ("ct_log", "issuer", "not_before", "not_after", "tld")
-    return [F.asc_nulls_last("seen_at"), F.desc("is_wildcard"), *map(F.asc_nulls_last, others)]
+    return F.asc_nulls_last("seen_at"), F.desc("is_wildcard"), *map(F.asc_nulls_last, others)
 
 
 def dedup_domains(sightings: DataFrame, within: Sequence[str] = ()) -> DataFrame:

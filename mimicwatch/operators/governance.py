@@ -43,7 +43,8 @@ def steps_to_internal(role_edges: DataFrame) -> DataFrame:
     """Each internal ``role_name`` with the fewest inheritance ``steps`` that make it so."""
     heirs = role_edges.selectExpr("inherits AS src", "role_name AS dst")
     origin = role_edges.sparkSession.range(1, numPartitions=1)
-    found = nearest_seeds(heirs, origin.select(F.lit(INTERNAL_ROLE).alias("node")))
+    role = F.lit(INTERNAL_ROLE)
+    found = nearest_seeds(heirs, origin.select(role.alias("node"), role.alias("seed")))
     return found.selectExpr("node AS role_name", "steps")
 
 

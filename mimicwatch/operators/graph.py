@@ -6,6 +6,7 @@ folder, so plans stay short and a lost executor costs one pass at most.
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -20,6 +21,8 @@ from mimicwatch.sources.scratch import Scratch
 
 # How many edges a task may hold in memory at a time.
 EDGES_PER_TASK = 500_000
+# The levels of a search by joins are merged into one table this often, to keep its plan short.
+_STEPS_PER_MERGE = 8
 
 
 def edges_by_shared_key(members: DataFrame, node: str, key: str) -> DataFrame:
@@ -38,12 +41,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges share a task, which finishes compact groups in the first pass.
     """
     scratch = Scratch(edges.sparkSession, "components")
-    links = edges.select("src", "dst")
+    links, size = scratch.keep_counting(edges.select("src", "dst"))
     while True:
-        contracted = links.hint("rebalance", "src").mapInArrow(
+        # The fuller a task, the more it can contract.
+        tasks = size // edges_per_task + 1
+        contracted = links.hint("rebalance", tasks, "src").mapInArrow(
             lambda batches: _contract(batches, edges_per_task), links.schema
         )
-        links = scratch.keep(contracted)
+        links, size = scratch.keep_counting(contracted)
         if _are_stars(links):
             roots = links.select("dst", "dst").distinct()
             return links.union(roots).toDF("node", "component")
@@ -57,31 +62,32 @@ def nearest_seeds(
 ) -> DataFrame:
     """For each ``node`` reachable from the seeds, its fewest ``steps`` and smallest such ``seed``.
 
-    Edges are directed, and ``seeds`` has the column ``node``. A search by joins needs a pass per
-    step, however few edges it concerns. So the graph is split into components first: those that
-    fit a task are searched side by side in a single pass, and only larger ones step by step.
+    Edges are directed. ``seeds`` places each ``seed`` on a ``node``, at most one per node.
+
+    A search by joins needs a pass per step, however few edges it concerns. So the graph is split
+    into components first: those that fit a task are searched side by side in a single pass, and
+    only larger ones step by step.
     """
     scratch = Scratch(edges.sparkSession, "search")
-    edges = scratch.keep(edges.select("src", "dst"))
-    seeds = seeds.select("node")
-    components = connected_components(edges, edges_per_task).toDF("dst", "component")
-
-    # An edge without a source marks a seed.
-    marked = lookup(edges.union(seeds.selectExpr("NULL", "node")), components, ["dst"])
-    sizes = marked.groupBy("component").agg(
-        F.count("*").alias("size"), F.count("src").alias("edges")
+    # A seed is kept as an edge without a source.
+    graph = scratch.keep(
+        seeds.selectExpr("string(NULL) AS src", "node AS dst", "seed").union(
+            edges.selectExpr("src", "dst", "NULL")
+        )
     )
-    seeded = lookup(marked, sizes.where("edges < size"), ["component"])
+    components = connected_components(graph.where("src IS NOT NULL"), edges_per_task)
+    placed = lookup(graph, components.toDF("dst", "component"), ["dst"], "left")
+    placed = placed.withColumn("component", F.coalesce("component", "dst"))
+    sizes = placed.groupBy("component").agg(F.count("*").alias("size"), F.count("seed").alias("seeds"))
     is_large = F.col("size") > edges_per_task
-    seeded, large_rows = scratch.keep_counting(seeded, is_large)
+    seeded, large_rows = scratch.keep_counting(
+        lookup(placed, sizes.where("seeds > 0"), ["component"]), is_large
+    )
 
-    found = seeds.selectExpr("node", "0 AS steps", "node AS seed")
-    small = seeded.where(~is_large).select("component", "src", "dst")
+    small = seeded.where(~is_large).select("component", *graph.columns)
     ordered = small.repartition("component").sortWithinPartitions("component")
-    found = found.union(ordered.mapInArrow(_search_components, "node string, steps int, seed string"))
-    if large_rows:
-        found = found.union(_search_by_joins(seeded.where(is_large), scratch))
-    return found.distinct()
+    found = ordered.mapInArrow(_search_components, "node string, steps int, seed string")
+    return found.union(_search_by_joins(seeded.where(is_large), scratch)) if large_rows else found
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -149,12 +155,15 @@ def _search_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _breadth_first(edges: pa.RecordBatch) -> pa.RecordBatch:
-    onward = defaultdict(list)
-    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
-        onward[src].append(dst)
+    onward, starts = defaultdict(list), []
+    for src, dst, seed in zip(*(edges[column].to_pylist() for column in ("src", "dst", "seed"))):
+        if src is None:
+            starts.append((seed, dst))
+        else:
+            onward[src].append(dst)
     # Starting from sorted seeds keeps every level sorted by seed, so the first visit is the best.
-    visited = set(onward[None])
-    queue = [(seed, 0, seed) for seed in sorted(visited)]
+    queue = [(node, 0, seed) for seed, node in sorted(starts)]
+    visited = {node for _, node in starts}
     for node, steps, seed in queue:
         for neighbour in onward[node]:
             if neighbour not in visited:
@@ -164,15 +173,15 @@ def _breadth_first(edges: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(queue, found))
 
 
-def _search_by_joins(marked: DataFrame, scratch: Scratch) -> DataFrame:
-    found = marked.where("src IS NULL").selectExpr("dst AS node", "0 AS steps", "dst AS seed")
-    onward = marked.selectExpr("src AS node", "dst")
-    steps = 0
-    while True:
-        frontier = found.where(F.col("steps") == steps)
-        reached = frontier.join(onward, "node").selectExpr("dst", "steps + 1", "seed")
-        best = found.union(reached).groupBy("node").agg(F.expr("min(struct(steps, seed)) AS best"))
-        steps += 1
-        found, fresh = scratch.keep_counting(best.select("node", "best.*"), F.col("steps") == steps)
-        if not fresh:
+def _search_by_joins(graph: DataFrame, scratch: Scratch) -> DataFrame:
+    onward = graph.selectExpr("src AS node", "dst")
+    found = frontier = scratch.keep(graph.where("src IS NULL").selectExpr("dst AS node", "0 AS steps", "seed"))
+    for steps in itertools.count(1):
+        offers = frontier.join(onward, "node").groupBy("dst").agg(F.lit(steps), F.min("seed"))
+        fresh = offers.toDF(*found.columns).join(found, "node", "left_anti")
+        frontier, size = scratch.keep_counting(fresh)
+        if not size:
             return found
+        found = found.union(frontier)
+        if steps % _STEPS_PER_MERGE == 0:
+            found = scratch.keep(found)

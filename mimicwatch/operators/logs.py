@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mimicwatch.functions.columns import any_word_pattern
+from mimicwatch.functions.columns import contains_any
 from mimicwatch.functions.json_values import as_string
 from mimicwatch.operators.decode import ENTRY_COLUMNS
 from mimicwatch.operators.keys import top_per_key
@@ -27,7 +27,7 @@ def log_catalog(log_lists: DataFrame, polling: Polling = Polling()) -> DataFrame
         description = F.lower(as_string(log["description"]))
         return (
             F.map_contains_key(log["state"], "usable")
-            & description.rlike(any_word_pattern(polling.log_families))
+            & contains_any(description, polling.log_families)
             & as_string(log["url"]).isNotNull()
         )
 

@@ -11,13 +11,13 @@ import hashlib
 import json
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from mimicwatch.functions.columns import any_of, any_word_pattern, set_digest, substrings
+from mimicwatch.functions.columns import any_of, once, set_digest, substrings
 
 INLINE_LIMIT = 500
 _FRAGMENT_LENGTH = 4
@@ -52,6 +52,19 @@ class TermList:
             return hashlib.sha256(json.dumps(self._constants).encode()).hexdigest()
         return self.table.agg(set_digest(*self.table.columns)).first()[0]
 
+    def with_every_term(self, rows: DataFrame, computed: Sequence[str] = ()) -> DataFrame:
+        """Repeat each row for every row of the list; ``computed`` names the costly columns."""
+        if self.is_short:
+            # Generated code computes a column where it is first used. Naming it in a test that
+            # always holds has it computed once per row, ahead of the loop over the list.
+            always = F.expr(f"hash({', '.join(['0', *computed])}) % 1 = 0")
+            terms = _constant(self._constants, ArrayType(self._frame.schema))
+            return rows.select("*", F.inline(F.when(always, terms)))
+        lanes = rows.sparkSession.sparkContext.defaultParallelism
+        copies = self.table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        dealt = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
+        return dealt.join(copies, "_lane").drop("_lane")
+
 
 class DomainList(TermList):
     """Domains, in the column ``legit_domain``, that each cover themselves and their subdomains."""
@@ -76,7 +89,7 @@ class DomainList(TermList):
                 rows = rows.join(level, suffix == covers[depth], "left")
         deepest_first = [covers[depth] for depth in sorted(covers, reverse=True)]
         longest = F.coalesce(*deepest_first, F.lit(None).cast("string"))
-        return rows.withColumn("legit_domain", longest).drop(*[f"_cover_{d}" for d in covers])
+        return rows.withColumn("legit_domain", once(longest)).drop(*[f"_cover_{d}" for d in covers])
 
 
 class TokenList(TermList):
@@ -95,86 +108,58 @@ class TokenList(TermList):
         inline_limit: int = INLINE_LIMIT,
     ):
         self._max_distance = max_distance
-        count = max_distance + 1
-        self._pieces = [f"_piece_{number}" for number in range(count)]
+        self._pieces = _piece_names(max_distance)
+        count = len(self._pieces)
         cuts = [f"int(length(token) * {number} div {count})" for number in range(count + 1)]
         prepared = frame.selectExpr(
             "*",
             f"length(token) >= {min_fuzzy_length} AS _fuzzy",
             "length(token) AS _length",
             *[
-                f"substring(token, {start} + 1, {end} - {start}) AS {piece}"
+                f"substring(left(token, {end}), {start} + 1) AS {piece}"
                 for piece, start, end in zip(self._pieces, cuts, cuts[1:])
             ],
         )
-        self._helpers = ["_fuzzy", "_length", *self._pieces]
         super().__init__(prepared, inline_limit)
 
     def matches(
         self, rows: DataFrame, texts: Sequence[Column], label: Column | None = None
     ) -> DataFrame:
         """Pair each row with every token that is in one of ``texts`` or close to ``label``."""
-        probe = {f"_text_{number}": text for number, text in enumerate(texts)}
-        texts = [F.col(name) for name in probe]
-        probe["_label"] = F.lit(None).cast("string") if label is None else label
-        label = F.col("_label")
-        rows = rows.withColumns(probe).withColumn("_label_length", F.length(label))
-        inside = any_of(text.contains(F.col("token")) for text in texts)
-        close = self._is_close(label, F.col("_label_length"), F.col)
+        label = F.expr("string(NULL)") if label is None else label
+        names = [f"_text_{number}" for number in range(len(texts))]
+        probe = {**dict(zip(names, texts)), "_label": label, "_label_length": F.length(label)}
+        rows = rows.withColumns(probe)
+        inside = F.expr(" OR ".join(f"contains({name}, token)" for name in names))
+        close = _row_is_close(self._max_distance)
         if self.is_short:
-            found = self._with_constants(rows, [*probe, "_label_length"]).where(inside | close)
+            found = self.with_every_term(rows, computed=list(probe)).where(inside | close)
         else:
             # A pair may share several fragments; it is kept for its first reason to match only.
-            whole = self._whole_pieces(label, F.col)
+            whole = _whole_pieces(F.col("_label"), F.col, self._max_distance)
             first_piece = F.coalesce(*[F.when(test, number) for number, test in enumerate(whole)])
             reason = F.when(inside, -1).when(close, first_piece)
-            found = self._sharing_a_fragment(rows, texts, label).where(F.col("_reason") == reason)
-        return found.drop(*probe, "_label_length", "_reason", *self._helpers)
-
-    def with_every_token(self, rows: DataFrame, computed: Sequence[str] = ()) -> DataFrame:
-        """Repeat each row for every token; ``computed`` names costly columns of the rows."""
-        if self.is_short:
-            return self._with_constants(rows, computed).drop(*self._helpers)
-        lanes = rows.sparkSession.sparkContext.defaultParallelism
-        copies = self.table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        dealt = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
-        return dealt.join(copies, "_lane").drop("_lane", *self._helpers)
+            found = self._sharing_a_fragment(rows, names).where(F.col("_reason") == reason)
+        return found.drop(*probe, "_reason", "_fuzzy", "_length", *self._pieces)
 
     def occurs_in(self, text: Column) -> Column:
         """Whether a token of a short list is a substring of the text."""
-        return text.rlike(any_word_pattern(row["token"] for row in self._constants))
+        tokens = _constant([row["token"] for row in self._constants], "array<string>")
+        return F.exists(tokens, lambda token: F.contains(text, token))
 
     def is_close_to(self, label: Column) -> Column:
         """Whether a token of a short list is within the edit distance of the label."""
-        return F.exists(
-            self._literal(), lambda row: self._is_close(label, F.length(label), row.getField)
-        )
-
-    def _literal(self) -> Column:
-        return F.from_json(F.lit(json.dumps(self._constants)), ArrayType(self._frame.schema))
-
-    def _with_constants(self, rows: DataFrame, computed: Sequence[str]) -> DataFrame:
-        # Generated code computes a column where it is first used. Mentioning the costly ones
-        # here has them computed once per row, ahead of the loop over the tokens.
-        mention = F.hash(*computed).cast("bigint") < 2**32 if computed else F.lit(True)
-        return rows.select("*", F.inline(F.when(mention, self._literal())))
-
-    def _whole_pieces(self, label: Column, field: Callable[[str], Column]) -> list[Column]:
-        first, *others = (field(piece) for piece in self._pieces)
-        middle = [label.contains(piece) for piece in others[:-1]]
-        return [label.startswith(first), *middle, *map(label.endswith, others[-1:])]
-
-    def _is_close(self, label: Column, length: Column, field: Callable[[str], Column]) -> Column:
-        return (
-            field("_fuzzy")
-            & (F.abs(length - field("_length")) <= self._max_distance)
-            & any_of(self._whole_pieces(label, field))
-            & (F.levenshtein(label, field("token"), self._max_distance) >= 0)
-        )
+        distance = self._max_distance
+        fuzzy = [row for row in self._constants if row["_fuzzy"]]
+        longest = max((row["_length"] for row in fuzzy), default=0)
+        by_length = [
+            [row for row in fuzzy if abs(row["_length"] - length) <= distance]
+            for length in range(longest + distance + 1)
+        ]
+        fitting = F.get(_constant(by_length, ArrayType(ArrayType(self._frame.schema))), F.length(label))
+        return F.exists(fitting, lambda row: _is_close(label, row.getField, distance))
 
-    def _sharing_a_fragment(
-        self, rows: DataFrame, texts: Sequence[Column], label: Column
-    ) -> DataFrame:
+    def _sharing_a_fragment(self, rows: DataFrame, texts: Sequence[str]) -> DataFrame:
         """Join rows to the tokens whose start is in a text, or a piece's start in the label.
 
         The key is a fragment and a scope: -1 for texts, the length of the label for labels.
@@ -187,21 +172,48 @@ class TokenList(TermList):
             fragment = F.substring(needle, 1, _FRAGMENT_LENGTH)
             return F.struct(F.lit(reason).alias("_reason"), key(scope, fragment).alias("_key"))
 
-        def keys(scope: Column, text: Column, size: int) -> Column:
-            return F.transform(substrings(text, size), lambda fragment: key(scope, fragment))
+        def keys(scope: Column, text: str, size: int) -> Column:
+            return F.transform(substrings(F.col(text), size), lambda part: key(scope, part))
 
         entries = [entry(-1, F.lit(-1), "token")] + [
             entry(number, F.col("_length") + change, piece)
             for number, piece in enumerate(self._pieces)
             for change in range(-self._max_distance, self._max_distance + 1)
         ]
-        index = self.table.select("*", F.inline(F.array(*entries))).where("_reason < 0 OR _fuzzy")
+        index = self.table.select("*", F.inline(F.array(*entries)))
+        index = index.where("_reason < 0 OR (_fuzzy AND _key.scope >= 0)")
         probes = [F.array()]
         kinds = index.selectExpr("_reason < 0", "length(_key.fragment)").distinct().collect()
         for in_texts, size in kinds:
             if in_texts:
                 probes += [keys(F.lit(-1), text, size) for text in texts]
             else:
-                probes.append(keys(F.length(label), label, size))
+                probes.append(keys(F.col("_label_length"), "_label", size))
         probing = rows.withColumn("_key", F.explode(F.array_distinct(F.concat(*probes))))
         return probing.join(index, "_key").drop("_key")
+
+
+def _constant(value: list, schema: ArrayType | str) -> Column:
+    """A nested literal, sent to the JVM in one call and folded there when the plan is optimised."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def _piece_names(max_distance: int) -> list[str]:
+    return [f"_piece_{number}" for number in range(max_distance + 1)]
+
+
+def _whole_pieces(label: Column, field: Callable[[str], Column], max_distance: int) -> list[Column]:
+    """For each piece of a token, the test that it stands unchanged in the label."""
+    tests = [F.startswith, *[F.contains] * (max_distance - 1), F.endswith]
+    return [test(label, field(piece)) for test, piece in zip(tests, _piece_names(max_distance))]
+
+
+def _is_close(label: Column, field: Callable[[str], Column], max_distance: int) -> Column:
+    within_reach = F.levenshtein(label, field("token"), max_distance) >= 0
+    return any_of(_whole_pieces(label, field, max_distance)) & within_reach
+
+
+@cache
+def _row_is_close(max_distance: int) -> Column:
+    fits = F.expr(f"_fuzzy AND abs(_label_length - _length) <= {max_distance}")
+    return fits & _is_close(F.col("_label"), F.col, max_distance)

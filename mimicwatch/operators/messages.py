@@ -73,7 +73,7 @@ def raw_rows(lines: DataFrame) -> DataFrame:
 
 def extract_fields(raw: DataFrame) -> DataFrame:
     """Replace the variant ``v`` by typed certificate fields; what is missing or mistyped is null."""
-    message, leaf = F.col("v"), "$.data.leaf_cert"
+    leaf = "$.data.leaf_cert"
     times = {
         "not_before": f"{leaf}.not_before",
         "not_after": f"{leaf}.not_after",
@@ -81,14 +81,14 @@ def extract_fields(raw: DataFrame) -> DataFrame:
     }
     fields = raw.withColumns(
         {
-            "cert_sha256": string_at(message, f"{leaf}.sha256"),
-            "issuer": string_at(message, f"{leaf}.issuer.O"),
-            **{name: number_at(message, path) for name, path in times.items()},
-            "ct_log": string_at(message, "$.data.source.name"),
-            "all_domains": strings_at(message, f"{leaf}.all_domains"),
+            "cert_sha256": string_at("v", f"{leaf}.sha256"),
+            "issuer": string_at("v", f"{leaf}.issuer.O"),
+            **{name: number_at("v", path) for name, path in times.items()},
+            "ct_log": string_at("v", "$.data.source.name"),
+            "all_domains": strings_at("v", f"{leaf}.all_domains"),
         }
     )
-    return fields.withColumns({name: from_epoch_seconds(F.col(name)) for name in times}).drop("v")
+    return fields.withColumns({name: from_epoch_seconds(name) for name in times}).drop("v")
 
 
 def typed_fields(messages: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def typed_fields(messages: DataFrame) -> DataFrame:
         {"sha256": "cert_sha256", "seen": "seen_at", "log_name": "ct_log"}
     )
     times = ("not_before", "not_after", "seen_at")
-    return renamed.withColumns({name: from_epoch_seconds(F.col(name)) for name in times})
+    return renamed.withColumns({name: from_epoch_seconds(name) for name in times})
 
 
 def with_rejection_reasons(messages: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def with_rejection_reasons(messages: DataFrame) -> DataFrame:
         "names": (F.size(names) > 0) & F.forall(names, lambda name: name.contains(".")),
         "issuer": F.col("issuer") != "",
         "validity": F.col("not_before") <= F.col("not_after"),
-        "seen": from_epoch_seconds(F.col("seen")).isNotNull(),
+        "seen": from_epoch_seconds("seen").isNotNull(),
         "log": F.col("log_name") != "",
     }
     broken = [F.when(met, None).otherwise(reason) for reason, met in requirements.items()]

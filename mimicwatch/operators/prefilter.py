@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,18 +50,13 @@ def with_suspect_hits(messages: DataFrame, watchlist: Watchlist) -> DataFrame:
     if not keywords.is_short:
         return _with_joined_hits(messages, watchlist)
 
-    def passes(name: Column) -> Column:
-        return F.exists(F.array(bare_domain(name)), bare_passes)
-
-    def bare_passes(bare: Column) -> Column:
-        # Each one-element array gives a value a name, so that it is computed only once.
-        return keywords.occurs_in(bare) | F.exists(
-            F.array(squash(bare)),
-            lambda squashed: ((squashed != bare) & keywords.occurs_in(squashed))
-            | F.exists(F.array(main_label(squashed)), lambda label: keywords.is_close_to(label)),
-        )
+    def passes(forms: Column) -> Column:
+        bare, squashed = forms["d"], forms["dn"]
+        in_squashed = (squashed != bare) & keywords.occurs_in(squashed)
+        return keywords.occurs_in(bare) | in_squashed | keywords.is_close_to(forms["sldn"])
 
-    return messages.withColumn("hits", once(F.coalesce(F.filter("all_domains", passes), F.array())))
+    hits = F.filter(_forms_of_all_names(), passes)["name"]
+    return messages.withColumn("hits", once(F.coalesce(hits, F.array())))
 
 
 def prefilter_certificates(messages: DataFrame, watchlist: Watchlist) -> DataFrame:
@@ -67,6 +64,14 @@ def prefilter_certificates(messages: DataFrame, watchlist: Watchlist) -> DataFra
     return with_suspect_hits(messages, watchlist).where("size(hits) > 0")
 
 
+@cache
+def _forms_of_all_names() -> Column:
+    """``all_domains`` as structs of each name and its forms, built in steps to compute each once."""
+    bare = F.transform("all_domains", lambda n: F.struct(n.alias("name"), bare_domain(n).alias("d")))
+    squashed = F.transform(bare, lambda forms: forms.withField("dn", squash(forms["d"])))
+    return F.transform(squashed, lambda forms: forms.withField("sldn", main_label(forms["dn"])))
+
+
 def _with_joined_hits(messages: DataFrame, watchlist: Watchlist) -> DataFrame:
     keyed = messages.withColumn("_list", F.sha2(F.to_json("all_domains"), 256))
     names = keyed.select("_list", F.posexplode("all_domains").alias("position", "name"))

@@ -7,12 +7,14 @@ and only they are sent to Python for their Jaro-Winkler similarity.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mimicwatch.functions.columns import any_word_pattern, once
+from mimicwatch.functions.columns import contains_any, fields_once
 from mimicwatch.functions.hostnames import without_hyphens
-from mimicwatch.functions.similarity import jaro_winkler, jaro_winkler_bound, letter_mask
+from mimicwatch.functions.similarity import could_reach, jaro_winkler, letter_mask, most_matches
 from mimicwatch.operators.domains import dedup_domains
 from mimicwatch.operators.keys import first_per_key
 from mimicwatch.operators.watchlist import Watchlist
@@ -24,6 +26,7 @@ PAIR_COLUMNS = (*PAIR_KEY, "token", "registered_sld", "sld_norm")
 SCORE_COLUMNS = ("edit_dist", "jw_sim", "attack_type", "threat_score", "severity")
 ALERT_COLUMNS = (*PAIR_KEY, "cert_sha256", "issuer", "seen_at", "not_before", "tld", *SCORE_COLUMNS)
 QUEUE_COLUMNS = ("severity", "attack_type", *PAIR_KEY, "threat_score", "issuer", "seen_at")
+_TOKEN_SHAPE = ("token_size", "token_mask")
 
 
 def remove_allowlisted(domains: DataFrame, watchlist: Watchlist) -> DataFrame:
@@ -34,24 +37,30 @@ def remove_allowlisted(domains: DataFrame, watchlist: Watchlist) -> DataFrame:
 
 def brand_pairs(domains: DataFrame, watchlist: Watchlist) -> DataFrame:
     """Repeat each row for every brand, adding ``brand_name`` and its ``token``."""
-    return watchlist.scoring_tokens.with_every_token(domains).drop("token_mask")
+    return watchlist.token_shapes.with_every_term(domains).drop(*_TOKEN_SHAPE)
 
 
 def close_pairs(domains: DataFrame, watchlist: Watchlist, min_score: int) -> DataFrame:
     """The ``brand_pairs`` that may resemble the brand and reach ``min_score``; none is lost."""
-    rules, tokens = watchlist.rules, watchlist.scoring_tokens
-    compact, label, token = without_hyphens(F.col("domain")), F.col("sld_norm"), F.col("token")
-    if min_score > rules.best_distant_score:
-        return tokens.matches(domains, [compact], label).drop("token_mask")
+    compact = without_hyphens(F.col("domain"))
+    if min_score > watchlist.rules.best_distant_score:
+        return watchlist.scoring_tokens.matches(domains, [compact], F.col("sld_norm"))
+
+    shape = {"_compact": compact, "_size": F.length("sld_norm"), "_mask": letter_mask("sld_norm")}
+    pairs = watchlist.token_shapes.with_every_term(domains.withColumns(shape), computed=list(shape))
+    return pairs.where(_may_resemble(watchlist.rules)).drop(*shape, *_TOKEN_SHAPE)
+
 
-    forms = {"_compact": compact, "_mask": letter_mask(label)}
-    pairs = tokens.with_every_token(domains.withColumns(forms), computed=[*forms, "sld_norm"])
-    bound = jaro_winkler_bound(label, F.col("_mask"), token, F.col("token_mask"))
-    return pairs.where(
-        F.col("_compact").contains(token)
-        | (bound >= rules.min_similarity)
-        | (F.levenshtein(label, token, rules.max_edit_distance) >= 0)
-    ).drop(*forms, "token_mask")
+@cache
+def _may_resemble(rules: Rules) -> Column:
+    """Rules out the pairs that have too few letters in common to be close or similar."""
+    label, token, size, token_size = map(F.col, ("sld_norm", "token", "_size", "token_size"))
+    common = most_matches(size, F.col("_mask"), token_size, F.col("token_mask"))
+    could_be_close = F.greatest(size, token_size) - common <= rules.max_edit_distance
+    is_close = could_be_close & (F.levenshtein(label, token, rules.max_edit_distance) >= 0)
+    same_initial = F.left(label, F.lit(1)) == F.left(token, F.lit(1))
+    could_be_similar = could_reach(rules.min_similarity, common, size, token_size, same_initial)
+    return F.col("_compact").contains(token) | is_close | could_be_similar
 
 
 def candidate_pairs(
@@ -62,21 +71,22 @@ def candidate_pairs(
     return remove_allowlisted(close_pairs(domains, watchlist, min_score), watchlist)
 
 
-def has_lure_word(domain: Column, rules: Rules) -> Column:
-    """Whether a lure word occurs anywhere in the domain, even inside another word."""
-    return domain.rlike(any_word_pattern(rules.lure_words))
+@cache
+def has_lure_word(rules: Rules) -> Column:
+    """Whether a lure word occurs anywhere in the ``domain``, even inside another word."""
+    return contains_any(F.col("domain"), rules.lure_words)
 
 
 def pair_features(pairs: DataFrame, rules: Rules) -> DataFrame:
     """Add the four measures of resemblance between a domain and a brand's token."""
-    domain, label, token = F.col("domain"), F.col("sld_norm"), F.col("token")
-    return pairs.select(
-        "*",
+    label, token = F.col("sld_norm"), F.col("token")
+    features = F.struct(
         F.levenshtein(label, token).alias("edit_dist"),
-        once(jaro_winkler(label, token)).alias("jw_sim"),
-        without_hyphens(domain).contains(token).alias("contains_brand"),
-        has_lure_word(domain, rules).alias("has_combo_term"),
+        jaro_winkler(label, token).alias("jw_sim"),
+        F.contains(without_hyphens(F.col("domain")), token).alias("contains_brand"),
+        has_lure_word(rules).alias("has_combo_term"),
     )
+    return pairs.select("*", fields_once(features))
 
 
 def is_lookalike() -> Column:
@@ -84,38 +94,63 @@ def is_lookalike() -> Column:
     return F.expr("sld_norm != registered_sld AND edit_dist <= 1")
 
 
-def score(pairs: DataFrame, rules: Rules, min_score: int = 0) -> DataFrame:
-    """The pairs that resemble their brand and reach ``min_score``, with features and verdict."""
-    brand, lure, distance = F.col("contains_brand"), F.col("has_combo_term"), F.col("edit_dist")
-    typo = distance.between(1, rules.max_edit_distance)
-    similar = F.col("jw_sim") >= rules.min_similarity
-    signals = [
-        (brand, rules.brand_points),
-        (lure, rules.lure_points),
-        (typo, rules.typo_points - rules.points_lost_per_edit * distance),
-        (is_lookalike(), rules.lookalike_points),
-        (similar, rules.similarity_points),
-    ]
-    points = sum(present.cast("int") * worth for present, worth in signals)
-    attack_type = (
-        F.when(brand, F.when(lure, "COMBOSQUATTING").otherwise("BRAND_ABUSE"))
-        .when(typo, "TYPOSQUATTING")
+@cache
+def resembles(rules: Rules) -> Column:
+    """Whether a pair's features show any likeness to the brand."""
+    is_close = F.col("edit_dist") <= rules.max_edit_distance
+    return F.col("contains_brand") | is_close | (F.col("jw_sim") >= rules.min_similarity)
+
+
+@cache
+def attack_type(rules: Rules) -> Column:
+    """The technique that a pair's features point to."""
+    with_brand = F.when(F.col("has_combo_term"), "COMBOSQUATTING").otherwise("BRAND_ABUSE")
+    distance = F.col("edit_dist")
+    return (
+        F.when(F.col("contains_brand"), with_brand)
+        .when(distance.between(1, rules.max_edit_distance), "TYPOSQUATTING")
         .when(is_lookalike() & (distance == 0), "HOMOGLYPH")
         .otherwise("FUZZY_MATCH")
     )
-    total = F.col("threat_score")
-    severity = (
-        F.when(total >= rules.critical_score, "CRITICAL")
-        .when(total >= rules.high_score, "HIGH")
+
+
+@cache
+def threat_score(rules: Rules) -> Column:
+    """The capped sum of the points for each signal that a pair's features show."""
+    distance = F.col("edit_dist")
+    typo_points = rules.typo_points - rules.points_lost_per_edit * distance
+    signals = [
+        (F.col("contains_brand"), rules.brand_points),
+        (F.col("has_combo_term"), rules.lure_points),
+        (distance.between(1, rules.max_edit_distance), typo_points),
+        (is_lookalike(), rules.lookalike_points),
+        (F.col("jw_sim") >= rules.min_similarity, rules.similarity_points),
+    ]
+    total = sum(shown.cast("int") * points for shown, points in signals)
+    return F.least(total, F.lit(rules.max_score))
+
+
+@cache
+def severity(rules: Rules) -> Column:
+    """The band that a pair's ``threat_score`` falls in."""
+    points = F.col("threat_score")
+    return (
+        F.when(points >= rules.critical_score, "CRITICAL")
+        .when(points >= rules.high_score, "HIGH")
         .otherwise("MEDIUM")
     )
+
+
+def score(pairs: DataFrame, rules: Rules, min_score: int | None = None) -> DataFrame:
+    """The pairs that resemble their brand and reach ``min_score``, by default that of an alert.
+
+    Adds their features, ``attack_type``, ``threat_score`` and ``severity``.
+    """
+    resembling = pair_features(pairs, rules).where(resembles(rules))
     return (
-        pair_features(pairs, rules)
-        .withColumns(
-            {"attack_type": attack_type, "threat_score": F.least(points, F.lit(rules.max_score))}
-        )
-        .where((brand | typo | similar | (distance == 0)) & (total >= min_score))
-        .withColumn("severity", severity)
+        resembling.withColumns({"attack_type": attack_type(rules), "threat_score": threat_score(rules)})
+        .where(f"threat_score >= {rules.alert_score if min_score is None else min_score}")
+        .withColumn("severity", severity(rules))
     )
 
 
@@ -132,13 +167,13 @@ def alerting_pairs(domains: DataFrame, watchlist: Watchlist) -> DataFrame:
 
 def alerts(domains: DataFrame, watchlist: Watchlist) -> DataFrame:
     """Every row once per brand it alerts for. It needs no shuffle and also runs on streams."""
-    return score(candidate_pairs(domains, watchlist), watchlist.rules, watchlist.rules.alert_score)
+    return score(candidate_pairs(domains, watchlist), watchlist.rules)
 
 
 def first_alerts(sightings: DataFrame, watchlist: Watchlist) -> DataFrame:
     """``alerts(dedup_domains(sightings))``, deduplicating only the names that may alert."""
     earliest = dedup_domains(candidate_pairs(sightings, watchlist), within=["brand_name"])
-    return score(earliest, watchlist.rules, watchlist.rules.alert_score)
+    return score(earliest, watchlist.rules)
 
 
 def is_serious() -> Column:

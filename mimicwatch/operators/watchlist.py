@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mimicwatch.functions.hostnames import without_separators
 from mimicwatch.functions.similarity import letter_mask
-from mimicwatch.operators.matching import INLINE_LIMIT, DomainList, TokenList
+from mimicwatch.operators.matching import INLINE_LIMIT, DomainList, TermList, TokenList
 from mimicwatch.settings import Rules
 
 
@@ -55,12 +55,16 @@ class Watchlist:
     @cached_property
     def scoring_tokens(self) -> TokenList:
         """The one compact spelling of each brand that names are scored against."""
-        token = F.col("brand_token")
-        frame = self.brands.select(
-            "brand_name", token.alias("token"), letter_mask(token).alias("token_mask")
-        )
+        frame = self.brands.selectExpr("brand_name", "brand_token AS token")
         return TokenList(frame, self.rules.max_edit_distance, inline_limit=self._inline_limit)
 
+    @cached_property
+    def token_shapes(self) -> TermList:
+        """Each brand's ``token`` with its ``token_size`` and the ``token_mask`` of its letters."""
+        frame = self.brands.selectExpr("brand_name", "brand_token AS token")
+        shape = {"token_size": F.length("token"), "token_mask": letter_mask("token")}
+        return TermList(frame.withColumns(shape), self._inline_limit)
+
     @cached_property
     def keywords(self) -> TokenList:
         """The looser spellings, aliases included, that the prefilter lets through."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mimicwatch.analytics import hunting, kits, oddness, reissues, timelines
+from mimicwatch.analytics import blind_spots, hunting, kits, oddness, reissues, timelines
 from mimicwatch.operators.domains import dedup_domains
 from mimicwatch.sources.inputs import Inputs
 
@@ -50,3 +50,21 @@ def naming_kit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerting domains grouped across brands by naming pattern, issuer and timing."""
     inputs = Inputs(spark, data_dir)
     return kits.naming_kit_clusters(inputs.alerts, inputs.watchlist.rules)
+
+
+def unicode_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look-alikes that escape the rules by punycode, accents or letters of other scripts."""
+    inputs = Inputs(spark, data_dir)
+    return blind_spots.unicode_lookalikes(inputs.sightings, inputs.watchlist)
+
+
+def suffix_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look-alikes that escape the rules by standing under a two-part suffix such as co.uk."""
+    inputs = Inputs(spark, data_dir)
+    return blind_spots.suffix_lookalikes(inputs.sightings, inputs.watchlist)
+
+
+def unexpected_issuers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Certificates for the brands' own domains from issuers that they hardly ever use."""
+    inputs = Inputs(spark, data_dir)
+    return blind_spots.unexpected_issuers(inputs.sightings, inputs.watchlist)

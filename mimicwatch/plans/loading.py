@@ -29,12 +29,11 @@ def load_raw(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """Restore the captured landing files and append their valid lines, whole, to the raw table."""
     warehouse = Warehouse(spark, output_dir)
     landing.restore_files(Inputs(spark, data_dir).table("landing_lines"), warehouse.landing)
-    lines = landing.read_lines(spark, warehouse.landing)
-    messages.raw_rows(lines).write.parquet(warehouse.raw, mode="append")
-    return warehouse.read_raw().select(
+    loaded = warehouse.raw.append(messages.raw_rows(landing.read_lines(spark, warehouse.landing)))
+    return warehouse.raw.read(loaded).select(
         "file_name",
-        string_at(F.col("v"), "$.message_type").alias("message_type"),
-        string_at(F.col("v"), "$.data.leaf_cert.sha256").alias("sha256"),
+        string_at("v", "$.message_type").alias("message_type"),
+        string_at("v", "$.data.leaf_cert.sha256").alias("sha256"),
         F.to_json("v").alias("v"),
     )
 
@@ -64,9 +63,9 @@ def dedup_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_domains(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the landing lines into the raw table and, as one batch, into the domain table."""
     warehouse = Warehouse(spark, output_dir)
-    raw = messages.raw_rows(Inputs(spark, data_dir).lines.drop("line_no"))
-    raw.write.parquet(warehouse.raw, mode="append")
-    commit = warehouse.domains.append(domain_rows(messages.extract_fields(raw)))
+    loaded = warehouse.raw.append(messages.raw_rows(Inputs(spark, data_dir).lines))
+    certificates = messages.extract_fields(warehouse.raw.written_by(loaded))
+    commit = warehouse.domains.append(domain_rows(certificates), raw_version=loaded.version)
     return warehouse.domains.read(commit).select(*domains.DOMAIN_COLUMNS)
 
 

@@ -1,0 +1,14 @@
+-- Names that alert once the registry's label is taken out, but not as written.
+WITH readings AS (
+    SELECT DISTINCT domain, array_to_string(string_split(domain, '.')[:-3] || [tld], '.') AS read_as
+    FROM {sightings} ANTI JOIN {allowlist_covers} USING (domain)
+    WHERE registered_sld IN ('ac', 'co', 'com', 'edu', 'gouv', 'gov', 'net', 'org')
+      AND len(string_split(domain, '.')) > 2
+), respelled AS (
+    SELECT [read_as] AS all_domains FROM readings UNION ALL BY NAME FROM cert_messages WHERE false
+)
+SELECT readings.domain, brand_name, read_as, attack_type, threat_score, severity
+FROM readings
+JOIN (WITH cert_messages AS (FROM respelled) FROM {scored_resemblances}) scored ON scored.domain = read_as
+WHERE threat_score >= 60
+  AND (readings.domain, brand_name) NOT IN (SELECT (domain, brand_name) FROM {alerting_pairs})

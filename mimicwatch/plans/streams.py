@@ -55,7 +55,7 @@ def stream_load_raw(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse = Warehouse(spark, output_dir)
     files = LandingReplay(Inputs(spark, data_dir).table("landing_lines"))
     play(lambda: start_raw_load(warehouse, files.stream(), every=None), files)
-    return extract_fields(warehouse.read_raw()).groupBy("file_name").agg(
+    return extract_fields(warehouse.raw.read()).groupBy("file_name").agg(
         F.count("*").alias("rows_loaded"), F.count_distinct("cert_sha256").alias("certificates")
     )
 
@@ -89,7 +89,7 @@ def stream_landing_to_feed(
     """Run all warehouse stages on arriving landing files; returns the partners' feed."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     files = LandingReplay(inputs.table("landing_lines"))
-    play(lambda: Service(warehouse, files.stream(), lambda: inputs.watchlist, continuous=False), files)
+    play(Service(warehouse, files.stream(), lambda: inputs.watchlist).catch_up, files)
     return ioc_feed(warehouse.alerts.read(), Reader("partner"))
 
 

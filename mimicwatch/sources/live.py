@@ -102,7 +102,8 @@ class LiveLogs:
             try:
                 return json.loads(self.get(url, self.timeout_seconds))
             except (OSError, HTTPException, ValueError) as error:
-                logger.warning("attempt %d at %s failed: %s", attempt + 1, url, error)
+                logger.info("attempt %d at %s failed: %s", attempt + 1, url, error)
+        logger.warning("no answer from %s", url)
         return None
 
 

@@ -45,17 +45,18 @@ class Replay:
     def __init__(self, deliveries: list[DataFrame]):
         self.deliveries = deliveries
         self._spark = deliveries[0].sparkSession
-        self._folder = Scratch(self._spark, "replay")
+        self._scratch = Scratch(self._spark, "replay")
+        self.folder = self._scratch.path
 
     def stream(self) -> DataFrame:
-        return self._spark.readStream.schema(self.deliveries[0].schema).parquet(self._folder.path)
+        return self._spark.readStream.schema(self.deliveries[0].schema).parquet(self.folder)
 
     def deliver(self, number: int) -> None:
-        self.deliveries[number].write.parquet(self._folder.path, mode="append")
+        self.deliveries[number].write.parquet(self.folder, mode="append")
 
     def purge(self) -> None:
         """Remove what is left of the delivered files."""
-        self._folder.remove()
+        self._scratch.remove()
 
 
 class LandingReplay(Replay):
@@ -70,18 +71,22 @@ class LandingReplay(Replay):
 
         The files are this replay's own copies, so Spark purges each once its batch is committed.
         """
-        lines = landing.stream_lines(self._spark, self._folder.path, cleanSource="delete")
+        lines = landing.stream_lines(self._spark, self.folder, cleanSource="delete")
         return lines.drop("landed_at").join(self._upload_times, "file_name")
 
     def deliver(self, number: int) -> None:
-        landing.restore_files(self.deliveries[number], self._folder.path)
+        landing.restore_files(self.deliveries[number], self.folder)
 
 
-def play(start: Callable[[], StreamingQuery], *replays: Replay) -> None:
-    """Make the deliveries in turn; after each, ``start`` the job and wait until it stops."""
+def play(catch_up: Callable[[], StreamingQuery | None], *replays: Replay) -> None:
+    """Make the deliveries in turn, calling ``catch_up`` after each and awaiting the query it gives.
+
+    What is left of the delivered files is purged at the end, when all their rows are stored.
+    """
     for number in range(len(replays[0].deliveries)):
         for replay in replays:
             replay.deliver(number)
-        start().awaitTermination()
+        if query := catch_up():
+            query.awaitTermination()
     for replay in replays:
         replay.purge()

@@ -45,11 +45,11 @@ class Scratch(OwnFolder):
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def keep_counting(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-        """``keep`` the rows, and count in the same pass those that meet a condition."""
+    def keep_counting(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+        """``keep`` the rows, and count in the same pass all of them or those that meet a condition."""
         observation = Observation()
-        kept = self.keep(rows.observe(observation, F.count_if(condition).alias("rows")))
-        return kept, observation.get["rows"]
+        count = F.count("*") if where is None else F.count_if(where)
+        return self.keep(rows.observe(observation, count.alias("rows"))), observation.get["rows"]
 
 
 def materialize(rows: DataFrame) -> DataFrame:

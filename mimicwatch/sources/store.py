@@ -20,8 +20,10 @@ from pyspark.sql.types import StructType
 from mimicwatch.operators.keys import first_per_key
 from mimicwatch.sources.files import Location
 
-# A table that can condense its rows does so when this many versions have piled up.
-MAX_LIVE_VERSIONS = 24
+# How many appends may pile up before they are rewritten as one folder. A table that condenses
+# its rows stays small and is rewritten whole; in any other, only those appends are.
+APPENDS_PER_CONDENSE = 24
+APPENDS_PER_MERGE = 240
 
 
 @dataclass(frozen=True)
@@ -33,9 +35,20 @@ class Commit:
     oldest: int = 0
     # The same for single partitions, by their value as text.
     oldest_by_partition: dict[str, int] = field(default_factory=dict)
+    # Versions that add no rows, but stand for those since ``oldest`` or the merge before.
+    merges: list[int] = field(default_factory=list)
     # What writers record with their rows. A note lasts until a later commit changes it.
     notes: dict = field(default_factory=dict)
 
+    @property
+    def unmerged(self) -> range:
+        return range(max([self.oldest, *self.merges]) + 1, self.version + 1)
+
+    @property
+    def live(self) -> list[int]:
+        """The versions that together hold the table's rows."""
+        return [self.oldest, *self.merges, *self.unmerged] if self.version >= 0 else []
+
     def only_appended_since(self, version: int) -> bool:
         """Whether every row that the table held at ``version`` is still there."""
         return max([self.oldest, *self.oldest_by_partition.values()]) <= max(version, 0)
@@ -45,7 +58,7 @@ class Table:
     """A stored table with a declared schema, optionally laid out by one of its columns.
 
     ``condense`` may reduce the rows of many versions to fewer that mean the same, for example by
-    summing partial counts. It keeps the number of folders bounded under a long-running stream.
+    summing partial counts.
     """
 
     def __init__(
@@ -82,7 +95,12 @@ class Table:
 
     def appended(self, after: int, at: Commit) -> DataFrame:
         """The rows of commit ``at`` that were written after version ``after``."""
-        return self._rows(replace(at, oldest=max(at.oldest, after + 1))).select(self._columns)
+        versions = set(range(max(at.oldest, after + 1), at.version + 1)) - set(at.merges)
+        return self._rows(at, sorted(versions)).select(self._columns)
+
+    def written_by(self, commit: Commit) -> DataFrame:
+        """The rows that one commit wrote."""
+        return self.appended(commit.version - 1, commit)
 
     def commit_stream(self) -> DataFrame:
         """A stream with one row per commit, for jobs that follow this table."""
@@ -96,9 +114,7 @@ class Table:
 
     def append(self, rows: DataFrame, **notes) -> Commit:
         """Add rows."""
-        head = self.head()
-        if self._condense and head.version - head.oldest >= MAX_LIVE_VERSIONS:
-            head = self.replace(self._condense(self._rows(head)))
+        head = self._compacted(self.head())
         return self._commit(rows, replace(head, version=head.version + 1), notes)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> Commit:
@@ -122,8 +138,18 @@ class Table:
         return self._commit(rows, replace(head, version=version, oldest_by_partition=oldest), {})
 
     def superseded_folders(self) -> list[str]:
-        """The version folders that no current read needs, for a retention policy to expire."""
-        return [self._folder(version) for version in range(self.head().oldest)]
+        """The folders that a retention policy may expire once the table's followers have caught up."""
+        head = self.head()
+        return [self._folder(version) for version in sorted(set(range(head.version)) - set(head.live))]
+
+    def _compacted(self, head: Commit) -> Commit:
+        if self._condense and len(head.unmerged) >= APPENDS_PER_CONDENSE:
+            return self.replace(self._condense(self._rows(head)))
+        if len(head.unmerged) >= APPENDS_PER_MERGE:
+            version = head.version + 1
+            merge = replace(head, version=version, merges=[*head.merges, version])
+            return self._commit(self._rows(head, head.unmerged), merge, {})
+        return head
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
@@ -142,8 +168,8 @@ class Table:
         self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
         return commit
 
-    def _rows(self, commit: Commit) -> DataFrame:
-        folders = [self._folder(version) for version in range(commit.oldest, commit.version + 1)]
+    def _rows(self, commit: Commit, versions: Sequence[int] | None = None) -> DataFrame:
+        folders = [self._folder(version) for version in (commit.live if versions is None else versions)]
         if not folders:
             return self.spark.createDataFrame([], self._schema).limit(0)
         rows = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)

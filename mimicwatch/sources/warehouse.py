@@ -35,7 +35,6 @@ class Warehouse:
         self.root = root.rstrip("/") if root else Scratch(spark, "warehouse").path
         self.entries = self.folder("entries")
         self.landing = self.folder("landing")
-        self.raw = self.folder("raw")
         self.partner_export = self.folder("partner_export")
 
     def folder(self, name: str) -> str:
@@ -46,19 +45,16 @@ class Warehouse:
         reader = self.spark.read.schema(SCHEMAS["log_entries"])
         return reader.parquet(self.entries, recursiveFileLookup=True)
 
-    def read_raw(self) -> DataFrame:
-        """Every loaded message, whole."""
-        return self.spark.read.schema(RAW_SCHEMA).parquet(self.raw)
-
-    def stream_raw(self) -> DataFrame:
-        """The raw rows as they are loaded."""
-        return self.spark.readStream.schema(RAW_SCHEMA).parquet(self.raw)
-
     @cached_property
     def cursors(self) -> KeyedTable:
         """The first unread index of each log."""
         return KeyedTable(self.spark, self.folder("cursors"), SCHEMAS["log_cursors"], ["log_url"])
 
+    @cached_property
+    def raw(self) -> Table:
+        """Every loaded message, whole."""
+        return Table(self.spark, self.folder("raw"), RAW_SCHEMA)
+
     @cached_property
     def domains(self) -> Table:
         """The names on certificates, by the date they were seen."""

@@ -68,7 +68,7 @@ class KeyedSummary(ABC):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         commit = self._facts.append_batch(self.facts_of(batch), batch_id)
-        touched = self._facts.appended(commit.version - 1, commit).select(*self.keys).distinct()
+        touched = self._facts.written_by(commit).select(*self.keys).distinct()
         facts = self._facts.read(commit).join(touched, list(self.keys), "left_semi")
         self._summary.upsert(self.summarise(facts))
 
@@ -215,4 +215,4 @@ def summarised_hits(messages: DataFrame, watchlist: Watchlist, *grain) -> DataFr
         F.max("seen_at").alias("last_seen_at"),
         F.min("received_at").alias("first_received_at"),
     )
-    return score(counted, watchlist.rules, watchlist.rules.alert_score)
+    return score(counted, watchlist.rules)

@@ -9,13 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-
-def writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """A writer for the stream that keeps its position in ``checkpoint``."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+from pyspark.sql.streaming import StreamingQuery
 
 
 def for_each_batch(
@@ -26,4 +20,6 @@ def for_each_batch(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start calling ``handle`` with each micro-batch and its number, perhaps twice after a stop."""
-    return writer(stream, checkpoint, every).outputMode(output_mode).foreachBatch(handle).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).foreachBatch(handle).start()

@@ -6,19 +6,20 @@ or fall behind without affecting the others.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from mimicwatch.functions.times import MINUTE
 from mimicwatch.jobs.alerts import refresh_alerts
-from mimicwatch.jobs.domains import batched_domain_rows
-from mimicwatch.operators.messages import extract_fields, raw_rows
+from mimicwatch.jobs.domains import batched_domain_rows, refresh_domains
+from mimicwatch.operators.messages import raw_rows
 from mimicwatch.operators.watchlist import Watchlist
 from mimicwatch.sources.warehouse import Warehouse
-from mimicwatch.streaming.triggers import for_each_batch, writer
+from mimicwatch.streaming.triggers import for_each_batch
 
 LOAD_INTERVAL = "1 minute"
 REFRESH_INTERVAL = "5 minutes"
@@ -28,8 +29,20 @@ def start_raw_load(
     warehouse: Warehouse, lines: DataFrame, every: str | None = LOAD_INTERVAL
 ) -> StreamingQuery:
     """Append the valid messages of a stream of landing lines to the raw table, each exactly once."""
-    rows = writer(raw_rows(lines), f"{warehouse.raw}/_checkpoint", every)
-    return rows.format("parquet").start(warehouse.raw)
+    table = warehouse.raw
+    return for_each_batch(
+        lines, lambda batch, number: table.append_batch(raw_rows(batch), number), table.checkpoint, every
+    )
+
+
+def start_domain_refresh(warehouse: Warehouse, every: str | None = LOAD_INTERVAL) -> StreamingQuery:
+    """Extend the domain table whenever the raw table has new rows."""
+    return for_each_batch(
+        warehouse.raw.commit_stream(),
+        lambda commits, number: refresh_domains(warehouse),
+        warehouse.domains.checkpoint,
+        every,
+    )
 
 
 def start_domain_load(
@@ -39,7 +52,10 @@ def start_domain_load(
     period: int = MINUTE,
     every: str | None = LOAD_INTERVAL,
 ) -> StreamingQuery:
-    """Append the names of a stream of certificates, deduplicated within each arrival period."""
+    """Feed the domain table straight from a stream of certificates, instead of the raw table.
+
+    Names are deduplicated within each ``period`` of seconds of the time column ``arrival``.
+    """
     table = warehouse.domains
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -63,41 +79,36 @@ def start_alert_refresh(
 
 
 class Service:
-    """The three stages, started, awaited and stopped as one.
-
-    With ``continuous=False`` each stage works off its backlog in turn and stops.
-    """
+    """The three stages behind one entry point. ``lines`` is a stream of landing lines."""
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        lines: DataFrame,
-        current_watchlist: Callable[[], Watchlist],
-        continuous: bool = True,
-    ):
-        pace = {} if continuous else {"every": None}
-        stages = (
-            lambda: start_raw_load(warehouse, lines, **pace),
-            lambda: start_domain_load(warehouse, extract_fields(warehouse.stream_raw()), **pace),
-            lambda: start_alert_refresh(warehouse, current_watchlist, **pace),
+    def __init__(self, warehouse: Warehouse, lines: DataFrame, current_watchlist: Callable[[], Watchlist]):
+        self._stages = (
+            partial(start_raw_load, warehouse, lines),
+            partial(start_domain_refresh, warehouse),
+            partial(start_alert_refresh, warehouse, current_watchlist),
         )
-        self.queries: list[StreamingQuery] = []
-        with ExitStack() as on_failure:
-            on_failure.callback(self.stop)
-            for start in stages:
-                self.queries.append(start())
-                if not continuous:
-                    self.queries[-1].awaitTermination()
-            on_failure.pop_all()
-
-    def awaitTermination(self) -> None:
-        """Wait, like a streaming query, until a stage ends or fails; then stop the others."""
+
+    def catch_up(self) -> None:
+        """Have each stage in turn work off its backlog."""
+        for start in self._stages:
+            start(every=None).awaitTermination()
+
+    @contextmanager
+    def running(
+        self, load_every: str = LOAD_INTERVAL, refresh_every: str = REFRESH_INTERVAL
+    ) -> Iterator[list[StreamingQuery]]:
+        """Run all stages side by side, and stop them all when the block ends."""
+        queries = []
         try:
-            while not any(query.awaitTermination(timeout=1) for query in self.queries):
-                continue
+            for start, every in zip(self._stages, (load_every, load_every, refresh_every)):
+                queries.append(start(every=every))
+            yield queries
         finally:
-            self.stop()
+            for query in queries:
+                query.stop()
 
-    def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
+    def run(self) -> None:
+        """Keep all stages running until one of them is stopped or fails."""
+        with self.running() as queries:
+            while not any(query.awaitTermination(timeout=1) for query in queries):
+                continue

@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from mimicwatch.operators.domains import normalize_domains
+from mimicwatch.operators.messages import typed_fields
 from mimicwatch.plans.statements import statement
 from mimicwatch.sources.inputs import SCHEMAS
 
@@ -35,10 +37,10 @@ class DataSet:
         self.path = str(folder)
         self._database = duckdb.connect()
         for name in SCHEMAS:
-            self._database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+            self._database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
 
     def query(self, sql: str) -> pa.Table:
-        return self._database.execute(sql).to_arrow_table()
+        return self._database.sql(sql).to_arrow_table()
 
     @cache
     def rows(self, name: str) -> list[dict]:
@@ -80,6 +82,10 @@ def message(sha256, *names, second=0, **fields) -> dict:
     }
 
 
+def sightings(spark, *messages: dict) -> DataFrame:
+    return normalize_domains(typed_fields(frame(spark, "cert_messages", messages)))
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
