@@ -18,15 +18,15 @@ def name_oddness(sightings: DataFrame) -> DataFrame:
         .where("registered_sld != ''")
     )
     triples = _triples(labels)
-    scored = triples.join(materialize(trigram_model(triples)), "triple")
+    scored = triples.join(trigram_model(triples), "triple")
     return scored.groupBy("registered_sld", "domains").agg(F.avg("bits").alias("oddness"))
 
 
 def trigram_model(triples: DataFrame) -> DataFrame:
     """The ``bits`` of each ``triple``'s last symbol given its first two, with add-one smoothing."""
-    counts = triples.groupBy("triple").count()
+    counts = materialize(triples.groupBy("triple").count())
     # Every character, and the end mark, closes some triple.
-    symbols = counts.where("count > 0").agg(F.expr("count(DISTINCT right(triple, 1))")).scalar()
+    symbols = counts.agg(F.expr("count(DISTINCT right(triple, 1))")).scalar()
     context = F.sum("count").over(Window.partitionBy(F.expr("left(triple, 2)")))
     return counts.select("triple", F.log2((context + symbols) / (F.col("count") + 1)).alias("bits"))
 

@@ -35,9 +35,8 @@ def similar_certificates(
         .where(F.col("size") >= min_domains)
     )
     # Certificates with equal names are one set here, however often they were reissued.
-    sets = materialize(
-        members.join(certificates, "cert_sha256").select("set_id", "size", "domain").distinct()
-    )
+    large_enough = lookup(members, certificates, ["cert_sha256"])
+    sets = materialize(large_enough.select("set_id", "size", "domain").distinct())
 
     candidates = _candidate_sets(sets, min_jaccard)
     overlaps = (

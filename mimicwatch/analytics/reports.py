@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mimicwatch.functions.hostnames import parent_domain
-from mimicwatch.operators.keys import top_per_key
+from mimicwatch.operators.keys import lookup, top_per_key
 from mimicwatch.operators.labels import BENIGN, PHISHING
 from mimicwatch.sources.scratch import materialize
 
@@ -104,7 +104,7 @@ def abused_parent_domains(sightings: DataFrame, pairs: DataFrame, min_alerted: i
         )
         .where(F.col("alerted_domains") >= min_alerted)
     )
-    below = sightings.select(parent, "domain").join(abused, "parent", "left_semi")
+    below = lookup(sightings.select(parent, "domain"), abused, ["parent"], "left_semi")
     sizes = below.groupBy("parent").agg(F.count_distinct("domain").alias("domains"))
     return abused.join(sizes, "parent").selectExpr(
         "parent",
@@ -129,7 +129,7 @@ def multi_brand_certificates(sightings: DataFrame, alerts: DataFrame) -> DataFra
         )
         .where("size(brand_names) > 1")
     )
-    names = sightings.join(kits, "cert_sha256", "left_semi").groupBy("cert_sha256")
+    names = lookup(sightings, kits, ["cert_sha256"], "left_semi").groupBy("cert_sha256")
     sizes = names.agg(F.count_distinct("domain").alias("total_domains"))
     return kits.join(sizes, "cert_sha256").select(
         "cert_sha256", "brand_names", "alerted_domains", "total_domains", "max_score", "first_seen_at"

@@ -13,8 +13,6 @@ SKETCH_BITS = 13
 # Quantiles are off by at most one in this many ranks.
 QUANTILE_ACCURACY = 2_000
 
-DOMAIN_SKETCH_SCHEMA = "ct_log string, seen_date date, name_rows bigint, sketch binary"
-
 
 def daily_domain_sketches(sightings: DataFrame) -> DataFrame:
     """One theta sketch of the domains seen per log and day.

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from mimicwatch.functions.columns import substrings
 from mimicwatch.functions.hostnames import without_hyphens
-from mimicwatch.operators.domains import normalize_domains
-from mimicwatch.operators.keys import first_per_key, top_per_key
+from mimicwatch.operators.domains import DOMAIN_KEY, normalize_domains
+from mimicwatch.operators.keys import first_per_key, lookup, top_per_key
 from mimicwatch.operators.labels import BENIGN, PHISHING
 from mimicwatch.operators.messages import typed_fields
 from mimicwatch.operators.prefilter import token_hits, with_suspect_hits
@@ -33,15 +33,19 @@ THRESHOLDS = range(15, 101, 5)
 
 def prefilter_missed_alerts(messages: DataFrame, watchlist: Watchlist) -> DataFrame:
     """The alerting pairs that the prefilter would lose, because it keeps none of their messages."""
-    screened = with_suspect_hits(messages, watchlist).withColumn("kept", F.size("hits") > 0)
-    pairs = candidate_pairs(normalize_domains(typed_fields(screened), carry=["kept"]), watchlist)
+    pairs = materialize(alerting_pairs(normalize_domains(typed_fields(messages)), watchlist))
+    # Most alerting names pass by themselves; only the messages of the others need a look.
+    passing = token_hits(pairs.selectExpr("domain", "domain AS name"), watchlist)
+    at_risk = materialize(pairs.join(passing, "domain", "left_anti"))
+    names = normalize_domains(typed_fields(messages), carry=["all_domains"])
+    theirs = lookup(names.select(*DOMAIN_KEY, "all_domains"), at_risk, ["domain"])
+    outcomes = with_suspect_hits(theirs, watchlist).groupBy(*PAIR_KEY, "attack_type", "threat_score")
     # Inside a struct, a null fingerprint counts as one more certificate.
-    counted = pairs.groupBy(*PAIR_COLUMNS).agg(
-        F.bool_or("kept").alias("kept"),
+    counted = outcomes.agg(
+        F.bool_or(F.size("hits") > 0).alias("kept"),
         F.count_distinct(F.struct("cert_sha256")).alias("lost_alerts"),
     )
-    lost = score(counted.where("NOT kept"), watchlist.rules)
-    return lost.select(*PAIR_KEY, "attack_type", "threat_score", "lost_alerts")
+    return counted.where("NOT kept").drop("kept")
 
 
 def prefilter_token_yield(messages: DataFrame, watchlist: Watchlist) -> DataFrame:
@@ -73,7 +77,8 @@ def threshold_sweep(
 ) -> DataFrame:
     """Workload, precision and recall against the analysts' labels at each alert threshold."""
     scores = score_pairs(sightings, watchlist, min(thresholds)).select("domain", "threat_score")
-    seen_labels = sightings.select("domain").join(materialize(labels.select("domain", "label")), "domain")
+    labels = materialize(labels.select("domain", "label"))
+    seen_labels = lookup(sightings.select("domain"), labels, ["domain"])
     domains = (
         scores.unionByName(seen_labels, allowMissingColumns=True)
         .groupBy("domain")

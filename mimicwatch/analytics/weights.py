@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mimicwatch.operators.keys import lookup
 from mimicwatch.operators.labels import PHISHING
 from mimicwatch.operators.scoring import is_lookalike, score_pairs
 from mimicwatch.operators.watchlist import Watchlist
@@ -34,7 +35,8 @@ def fit_score_weights(
         "intercept": F.lit(True),
     }
     labels = materialize(labels.select("domain", "label"))
-    examples = score_pairs(sightings.join(labels, "domain", "left_semi"), watchlist).join(labels, "domain")
+    labelled = lookup(sightings, labels, ["domain"], "left_semi")
+    examples = score_pairs(labelled, watchlist).join(labels, "domain")
     patterns = examples.withColumns(signals).groupBy(*signals, F.col("label") == PHISHING).count()
 
     table = np.array(sorted(patterns.collect()), dtype=np.int64).reshape(-1, len(signals) + 2)

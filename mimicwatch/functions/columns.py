@@ -4,15 +4,26 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache, reduce, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MAX_SEPARATE_SEARCHES = 20
 
 
+def cached_expression(build: Callable) -> Callable:
+    """Remember the columns that a function builds, per arguments and per running JVM.
+
+    Every step of an expression is a call into the JVM, and a large one takes longer to build than
+    a small micro-batch takes to run.
+    """
+    remembered = cache(lambda gateway, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext._gateway, *arguments))
+
+
 def once(value: Column) -> Column:
     """``value``, computed a single time per row however later steps use it.
 

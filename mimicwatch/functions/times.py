@@ -6,11 +6,11 @@ session's time zone. These helpers do not, so results are the same on every clus
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mimicwatch.functions.columns import cached_expression
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -24,7 +24,7 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
-@cache
+@cached_expression
 def from_epoch_seconds(column: str) -> Column:
     """The time at whole seconds, halves away from zero; null for NaN or outside years 1-9999."""
     seconds = F.col(column).cast("double")

@@ -11,16 +11,17 @@ from mimicwatch.operators.decode import suspect_messages
 from mimicwatch.operators.messages import extract_fields, raw_rows
 from mimicwatch.operators.watchlist import Watchlist
 from mimicwatch.sources import landing
+from mimicwatch.sources.files import unique_name
 from mimicwatch.sources.warehouse import Warehouse
 
 
 def land_archive(warehouse: Warehouse, entries: DataFrame, watchlist: Watchlist) -> str:
-    """Land the archive's suspect messages in place of an earlier backfill; returns their folder.
+    """Land the archive's suspect messages in a new folder, and return that folder.
 
     It is not the collectors' landing folder, so a streaming load does not pick them up again.
     """
-    folder = warehouse.folder("backfill_landing")
-    landing.write_message_batches(suspect_messages(entries, watchlist), folder, mode="overwrite")
+    folder = warehouse.folder(f"backfills/{unique_name()}")
+    landing.write_message_batches(suspect_messages(entries, watchlist), folder)
     return folder
 
 
@@ -29,7 +30,7 @@ def rebuild_from_archive(
 ) -> None:
     """Write landing files, the raw, domain and alert tables and the partner export.
 
-    Every stage replaces its output, so a run after a stop at any point repeats no row.
+    A run loads only its own files and replaces each table whole, so running again repeats no row.
     """
     check_label(tlp)
     lines = landing.read_lines(warehouse.spark, land_archive(warehouse, entries, watchlist))

@@ -15,7 +15,7 @@ from mimicwatch.operators.logs import cycle_report, plan_ranges, with_next_index
 from mimicwatch.operators.messages import MESSAGE_COLUMNS
 from mimicwatch.operators.watchlist import Watchlist
 from mimicwatch.settings import Polling
-from mimicwatch.sources.files import Location
+from mimicwatch.sources.files import Location, unique_name
 from mimicwatch.sources.landing import write_message_batches
 from mimicwatch.sources.scratch import Scratch
 from mimicwatch.sources.warehouse import Warehouse
@@ -53,39 +53,38 @@ class LogReader(ABC):
 
     @abstractmethod
     def _write(self, kept: DataFrame, folder: str, batch: str) -> None:
-        """Make ``folder/batch=<batch>`` the only content of the folder."""
+        """Write the rows to ``folder/batch=<batch>``, or nothing if there are none."""
 
     def run(self, logs: DataFrame, source: EntrySource, cycles: int = 1) -> Harvest:
         """Read ``logs``, given with their ``tree_size``, for one cycle or for several at once."""
         spark, cursors = self.warehouse.spark, self.warehouse.cursors
-        last_run = cursors.head().notes.get("run", 0)
-        self._reveal(last_run)
-        run = last_run + 1
-        report_path = self.warehouse.folder(f"cycles/run={run}")
+        self._reveal(cursors.head().notes.get("batch"))
+        batch = unique_name()
+        report_path = self.warehouse.folder(f"cycles/batch={batch}")
 
         with Scratch(spark, "cycle") as scratch:
             ranges = scratch.keep(plan_ranges(logs, cursors.read(), self.polling, cycles))
             screened = scratch.keep(self._screen(source(ranges)).distinct())
             progress = scratch.keep(with_next_index(ranges, screened))
             kept = within_ranges(screened.where("kept"), progress, end="next_index")
-            self._write(kept, self._hidden, str(run))
+            self._write(kept, self._hidden, batch)
+            cursors.upsert(progress.where("next_index IS NOT NULL"), batch=batch)
+            self._reveal(batch)
             report = cycle_report(screened, progress, self.polling)
-            report.write.parquet(report_path, mode="overwrite")
-            cursors.upsert(progress.where("next_index IS NOT NULL"), run=run)
-        self._reveal(run)
+            report.write.parquet(report_path)
 
         report = spark.read.schema(report.schema).parquet(report_path)
         totals = report.groupBy("cycle").agg(F.sum("seen"), F.sum("kept"), F.max("seen")).collect()
         more_waiting = False
         for cycle, seen, kept_count, most in sorted(totals):
-            logger.info("run %d, cycle %d: %d entries seen, %d kept", run, cycle, seen, kept_count)
+            logger.info("%s, cycle %d: %d entries seen, %d kept", batch, cycle, seen, kept_count)
             more_waiting = cycle == cycles - 1 and most == self.polling.entries_per_cycle
         return Harvest(report, more_waiting)
 
-    def _reveal(self, run: int) -> None:
-        output = Location(self.warehouse.spark, f"{self._hidden}/batch={run}")
-        if output.exists():
-            output.rename(f"{self._folder}/batch={run}")
+    def _reveal(self, batch: str | None) -> None:
+        output = Location(self.warehouse.spark, f"{self._hidden}/batch={batch}")
+        if batch and output.exists():
+            output.rename(f"{self._folder}/batch={batch}")
 
 
 class Collector(LogReader):
@@ -100,7 +99,7 @@ class Collector(LogReader):
         return with_verdict(answers, self._watchlist).select(*ENTRY_KEY, "kept", message)
 
     def _write(self, kept: DataFrame, folder: str, batch: str) -> None:
-        write_message_batches(kept.select("message.*"), folder, batch, mode="overwrite")
+        write_message_batches(kept.select("message.*"), folder, batch)
 
 
 class Archiver(LogReader):
@@ -114,4 +113,4 @@ class Archiver(LogReader):
 
     def _write(self, kept: DataFrame, folder: str, batch: str) -> None:
         rows = kept.select(*ENTRY_COLUMNS, F.lit(batch).alias("batch"))
-        rows.write.parquet(folder, mode="overwrite", partitionBy="batch")
+        rows.write.parquet(folder, mode="append", partitionBy="batch")

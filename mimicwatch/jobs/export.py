@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mimicwatch.operators.governance import Reader, ioc_feed
+from mimicwatch.sources.store import Table
 
 # The labels of the Traffic Light Protocol, from the widest audience to the narrowest.
 SHARING_LABELS = ("CLEAR", "GREEN", "AMBER", "RED")
@@ -23,15 +24,16 @@ def check_label(tlp: str) -> None:
 
 
 def publish_feed(alerts: DataFrame, folder: str, tlp: str = DEFAULT_LABEL) -> None:
-    """Write an outsider's feed to ``folder/indicators``, in place of the previous export.
+    """Make an outsider's feed the export in ``folder``, in place of the previous one.
 
-    The label is a column, so it stays with the data when a partner copies a single file.
+    Partners keep reading the previous export until this one is complete. The label is a column,
+    so it stays with the data when someone copies a single file.
     """
     check_label(tlp)
     feed = ioc_feed(alerts, Reader()).withColumn("tlp", F.lit(tlp))
-    feed.write.parquet(f"{folder}/indicators", mode="overwrite")
+    Table(alerts.sparkSession, folder, EXPORT_SCHEMA).replace(feed, tlp=tlp)
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The export as a partner reads it."""
-    return spark.read.schema(EXPORT_SCHEMA).parquet(f"{folder}/indicators")
+    """The current export, as a partner reads it."""
+    return Table(spark, folder, EXPORT_SCHEMA).read()

@@ -5,10 +5,8 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mimicwatch.operators.messages import with_rejection_reasons
-from mimicwatch.sources.files import Location
 from mimicwatch.sources.warehouse import Warehouse
 
 
@@ -18,19 +16,9 @@ class Validated(NamedTuple):
 
 
 def validate_messages(warehouse: Warehouse, messages: DataFrame) -> Validated:
-    """Write each message whole to one of two tables, the faulty ones with their ``reasons``.
-
-    The tables are the two folders of one partitioned write, so the input is read once and no
-    message can end up in both or in neither.
-    """
-    spark, root = warehouse.spark, warehouse.folder("validated")
+    """Store each message whole in one of two tables, the faulty ones with their ``reasons``."""
     checked = with_rejection_reasons(messages)
-    table = F.when(F.size("reasons") == 0, "accepted").otherwise("quarantine")
-    checked.withColumn("table", table).write.parquet(root, mode="overwrite", partitionBy="table")
-
-    def read(name: str) -> DataFrame:
-        folder = f"{root}/table={name}"
-        Location(spark, folder).make_folder()
-        return spark.read.schema(checked.schema).parquet(folder)
-
-    return Validated(read("accepted").drop("reasons"), read("quarantine"))
+    return Validated(
+        warehouse.store("accepted", checked.where("size(reasons) = 0").drop("reasons")),
+        warehouse.store("quarantine", checked.where("size(reasons) > 0")),
+    )

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mimicwatch.operators.watchlist import Watchlist, flatten_allowlist, prefilter_tokens
-from mimicwatch.sources.store import Table
 from mimicwatch.sources.warehouse import Warehouse
 
 
@@ -29,8 +28,5 @@ def store_watchlist(warehouse: Warehouse, watchlist: Watchlist) -> WatchlistTabl
         prefilter_tokens(brands).distinct(),
         spark.tvf.explode(F.array_distinct(words)).toDF("word"),
     )
-    stored = []
-    for name, rows in contents._asdict().items():
-        table = Table(spark, warehouse.folder(f"watchlist/{name}"), rows.schema.toDDL())
-        stored.append(table.read(table.replace(rows)))
-    return WatchlistTables(*stored)
+    tables = contents._asdict().items()
+    return WatchlistTables(*[warehouse.store(f"watchlist/{name}", rows) for name, rows in tables])

@@ -7,13 +7,11 @@ merged at the end, when the kilobytes of base64 have shrunk to a few fields.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mimicwatch.functions.binary import from_base64, unsigned_at
-from mimicwatch.functions.columns import fields_once, once
+from mimicwatch.functions.columns import cached_expression, fields_once, once
 from mimicwatch.functions.x509 import certificate_fields
 from mimicwatch.operators.messages import MESSAGE_COLUMNS, MESSAGE_TYPE
 from mimicwatch.operators.prefilter import with_suspect_hits
@@ -30,7 +28,7 @@ _HEADER_BYTES = 12
 _LENGTH_BYTES = 3
 
 
-@cache
+@cached_expression
 def _leaf_steps() -> tuple[dict[str, Column], ...]:
     leaf, payload, size = F.col("_leaf"), F.col("_payload"), F.col("der_length")
     # The leaf of a precertificate holds only its unsigned body; the whole is in the extra data.

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mimicwatch.functions import hostnames
+from mimicwatch.functions.columns import cached_expression
 from mimicwatch.operators.keys import first_per_key
 from mimicwatch.operators.matching import TokenList
 
@@ -28,7 +28,7 @@ DOMAIN_COLUMNS = (
 )
 
 
-@cache
+@cached_expression
 def _name_parts() -> dict[str, Column]:
     name = F.col("name")
     return {
@@ -38,7 +38,7 @@ def _name_parts() -> dict[str, Column]:
     }
 
 
-@cache
+@cached_expression
 def _labels() -> tuple[Column, Column]:
     label = hostnames.registered_label(F.col("domain"))
     return label, hostnames.fold_homoglyphs(F.col("registered_sld"))
@@ -60,7 +60,7 @@ def normalize_domains(certificates: DataFrame, carry: Sequence[str] = ()) -> Dat
     return with_labels(names.withColumns(_name_parts())).select(*carry, *DOMAIN_COLUMNS)
 
 
-@cache
+@cached_expression
 def sighting_order() -> tuple[Column, ...]:
     """Earliest first. The rest only settles ties, so that reruns keep the same row."""
     others = ("ct_log", "issuer", "not_before", "not_after", "tld")

@@ -29,8 +29,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """Join ``table`` onto ``rows`` by keys, with nulls matching each other.
 
     Use it where ``rows`` may have a hot key. Adaptive execution splits a skewed partition only
-    if both sides come straight from a shuffle, which an aggregate on the same keys does not.
-    Null-safe keys give both sides a shuffle of their own, so the split applies.
+    if both sides come straight from a shuffle and no later step relies on it. An aggregation on
+    the same keys, before or after, spoils that. A join on null-safe keys shares its shuffle with
+    neither, so the split always applies.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mimicwatch.functions.columns import contains_any
 from mimicwatch.functions.json_values import as_string
 from mimicwatch.operators.decode import ENTRY_COLUMNS
-from mimicwatch.operators.keys import top_per_key
 from mimicwatch.operators.messages import parse_documents
 from mimicwatch.settings import Polling
 
@@ -46,8 +45,7 @@ def log_catalog(log_lists: DataFrame, polling: Polling = Polling()) -> DataFrame
 
 def current_logs(catalog: DataFrame) -> DataFrame:
     """The logs of the newest readable list, each once: ``log_url``, ``position``, ``log_name``."""
-    age = F.rank().over(Window.orderBy(F.desc("fetched_at")))
-    newest = catalog.withColumn("age", age).where("age = 1")
+    newest = catalog.where(F.col("fetched_at") == catalog.agg(F.max("fetched_at")).scalar())
     return newest.groupBy("log_url").agg(
         F.min("position").alias("position"), F.min_by("log_name", "position").alias("log_name")
     )
@@ -60,10 +58,12 @@ def log_sizes(heads: DataFrame) -> DataFrame:
 
 def top_logs(candidates: DataFrame, heads: DataFrame, polling: Polling = Polling()) -> DataFrame:
     """The largest of the ``current_logs`` that answer; one without a size ranks as empty."""
-    sized = candidates.join(log_sizes(heads), "log_url")
-    order = [F.coalesce("tree_size", F.lit(0)).desc(), "position"]
-    chosen = top_per_key(sized, [], order, polling.max_logs, "size_rank")
-    return chosen.select("size_rank", "log_url", "log_name", "tree_size")
+    ranked = candidates.join(log_sizes(heads), "log_url").selectExpr(
+        "struct(-coalesce(tree_size, 0), position, log_url, log_name, tree_size) AS log"
+    )
+    chosen = ranked.orderBy("log").limit(polling.max_logs)
+    numbered = chosen.selectExpr("posexplode(sort_array(collect_list(log))) AS (offset, log)")
+    return numbered.selectExpr("offset + 1 AS size_rank", "log.log_url", "log.log_name", "log.tree_size")
 
 
 def start_index(polling: Polling) -> Column:

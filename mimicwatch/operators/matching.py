@@ -11,13 +11,13 @@ import hashlib
 import json
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import cache, cached_property
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from mimicwatch.functions.columns import any_of, once, set_digest, substrings
+from mimicwatch.functions.columns import any_of, cached_expression, once, set_digest, substrings
 
 INLINE_LIMIT = 500
 _FRAGMENT_LENGTH = 4
@@ -213,7 +213,7 @@ def _is_close(label: Column, field: Callable[[str], Column], max_distance: int)
     return any_of(_whole_pieces(label, field, max_distance)) & within_reach
 
 
-@cache
+@cached_expression
 def _row_is_close(max_distance: int) -> Column:
     fits = F.expr(f"_fuzzy AND abs(_label_length - _length) <= {max_distance}")
     return fits & _is_close(F.col("_label"), F.col, max_distance)

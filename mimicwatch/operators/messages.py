@@ -104,7 +104,7 @@ def with_rejection_reasons(messages: DataFrame) -> DataFrame:
     """Add ``reasons``: the ways in which a flat message differs from what a collector writes."""
     names = F.col("all_domains")
     requirements = {
-        "fingerprint": F.col("sha256").rlike(r"\A[0-9a-f]{64}\z"),
+        "fingerprint": F.col("sha256").rlike(r"\A[0123456789abcdef]{64}\z"),
         "names": (F.size(names) > 0) & F.forall(names, lambda name: name.contains(".")),
         "issuer": F.col("issuer") != "",
         "validity": F.col("not_before") <= F.col("not_after"),
@@ -112,4 +112,4 @@ def with_rejection_reasons(messages: DataFrame) -> DataFrame:
         "log": F.col("log_name") != "",
     }
     broken = [F.when(met, None).otherwise(reason) for reason, met in requirements.items()]
-    return messages.withColumn("reasons", F.array_compact(F.array(*broken)))
+    return messages.withColumn("reasons", once(F.array_compact(F.array(*broken))))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mimicwatch.functions.columns import once
+from mimicwatch.functions.columns import cached_expression, once
 from mimicwatch.functions.hostnames import bare_domain, main_label, squash
 from mimicwatch.operators.keys import lookup
 from mimicwatch.operators.watchlist import Watchlist
@@ -64,7 +62,7 @@ def prefilter_certificates(messages: DataFrame, watchlist: Watchlist) -> DataFra
     return with_suspect_hits(messages, watchlist).where("size(hits) > 0")
 
 
-@cache
+@cached_expression
 def _forms_of_all_names() -> Column:
     """``all_domains`` as structs of each name and its forms, built in steps to compute each once."""
     bare = F.transform("all_domains", lambda n: F.struct(n.alias("name"), bare_domain(n).alias("d")))

@@ -7,12 +7,10 @@ and only they are sent to Python for their Jaro-Winkler similarity.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mimicwatch.functions.columns import contains_any, fields_once
+from mimicwatch.functions.columns import cached_expression, contains_any, fields_once
 from mimicwatch.functions.hostnames import without_hyphens
 from mimicwatch.functions.similarity import could_reach, jaro_winkler, letter_mask, most_matches
 from mimicwatch.operators.domains import dedup_domains
@@ -51,7 +49,7 @@ def close_pairs(domains: DataFrame, watchlist: Watchlist, min_score: int) -> Dat
     return pairs.where(_may_resemble(watchlist.rules)).drop(*shape, *_TOKEN_SHAPE)
 
 
-@cache
+@cached_expression
 def _may_resemble(rules: Rules) -> Column:
     """Rules out the pairs that have too few letters in common to be close or similar."""
     label, token, size, token_size = map(F.col, ("sld_norm", "token", "_size", "token_size"))
@@ -71,7 +69,7 @@ def candidate_pairs(
     return remove_allowlisted(close_pairs(domains, watchlist, min_score), watchlist)
 
 
-@cache
+@cached_expression
 def has_lure_word(rules: Rules) -> Column:
     """Whether a lure word occurs anywhere in the ``domain``, even inside another word."""
     return contains_any(F.col("domain"), rules.lure_words)
@@ -94,14 +92,14 @@ def is_lookalike() -> Column:
     return F.expr("sld_norm != registered_sld AND edit_dist <= 1")
 
 
-@cache
+@cached_expression
 def resembles(rules: Rules) -> Column:
     """Whether a pair's features show any likeness to the brand."""
     is_close = F.col("edit_dist") <= rules.max_edit_distance
     return F.col("contains_brand") | is_close | (F.col("jw_sim") >= rules.min_similarity)
 
 
-@cache
+@cached_expression
 def attack_type(rules: Rules) -> Column:
     """The technique that a pair's features point to."""
     with_brand = F.when(F.col("has_combo_term"), "COMBOSQUATTING").otherwise("BRAND_ABUSE")
@@ -114,7 +112,7 @@ def attack_type(rules: Rules) -> Column:
     )
 
 
-@cache
+@cached_expression
 def threat_score(rules: Rules) -> Column:
     """The capped sum of the points for each signal that a pair's features show."""
     distance = F.col("edit_dist")
@@ -130,7 +128,7 @@ def threat_score(rules: Rules) -> Column:
     return F.least(total, F.lit(rules.max_score))
 
 
-@cache
+@cached_expression
 def severity(rules: Rules) -> Column:
     """The band that a pair's ``threat_score`` falls in."""
     points = F.col("threat_score")
@@ -189,4 +187,6 @@ def latest_alerts(alert_rows: DataFrame) -> DataFrame:
 
 def triage_queue(alert_rows: DataFrame) -> DataFrame:
     """The ``latest_alerts`` in the order analysts take them: worst first, then newest."""
-    return latest_alerts(alert_rows).orderBy(F.desc("threat_score"), F.desc_nulls_last("seen_at"))
+    # The key settles ties, so that many equal scores and times still spread over many tasks.
+    order = [F.desc("threat_score"), F.desc_nulls_last("seen_at"), *PAIR_KEY]
+    return latest_alerts(alert_rows).orderBy(*order)

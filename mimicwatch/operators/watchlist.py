@@ -36,7 +36,7 @@ def term_counts(
         tokens.selectExpr("'prefilter_token'", "token", "brand_name"),
         lure_words.selectExpr("'lure_word'", "word", "NULL"),
     ]
-    terms = reduce(DataFrame.union, kinds)
+    terms = reduce(DataFrame.union, kinds).where("term != ''")
     return terms.groupBy("kind", "term").agg(F.count_distinct("brand_name").alias("brand_count"))
 
 

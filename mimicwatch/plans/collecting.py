@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mimicwatch.jobs.backfill import land_archive
 from mimicwatch.jobs.collector import Collector
 from mimicwatch.operators import decode, logs, prefilter
 from mimicwatch.sources import landing, replies
+from mimicwatch.sources.archive import read_archive
 from mimicwatch.sources.inputs import Inputs
 from mimicwatch.sources.scratch import materialize
 from mimicwatch.sources.warehouse import Warehouse
@@ -47,7 +50,7 @@ def advance_cursors(spark: SparkSession, data_dir: str, output_dir: str | None =
     before = table.read()
     sized = inputs.log_sizes.where("tree_size IS NOT NULL")
     ranges = materialize(logs.plan_ranges(sized, before))
-    table.upsert(logs.with_next_index(ranges, logs.within_ranges(inputs.table("log_entries"), ranges)))
+    table.upsert(logs.with_next_index(ranges, read_archive(ranges, inputs.table("log_entries"))))
     return (
         table.read()
         .join(before.toDF("log_url", "previous_index"), "log_url", "left")
@@ -106,7 +109,5 @@ def collect_cycle(spark: SparkSession, data_dir: str, output_dir: str | None = N
     inputs = Inputs(spark, data_dir)
     collector = Collector(Warehouse(spark, output_dir), inputs.watchlist)
     collector.warehouse.cursors.initialise(inputs.table("log_cursors"))
-    harvest = collector.run(
-        inputs.followed_logs, lambda ranges: logs.within_ranges(inputs.entries, ranges)
-    )
+    harvest = collector.run(inputs.followed_logs, partial(read_archive, entries=inputs.entries))
     return harvest.report.drop("cycle")

@@ -8,7 +8,6 @@ from mimicwatch.analytics import coverage, ingest, sketches
 from mimicwatch.operators.messages import extract_fields, raw_rows
 from mimicwatch.operators.prefilter import prefilter_certificates
 from mimicwatch.sources.inputs import Inputs
-from mimicwatch.sources.store import Table
 from mimicwatch.sources.warehouse import Warehouse
 
 
@@ -54,10 +53,9 @@ def approx_distinct_domains(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch per log and day, and estimate daily and weekly distinct domains from them."""
-    folder = Warehouse(spark, output_dir).folder("domain_sketches")
-    table = Table(spark, folder, sketches.DOMAIN_SKETCH_SCHEMA)
-    commit = table.replace(sketches.daily_domain_sketches(Inputs(spark, data_dir).sightings))
-    return sketches.distinct_domain_estimates(table.read(commit))
+    daily = sketches.daily_domain_sketches(Inputs(spark, data_dir).sightings)
+    stored = Warehouse(spark, output_dir).store("domain_sketches", daily)
+    return sketches.distinct_domain_estimates(stored)
 
 
 def approx_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from mimicwatch.analytics import classifier, tuning, weights
-from mimicwatch.sources.files import Location
+from mimicwatch.sources.files import Location, unique_name
 from mimicwatch.sources.inputs import Inputs
 from mimicwatch.sources.scratch import materialize
 from mimicwatch.sources.warehouse import Warehouse
@@ -87,14 +87,15 @@ def phishing_classifier(
     The area under the ROC curve on the later labels, for the model and for the rules, is logged
     and saved beside the model as ``evaluation.json``.
     """
-    inputs, folder = Inputs(spark, data_dir), Warehouse(spark, output_dir).folder("classifier")
+    inputs = Inputs(spark, data_dir)
+    folder = Warehouse(spark, output_dir).folder(f"classifiers/{unique_name()}")
     described = classifier.describe_domains(inputs.sightings, inputs.watchlist)
     domains = materialize(classifier.split_by_decision_time(described, inputs.labels, test_since))
-    classifier.train(domains.where("subset = 'train'")).write().overwrite().save(folder)
+    classifier.train(domains.where("subset = 'train'")).save(folder)
     scored = classifier.predict(PipelineModel.load(folder), domains)
 
     areas = classifier.area_under_curve(scored.where("subset = 'test'"), "probability", "rule_score")
     evaluation = {"model_auc": areas["probability"], "rules_auc": areas["rule_score"]}
     Location(spark, f"{folder}/evaluation.json").create_text(json.dumps(evaluation))
-    logger.info("on the test labels: %s", evaluation)
+    logger.info("saved %s; on the test labels: %s", folder, evaluation)
     return scored.select("domain", "subset", "label", "probability")

@@ -17,6 +17,20 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams run the same plans again and again; keep all of their generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+_LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    # A local disk lists thousands of folders faster than a Spark job starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # On a local disk, the default manager starts several processes for every file it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -28,13 +42,5 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """Start a session on this machine alone."""
-    return build_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": memory,
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            # A local disk lists thousands of folders faster than a Spark job starts.
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-        }
-    )
+    resources = {"spark.master": f"local[{cores}]", "spark.driver.memory": memory}
+    return build_session({**_LOCAL_SETTINGS, **resources})

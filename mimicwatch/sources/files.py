@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 
+def unique_name() -> str:
+    """A folder name that is never given twice and sorts by time."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[-12:]}"
+
+
 class Location:
     """A path on a Hadoop file system, opened with the session's own credentials."""
 
@@ -21,6 +27,11 @@ class Location:
         """The path with its scheme and authority spelled out."""
         return self._system.makeQualified(self._path).toString()
 
+    @property
+    def physical_uri(self) -> str:
+        """Where an existing path really lies, behind any mount table."""
+        return self._system.resolvePath(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -58,7 +69,7 @@ class OwnFolder(Location):
     """A new, uniquely named folder. It is the only kind of path this library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{purpose}-{unique_name()}"
         super().__init__(spark, self.path)
         self.make_folder()
 

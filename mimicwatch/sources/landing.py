@@ -16,30 +16,23 @@ from pyspark.sql import functions as F
 
 from mimicwatch.functions.times import as_utc
 from mimicwatch.operators.messages import MESSAGE_SCHEMA, flatten_messages, nest_messages
-from mimicwatch.sources.files import Location
+from mimicwatch.sources.files import Location, unique_name
 
 MESSAGES_PER_FILE = 200
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def write_message_batches(
-    messages: DataFrame,
-    folder: str,
-    batch: str | None = None,
-    messages_per_file: int = MESSAGES_PER_FILE,
-    mode: str = "append",
+    messages: DataFrame, folder: str, batch: str | None = None, messages_per_file: int = MESSAGES_PER_FILE
 ) -> None:
     """Land flat messages in uniquely named files under ``folder/batch=<batch>``.
 
     Unlike a plain write, a partitioned one opens a file only for a row, so none is ever empty.
     """
-    rows = nest_messages(messages).withColumn("batch", F.lit(batch or uuid.uuid4().hex))
-    (
-        rows.write.partitionBy("batch")
-        .option("maxRecordsPerFile", messages_per_file)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        .json(folder, mode=mode, compression="gzip")
-    )
+    rows = nest_messages(messages).withColumn("batch", F.lit(batch or unique_name()))
+    writer = rows.write.partitionBy("batch").option("maxRecordsPerFile", messages_per_file)
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.json(folder, mode="append", compression="gzip")
 
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +60,7 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     """
     target = Location(lines.sparkSession, folder)
     target.make_folder()
-    uri = target.uri
+    uri = target.physical_uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _arrow_file_system(uri)

@@ -1,9 +1,9 @@
 """Parquet tables whose changes appear whole or not at all.
 
 Plain Parquet has no transactions, and ``foreachBatch`` may hand over a batch twice. So every
-change goes to a ``version=N`` folder of its own and counts only once a small commit file names
-it. That needs no atomic folder rename and so also holds on object stores. A table has one writer
-at a time; readers never wait.
+change goes to a new ``version=N`` folder and counts only once a small commit file names it. That
+needs no atomic folder rename and so also holds on object stores. No file is ever overwritten or
+deleted. A table has one writer at a time; readers never wait.
 """
 
 from __future__ import annotations
@@ -37,17 +37,25 @@ class Commit:
     oldest_by_partition: dict[str, int] = field(default_factory=dict)
     # Versions that add no rows, but stand for those since ``oldest`` or the merge before.
     merges: list[int] = field(default_factory=list)
+    # Versions whose writer was stopped before it could commit them.
+    abandoned: list[int] = field(default_factory=list)
     # What writers record with their rows. A note lasts until a later commit changes it.
     notes: dict = field(default_factory=dict)
 
+    def additions(self, after: int) -> list[int]:
+        """The versions later than ``after`` that added rows still in the table."""
+        versions = range(max(self.oldest, after + 1), self.version + 1)
+        return sorted(set(versions).difference(self.merges, self.abandoned))
+
     @property
-    def unmerged(self) -> range:
-        return range(max([self.oldest, *self.merges]) + 1, self.version + 1)
+    def unmerged(self) -> list[int]:
+        return self.additions(after=max([self.oldest, *self.merges]))
 
     @property
     def live(self) -> list[int]:
         """The versions that together hold the table's rows."""
-        return [self.oldest, *self.merges, *self.unmerged] if self.version >= 0 else []
+        has_base = self.oldest <= self.version and self.oldest not in self.abandoned
+        return [*([self.oldest] if has_base else []), *self.merges, *self.unmerged]
 
     def only_appended_since(self, version: int) -> bool:
         """Whether every row that the table held at ``version`` is still there."""
@@ -95,8 +103,7 @@ class Table:
 
     def appended(self, after: int, at: Commit) -> DataFrame:
         """The rows of commit ``at`` that were written after version ``after``."""
-        versions = set(range(max(at.oldest, after + 1), at.version + 1)) - set(at.merges)
-        return self._rows(at, sorted(versions)).select(self._columns)
+        return self._rows(at, at.additions(after)).select(self._columns)
 
     def written_by(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
@@ -109,12 +116,12 @@ class Table:
 
     def initialise(self, rows: DataFrame) -> None:
         """Start the table with these rows, unless it has been written before."""
-        if self.head().version < 0:
+        if not self.head().live:
             self.append(rows)
 
     def append(self, rows: DataFrame, **notes) -> Commit:
         """Add rows."""
-        head = self._compacted(self.head())
+        head = self._compacted(self._head_to_write())
         return self._commit(rows, replace(head, version=head.version + 1), notes)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> Commit:
@@ -126,13 +133,13 @@ class Table:
 
     def replace(self, rows: DataFrame, **notes) -> Commit:
         """Make these the only rows. The old ones stay readable until the new are all written."""
-        head = self.head()
+        head = self._head_to_write()
         version = head.version + 1
         return self._commit(rows, Commit(version, oldest=version, notes=head.notes), notes)
 
     def replace_partitions(self, rows: DataFrame, values: Sequence) -> Commit:
         """Make these the only rows of the given partitions, leaving all others untouched."""
-        head = self.head()
+        head = self._head_to_write()
         version = head.version + 1
         oldest = {**head.oldest_by_partition, **{str(value): version for value in values}}
         return self._commit(rows, replace(head, version=version, oldest_by_partition=oldest), {})
@@ -142,6 +149,14 @@ class Table:
         head = self.head()
         return [self._folder(version) for version in sorted(set(range(head.version)) - set(head.live))]
 
+    def _head_to_write(self) -> Commit:
+        """The latest commit, after setting aside what a stopped writer left of the next version."""
+        head = self.head()
+        version = head.version + 1
+        if not Location(self.spark, self._folder(version)).exists():
+            return head
+        return self._publish(replace(head, version=version, abandoned=[*head.abandoned, version]))
+
     def _compacted(self, head: Commit) -> Commit:
         if self._condense and len(head.unmerged) >= APPENDS_PER_CONDENSE:
             return self.replace(self._condense(self._rows(head)))
@@ -163,8 +178,10 @@ class Table:
         if layout:
             # Gathers each partition into few files, yet splits one that is too big for a task.
             rows = rows.hint("rebalance", *layout)
-        rows.write.parquet(self._folder(commit.version), mode="overwrite", partitionBy=layout)
-        commit = replace(commit, notes={**commit.notes, **notes})
+        rows.write.parquet(self._folder(commit.version), partitionBy=layout)
+        return self._publish(replace(commit, notes={**commit.notes, **notes}))
+
+    def _publish(self, commit: Commit) -> Commit:
         self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
         return commit
 
@@ -194,7 +211,7 @@ class KeyedTable(Table):
     def read(self, at: Commit | None = None) -> DataFrame:
         commit = at or self.head()
         rows = self._rows(commit)
-        return (self._newest(rows) if commit.version > commit.oldest else rows).select(self._columns)
+        return (self._newest(rows) if len(commit.live) > 1 else rows).select(self._columns)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, [F.desc("version")])

@@ -40,6 +40,11 @@ class Warehouse:
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make the rows the whole content of the table ``name``, and read them back."""
+        table = Table(self.spark, self.folder(name), rows.schema.toNullable().toDDL())
+        return table.read(table.replace(rows))
+
     def read_entries(self) -> DataFrame:
         """The log entries archived so far."""
         reader = self.spark.read.schema(SCHEMAS["log_entries"])

@@ -7,21 +7,18 @@ the read, to exactly what was received.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mimicwatch.jobs.collector import Harvest, LogReader
-from mimicwatch.operators.logs import (
-    current_logs,
-    log_catalog,
-    log_sizes,
-    plan_ranges,
-    top_logs,
-    within_ranges,
-)
+from mimicwatch.operators.logs import current_logs, log_catalog, log_sizes, top_logs
+from mimicwatch.sources.archive import read_archive
 from mimicwatch.sources.inputs import SCHEMAS
 from mimicwatch.sources.live import LiveLogs
-from mimicwatch.sources.scratch import Scratch, materialize
+from mimicwatch.sources.scratch import materialize
 from mimicwatch.sources.store import Table
 from mimicwatch.streaming.triggers import for_each_batch
 
@@ -46,16 +43,13 @@ def follow_answers(
     held = Table(warehouse.spark, warehouse.folder("held_entries"), SCHEMAS["log_entries"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        at_hand = held.read().unionByName(batch)
-        more_waiting = True
-        while more_waiting:
-            _, more_waiting = reader.run(
-                logs, lambda ranges: within_ranges(at_hand, ranges), cycles_per_commit
-            )
-        with Scratch(warehouse.spark) as scratch:
-            unread = scratch.keep(plan_ranges(logs, warehouse.cursors.read(), reader.polling))
-            ahead = batch.join(unread.select("log_url", "start_index"), "log_url")
-            held.append_batch(ahead.where("entry_index >= coalesce(start_index, 0)"), batch_id)
+        source = partial(read_archive, entries=held.read().unionByName(batch))
+        harvest = reader.run(logs, source, cycles_per_commit)
+        while harvest.more_waiting:
+            harvest = reader.run(logs, source, cycles_per_commit)
+        reached = harvest.report.groupBy("log_url").agg(F.max("next_index").alias("next_index"))
+        ahead = batch.join(reached, "log_url").where("entry_index >= coalesce(next_index, 0)")
+        held.append_batch(ahead, batch_id)
 
     return for_each_batch(answers, handle, held.checkpoint, every)
 

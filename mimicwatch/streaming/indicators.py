@@ -69,7 +69,7 @@ class KeyedSummary(ABC):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         commit = self._facts.append_batch(self.facts_of(batch), batch_id)
         touched = self._facts.written_by(commit).select(*self.keys).distinct()
-        facts = self._facts.read(commit).join(touched, list(self.keys), "left_semi")
+        facts = lookup(self._facts.read(commit), touched, self.keys, "left_semi")
         self._summary.upsert(self.summarise(facts))
 
     def start(self, stream: DataFrame, every: str | None = UPDATE_INTERVAL) -> StreamingQuery:

@@ -102,9 +102,9 @@ def assert_same_rows(actual, expected) -> None:
     )
     found, wanted = (Counter(exact for exact, _ in rows) for rows in (actual, expected))
     assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], []), "(surplus, missing)"
-    for (exact, fractions), (_, references) in zip(actual, expected):
-        for fraction, reference in zip(fractions, references):
-            assert math.isclose(fraction, reference, rel_tol=1e-13, abs_tol=1e-12), exact
+    for (exact, fractions), (_, targets) in zip(actual, expected):
+        for fraction, target in zip(fractions, targets):
+            assert math.isclose(fraction, target, rel_tol=1e-13, abs_tol=1e-12), exact
 
 
 def _split(row: dict) -> tuple[str, list[float]]:

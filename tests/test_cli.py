@@ -5,6 +5,7 @@ import json
 import pyarrow.parquet as pq
 
 from mimicwatch.cli import main
+from mimicwatch.jobs.export import read_feed
 from mimicwatch.plans.registry import JOBS
 from mimicwatch.sources.landing import write_message_batches
 from tests.support.tables import frame, message
@@ -34,5 +35,5 @@ def test_load_triage_rescore_and_publish(spark, warehouse, tmp_path, capsys):
     brands.write_text(json.dumps([{"brand_name": "Zorvane", "brand_token": "zorvane"}]))
     main(["rescore", warehouse.root, "--brands", str(brands)])
     main(["publish", warehouse.root, "--tlp", "GREEN"])
-    exported = pq.read_table(f"{warehouse.partner_export}/indicators", columns=["domain", "tlp"])
-    assert exported.to_pylist() == [{"domain": "zorvane-login.test", "tlp": "GREEN"}]
+    exported = read_feed(spark, warehouse.partner_export).select("domain", "tlp")
+    assert exported.collect() == [("zorvane-login.test", "GREEN")]

@@ -11,7 +11,7 @@ import pytest
 
 from mimicwatch import Polling
 from mimicwatch.jobs.collector import Archiver, Collector
-from mimicwatch.operators.logs import within_ranges
+from mimicwatch.sources.archive import read_archive
 from mimicwatch.sources.files import Location
 from mimicwatch.sources.landing import read_messages
 from mimicwatch.sources.live import LOG_LIST_URL, LiveLogs, http_get
@@ -91,7 +91,7 @@ def test_following_live_logs_runs_cycle_after_cycle(warehouse, watchlist):
     query = following.follow_live_logs(collector, log_service({"a.test": 7}), every="1 second")
     deadline = time.monotonic() + 180
     try:
-        while not Path(warehouse.landing, "batch=2").exists():
+        while len(list(Path(warehouse.landing).glob("batch=*"))) < 2:
             assert not query.awaitTermination(1) and time.monotonic() < deadline
     finally:
         query.stop()
@@ -107,7 +107,7 @@ def test_stops_before_and_after_saving_cursors_lose_and_repeat_nothing(spark, wa
     archive = frame(spark, "log_entries", entries_of("a", 4))
 
     def run():
-        return Collector(warehouse, watchlist).run(sized(spark, a=4), lambda r: within_ranges(archive, r))
+        return Collector(warehouse, watchlist).run(sized(spark, a=4), lambda ranges: read_archive(ranges, archive))
 
     with stop_at(KeyedTable, "upsert"):
         run()
@@ -117,9 +117,10 @@ def test_stops_before_and_after_saving_cursors_lose_and_repeat_nothing(spark, wa
         run()
     assert (cursors(warehouse), landed(warehouse)) == ({"a": 4}, [])
 
+    written = {file.name for file in Path(warehouse.landing).rglob("*.gz")}
     assert run().report.first().seen == 0
     assert landed(warehouse) == [("name of a", 0), ("name of a", 2)]
-    assert len(list(Path(warehouse.landing).rglob("*.gz"))) == 1
+    assert {file.name for file in Path(warehouse.landing).rglob("*.gz")} == written
 
 
 def test_answers_ahead_of_a_gap_wait_and_no_cycle_exceeds_its_size(spark, warehouse, caplog):

@@ -270,7 +270,7 @@ def test_phishing_classifier_beats_the_rules_on_later_labels(run, data, tmp_path
     model = area(lambda row: row["probability"])
     rules = area(lambda row: max([pair["threat_score"] for pair in alerts[row["domain"],]], default=0))
     assert model > rules + 0.05
-    reported = json.loads((tmp_path / "classifier" / "evaluation.json").read_text())
+    reported = json.loads(next(tmp_path.rglob("evaluation.json")).read_text())
     assert reported == pytest.approx({"model_auc": model, "rules_auc": rules}, abs=1e-3)
 
 

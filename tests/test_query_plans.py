@@ -9,6 +9,7 @@ from mimicwatch.operators import decode, prefilter, scoring
 from mimicwatch.operators.domains import normalize_domains
 from mimicwatch.operators.keys import lookup, spread
 from mimicwatch.operators.messages import extract_fields, raw_rows, typed_fields
+from mimicwatch.sources.archive import read_archive
 from mimicwatch.sources.inputs import Inputs
 
 # The JVM interprets longer methods instead of compiling them.
@@ -64,6 +65,12 @@ def test_an_entry_is_parsed_once_and_only_suspects_are_shuffled(plan, inputs):
     assert text.index("Exchange") < text.index("Filter") < text.index("ArrowEvalPython")
 
 
+def test_planned_ranges_reach_the_scan_of_the_archive(spark, plan, inputs):
+    ranges = spark.sql("SELECT 'log' AS log_url, 10L AS start_index, 20L AS end_index")
+    text = plan(read_archive(ranges, inputs.table("log_entries")), "formatted")
+    assert "GreaterThanOrEqual(entry_index,10), LessThan(entry_index,20)" in text
+
+
 def test_a_line_is_parsed_once(plan, inputs):
     assert plan(normalize_domains(extract_fields(raw_rows(inputs.table("landing_lines"))))).count("parseJson") == 1
 

@@ -47,6 +47,16 @@ def test_a_write_stopped_before_its_commit_is_never_seen(spark, tmp_path, rows):
     assert values(table.read()) == [1, 3]
 
 
+def test_a_stopped_first_write_does_not_count_as_a_start(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    for value in (1, 2):
+        with stop_at(Table, "_publish", when=lambda table, commit: commit.live):
+            table.initialise(rows(("a", value)))
+    for value in (3, 4):
+        table.initialise(rows(("a", value)))
+    assert values(table.read()) == [3]
+
+
 def test_replacing_partitions_leaves_the_others_and_older_reads(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), SCHEMA, partition_by="key")
     first = table.append(rows(("a", 1), ("b", 2), ("c", 3), (None, 4)))

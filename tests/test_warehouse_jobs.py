@@ -119,9 +119,11 @@ def test_the_export_holds_no_internal_detail_and_replaces_only_itself(spark, ale
     (tmp_path / "agreement.txt").touch()
     export.publish_feed(alerts, str(tmp_path))
     export.publish_feed(alerts, str(tmp_path), "RED")
-    (row,) = [row for file in tmp_path.rglob("*.parquet") for row in pq.read_table(file).to_pylist()]
-    assert list(row) == [*governance.FEED_COLUMNS, "tlp"]
-    assert (row["domain"], row["tlp"]) == ("paypall.test", "RED")
+    assert export.read_feed(spark, str(tmp_path)).select("domain", "tlp").collect() == [("paypall.test", "RED")]
+    for file in tmp_path.rglob("*.parquet"):
+        content = pq.ParquetFile(file).read()
+        assert content.column_names == [*governance.FEED_COLUMNS, "tlp"]
+        assert "MEDIUM" not in content["severity"].to_pylist()
     assert (tmp_path / "agreement.txt").exists()
 
 
