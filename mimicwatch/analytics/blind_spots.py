@@ -23,23 +23,27 @@ REGISTRY_LABELS = ("ac", "co", "com", "edu", "gouv", "gov", "net", "org")
 
 
 def unicode_lookalikes(sightings: DataFrame, watchlist: Watchlist) -> DataFrame:
-    """Names in punycode, with accents or in other scripts that would alert in plain Latin letters."""
+    """Names in punycode, with accents or in other scripts that would alert in Latin letters."""
     foreign = sightings.where("contains(domain, 'xn--') OR octet_length(domain) > length(domain)")
     names = remove_allowlisted(foreign, watchlist).select("domain").distinct()
-    return _missed_alerts(names.withColumn("read_as", once(latin_spelling(F.col("domain")))), watchlist)
+    return _missed_alerts(
+        names.withColumn("read_as", once(latin_spelling(F.col("domain")))), watchlist
+    )
 
 
 def suffix_lookalikes(
     sightings: DataFrame, watchlist: Watchlist, registry_labels: Sequence[str] = REGISTRY_LABELS
 ) -> DataFrame:
-    """Names under a two-part suffix that would alert if the label before it were the one compared."""
+    """Names under a two-part suffix that would alert if the label before it were compared."""
     below = sightings.where(F.col("registered_sld").isin(list(registry_labels)))
     names = remove_allowlisted(below, watchlist).select("domain").distinct()
     shortened = F.regexp_replace("domain", r"\.[^.]*(\.[^.]*)\z", "$1")
     return _missed_alerts(names.withColumn("read_as", shortened), watchlist)
 
 
-def unexpected_issuers(sightings: DataFrame, watchlist: Watchlist, max_share: float = 0.05) -> DataFrame:
+def unexpected_issuers(
+    sightings: DataFrame, watchlist: Watchlist, max_share: float = 0.05
+) -> DataFrame:
     """Issuers behind at most ``max_share`` of the certificates for one of the brands' own domains.
 
     Such names never alert, yet a certificate from an authority that the owner hardly uses is the
@@ -49,7 +53,10 @@ def unexpected_issuers(sightings: DataFrame, watchlist: Watchlist, max_share: fl
     per_issuer = (
         owned.dropna(subset=["legit_domain", "issuer", "cert_sha256"])
         .groupBy("legit_domain", "issuer")
-        .agg(F.count_distinct("cert_sha256").alias("certificates"), F.min("seen_at").alias("first_seen_at"))
+        .agg(
+            F.count_distinct("cert_sha256").alias("certificates"),
+            F.min("seen_at").alias("first_seen_at"),
+        )
     )
     share = F.col("certificates") / F.sum("certificates").over(Window.partitionBy("legit_domain"))
     return per_issuer.withColumn("share", share).where(F.col("share") <= max_share)
@@ -63,6 +70,11 @@ def _missed_alerts(readings: DataFrame, watchlist: Watchlist) -> DataFrame:
     readings, rules = materialize(readings), watchlist.rules
     as_read = with_labels(readings.selectExpr("domain AS written", "read_as AS domain"))
     found = score(close_pairs(as_read, watchlist, rules.alert_score), rules).selectExpr(
-        "written AS domain", "domain AS read_as", "brand_name", "attack_type", "threat_score", "severity"
+        "written AS domain",
+        "domain AS read_as",
+        "brand_name",
+        "attack_type",
+        "threat_score",
+        "severity",
     )
     return found.join(alerts(with_labels(readings), watchlist), list(PAIR_KEY), "left_anti")

@@ -45,11 +45,17 @@ def describe_domains(sightings: DataFrame, watchlist: Watchlist) -> DataFrame:
     """
     certificate = ["issuer", "not_before", "not_after", "is_wildcard"]
     order = [F.asc_nulls_last(column) for column in ("seen_at", *certificate)]
-    first_seen = first_per_key(sightings.select("domain", "seen_at", *certificate), ["domain"], order)
+    first_seen = first_per_key(
+        sightings.select("domain", "seen_at", *certificate), ["domain"], order
+    )
     closest = first_per_key(
-        score_pairs(sightings, watchlist), ["domain"], [F.desc("threat_score"), "edit_dist", "brand_name"]
+        score_pairs(sightings, watchlist),
+        ["domain"],
+        [F.desc("threat_score"), "edit_dist", "brand_name"],
+    )
+    known = first_seen.join(closest, "domain", "left").withColumn(
+        "has_lure", has_lure_word(watchlist.rules)
     )
-    known = first_seen.join(closest, "domain", "left").withColumn("has_lure", has_lure_word(watchlist.rules))
     single = ", ".join(f"concat_ws('=', '{name}', {value})" for name, value in _TRAITS.items())
     words = "regexp_extract_all(replace(domain, coalesce(token, ''), '-'), '[a-z]+(?=.*[.])', 0)"
     return known.selectExpr(
@@ -60,22 +66,31 @@ def describe_domains(sightings: DataFrame, watchlist: Watchlist) -> DataFrame:
 
 
 def split_by_decision_time(domains: DataFrame, labels: DataFrame, cutoff: datetime) -> DataFrame:
-    """Add ``label`` and ``subset``: 'train' if decided before the cutoff, 'test' or 'unlabelled'."""
+    """Add ``label`` and ``subset``: 'train' before the cutoff, then 'test', or 'unlabelled'."""
     decided, cutoff = F.col("decided_at"), F.lit(cutoff.isoformat()).cast("timestamp_ntz")
-    subset = F.when(decided < cutoff, "train").when(decided >= cutoff, "test").otherwise("unlabelled")
-    return domains.join(labels, "domain", "left").select(*domains.columns, subset.alias("subset"), "label")
+    subset = (
+        F.when(decided < cutoff, "train").when(decided >= cutoff, "test").otherwise("unlabelled")
+    )
+    return domains.join(labels, "domain", "left").select(
+        *domains.columns, subset.alias("subset"), "label"
+    )
 
 
 def train(examples: DataFrame) -> PipelineModel:
     """Fit a regularised logistic model on the ``traits`` and ``label`` of the examples."""
-    labelled = examples.select("traits", (F.col("label") == PHISHING).cast("double").alias("target"))
-    # One featureless example of each class keeps the fit defined before both labels have been given.
+    labelled = examples.select(
+        "traits", (F.col("label") == PHISHING).cast("double").alias("target")
+    )
+    # A featureless example of each class keeps the fit defined before both labels were given.
     neutral = examples.sparkSession.range(2, numPartitions=1).selectExpr("array('')", "double(id)")
     rows = labelled.union(neutral).hint("rebalance")
     stages = [
         CountVectorizer(inputCol="traits", outputCol="features", minDF=2, vocabSize=MAX_TRAITS),
         LogisticRegression(
-            labelCol="target", regParam=PRIOR_STRENGTH / rows.count(), standardization=False, tol=1e-7
+            labelCol="target",
+            regParam=PRIOR_STRENGTH / rows.count(),
+            standardization=False,
+            tol=1e-7,
         ),
     ]
     return Pipeline(stages=stages).fit(rows)
@@ -87,7 +102,9 @@ def predict(model: PipelineModel, domains: DataFrame) -> DataFrame:
     return model.transform(domains).select(*domains.columns, phishing)
 
 
-def area_under_curve(examples: DataFrame, *scores: str, decimals: int = 4) -> dict[str, float | None]:
+def area_under_curve(
+    examples: DataFrame, *scores: str, decimals: int = 4
+) -> dict[str, float | None]:
     """For each score column, the chance that it ranks a phishing example above a benign one.
 
     Ties count half. Scores are rounded, so only a histogram of bounded size has to be sorted.

@@ -62,7 +62,11 @@ def choose_covering_logs(suspects: DataFrame, local_rows: int = LOCAL_SUMMARY_RO
         uncovered, size = scratch.keep_counting(log_sets(suspects))
         while size > local_rows:
             gains = uncovered.select(F.explode("logs").alias("log"), "certificates").groupBy("log")
-            best = gains.agg(F.sum("certificates").alias("gain")).orderBy(F.desc("gain"), "log").first()
+            best = (
+                gains.agg(F.sum("certificates").alias("gain"))
+                .orderBy(F.desc("gain"), "log")
+                .first()
+            )
             chosen.append(best)
             left = uncovered.where(~F.array_contains("logs", best.log))
             uncovered, size = scratch.keep_counting(left)

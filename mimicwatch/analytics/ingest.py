@@ -34,7 +34,9 @@ def ingest_stats(entries: DataFrame, watchlist: Watchlist) -> DataFrame:
     )
     per_log = outcomes.distinct().groupBy("log_url").agg(*[F.count_if(s).alias(s) for s in stages])
     empty_total = entries.sparkSession.range(1).selectExpr("NULL", *["0"] * len(stages))
-    both = per_log.selectExpr("explode(array(log_url, NULL)) AS log_url", *stages).union(empty_total)
+    both = per_log.selectExpr(
+        "explode(array(log_url, NULL)) AS log_url", *stages
+    ).union(empty_total)
     counts = both.groupBy("log_url").agg(*[F.sum(stage).alias(stage) for stage in stages])
     return counts.withColumn("kept_share", F.try_divide("kept", "seen"))
 
@@ -66,13 +68,17 @@ def log_index_gaps(entries: DataFrame, block_size: int = INDEXES_PER_BLOCK) -> D
         F.sort_array(F.collect_set("entry_index")).alias("present")
     )
     inside = blocks.selectExpr(
-        "log_url", "inline(arrays_zip(present, slice(present, 2, size(present)))) AS (before, after)"
+        "log_url",
+        "inline(arrays_zip(present, slice(present, 2, size(present)))) AS (before, after)",
     )
     edges = blocks.selectExpr("log_url", "present[0] AS first", "element_at(present, -1) AS last")
     in_order = Window.partitionBy("log_url").orderBy("first")
     between = edges.select("log_url", F.lag("last").over(in_order), "first")
     neighbours = inside.union(between).selectExpr(
-        "log_url", "before + 1 AS start_index", "after AS end_index", "after - before - 1 AS missing"
+        "log_url",
+        "before + 1 AS start_index",
+        "after AS end_index",
+        "after - before - 1 AS missing",
     )
     return neighbours.where("missing > 0")
 
@@ -80,7 +86,9 @@ def log_index_gaps(entries: DataFrame, block_size: int = INDEXES_PER_BLOCK) -> D
 def precertificate_pairs(entries: DataFrame) -> DataFrame:
     """Match each precertificate with its final certificate, by issuer and serial number."""
     parsed = with_certificate(entries).where("serial IS NOT NULL")
-    distinct = parsed.select(*ENTRY_KEY, "issuer", "serial", "entry_type", "ts_ms", "sha256").distinct()
+    distinct = parsed.select(
+        *ENTRY_KEY, "issuer", "serial", "entry_type", "ts_ms", "sha256"
+    ).distinct()
     is_final, sighting = F.col("entry_type") == FINAL_CERTIFICATE, F.struct("ts_ms", "sha256")
     earliest = distinct.groupBy("issuer", "serial").agg(
         F.count("*").alias("sightings"),

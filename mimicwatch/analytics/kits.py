@@ -16,7 +16,7 @@ from mimicwatch.sources.scratch import materialize
 
 QUIET_DAYS = 3
 
-# The slots of a pattern. Domains are in lower case, so capitals can stand for them while it is built.
+# The slots of a pattern. Domains are in lower case, so capitals can stand in while it is built.
 _SLOTS = {"B": "{brand}", "T": "{typo}", "L": "{lure}", "N": "{number}", "W": "{word}"}
 
 
@@ -27,11 +27,15 @@ def naming_pattern(rules: Rules) -> Column:
     ``{lure}-{brand}{number}.{word}`` and ``verify.paypa1.example`` gives ``{lure}.{typo}``.
     """
     host = F.regexp_replace("domain", r"\Awww\.(?=.*\.)|\.[^.]*\z", "")
-    spelled_token = F.regexp_replace(F.regexp_replace("token", "(?s).", r"\\Q$0\\E-*"), r"-\*\z", "")
+    spelled_token = F.regexp_replace(
+        F.regexp_replace("token", "(?s).", r"\\Q$0\\E-*"), r"-\*\z", ""
+    )
     pattern = F.when(F.col("contains_brand"), F.regexp_replace(host, spelled_token, "B")).otherwise(
         F.regexp_replace(host, r"[^.]+\z", "T")
     )
-    for part, slot in ((any_word_pattern(rules.lure_words), "L"), ("[0-9]+", "N"), ("[^A-Z._-]+", "W")):
+    for part, slot in (
+        (any_word_pattern(rules.lure_words), "L"), ("[0-9]+", "N"), ("[^A-Z._-]+", "W")
+    ):
         pattern = F.regexp_replace(pattern, part, slot)
     for slot, name in _SLOTS.items():
         pattern = F.replace(pattern, F.lit(slot), F.lit(name))
@@ -79,7 +83,9 @@ def naming_kit_clusters(alerts: DataFrame, rules: Rules, quiet_days: int = QUIET
     kit = {
         "kit": F.min("smallest").over(whole_kit),
         "kit_domains": F.sum("domains").over(whole_kit),
-        "kit_brands": F.sort_array(F.array_distinct(F.flatten(F.collect_list("brands").over(whole_kit)))),
+        "kit_brands": F.sort_array(
+            F.array_distinct(F.flatten(F.collect_list("brands").over(whole_kit)))
+        ),
         "kit_first_day": F.min("day").over(whole_kit),
         "kit_last_day": F.max("day").over(whole_kit),
     }

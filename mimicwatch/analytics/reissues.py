@@ -26,7 +26,7 @@ _RANKS_PER_MAGNITUDE = 64
 def similar_certificates(
     sightings: DataFrame, min_domains: int = MIN_DOMAINS, min_jaccard: Fraction = MIN_JACCARD
 ) -> DataFrame:
-    """Every two certificates of ``min_domains`` names or more whose Jaccard index is high enough."""
+    """Every two certificates of at least ``min_domains`` names that reach ``min_jaccard``."""
     members = sightings.where("cert_sha256 IS NOT NULL").select(*DOMAIN_KEY)
     certificates = materialize(
         members.distinct()
@@ -48,7 +48,9 @@ def similar_certificates(
     )
     top, bottom = min_jaccard.as_integer_ratio()
     similar = overlaps.where(f"shared_domains * {bottom} >= either * {top}")
-    equal = certificates.select("set_id", "size").distinct().select("set_id", "set_id", "size", "size")
+    equal = (
+        certificates.select("set_id", "size").distinct().select("set_id", "set_id", "size", "size")
+    )
 
     return (
         similar.union(equal)

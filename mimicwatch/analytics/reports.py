@@ -82,7 +82,9 @@ def brand_alert_spikes(
 ) -> DataFrame:
     """Days on which a brand has ``min_ratio`` times its daily mean of the ``days`` before."""
     daily = _dated(alerts).groupBy("brand_name", "seen_date")
-    before = Window.partitionBy("brand_name").orderBy(F.unix_date("seen_date")).rangeBetween(-days, -1)
+    before = (
+        Window.partitionBy("brand_name").orderBy(F.unix_date("seen_date")).rangeBetween(-days, -1)
+    )
     domains, prior = F.col("domains"), F.col("prior_total")
     return (
         daily.agg(F.count_distinct("domain").alias("domains"))
@@ -92,7 +94,9 @@ def brand_alert_spikes(
     )
 
 
-def abused_parent_domains(sightings: DataFrame, pairs: DataFrame, min_alerted: int = 3) -> DataFrame:
+def abused_parent_domains(
+    sightings: DataFrame, pairs: DataFrame, min_alerted: int = 3
+) -> DataFrame:
     """Registered domains, such as free hosting services, with many alerting names below them."""
     parent = parent_domain(F.col("domain")).alias("parent")
     abused = materialize(
@@ -132,7 +136,12 @@ def multi_brand_certificates(sightings: DataFrame, alerts: DataFrame) -> DataFra
     names = lookup(sightings, kits, ["cert_sha256"], "left_semi").groupBy("cert_sha256")
     sizes = names.agg(F.count_distinct("domain").alias("total_domains"))
     return kits.join(sizes, "cert_sha256").select(
-        "cert_sha256", "brand_names", "alerted_domains", "total_domains", "max_score", "first_seen_at"
+        "cert_sha256",
+        "brand_names",
+        "alerted_domains",
+        "total_domains",
+        "max_score",
+        "first_seen_at",
     )
 
 

@@ -63,6 +63,8 @@ def heavy_parents(sightings: DataFrame, share: float = 0.001) -> DataFrame:
     cut = 0.75 * share
     top = f"approx_top_k(parent, {round(2 / share)}, {round(16 / share)})"
     parents = sightings.select(parent_domain(F.col("domain")).alias("parent"))
-    counted = parents.selectExpr("count(*) AS total", f"{top} AS top").select("total", F.inline("top"))
+    counted = parents.selectExpr("count(*) AS total", f"{top} AS top").select(
+        "total", F.inline("top")
+    )
     heavy = counted.where(F.col("count") >= cut * F.col("total"))
     return heavy.selectExpr("item AS parent", "count AS name_rows")

@@ -27,12 +27,14 @@ def certificate_renewals(
     """
     dated = domains.dropna(subset=["cert_sha256", "seen_at"])
     rows = materialize(
-        dated.select("domain", epoch_seconds(F.col("seen_at")).alias("second"), "cert_sha256", "issuer")
+        dated.select(
+            "domain", epoch_seconds(F.col("seen_at")).alias("second"), "cert_sha256", "issuer"
+        )
     )
     events = rows.selectExpr(
         "domain",
-        f"""stack(2, second, 1, struct(second, cert_sha256, issuer), second + {recent + 1}, -1, NULL)
-            AS (second, change, certificate)""",
+        f"""stack(2, second, 1, struct(second, cert_sha256, issuer),
+                     second + {recent + 1}, -1, NULL) AS (second, change, certificate)""",
     ).withColumn("slice", F.floor(F.col("second") / slice_seconds))
 
     in_time = Window.partitionBy("domain").orderBy("slice")
@@ -56,7 +58,9 @@ def certificate_renewals(
     )
 
     in_slice = Window.partitionBy("domain", "slice")
-    earlier_rows = in_slice.orderBy("second", "certificate").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = in_slice.orderBy("second", "certificate").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     traced = events.join(carried, ["domain", "slice"]).select(
         "domain",
         "certificate",
@@ -103,7 +107,9 @@ def live_alert_exposure(alerts: DataFrame, days: DataFrame, watchlist: Watchlist
         .groupBy(*PAIR_KEY, "severity", F.expr("unix_date(date(not_before)) AS first"))
         .agg(F.expr("max(unix_date(date(not_after))) AS last"))
     )
-    earlier = Window.partitionBy(*PAIR_KEY).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy(*PAIR_KEY).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    )
     uncovered = spans.withColumn("first", F.greatest("first", F.max("last").over(earlier) + 1))
     changes = uncovered.where("first <= last").selectExpr(
         "brand_name", "severity", "stack(2, first, 1, last + 1, -1) AS (day, change)"

@@ -39,7 +39,9 @@ def prefilter_missed_alerts(messages: DataFrame, watchlist: Watchlist) -> DataFr
     at_risk = materialize(pairs.join(passing, "domain", "left_anti"))
     names = normalize_domains(typed_fields(messages), carry=["all_domains"])
     theirs = lookup(names.select(*DOMAIN_KEY, "all_domains"), at_risk, ["domain"])
-    outcomes = with_suspect_hits(theirs, watchlist).groupBy(*PAIR_KEY, "attack_type", "threat_score")
+    outcomes = with_suspect_hits(theirs, watchlist).groupBy(
+        *PAIR_KEY, "attack_type", "threat_score"
+    )
     # Inside a struct, a null fingerprint counts as one more certificate.
     counted = outcomes.agg(
         F.bool_or(F.size("hits") > 0).alias("kept"),
@@ -108,7 +110,8 @@ def threshold_sweep(
 def near_miss_domains(sightings: DataFrame, watchlist: Watchlist, min_score: int = 45) -> DataFrame:
     """Domains whose best score reaches ``min_score`` but not the alert threshold."""
     pairs = candidate_pairs(sightings, watchlist, min_score).groupBy(*PAIR_COLUMNS).agg(
-        F.count_distinct("cert_sha256").alias("certificates"), F.max("seen_at").alias("last_seen_at")
+        F.count_distinct("cert_sha256").alias("certificates"),
+        F.max("seen_at").alias("last_seen_at"),
     )
     order = [F.desc("threat_score"), "edit_dist", "brand_name"]
     best = first_per_key(score(pairs, watchlist.rules, min_score), ["domain"], order)
@@ -133,7 +136,9 @@ def allowlist_suppressions(sightings: DataFrame, watchlist: Watchlist) -> DataFr
     rows = would_alert.unionByName(hidden, allowMissingColumns=True).unionByName(
         watchlist.allowlist.table, allowMissingColumns=True
     )
-    domains = rows.groupBy("legit_domain", "domain").agg(F.bool_or("is_foreign").alias("is_foreign"))
+    domains = rows.groupBy("legit_domain", "domain").agg(
+        F.bool_or("is_foreign").alias("is_foreign")
+    )
     return domains.groupBy("legit_domain").agg(
         F.count("domain").alias("domains"),
         F.count("is_foreign").alias("would_alert"),
@@ -203,4 +208,6 @@ def review_sample(pairs: DataFrame, per_stratum: int = 20, salt: str = "review:"
     sample = top_per_key(pairs, stratum, [draw], per_stratum, "rank")
     sizes = pairs.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
-    return sample.join(sizes, stratum).select(*pairs.columns, "stratum_size", weight.alias("weight"))
+    return sample.join(sizes, stratum).select(
+        *pairs.columns, "stratum_size", weight.alias("weight")
+    )

@@ -102,7 +102,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--every", default=POLL_INTERVAL, help="time between cycles")
     options.add_argument("--logs", type=int, default=Polling.max_logs, help="logs to follow")
     options.add_argument("--backfill", type=int, default=Polling.backfill, help="for a new log")
-    options.add_argument("--entries", type=int, default=Polling.entries_per_cycle, help="per log and cycle")
+    options.add_argument(
+        "--entries", type=int, default=Polling.entries_per_cycle, help="per log and cycle"
+    )
 
     options = command("load", load, stored, watched)
     options.add_argument("--once", action="store_true", help="catch up, then stop")
@@ -113,7 +115,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command("publish", publish, stored)
     options.add_argument("--to", help="export folder; by default partner_export in the warehouse")
-    options.add_argument("--tlp", choices=SHARING_LABELS, default=DEFAULT_LABEL, help="sharing label")
+    options.add_argument(
+        "--tlp", choices=SHARING_LABELS, default=DEFAULT_LABEL, help="sharing label"
+    )
     return parser
 
 

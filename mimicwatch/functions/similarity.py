@@ -1,4 +1,4 @@
-"""Jaro-Winkler similarity (Winkler 1990), which Spark lacks, and a cheap test that spares most calls."""
+"""Jaro-Winkler similarity (Winkler 1990), which Spark lacks, and tests that spare most calls."""
 
 import string
 
@@ -38,7 +38,7 @@ def most_matches(length: Column, mask: Column, other_length: Column, other_mask:
 def could_reach(
     percent: int, matches: Column, length: Column, other_length: Column, same_initial: Column
 ) -> Column:
-    """False if two texts with at most so many ``matches`` have a ``jaro_winkler`` below ``percent``.
+    """False if so few ``matches`` keep the ``jaro_winkler`` of two texts below ``percent``.
 
     It assumes that no character is out of order and, given equal initials, the full prefix bonus.
     """

@@ -73,7 +73,9 @@ def merge_domains(table: Table, load: DataFrame) -> DataFrame:
     if dates:
         touched = F.coalesce(F.col("seen_date").isin([d for d in dates if d]), F.lit(False))
         touched |= F.col("seen_date").isNull() & F.lit(None in dates)
-        staying = lookup(stored.where(touched), winners.select(*DOMAIN_KEY), DOMAIN_KEY, "left_anti")
+        staying = lookup(
+            stored.where(touched), winners.select(*DOMAIN_KEY), DOMAIN_KEY, "left_anti"
+        )
         table.replace_partitions(staying.unionByName(winners.select(stored.columns)), dates)
 
     outcome = F.when(F.col("contenders") > 1, "replaced").otherwise("inserted")

@@ -78,7 +78,9 @@ def nearest_seeds(
     components = connected_components(graph.where("src IS NOT NULL"), edges_per_task)
     placed = lookup(graph, components.toDF("dst", "component"), ["dst"], "left")
     placed = placed.withColumn("component", F.coalesce("component", "dst"))
-    sizes = placed.groupBy("component").agg(F.count("*").alias("size"), F.count("seed").alias("seeds"))
+    sizes = placed.groupBy("component").agg(
+        F.count("*").alias("size"), F.count("seed").alias("seeds")
+    )
     is_large = F.col("size") > edges_per_task
     seeded, large_rows = scratch.keep_counting(
         lookup(placed, sizes.where("seeds > 0"), ["component"]), is_large
@@ -175,7 +177,9 @@ def _breadth_first(edges: pa.RecordBatch) -> pa.RecordBatch:
 
 def _search_by_joins(graph: DataFrame, scratch: Scratch) -> DataFrame:
     onward = graph.selectExpr("src AS node", "dst")
-    found = frontier = scratch.keep(graph.where("src IS NULL").selectExpr("dst AS node", "0 AS steps", "seed"))
+    found = frontier = scratch.keep(
+        graph.where("src IS NULL").selectExpr("dst AS node", "0 AS steps", "seed")
+    )
     for steps in itertools.count(1):
         offers = frontier.join(onward, "node").groupBy("dst").agg(F.lit(steps), F.min("seed"))
         fresh = offers.toDF(*found.columns).join(found, "node", "left_anti")

@@ -63,7 +63,9 @@ def top_logs(candidates: DataFrame, heads: DataFrame, polling: Polling = Polling
     )
     chosen = ranked.orderBy("log").limit(polling.max_logs)
     numbered = chosen.selectExpr("posexplode(sort_array(collect_list(log))) AS (offset, log)")
-    return numbered.selectExpr("offset + 1 AS size_rank", "log.log_url", "log.log_name", "log.tree_size")
+    return numbered.selectExpr(
+        "offset + 1 AS size_rank", "log.log_url", "log.log_name", "log.tree_size"
+    )
 
 
 def start_index(polling: Polling) -> Column:
@@ -84,7 +86,9 @@ def plan_ranges(
     return (
         logs.join(cursors, "log_url", "left")
         .withColumn("start_index", start_index(polling))
-        .withColumn("end_index", start + F.least(waiting, F.lit(polling.entries_per_cycle * cycles)))
+        .withColumn(
+            "end_index", start + F.least(waiting, F.lit(polling.entries_per_cycle * cycles))
+        )
         .drop("next_index")
     )
 

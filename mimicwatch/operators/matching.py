@@ -156,7 +156,9 @@ class TokenList(TermList):
             [row for row in fuzzy if abs(row["_length"] - length) <= distance]
             for length in range(longest + distance + 1)
         ]
-        fitting = F.get(_constant(by_length, ArrayType(ArrayType(self._frame.schema))), F.length(label))
+        fitting = F.get(
+            _constant(by_length, ArrayType(ArrayType(self._frame.schema))), F.length(label)
+        )
         return F.exists(fitting, lambda row: _is_close(label, row.getField, distance))
 
     def _sharing_a_fragment(self, rows: DataFrame, texts: Sequence[str]) -> DataFrame:

@@ -72,7 +72,7 @@ def raw_rows(lines: DataFrame) -> DataFrame:
 
 
 def extract_fields(raw: DataFrame) -> DataFrame:
-    """Replace the variant ``v`` by typed certificate fields; what is missing or mistyped is null."""
+    """Replace the variant ``v`` by typed certificate fields, null where missing or mistyped."""
     leaf = "$.data.leaf_cert"
     times = {
         "not_before": f"{leaf}.not_before",

@@ -64,8 +64,10 @@ def prefilter_certificates(messages: DataFrame, watchlist: Watchlist) -> DataFra
 
 @cached_expression
 def _forms_of_all_names() -> Column:
-    """``all_domains`` as structs of each name and its forms, built in steps to compute each once."""
-    bare = F.transform("all_domains", lambda n: F.struct(n.alias("name"), bare_domain(n).alias("d")))
+    """``all_domains`` as structs of a name and its forms, built in steps to compute each once."""
+    bare = F.transform(
+        "all_domains", lambda n: F.struct(n.alias("name"), bare_domain(n).alias("d"))
+    )
     squashed = F.transform(bare, lambda forms: forms.withField("dn", squash(forms["d"])))
     return F.transform(squashed, lambda forms: forms.withField("sldn", main_label(forms["dn"])))
 

@@ -146,7 +146,9 @@ def score(pairs: DataFrame, rules: Rules, min_score: int | None = None) -> DataF
     """
     resembling = pair_features(pairs, rules).where(resembles(rules))
     return (
-        resembling.withColumns({"attack_type": attack_type(rules), "threat_score": threat_score(rules)})
+        resembling.withColumns(
+            {"attack_type": attack_type(rules), "threat_score": threat_score(rules)}
+        )
         .where(f"threat_score >= {rules.alert_score if min_score is None else min_score}")
         .withColumn("severity", severity(rules))
     )

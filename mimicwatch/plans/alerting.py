@@ -21,7 +21,9 @@ def triage_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.triage_queue(Inputs(spark, data_dir).alerts)
 
 
-def entries_to_triage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def entries_to_triage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the whole service in batch, from log entries to the partner export; returns the queue."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     rebuild_from_archive(warehouse, inputs.entries, inputs.watchlist)
@@ -36,7 +38,7 @@ def remove_allowlisted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four measures of resemblance for every domain, allowlisted ones aside, and every brand."""
+    """The four measures of resemblance for every brand and every domain not allowlisted."""
     inputs = Inputs(spark, data_dir)
     watchlist = inputs.watchlist
     foreign = scoring.remove_allowlisted(inputs.sightings, watchlist).select("domain").distinct()

@@ -35,7 +35,7 @@ def plan_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entry_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the entries as JSON replies, then read each planned range from them up to its first gap."""
+    """Save the entries as JSON replies, then read each planned range up to its first gap."""
     folder = Warehouse(spark, output_dir).folder("replies")
     replies.save_replies(Inputs(spark, data_dir).table("log_entries"), folder)
     ranges = materialize(plan_ranges(spark, data_dir))
@@ -56,7 +56,10 @@ def advance_cursors(spark: SparkSession, data_dir: str, output_dir: str | None =
         .join(before.toDF("log_url", "previous_index"), "log_url", "left")
         .join(ranges, "log_url", "left")
         .selectExpr(
-            "log_url", "previous_index", "coalesce(next_index - start_index, 0) AS received", "next_index"
+            "log_url",
+            "previous_index",
+            "coalesce(next_index - start_index, 0) AS received",
+            "next_index",
         )
     )
 
@@ -97,7 +100,9 @@ def write_message_batches(
     return landing.read_messages(spark, folder)
 
 
-def backfill_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backfill_landing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Land the suspect certificates of the whole entry archive, and read them back."""
     inputs = Inputs(spark, data_dir)
     folder = land_archive(Warehouse(spark, output_dir), inputs.entries, inputs.watchlist)

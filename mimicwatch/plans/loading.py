@@ -44,9 +44,13 @@ def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.extract_fields(raw.select("file_name", "line_no", "v"))
 
 
-def validate_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store well-formed and faulty messages apart; returns the faulty ones with their reasons."""
-    tables = quarantine.validate_messages(Warehouse(spark, output_dir), Inputs(spark, data_dir).messages)
+    tables = quarantine.validate_messages(
+        Warehouse(spark, output_dir), Inputs(spark, data_dir).messages
+    )
     return tables.quarantine.select("sha256", "log_name", "received_at", "reasons")
 
 

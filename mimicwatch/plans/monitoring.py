@@ -34,7 +34,7 @@ def log_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def precertificate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precertificates and their final certificates, which differ in fingerprint and so alert twice."""
+    """Precertificates with their final certificates, whose other fingerprint alerts again."""
     return ingest.precertificate_pairs(Inputs(spark, data_dir).entries)
 
 

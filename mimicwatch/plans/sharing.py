@@ -23,7 +23,9 @@ def effective_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
 def role_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which roles see unmasked alerts, through how long a chain, and how many alerts each sees."""
     inputs = Inputs(spark, data_dir)
-    return governance.role_exposure(inputs.table("role_edges"), inputs.table("role_grants"), inputs.alerts)
+    return governance.role_exposure(
+        inputs.table("role_edges"), inputs.table("role_grants"), inputs.alerts
+    )
 
 
 def governed_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,13 +41,18 @@ def ioc_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     stored = build_alerts(spark, data_dir, output_dir)
     role_edges = Inputs(spark, data_dir).table("role_edges")
     readers = governance.resolve_readers(role_edges, ["analyst", "partner"])
-    return _by_reader({r.role: spark.table(governance.create_feed_view(stored, r)) for r in readers})
+    return _by_reader(
+        {r.role: spark.table(governance.create_feed_view(stored, r)) for r in readers}
+    )
 
 
 def publish_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tlp: str = export.DEFAULT_LABEL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tlp: str = export.DEFAULT_LABEL,
 ) -> DataFrame:
-    """Export the serious indicators for partners under a sharing label, and read the export back."""
+    """Export the serious indicators for partners under a sharing label; returns the export."""
     folder = Warehouse(spark, output_dir).partner_export
     export.publish_feed(Inputs(spark, data_dir).alerts, folder, tlp)
     return export.read_feed(spark, folder)

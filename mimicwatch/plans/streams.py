@@ -40,10 +40,16 @@ def stream_entries(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.expr("sum(length(concat_ws('', leaf_input, extra_data))) AS text_length"),
     )
     starts = plan_ranges(logs, inputs.table("log_cursors")).select("log_url", "start_index")
-    return starts.join(delivered, "log_url", "left").fillna(0).join(warehouse.cursors.read(), "log_url")
+    return (
+        starts.join(delivered, "log_url", "left")
+        .fillna(0)
+        .join(warehouse.cursors.read(), "log_url")
+    )
 
 
-def stream_collector(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_collector(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Follow the busiest logs and land their suspect certificates; returns the landed messages."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     _follow(Collector(warehouse, inputs.watchlist), materialize(inputs.followed_logs), inputs)
@@ -76,7 +82,9 @@ def refresh_alerts(spark: SparkSession, data_dir: str, output_dir: str | None =
     certificates = typed_fields(messages.stream())
 
     def catch_up():
-        start_domain_load(warehouse, certificates, "received_at", DAY, every=None).awaitTermination()
+        start_domain_load(
+            warehouse, certificates, "received_at", DAY, every=None
+        ).awaitTermination()
         return start_alert_refresh(warehouse, lambda: inputs.watchlist, every=None)
 
     play(catch_up, messages)
@@ -112,12 +120,16 @@ def stream_indicator_history(
     return _replay_messages(indicators.IndicatorHistory, spark, data_dir, output_dir)
 
 
-def stream_alert_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_alert_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count each brand's alerting sightings in sliding one-hour windows."""
     return _replay_messages(monitors.AlertRates, spark, data_dir, output_dir)
 
 
-def stream_alert_waves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_alert_waves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Group each brand's alerting sightings into waves that a quiet half hour separates."""
     return _replay_messages(monitors.AlertWaves, spark, data_dir, output_dir)
 

@@ -56,7 +56,9 @@ def allowlist_suppressions(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the indicators that the revised watchlist would add, remove or rescore."""
     inputs = Inputs(spark, data_dir)
-    return tuning.watchlist_change_impact(inputs.sightings, inputs.watchlist, inputs.revised_watchlist)
+    return tuning.watchlist_change_impact(
+        inputs.sightings, inputs.watchlist, inputs.revised_watchlist
+    )
 
 
 def lure_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +96,9 @@ def phishing_classifier(
     classifier.train(domains.where("subset = 'train'")).save(folder)
     scored = classifier.predict(PipelineModel.load(folder), domains)
 
-    areas = classifier.area_under_curve(scored.where("subset = 'test'"), "probability", "rule_score")
+    areas = classifier.area_under_curve(
+        scored.where("subset = 'test'"), "probability", "rule_score"
+    )
     evaluation = {"model_auc": areas["probability"], "rules_auc": areas["rule_score"]}
     Location(spark, f"{folder}/evaluation.json").create_text(json.dumps(evaluation))
     logger.info("saved %s; on the test labels: %s", folder, evaluation)

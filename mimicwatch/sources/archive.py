@@ -23,6 +23,8 @@ def read_archive(ranges: DataFrame, entries: DataFrame) -> DataFrame:
     if len(bounds) <= _MAX_RANGES:
         step = math.ceil(len(bounds) / _MAX_INTERVALS) or 1
         groups = (zip(*bounds[at : at + step]) for at in range(0, len(bounds), step))
-        tests = [f"entry_index >= {min(starts)} AND entry_index < {max(ends)}" for starts, ends in groups]
+        tests = [
+            f"entry_index >= {min(starts)} AND entry_index < {max(ends)}" for starts, ends in groups
+        ]
         entries = entries.where(" OR ".join(tests) or "false")
     return within_ranges(entries, ranges)

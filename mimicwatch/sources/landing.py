@@ -23,7 +23,10 @@ _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def write_message_batches(
-    messages: DataFrame, folder: str, batch: str | None = None, messages_per_file: int = MESSAGES_PER_FILE
+    messages: DataFrame,
+    folder: str,
+    batch: str | None = None,
+    messages_per_file: int = MESSAGES_PER_FILE,
 ) -> None:
     """Land flat messages in uniquely named files under ``folder/batch=<batch>``.
 

@@ -35,7 +35,7 @@ logger = logging.getLogger(__name__)
 
 
 def http_get(url: str, timeout: float) -> bytes:
-    """The body of a web address. Addresses come from downloaded data, so no other scheme is read."""
+    """The body of a web address. Addresses come from downloads, so no other scheme is read."""
     if not url.startswith(("https://", "http://")):
         raise ValueError(f"not a web address: {url}")
     with urllib.request.urlopen(url, timeout=timeout) as response:
@@ -83,7 +83,9 @@ class LiveLogs:
         reply = self._ask(f"{log_url}ct/v1/get-sth")
         yield log_url, reply is not None, _field(reply, "tree_size", int)
 
-    def _read_slice(self, log_url: str, log_name: str, start: int, end_index: int) -> Iterator[tuple]:
+    def _read_slice(
+        self, log_url: str, log_name: str, start: int, end_index: int
+    ) -> Iterator[tuple]:
         unread = range(start, min(start + self.entries_per_slice, end_index))
         while unread:
             reply = self._ask(f"{log_url}ct/v1/get-entries?start={unread[0]}&end={unread[-1]}")

@@ -60,7 +60,7 @@ class Replay:
 
 
 class LandingReplay(Replay):
-    """Captured landing lines, delivered as the gzip files they came from, whole minutes at a time."""
+    """Captured landing lines, delivered as their original gzip files, whole minutes at a time."""
 
     def __init__(self, lines: DataFrame, count: int = DELIVERIES):
         super().__init__(split_by_time(lines, "landed_at", MINUTE, count))

@@ -23,11 +23,15 @@ def save_replies(entries: DataFrame, folder: str, page_size: int = ENTRIES_PER_R
     """
     page = ["log_url", "log_name", "page"]
     paged = entries.distinct().withColumn("page", F.expr(f"entry_index div {page_size}"))
-    run = F.col("entry_index") - F.row_number().over(Window.partitionBy(page).orderBy("entry_index"))
+    run = F.col("entry_index") - F.row_number().over(
+        Window.partitionBy(page).orderBy("entry_index")
+    )
     runs = (
         paged.withColumn("run", run)
         .groupBy(*page, "run")
-        .agg(F.expr("sort_array(collect_list(struct(entry_index, leaf_input, extra_data))) AS rows"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(entry_index, leaf_input, extra_data))) AS rows")
+        )
     )
     replies = runs.selectExpr(
         "log_url",

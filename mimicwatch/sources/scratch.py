@@ -46,7 +46,7 @@ class Scratch(OwnFolder):
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def keep_counting(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-        """``keep`` the rows, and count in the same pass all of them or those that meet a condition."""
+        """``keep`` the rows, and in the same pass count them, or those that meet a condition."""
         observation = Observation()
         count = F.count("*") if where is None else F.count_if(where)
         return self.keep(rows.observe(observation, count.alias("rows"))), observation.get["rows"]

@@ -93,7 +93,11 @@ class Table:
         while self._commit_file(bound - 1).exists():
             bound *= 2
         count = bisect_left(
-            range(bound), True, bound // 2, bound - 1, key=lambda n: not self._commit_file(n).exists()
+            range(bound),
+            True,
+            bound // 2,
+            bound - 1,
+            key=lambda n: not self._commit_file(n).exists(),
         )
         return Commit(**json.loads(self._commit_file(count - 1).read_text())) if count else Commit()
 
@@ -145,9 +149,11 @@ class Table:
         return self._commit(rows, replace(head, version=version, oldest_by_partition=oldest), {})
 
     def superseded_folders(self) -> list[str]:
-        """The folders that a retention policy may expire once the table's followers have caught up."""
+        """The folders that a retention policy may expire once all followers have caught up."""
         head = self.head()
-        return [self._folder(version) for version in sorted(set(range(head.version)) - set(head.live))]
+        return [
+            self._folder(version) for version in sorted(set(range(head.version)) - set(head.live))
+        ]
 
     def _head_to_write(self) -> Commit:
         """The latest commit, after setting aside what a stopped writer left of the next version."""
@@ -186,7 +192,9 @@ class Table:
         return commit
 
     def _rows(self, commit: Commit, versions: Sequence[int] | None = None) -> DataFrame:
-        folders = [self._folder(version) for version in (commit.live if versions is None else versions)]
+        folders = [
+            self._folder(version) for version in (commit.live if versions is None else versions)
+        ]
         if not folders:
             return self.spark.createDataFrame([], self._schema).limit(0)
         rows = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)

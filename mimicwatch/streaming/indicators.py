@@ -104,7 +104,7 @@ class TriageQueue(KeyedSummary):
 
 
 class IndicatorHistory(KeyedSummary):
-    """First and last sighting of each alerting pair, and its exact reach in certificates and logs."""
+    """Each alerting pair's first and last sighting, and its reach in certificates and logs."""
 
     name = "indicator_history"
     keys = PAIR_KEY

@@ -42,7 +42,9 @@ class WindowedMonitor(ABC):
 
     def __init__(self, warehouse: Warehouse, watchlist: Watchlist):
         self.watchlist = watchlist
-        self._table = KeyedTable(warehouse.spark, warehouse.folder(self.name), self.schema, self.keys)
+        self._table = KeyedTable(
+            warehouse.spark, warehouse.folder(self.name), self.schema, self.keys
+        )
 
     @abstractmethod
     def aggregate(self, messages: DataFrame) -> DataFrame:

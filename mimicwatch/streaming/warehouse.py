@@ -28,10 +28,13 @@ REFRESH_INTERVAL = "5 minutes"
 def start_raw_load(
     warehouse: Warehouse, lines: DataFrame, every: str | None = LOAD_INTERVAL
 ) -> StreamingQuery:
-    """Append the valid messages of a stream of landing lines to the raw table, each exactly once."""
+    """Append each valid message of a stream of landing lines to the raw table, exactly once."""
     table = warehouse.raw
     return for_each_batch(
-        lines, lambda batch, number: table.append_batch(raw_rows(batch), number), table.checkpoint, every
+        lines,
+        lambda batch, number: table.append_batch(raw_rows(batch), number),
+        table.checkpoint,
+        every,
     )
 
 
@@ -69,7 +72,7 @@ def start_alert_refresh(
     current_watchlist: Callable[[], Watchlist],
     every: str | None = REFRESH_INTERVAL,
 ) -> StreamingQuery:
-    """Refresh the alerts whenever the domain table has changed, with the watchlist of the moment."""
+    """Refresh the alerts, under the watchlist of the moment, whenever domains have changed."""
     return for_each_batch(
         warehouse.domains.commit_stream(),
         lambda commits, number: refresh_alerts(warehouse, current_watchlist()),
@@ -81,7 +84,9 @@ def start_alert_refresh(
 class Service:
     """The three stages behind one entry point. ``lines`` is a stream of landing lines."""
 
-    def __init__(self, warehouse: Warehouse, lines: DataFrame, current_watchlist: Callable[[], Watchlist]):
+    def __init__(
+        self, warehouse: Warehouse, lines: DataFrame, current_watchlist: Callable[[], Watchlist]
+    ):
         self._stages = (
             partial(start_raw_load, warehouse, lines),
             partial(start_domain_refresh, warehouse),

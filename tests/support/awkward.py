@@ -12,8 +12,18 @@ DAY = 86_400
 SKIPPED_SECOND = 6 * DAY + 9_000
 
 BRANDS = [
-    ("Zorvane", "zorvane", ["zorvane.test", "pay.zorvane.test", None, ""], ["zorvane", "z0r-vane", "zv_n"]),
-    ("Zorvane Prêt", "zorvanepret", ["zorvane.test", "z_p%.test"], ["zorvane-pret", None, "-", "ZORV"]),
+    (
+        "Zorvane",
+        "zorvane",
+        ["zorvane.test", "pay.zorvane.test", None, ""],
+        ["zorvane", "z0r-vane", "zv_n"],
+    ),
+    (
+        "Zorvane Prêt",
+        "zorvanepret",
+        ["zorvane.test", "z_p%.test"],
+        ["zorvane-pret", None, "-", "ZORV"],
+    ),
     ("Zorvane Twin", "zorvane", ["Twin.test"], []),
     ("L'Ornik", "ornikbank", None, ["ornikbank", "a.b+c(d"]),
     ("Qx", "qx", ["qx.co.test"], None),
@@ -26,16 +36,55 @@ BRANDS_REVISED = [
 ]
 
 NAMES = [
-    *[None, "", "*", "*.", ".", "..", "nodot", "zorvane-login", "a.b.", "a..b", ".a.b", "*.*.A.b", "*a.b"],
+    *[
+        None,
+        "",
+        "*",
+        "*.",
+        ".",
+        "..",
+        "nodot",
+        "zorvane-login",
+        "a.b.",
+        "a..b",
+        ".a.b",
+        "*.*.A.b",
+        "*a.b",
+    ],
     *["zorvane.test", "login.zorvane.test", "login.pay.zorvane.test", "login.zorvane.test."],
     *["myzorvane.test", "ornikbank-login.zorvane.test", "zorvane-login.twin.test"],
     *["zorvane-login.z_p%.test", "zorvane-login.zxpy.test", "login.zorvane.test.evil.test"],
     *["ZORVANE-Login.test", "*.zorvane-login.test", "zorvane-login.test", " zorvane-login.test "],
     *["z0rvane.test", "login.z0rvane.test", "zorvanx.test", "zorvanxx.test", "auth.zorvxnx.test"],
-    *["zorvané.test", "ZORVANÉ.TEST", "zorvan😀.test", "zorvan￮.test", "zorvnae.test", "zor_vane.test"],
-    *["zor-vane.example", "zorvanepret.example", "zorvanes.test", "zorvanest.test", "zorvanxabc.test"],
-    *["ornikbank.example", "login.omikbank.test", "pay4umber-login.test", "login.qx.test", "login.q.test"],
-    *["login..test", "login", "xa.b+c(d.test", "plimsol-secure.test", "zorvane-" + "x" * 240 + ".auth.test"],
+    *[
+        "zorvané.test",
+        "ZORVANÉ.TEST",
+        "zorvan😀.test",
+        "zorvan￮.test",
+        "zorvnae.test",
+        "zor_vane.test",
+    ],
+    *[
+        "zor-vane.example",
+        "zorvanepret.example",
+        "zorvanes.test",
+        "zorvanest.test",
+        "zorvanxabc.test",
+    ],
+    *[
+        "ornikbank.example",
+        "login.omikbank.test",
+        "pay4umber-login.test",
+        "login.qx.test",
+        "login.q.test",
+    ],
+    *[
+        "login..test",
+        "login",
+        "xa.b+c(d.test",
+        "plimsol-secure.test",
+        "zorvane-" + "x" * 240 + ".auth.test",
+    ],
     *[f"zorvane-{word}{n}.host.test" for word in ("wallet", "login", "orva") for n in range(4)],
     *["wallet.shop.test", "shop.wallet", "cdn.host.test", "www.plain.test"],
 ]
@@ -57,7 +106,9 @@ def awkward_tables() -> dict[str, list]:
 
 def _messages(chance: random.Random) -> list[dict]:
     odd_times = [None, float("nan"), float("inf"), START_SECOND * 1000.0, -0.5, 253_402_300_799.5]
-    seconds = [0, 1_800, 3_601, SKIPPED_SECOND, SKIPPED_SECOND + DAY, 21 * DAY - 1, 21 * DAY, 25 * DAY]
+    seconds = [
+        0, 1_800, 3_601, SKIPPED_SECOND, SKIPPED_SECOND + DAY, 21 * DAY - 1, 21 * DAY, 25 * DAY
+    ]
     rows = []
     for _ in range(400):
         second = chance.choice(seconds)
@@ -72,17 +123,28 @@ def _messages(chance: random.Random) -> list[dict]:
                 issuer=chance.choice([None, "", "Test CA", "Test CA ", "Autorité"]),
                 log_name=chance.choice([None, "", "log one", "log two", "Log é", "log three"]),
                 not_before=chance.choice([start] * 8 + [None, 2**62]),
-                not_after=chance.choice([start + 4 * DAY - 1, start + 4 * DAY - 2, start, start - 1, None]),
+                not_after=chance.choice(
+                    [start + 4 * DAY - 1, start + 4 * DAY - 2, start, start - 1, None]
+                ),
             )
         )
     chain = [f"zorvane-secure-{n * 7 % 25:02}.test" for n in range(25)]
-    rows += [message(f"link{n}", *pair, second=n * 1_801) for n, pair in enumerate(zip(chain, chain[1:]))]
-    rows += [message(f"hosted{n}", "edge.host.test", f"zorvane-auth{n}.test", second=n * 4_320) for n in range(21)]
+    rows += [
+        message(f"link{n}", *pair, second=n * 1_801) for n, pair in enumerate(zip(chain, chain[1:]))
+    ]
+    rows += [
+        message(f"hosted{n}", "edge.host.test", f"zorvane-auth{n}.test", second=n * 4_320)
+        for n in range(21)
+    ]
     many = [f"site{n}.test" for n in range(20)] + chain[:2]
-    for number, (first, end) in enumerate([(0, 10), (0, 10), (0, 7), (0, 8), (1, 10), (1, 11), (0, 14), (0, 20), (6, 22)]):
+    for number, (first, end) in enumerate(
+        [(0, 10), (0, 10), (0, 7), (0, 8), (1, 10), (1, 11), (0, 14), (0, 20), (6, 22)]
+    ):
         rows.append(message(f"many{number}", *many[first:end]))
     rows += [
-        message("ends", "zorvane-confirm.test", not_before=-62_135_596_800, not_after=253_402_300_799),
+        message(
+            "ends", "zorvane-confirm.test", not_before=-62_135_596_800, not_after=253_402_300_799
+        ),
         message("lost", "pay4umber-support.test"),
         message(None, "pay4umber-support.test"),
         message("unlisted", all_domains=None),
@@ -109,7 +171,13 @@ def _landing_lines(chance: random.Random, messages: list[dict]) -> list[tuple]:
         '{"Data":{"leaf_cert":{"all_domains":["zorvane-login.test"]}},"message_type":5}',
     ]
     moment = EPOCH + timedelta(seconds=START_SECOND + SKIPPED_SECOND)
-    files = {"b.jsonl.gz": 0, "a.jsonl.gz": 0, "late 100%+é.jsonl.gz": 59.999, "d.jsonl.gz": 60, "e.jsonl.gz": DAY}
+    files = {
+        "b.jsonl.gz": 0,
+        "a.jsonl.gz": 0,
+        "late 100%+é.jsonl.gz": 59.999,
+        "d.jsonl.gz": 60,
+        "e.jsonl.gz": DAY,
+    }
     rows = [("junk.jsonl.gz", 1, "oops", moment), ("blank.jsonl.gz", 1, "", moment)]
     for file_name, delay in files.items():
         for number, text in enumerate(chance.sample(texts, 150), start=1):
@@ -122,7 +190,12 @@ def _verdicts(chance: random.Random) -> list[tuple]:
     hours = [-1, 0, 48, 48.001, 0.0001, 150, 21 * 24, 600]
     verdicts = ["phishing", "phishing", "benign", "benign", "Phishing", "unsure", None]
     rows = [
-        (number, chance.choice(names), chance.choice(verdicts), START + timedelta(hours=chance.choice(hours)))
+        (
+            number,
+            chance.choice(names),
+            chance.choice(verdicts),
+            START + timedelta(hours=chance.choice(hours)),
+        )
         for number in range(150)
     ]
     return rows + [(n, f"ZORVANE-SECURE-{n - 200:02}.test", "phishing", START) for n in (200, 203)]
@@ -130,33 +203,58 @@ def _verdicts(chance: random.Random) -> list[tuple]:
 
 def _logs(chance: random.Random) -> dict[str, list]:
     long, gapped, fresh, sizeless, ahead, down = (
-        f"https://logs.test/{name}/" for name in ("long", "gapped", "fresh", "sizeless", "ahead", "down")
+        f"https://logs.test/{name}/"
+        for name in ("long", "gapped", "fresh", "sizeless", "ahead", "down")
     )
 
     def listed(url, description="Test Argon", state={"usable": {}}):
         return {"description": description, "url": url, "state": state}
 
     operators = [
-        {"logs": [listed(sizeless), listed(long + "/", "CLOAK"), 7, listed(down), listed(long, "Twice Xenon")]},
+        {
+            "logs": [
+                listed(sizeless),
+                listed(long + "/", "CLOAK"),
+                7,
+                listed(down),
+                listed(long, "Twice Xenon"),
+            ]
+        },
         {"name": "no logs"},
-        {"logs": [listed(gapped[:-1], state={"usable": None}), listed(fresh), listed(5), listed(ahead, 7)]},
+        {
+            "logs": [
+                listed(gapped[:-1], state={"usable": None}),
+                listed(fresh),
+                listed(5),
+                listed(ahead, 7),
+            ]
+        },
         {"logs": [listed(ahead, state=s) for s in ("usable", ["usable"], {"Usable": {}}, None)]},
         {"Logs": [listed(ahead)], "logs": [listed(ahead, "Small log")]},
     ]
-    bodies = [{"operators": [{"logs": [listed(ahead)]}]}, {"operators": operators}, {"operators": []}]
+    bodies = [
+        {"operators": [{"logs": [listed(ahead)]}]}, {"operators": operators}, {"operators": []}
+    ]
     texts = [json.dumps(body, indent=1) for body in bodies] + [json.dumps(bodies[0])[:-1]]
 
     hosts = [name for name in NAMES if name and name.isascii()]
     issuers = [
-        der.name(der.attribute(der.ORGANISATION, "Autorité", der.BMP), der.attribute(der.ORGANISATION, "B")),
-        der.name(der.attribute(der.COUNTRY, "ZZ", der.PRINTABLE), der.attribute(der.CN, "Root, Inc.")),
+        der.name(
+            der.attribute(der.ORGANISATION, "Autorité", der.BMP),
+            der.attribute(der.ORGANISATION, "B"),
+        ),
+        der.name(
+            der.attribute(der.COUNTRY, "ZZ", der.PRINTABLE), der.attribute(der.CN, "Root, Inc.")
+        ),
     ]
     pool = [
         der.certificate(
             *chance.choices(hosts, k=chance.randrange(4)),
             serial=bytes([0, 128 + number // 2]),
             issuer=issuers[number // 30],
-            subject=der.name(*[der.attribute(der.CN, cn) for cn in chance.sample(NAMES[1:], number % 3)]),
+            subject=der.name(
+                *[der.attribute(der.CN, cn) for cn in chance.sample(NAMES[1:], number % 3)]
+            ),
         )
         for number in range(60)
     ]
@@ -164,7 +262,9 @@ def _logs(chance: random.Random) -> dict[str, list]:
 
     def entries(url, indexes):
         for index in indexes:
-            ts_ms = chance.choice([START_SECOND * 1000 + 500 * chance.randrange(9)] * 20 + [2**63, 2**62])
+            ts_ms = chance.choice(
+                [START_SECOND * 1000 + 500 * chance.randrange(9)] * 20 + [2**63, 2**62]
+            )
             row = der.entry(url, index, chance.choice(pool), chance.choice([0, 0, 1, 258]), ts_ms)
             text = row["leaf_input"]
             damaged = [None, text[:-1], text[:12], f"{text[:30]}\n!{text[30:]}"]
@@ -181,7 +281,12 @@ def _logs(chance: random.Random) -> dict[str, list]:
         "log_entries": rows + rows[::50],
         "log_cursors": [(long, 2**33), (ahead, 50), (down, 4), ("https://unknown.test/", 1)],
         "log_heads": [
-            *[(long, True, 2**33 + 5_030), (long, True, 9), (long, False, 2**40), (long, True, None)],
+            *[
+                (long, True, 2**33 + 5_030),
+                (long, True, 9),
+                (long, False, 2**40),
+                (long, True, None),
+            ],
             *[(gapped, True, 30), (gapped, True, 30), (fresh, True, 100_000), (ahead, True, 10)],
             *[(sizeless, True, None), (down, False, 99)],
         ],
@@ -196,4 +301,7 @@ def _roles() -> dict[str, list]:
         *[("self", "self"), (chain[9], chain[2]), (chain[2], chain[9]), ("analyst", "partner")],
     ]
     holders = ["analyst", "analyst", "partner", "loop", "self", "alone", chain[5]]
-    return {"role_edges": edges, "role_grants": [(role, f"table of {role}", "SELECT") for role in holders]}
+    return {
+        "role_edges": edges,
+        "role_grants": [(role, f"table of {role}", "SELECT") for role in holders],
+    }

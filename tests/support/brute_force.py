@@ -8,7 +8,9 @@ import re
 import time
 from collections import defaultdict
 
-_ATTRIBUTE_NAMES = {"550403": "CN", "550406": "C", "55040a": "O", "55040b": "OU", "0992268993f22c640119": "DC"}
+_ATTRIBUTE_NAMES = {
+    "550403": "CN", "550406": "C", "55040a": "O", "55040b": "OU", "0992268993f22c640119": "DC"
+}
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -24,7 +26,9 @@ def jaro_winkler(a: str, b: str) -> int:
     reach = max(max(len(a), len(b)) // 2 - 1, 0)
     taken = []
     for i, letter in enumerate(a):
-        taken += [j for j in range(len(b)) if b[j] == letter and abs(i - j) <= reach and j not in taken][:1]
+        taken += [
+            j for j in range(len(b)) if b[j] == letter and abs(i - j) <= reach and j not in taken
+        ][:1]
     if not taken:
         return 0
     swaps = sum(b[j] != b[k] for j, k in zip(taken, sorted(taken))) // 2
@@ -75,7 +79,9 @@ def read_entry(row: dict) -> dict:
         assert 0 < size <= len(payload) - 3 and ts_ms < 2**63
         der = payload[3 : 3 + size]
         sha256 = hashlib.sha256(der).hexdigest()
-        result.update(stages=2, ts_ms=ts_ms, seen=ts_ms / 1000, entry_type=entry_type, sha256=sha256)
+        result.update(
+            stages=2, ts_ms=ts_ms, seen=ts_ms / 1000, entry_type=entry_type, sha256=sha256
+        )
         result.update(_certificate(der), stages=3)
         names = {*(result["san_dns"] or []), result["subject_cn"] or ""}
         result["all_domains"] = sorted(name for name in names if "." in name)
@@ -105,22 +111,31 @@ def _certificate(der: bytes) -> dict:
     serial, _, issuer, validity, subject, _ = (value for tag, value in body if tag < 0x80)
     issuer, subject = (
         [
-            (_ATTRIBUTE_NAMES[identifier.hex()], text.decode("utf-16-be" if tag == 0x1E else "utf-8"))
+            (
+                _ATTRIBUTE_NAMES[identifier.hex()],
+                text.decode("utf-16-be" if tag == 0x1E else "utf-8"),
+            )
             for _, [(_, [(_, identifier), (tag, text)])] in name
         ]
         for name in (issuer, subject)
     )
-    whole = ",".join(key + "=" + re.sub(r'([,+"\\<>;]|^[# ]| $)', r"\\\1", text) for key, text in issuer[::-1])
+    whole = ",".join(
+        key + "=" + re.sub(r'([,+"\\<>;]|^[# ]| $)', r"\\\1", text) for key, text in issuer[::-1]
+    )
     extensions = dict(body).get(0xA3, [(0, [])])[0][1]
     alternatives = {parts[0][1].hex(): parts[-1][1] for _, parts in extensions}.get("551d11")
     times = [text.decode() for _, text in validity]
     times = [text if len(text) == 15 else ("20" if text < "50" else "19") + text for text in times]
-    not_before, not_after = (calendar.timegm(time.strptime(text, "%Y%m%d%H%M%SZ")) for text in times)
+    not_before, not_after = (
+        calendar.timegm(time.strptime(text, "%Y%m%d%H%M%SZ")) for text in times
+    )
     return {
         "serial": serial.hex(),
         "issuer": dict(issuer[::-1]).get("O", whole),
         "subject_cn": dict(subject[::-1]).get("CN"),
-        "san_dns": alternatives and [v.decode() for tag, v in _tree(alternatives)[0][1] if tag == 0x82],
+        "san_dns": alternatives and [
+            v.decode() for tag, v in _tree(alternatives)[0][1] if tag == 0x82
+        ],
         "not_before": not_before,
         "not_after": not_after,
     }

@@ -64,7 +64,9 @@ def entry(
     """A row of ``log_entries`` that holds the certificate."""
     header = bytes(2) + ts_ms.to_bytes(8) + entry_type.to_bytes(2)
     framed = len(der).to_bytes(3) + der
-    leaf, extra = (framed + bytes(2), bytes(3)) if entry_type == 0 else (bytes(40), framed + bytes(3))
+    leaf, extra = (
+        (framed + bytes(2), bytes(3)) if entry_type == 0 else (bytes(40), framed + bytes(3))
+    )
     return {
         "log_url": log_url,
         "entry_index": index,

@@ -16,7 +16,9 @@ def stop_at(owner, method: str, when=lambda *arguments: True):
             raise RuntimeError("stopped for the test")
         return original(*arguments, **options)
 
-    with patch.object(owner, method, failing), pytest.raises(Exception, match="stopped for the test"):
+    with patch.object(owner, method, failing), pytest.raises(
+        Exception, match="stopped for the test"
+    ):
         yield
 
 

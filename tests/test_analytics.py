@@ -22,7 +22,7 @@ from mimicwatch.operators import scoring
 from mimicwatch.operators.domains import dedup_domains
 from mimicwatch.sources.inputs import Inputs
 from tests.support.awkward import awkward_tables
-from tests.support.tables import assert_same_rows, frame, message, rows_of, sightings, write_tables
+from tests.support.tables import assert_same_rows, message, rows_of, sightings, write_tables
 
 DAY = 86_400
 
@@ -39,7 +39,9 @@ def inputs(spark, awkward):
 
 @pytest.mark.parametrize("seconds", [1, 10**9])
 def test_timelines_do_not_depend_on_the_slice(awkward, inputs, seconds):
-    renewals = timelines.certificate_renewals(dedup_domains(inputs.sightings), slice_seconds=seconds)
+    renewals = timelines.certificate_renewals(
+        dedup_domains(inputs.sightings), slice_seconds=seconds
+    )
     assert_same_rows(renewals, awkward.rows("certificate_renewals"))
     periods = timelines.indicator_validity_periods(inputs.alerts, slice_seconds=seconds)
     assert_same_rows(periods, awkward.rows("indicator_validity_periods"))
@@ -47,7 +49,9 @@ def test_timelines_do_not_depend_on_the_slice(awkward, inputs, seconds):
 
 @pytest.mark.parametrize("block_size", [1, 7])
 def test_index_gaps_do_not_depend_on_the_block(awkward, inputs, block_size):
-    assert_same_rows(ingest.log_index_gaps(inputs.entries, block_size), awkward.rows("log_index_gaps"))
+    assert_same_rows(
+        ingest.log_index_gaps(inputs.entries, block_size), awkward.rows("log_index_gaps")
+    )
 
 
 def test_covering_logs_are_the_same_when_every_step_is_a_spark_job(inputs):
@@ -59,34 +63,53 @@ def test_covering_logs_are_the_same_when_every_step_is_a_spark_job(inputs):
 def test_similar_certificates_misses_no_pair(spark, threshold):
     chance = random.Random(5)
     sets = {f"c{n:03}": set(chance.sample(range(15), chance.randrange(8, 15))) for n in range(120)}
-    rows = sightings(spark, *[message(sha, *[f"{n}.test" for n in names]) for sha, names in sets.items()])
-    found = reissues.similar_certificates(rows, min_jaccard=threshold).select("sha256_a", "sha256_b")
+    rows = sightings(
+        spark, *[message(sha, *[f"{n}.test" for n in names]) for sha, names in sets.items()]
+    )
+    found = reissues.similar_certificates(rows, min_jaccard=threshold).select(
+        "sha256_a", "sha256_b"
+    )
     assert sorted(map(tuple, found.collect())) == [
-        (a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
     ]
 
 
 def test_siblings_on_a_huge_reissued_certificate_are_counted_without_pairing(spark, watchlist):
     names = [f"{kind}{n}.test" for kind in ("paypal-login", "plain") for n in range(20_000)]
-    rows = sightings(spark, message("a", *names), message("b", *names), message("c", "plain0.test", "paypall.test"))
+    rows = sightings(
+        spark,
+        message("a", *names),
+        message("b", *names),
+        message("c", "plain0.test", "paypall.test"),
+    )
     counts = hunting.sibling_domains(rows, watchlist).groupBy("alerted_neighbours").count()
     assert dict(counts.collect()) == {20_000: 19_999, 20_001: 1}
 
 
 def test_large_sketches_are_bounded_close_and_blind_to_repeats(spark):
     rows = spark.range(200_000).selectExpr(
-        "string(id) AS domain", "'log' AS ct_log", "timestamp_ntz'2025-03-03' + make_interval(0, 0, 0, id % 2) AS seen_at"
+        "string(id) AS domain",
+        "'log' AS ct_log",
+        "timestamp_ntz'2025-03-03' + make_interval(0, 0, 0, id % 2) AS seen_at",
+    )
+    once, twice = (
+        sketches.daily_domain_sketches(r) for r in (rows, rows.union(rows).repartition(3))
     )
-    once, twice = (sketches.daily_domain_sketches(r) for r in (rows, rows.union(rows).repartition(3)))
     assert once.agg(F.max(F.length("sketch"))).first()[0] < 70_000
-    estimates = rows_of(sketches.distinct_domain_estimates(once).drop("name_rows").orderBy("seen_date"))
+    estimates = rows_of(
+        sketches.distinct_domain_estimates(once).drop("name_rows").orderBy("seen_date")
+    )
     assert [row["week_domains"] for row in estimates] == pytest.approx([100_000, 200_000], rel=0.05)
     assert_same_rows(sketches.distinct_domain_estimates(twice).drop("name_rows"), estimates)
 
 
 def test_heavy_parents_stand_out_among_more_parents_than_the_sketch_holds(spark):
-    parent = "CASE WHEN id % 1000 = 0 THEN 'heavy' WHEN id % 2100 = 1 THEN 'light' ELSE string(id) END"
-    (found,) = sketches.heavy_parents(spark.range(500_000).selectExpr(f"{parent} || '.test' AS domain")).collect()
+    parent = "if(id % 1000 = 0, 'heavy', if(id % 2100 = 1, 'light', string(id)))"
+    (found,) = sketches.heavy_parents(
+        spark.range(500_000).selectExpr(f"{parent} || '.test' AS domain")
+    ).collect()
     assert found.parent == "heavy.test" and abs(found.name_rows - 500) <= 250
 
 
@@ -100,8 +123,16 @@ def test_encoded_lookalikes_are_read_back_unless_they_alert_or_are_owned(spark,
         encoded("héllоbank-login.test"): "hellobank-login.test",
         "login.pауpàl.test": "login.paypal.test",
     }
-    others = ["login.paypàl.test", "login.pауpàl.paypal.com", encoded("café.test"), "xn--é.test", "xn--ib9b.test"]
-    found = blind_spots.unicode_lookalikes(sightings(spark, message("a", *hidden, *others, None)), watchlist)
+    others = [
+        "login.paypàl.test",
+        "login.pауpàl.paypal.com",
+        encoded("café.test"),
+        "xn--é.test",
+        "xn--ib9b.test",
+    ]
+    found = blind_spots.unicode_lookalikes(
+        sightings(spark, message("a", *hidden, *others, None)), watchlist
+    )
     assert sorted((row.domain, row.read_as) for row in found.collect()) == sorted(hidden.items())
 
 
@@ -116,7 +147,9 @@ def test_kits_span_brands_but_not_issuers_patterns_or_pauses(spark, watchlist):
     )
     found = kits.naming_kit_clusters(scoring.first_alerts(rows, watchlist), watchlist.rules)
     spelled = "{lure}-{brand}{number}.{word}"
-    assert sorted(map(tuple, found.select("kit", "pattern", "kit_brands").distinct().collect())) == [
+    assert sorted(
+        map(tuple, found.select("kit", "pattern", "kit_brands").distinct().collect())
+    ) == [
         ("auth-paypal2.host.test", spelled, ["PayPal"]),
         ("login-pay-pal7.shop.test", spelled, ["Hello bank!", "PayPal"]),
         ("secure-paypal1.host.test", spelled, ["PayPal"]),
@@ -127,7 +160,9 @@ def test_kits_span_brands_but_not_issuers_patterns_or_pauses(spark, watchlist):
 def test_the_classifier_learns_a_word_the_rules_lack_and_is_repeatable(spark, watchlist):
     names = [f"paypal-{word}{n}.test" for word in ("wallet", "alumni") for n in range(40)]
     described = classifier.describe_domains(sightings(spark, message("a", *names)), watchlist)
-    labelled = described.withColumn("label", F.expr("if(contains(domain, 'wallet'), 'phishing', 'benign')"))
+    labelled = described.withColumn(
+        "label", F.expr("if(contains(domain, 'wallet'), 'phishing', 'benign')")
+    )
     examples = spark.createDataFrame(labelled.toArrow())
     is_held_out = F.col("domain").contains("3")
 
@@ -136,6 +171,8 @@ def test_the_classifier_learns_a_word_the_rules_lack_and_is_repeatable(spark, wa
         return classifier.predict(model, examples.where(is_held_out))
 
     first, second = fit_and_score(1), fit_and_score(5)
-    assert classifier.area_under_curve(first, "probability", "rule_score") == {"probability": 1.0, "rule_score": 0.5}
+    assert classifier.area_under_curve(first, "probability", "rule_score") == {
+        "probability": 1.0, "rule_score": 0.5
+    }
     beliefs = [dict(scored.select("domain", "probability").collect()) for scored in (first, second)]
     assert beliefs[0] == pytest.approx(beliefs[1], abs=1e-4)

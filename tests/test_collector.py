@@ -31,7 +31,7 @@ def entries_of(url, size):
 
 
 def log_service(sizes, breaks_at=None):
-    """A stand-in for ``http_get``. Every first request times out, and replies hold three entries."""
+    """A client of made-up logs. Every first request times out, and replies hold three entries."""
     logs = {host: entries_of(f"https://{host}/", size or 0) for host, size in sizes.items()}
 
     @dataclass
@@ -43,7 +43,10 @@ def log_service(sizes, breaks_at=None):
                 self.asked.add(url)
                 raise TimeoutError(url)
             if url == LOG_LIST_URL:
-                listed = [{"description": f"Argon {h}", "url": f"https://{h}", "state": {"usable": {}}} for h in logs]
+                listed = [
+                    {"description": f"Argon {h}", "url": f"https://{h}", "state": {"usable": {}}}
+                    for h in logs
+                ]
                 return json.dumps({"operators": [{"logs": listed}]})
             _, host, path, query, _ = urlsplit(url)
             if sizes[host] is None:
@@ -59,7 +62,10 @@ def log_service(sizes, breaks_at=None):
 
 
 def landed(warehouse):
-    return sorted((row.log_name, row.seen) for row in read_messages(warehouse.spark, warehouse.landing).collect())
+    return sorted(
+        (row.log_name, row.seen)
+        for row in read_messages(warehouse.spark, warehouse.landing).collect()
+    )
 
 
 def cursors(warehouse):
@@ -107,7 +113,9 @@ def test_stops_before_and_after_saving_cursors_lose_and_repeat_nothing(spark, wa
     archive = frame(spark, "log_entries", entries_of("a", 4))
 
     def run():
-        return Collector(warehouse, watchlist).run(sized(spark, a=4), lambda ranges: read_archive(ranges, archive))
+        return Collector(warehouse, watchlist).run(
+            sized(spark, a=4), lambda ranges: read_archive(ranges, archive)
+        )
 
     with stop_at(KeyedTable, "upsert"):
         run()
@@ -125,7 +133,9 @@ def test_stops_before_and_after_saving_cursors_lose_and_repeat_nothing(spark, wa
 
 def test_answers_ahead_of_a_gap_wait_and_no_cycle_exceeds_its_size(spark, warehouse, caplog):
     rows = entries_of("a", 9)
-    answers = Replay([frame(spark, "log_entries", part) for part in (rows[:1] + rows[2:], rows[:3])])
+    answers = Replay(
+        [frame(spark, "log_entries", part) for part in (rows[:1] + rows[2:], rows[:3])]
+    )
     archiver, logs = Archiver(warehouse, Polling(entries_per_cycle=2)), sized(spark, a=8)
     with caplog.at_level(logging.INFO, "mimicwatch"):
         play(lambda: following.follow_answers(archiver, logs, answers.stream(), None, 2), answers)

@@ -1,4 +1,4 @@
-"""Column functions, at their boundaries. The malformed JSON and base64 are made up for the tests."""
+"""Column functions at their boundaries. The malformed JSON and base64 are made up for the test."""
 
 from datetime import datetime
 
@@ -33,7 +33,9 @@ def test_empty_labels_count_and_suffixes_are_not_special(spark):
 
 
 def test_folding_keeps_separators_and_squashing_drops_them_afterwards(spark):
-    check(spark, "string", hostnames.fold_homoglyphs(F.col("x")), {"0123456789-rn_": "ol2eas6tb9-m_"})
+    check(
+        spark, "string", hostnames.fold_homoglyphs(F.col("x")), {"0123456789-rn_": "ol2eas6tb9-m_"}
+    )
     check(spark, "string", hostnames.squash(F.col("x")), {"r-n": "rn", "p4y_rn": "paym"})
 
 
@@ -44,7 +46,9 @@ def test_epoch_seconds_round_half_away_from_zero_within_the_calendar(spark):
         -0.5: datetime(1969, 12, 31, 23, 59, 59),
         1_741_487_400.499: datetime(2025, 3, 9, 2, 30),
         253_402_300_799.4: datetime(9999, 12, 31, 23, 59, 59),
-        **dict.fromkeys([253_402_300_799.5, -62_135_596_800.5, float("nan"), float("-inf"), 1e300, None]),
+        **dict.fromkeys(
+            [253_402_300_799.5, -62_135_596_800.5, float("nan"), float("-inf"), 1e300, None]
+        ),
     }
     check(spark, "double", times.from_epoch_seconds("x"), cases)
 
@@ -58,7 +62,12 @@ def test_periods_ignore_the_session_time_zone(spark):
 
 
 def test_base64_ignores_foreign_characters_but_insists_on_padding(spark):
-    cases = {"QUJD": b"ABC", "Q\nQ=é=": b"A", "": b"", **dict.fromkeys(["QQ", "QQ=", "Q===", "QQ==QQ==", None])}
+    cases = {
+        "QUJD": b"ABC",
+        "Q\nQ=é=": b"A",
+        "": b"",
+        **dict.fromkeys(["QQ", "QQ=", "Q===", "QQ==QQ==", None]),
+    }
     check(spark, "string", from_base64(F.col("x")), cases)
 
 
@@ -69,13 +78,32 @@ def test_unsigned_fields_must_be_complete_and_fit_a_bigint(spark):
 
 def test_words_are_literal_in_short_and_in_long_lists(spark):
     for words in (["a.b", "c-d"], ["a.b", "c-d", *[f"word{n}" for n in range(50)]]):
-        check(spark, "string", contains_any(F.col("x"), words), {"xa.by": True, "axb": False, "c-d": True})
+        check(
+            spark,
+            "string",
+            contains_any(F.col("x"), words),
+            {"xa.by": True, "axb": False, "c-d": True},
+        )
     check(spark, "string", contains_any(F.col("x"), []), {"a": False})
 
 
 def test_only_exactly_one_json_value_parses(spark):
     valid = ["null", " 1 ", '"a"', "[]", '{"a":[1e3]}\r']
-    invalid = ["", " ", "NaN", "[1,]", "{'a':1}", "01", '"a\tb"', "{} x", "{}{}", "1,2", "1]", "[1", "//\n1"]
+    invalid = [
+        "",
+        " ",
+        "NaN",
+        "[1,]",
+        "{'a':1}",
+        "01",
+        '"a\tb"',
+        "{} x",
+        "{}{}",
+        "1,2",
+        "1]",
+        "[1",
+        "//\n1",
+    ]
     lines = spark.createDataFrame([(line,) for line in valid + invalid], "line string")
     parsed = parse_documents(lines, "line").where("v IS NOT NULL").select("line")
     assert [row.line for row in parsed.collect()] == valid
@@ -83,18 +111,39 @@ def test_only_exactly_one_json_value_parses(spark):
 
 def test_json_values_of_another_type_are_null(spark):
     value = F.parse_json("x")
-    check(spark, "string", string_at(value, "$"), {'"\\u00e9"': "é", "1": None, "true": None, "{}": None})
-    check(spark, "string", number_at(value, "$"), {"1.5E1": 15.0, '"1"': None, "true": None, "[1]": None})
-    check(spark, "string", strings_at(value, "$"), {'["a",1,null,[]]': ["a", None, None, None], '"a"': None})
+    check(
+        spark,
+        "string",
+        string_at(value, "$"),
+        {'"\\u00e9"': "é", "1": None, "true": None, "{}": None},
+    )
+    check(
+        spark,
+        "string",
+        number_at(value, "$"),
+        {"1.5E1": 15.0, '"1"': None, "true": None, "[1]": None},
+    )
+    check(
+        spark,
+        "string",
+        strings_at(value, "$"),
+        {'["a",1,null,[]]': ["a", None, None, None], '"a"': None},
+    )
 
 
 def test_jaro_winkler_of_published_examples(spark):
-    cases = {"martha,marhta": 96, "dixon,dicksonx": 81, "pxypal,paypal": 90, "a,a": 100, "a,": 0, ",": 0}
+    cases = {
+        "martha,marhta": 96, "dixon,dicksonx": 81, "pxypal,paypal": 90, "a,a": 100, "a,": 0, ",": 0
+    }
     check(spark, "string", jaro_winkler(F.split("x", ",")[0], F.split("x", ",")[1]), cases)
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.tuples(st.text("abcé😀\0", max_size=40), st.text("abcé😀", max_size=12)), min_size=1))
+@given(
+    st.lists(st.tuples(st.text("abcé😀\0", max_size=40), st.text("abcé😀", max_size=12)), min_size=1)
+)
 def test_jaro_winkler_batches_equal_the_plain_definition(pairs):
     texts, tokens = (pa.array(side) for side in zip(*pairs))
-    assert jaro_winkler_batch(texts, tokens).to_pylist() == [brute_force.jaro_winkler(*p) for p in pairs]
+    assert jaro_winkler_batch(texts, tokens).to_pylist() == [
+        brute_force.jaro_winkler(*p) for p in pairs
+    ]

@@ -52,7 +52,9 @@ def test_transitive_closure(spark):
         for dst, (steps, _) in brute_force.nearest_seeds(edges, [src]).items()
         if steps
     ]
-    assert sorted(map(tuple, graph.transitive_closure(edge_table(spark, edges)).collect())) == sorted(expected)
+    assert sorted(
+        map(tuple, graph.transitive_closure(edge_table(spark, edges)).collect())
+    ) == sorted(expected)
 
 
 def test_a_shared_key_gives_one_edge_per_node_not_per_pair(spark):

@@ -27,7 +27,9 @@ def entries(data, tmp_path_factory):
     distinct = data.query("SELECT DISTINCT * FROM log_entries").to_pylist()
     rows = [{**brute_force.read_entry(row), "received_at": START} for row in distinct]
     named = [row for row in rows if row["stages"] == 4]
-    decoded = write_tables(tmp_path_factory.mktemp("decoded"), cert_messages=named, brands=data.rows("brands"))
+    decoded = write_tables(
+        tmp_path_factory.mktemp("decoded"), cert_messages=named, brands=data.rows("brands")
+    )
     passing = {row["name"] for row in decoded.rows("candidate_names")}
     for row in named:
         row["stages"] += not passing.isdisjoint(row["all_domains"])
@@ -48,7 +50,9 @@ def grouped(rows, *key):
 def read_by_collector(entries, data, delivered):
     followed = {row["log_url"] for row in data.rows("discover_logs")}
     keys = grouped(data.rows(delivered), *ENTRY_KEY)
-    return [e for e in entries if e["log_url"] in followed and (e["log_url"], e["entry_index"]) in keys]
+    return [
+        e for e in entries if e["log_url"] in followed and (e["log_url"], e["entry_index"]) in keys
+    ]
 
 
 def test_extract_certificates(run, entries):
@@ -58,7 +62,9 @@ def test_extract_certificates(run, entries):
 
 def test_build_messages(run, entries):
     expected = pick(surviving(entries, 4), *ENTRY_KEY, *MESSAGE_COLUMNS)
-    assert_same_rows(run("build_messages"), [{**m, "message_type": "certificate_update"} for m in expected])
+    assert_same_rows(
+        run("build_messages"), [{**m, "message_type": "certificate_update"} for m in expected]
+    )
 
 
 def test_backfill_landing(run, entries):
@@ -98,7 +104,9 @@ def test_ingest_stats(run, entries):
     for (url,), rows in {**grouped(entries, "log_url"), (None,): entries}.items():
         stages = enumerate(["seen", "decoded", "parsed", "named", "kept"], start=1)
         counts = {name: len(surviving(rows, stage)) for stage, name in stages}
-        expected.append({"log_url": url, **counts, "kept_share": counts["kept"] / len(rows) if rows else None})
+        expected.append(
+            {"log_url": url, **counts, "kept_share": counts["kept"] / len(rows) if rows else None}
+        )
     assert_same_rows(run("ingest_stats"), expected)
 
 
@@ -107,7 +115,11 @@ def test_precertificate_pairs(run, entries):
     for (issuer, serial), rows in grouped(surviving(entries, 3), "issuer", "serial").items():
         pair = {"issuer": issuer, "serial": serial, "sightings": len(rows), "delay_ms": None}
         for kind in ("precert", "final"):
-            found = [(r["ts_ms"], r["sha256"]) for r in rows if (r["entry_type"] == 0) == (kind == "final")]
+            found = [
+                (r["ts_ms"], r["sha256"])
+                for r in rows
+                if (r["entry_type"] == 0) == (kind == "final")
+            ]
             pair[f"{kind}_ms"], pair[f"{kind}_sha256"] = min(found, default=(None, None))
         if pair["precert_sha256"] and pair["final_sha256"]:
             pair["delay_ms"] = pair["final_ms"] - pair["precert_ms"]
@@ -151,19 +163,34 @@ def test_choose_covering_logs(run, data):
         log = max(sorted(covers), key=lambda name: len(covers[name] - covered))
         step = {"step": len(expected) + 1, "log_name": log, "added": len(covers[log] - covered)}
         covered |= covers[log]
-        expected.append({**step, "covered": len(covered), "covered_share": len(covered) / len(everything)})
+        expected.append(
+            {**step, "covered": len(covered), "covered_share": len(covered) / len(everything)}
+        )
     assert_same_rows(run("choose_covering_logs"), expected)
 
 
 def test_lookalike_families(run, data):
     alerting = {row["domain"] for row in data.rows("alerting_pairs")}
-    label_of = {r["domain"]: r["sld_norm"] for r in data.rows("sightings") if r["domain"] in alerting}
+    label_of = {
+        r["domain"]: r["sld_norm"] for r in data.rows("sightings") if r["domain"] in alerting
+    }
     labels = set(label_of.values()) - {""}
-    alike = ((a, b) for a, b in combinations(labels, 2) if abs(len(a) - len(b)) < 2 and len({*a} ^ {*b}) < 3)
-    family = brute_force.components(labels, [pair for pair in alike if brute_force.levenshtein(*pair) == 1])
+    alike = (
+        (a, b)
+        for a, b in combinations(labels, 2)
+        if abs(len(a) - len(b)) < 2 and len({*a} ^ {*b}) < 3
+    )
+    family = brute_force.components(
+        labels, [pair for pair in alike if brute_force.levenshtein(*pair) == 1]
+    )
     sizes, domains = Counter(family.values()), Counter(map(family.get, label_of.values()))
     expected = [
-        {"sld_norm": label, "family": root, "family_labels": sizes[root], "family_domains": domains[root]}
+        {
+            "sld_norm": label,
+            "family": root,
+            "family_labels": sizes[root],
+            "family_domains": domains[root],
+        }
         for label, root in family.items()
     ]
     assert_same_rows(run("lookalike_families"), expected)
@@ -171,7 +198,9 @@ def test_lookalike_families(run, data):
 
 def test_pivot_from_confirmed(run, data):
     known = [row for row in data.rows("remove_allowlisted") if row["cert_sha256"] is not None]
-    eligible = [row for rows in grouped(known, "domain").values() if len(rows) <= 20 for row in rows]
+    eligible = [
+        row for rows in grouped(known, "domain").values() if len(rows) <= 20 for row in rows
+    ]
     together = grouped(eligible, "cert_sha256").values()
     edges = {(a["domain"], b["domain"]) for rows in together for a in rows for b in rows}
     confirmed = {row["domain"] for row in data.rows("domain_labels") if row["label"] == "phishing"}
@@ -185,7 +214,9 @@ def test_pivot_from_confirmed(run, data):
 
 
 def test_approx_distinct_domains_within_five_percent(run, data):
-    dated = [{**row, "day": row["seen_at"].date()} for row in data.rows("sightings") if row["seen_at"]]
+    dated = [
+        {**row, "day": row["seen_at"].date()} for row in data.rows("sightings") if row["seen_at"]
+    ]
     days = dict(grouped(dated, "ct_log", "day"))
     estimates = run("approx_distinct_domains")
     assert {(e["ct_log"], e["seen_date"]): e["name_rows"] for e in estimates} == {
@@ -193,7 +224,10 @@ def test_approx_distinct_domains_within_five_percent(run, data):
     }
     for estimate in estimates:
         for column, length in (("day_domains", 1), ("week_domains", 7)):
-            keys = [(estimate["ct_log"], estimate["seen_date"] - timedelta(age)) for age in range(length)]
+            keys = [
+                (estimate["ct_log"], estimate["seen_date"] - timedelta(age))
+                for age in range(length)
+            ]
             exact = len({row["domain"] for key in keys for row in days.get(key, [])})
             assert estimate[column] == pytest.approx(exact, rel=0.05)
 
@@ -218,13 +252,19 @@ def test_approx_heavy_parents_within_its_bounds(run, data):
     reported = {row["parent"]: row["name_rows"] for row in run("approx_heavy_parents")}
     slack = 0.0005 * exact.total()
     assert {parent for parent, count in exact.items() if count >= 2 * slack} <= reported.keys()
-    assert all(exact[parent] >= slack >= abs(count - exact[parent]) for parent, count in reported.items())
+    assert all(
+        exact[parent] >= slack >= abs(count - exact[parent]) for parent, count in reported.items()
+    )
 
 
 def test_fit_score_weights_reaches_the_minimum(run, data):
     labels = {row["domain"]: row["label"] for row in data.rows("domain_labels")}
-    scored = grouped([row for row in data.rows("score_pairs") if row["domain"] in labels], "domain", "brand_name")
-    examples = [row for row in data.rows("resemblances") if (row["domain"], row["brand_name"]) in scored]
+    scored = grouped(
+        [row for row in data.rows("score_pairs") if row["domain"] in labels], "domain", "brand_name"
+    )
+    examples = [
+        row for row in data.rows("resemblances") if (row["domain"], row["brand_name"]) in scored
+    ]
     signals = {
         "brand": [e["contains_brand"] for e in examples],
         "lure": [e["has_combo_term"] for e in examples],
@@ -235,7 +275,9 @@ def test_fit_score_weights_reaches_the_minimum(run, data):
         "intercept": [True for e in examples],
     }
     fitted = {row["feature"]: row for row in run("fit_score_weights")}
-    assert {name: row["examples"] for name, row in fitted.items()} == {n: sum(v) for n, v in signals.items()}
+    assert {name: row["examples"] for name, row in fitted.items()} == {
+        n: sum(v) for n, v in signals.items()
+    }
 
     weights = [fitted[name]["weight"] for name in signals]
     targets = np.array([labels[e["domain"]] == "phishing" for e in examples])
@@ -255,7 +297,9 @@ def test_phishing_classifier_beats_the_rules_on_later_labels(run, data, tmp_path
         if row["domain"] in expected:
             subset = "train" if row["decided_at"] < datetime(2025, 3, 24) else "test"
             expected[row["domain"]] = (subset, row["label"])
-    assert sorted((r["domain"], (r["subset"], r["label"])) for r in scored) == sorted(expected.items())
+    assert sorted(
+        (r["domain"], (r["subset"], r["label"])) for r in scored
+    ) == sorted(expected.items())
     assert all(0 <= row["probability"] <= 1 for row in scored)
 
     held_out = grouped([row for row in scored if row["subset"] == "test"], "label")
@@ -264,11 +308,15 @@ def test_phishing_classifier_beats_the_rules_on_later_labels(run, data, tmp_path
     alerts = grouped(data.rows("alerting_pairs"), "domain")
 
     def area(score):
-        phishing, benign = ([score(row) for row in held_out[label,]] for label in ("phishing", "benign"))
+        phishing, benign = (
+            [score(row) for row in held_out[label,]] for label in ("phishing", "benign")
+        )
         return (np.sign(np.subtract.outer(phishing, benign)).mean() + 1) / 2
 
     model = area(lambda row: row["probability"])
-    rules = area(lambda row: max([pair["threat_score"] for pair in alerts[row["domain"],]], default=0))
+    rules = area(
+        lambda row: max([pair["threat_score"] for pair in alerts[row["domain"],]], default=0)
+    )
     assert model > rules + 0.05
     reported = json.loads(next(tmp_path.rglob("evaluation.json")).read_text())
     assert reported == pytest.approx({"model_auc": model, "rules_auc": rules}, abs=1e-3)
@@ -291,5 +339,9 @@ def test_naming_kit_clusters(run, data):
     kits = brute_force.components([row["domain"] for row in placed], close)
     assert {row["domain"]: row["kit"] for row in placed} == kits
     for members in grouped(placed, "kit").values():
-        brands = sorted({alert["brand_name"] for row in members for alert in alerts[row["domain"],]})
-        assert all((row["kit_domains"], row["kit_brands"]) == (len(members), brands) for row in members)
+        brands = sorted(
+            {alert["brand_name"] for row in members for alert in alerts[row["domain"],]}
+        )
+        assert all(
+            (row["kit_domains"], row["kit_brands"]) == (len(members), brands) for row in members
+        )

@@ -14,7 +14,9 @@ def files_in(folder):
 
 
 def test_a_message_is_one_compact_json_line(spark, tmp_path):
-    landing.write_message_batches(frame(spark, "cert_messages", [message("ab", "é.test", None)]), str(tmp_path))
+    landing.write_message_batches(
+        frame(spark, "cert_messages", [message("ab", "é.test", None)]), str(tmp_path)
+    )
     (file,) = files_in(tmp_path)
     text = gzip.decompress(file.read_bytes()).decode()
     assert ": " not in text and ", " not in text
@@ -35,7 +37,9 @@ def test_a_message_is_one_compact_json_line(spark, tmp_path):
 
 
 def test_files_are_never_empty_too_long_or_overwritten(spark, tmp_path):
-    messages = frame(spark, "cert_messages", [message("same", "a.test")] * 450).repartition(8, "sha256")
+    messages = frame(
+        spark, "cert_messages", [message("same", "a.test")] * 450
+    ).repartition(8, "sha256")
     landing.write_message_batches(messages.limit(0), str(tmp_path))
     assert files_in(tmp_path) == []
     for _ in range(2):
@@ -46,17 +50,28 @@ def test_files_are_never_empty_too_long_or_overwritten(spark, tmp_path):
 
 def test_restored_files_have_their_names_and_line_order(spark, tmp_path):
     name = "a b+100%.jsonl.gz"
-    lines = [(name, 10, "é", START), (name, 1, "", START), (name, 2, "x", START), ("c.jsonl.gz", 1, "y", START)]
+    lines = [
+        (name, 10, "é", START),
+        (name, 1, "", START),
+        (name, 2, "x", START),
+        ("c.jsonl.gz", 1, "y", START),
+    ]
     landing.restore_files(frame(spark, "landing_lines", lines), str(tmp_path))
-    contents = {file.name: gzip.decompress(file.read_bytes()).decode() for file in files_in(tmp_path)}
+    contents = {
+        file.name: gzip.decompress(file.read_bytes()).decode() for file in files_in(tmp_path)
+    }
     assert contents == {name: "\nx\né", "c.jsonl.gz": "y"}
     read = landing.read_lines(spark, str(tmp_path)).collect()
-    assert sorted((row.file_name, row.line) for row in read) == sorted((line[0], line[2]) for line in lines)
+    assert sorted((row.file_name, row.line) for row in read) == sorted(
+        (line[0], line[2]) for line in lines
+    )
 
 
 def test_the_length_of_saved_replies_does_not_matter(spark, tmp_path):
     indexes = {"gapped/": [3, 4, 5, 6, 6, 8], "late/": [5], "whole/": range(20)}
-    entries = frame(spark, "log_entries", [der.entry(url, i, b"x") for url in indexes for i in indexes[url]])
+    entries = frame(
+        spark, "log_entries", [der.entry(url, i, b"x") for url in indexes for i in indexes[url]]
+    )
     ranges = spark.createDataFrame(
         [(url, 4, 10) for url in indexes], "log_url string, start_index bigint, end_index bigint"
     )

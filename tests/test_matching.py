@@ -45,7 +45,9 @@ def test_tokens_match_by_substring_or_distance(spark, inline_limit, distance, mi
 def test_the_longest_entry_covers_a_domain(spark, inline_limit):
     domains, entries = random_words(3, 400, "a%."), ["a.a", "a.a.a", "%.a", "a", ".a", "a."]
     listed = DomainList(column(spark, "legit_domain", entries * 2), inline_limit)
-    assert sorted(map(tuple, listed.with_longest_cover(column(spark, "domain", domains)).collect())) == [
+    assert sorted(
+        map(tuple, listed.with_longest_cover(column(spark, "domain", domains)).collect())
+    ) == [
         (domain, max((e for e in entries if f".{domain}".endswith(f".{e}")), key=len, default=None))
         for domain in domains
     ]
@@ -54,7 +56,9 @@ def test_the_longest_entry_covers_a_domain(spark, inline_limit):
 def test_counting_common_letters_rules_out_no_resembling_pair(spark):
     brands = [(token, token, None, None) for token in random_words(4, 30, "abcdé")]
     watchlist = Watchlist(frame(spark, "brands", brands))
-    names = sightings(spark, message("a", *[f"{word}.z" for word in random_words(5, 1500, "abcdé")]))
+    names = sightings(
+        spark, message("a", *[f"{word}.z" for word in random_words(5, 1500, "abcdé")])
+    )
     every_pair = scoring.score(scoring.brand_pairs(names, watchlist), watchlist.rules, min_score=0)
     pruned = scoring.score_pairs(names, watchlist)
     assert_same_rows(pruned, every_pair.select(pruned.columns))
@@ -62,13 +66,24 @@ def test_counting_common_letters_rules_out_no_resembling_pair(spark):
 
 @pytest.mark.parametrize(
     "step",
-    [prefilter.with_suspect_hits, prefilter.candidate_names, scoring.first_alerts, scoring.score_pairs],
+    [
+        prefilter.with_suspect_hits,
+        prefilter.candidate_names,
+        scoring.first_alerts,
+        scoring.score_pairs,
+    ],
     ids=lambda step: step.__name__,
 )
 def test_a_watchlist_too_long_to_inline_gives_the_same_rows(spark, step):
-    messages = [message("a", *NAMES, *NAMES[::3]), message("b", "plain.test"), message("c", all_domains=None)] * 2
+    messages = [
+        message("a", *NAMES, *NAMES[::3]),
+        message("b", "plain.test"),
+        message("c", all_domains=None),
+    ] * 2
     takes_messages = step.__module__ == prefilter.__name__
-    rows = frame(spark, "cert_messages", messages) if takes_messages else sightings(spark, *messages)
+    rows = (
+        frame(spark, "cert_messages", messages) if takes_messages else sightings(spark, *messages)
+    )
     brands = frame(spark, "brands", BRANDS)
     assert_same_rows(step(rows, Watchlist(brands, inline_limit=2)), step(rows, Watchlist(brands)))
 

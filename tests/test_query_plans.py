@@ -72,12 +72,16 @@ def test_planned_ranges_reach_the_scan_of_the_archive(spark, plan, inputs):
 
 
 def test_a_line_is_parsed_once(plan, inputs):
-    assert plan(normalize_domains(extract_fields(raw_rows(inputs.table("landing_lines"))))).count("parseJson") == 1
+    assert plan(
+        normalize_domains(extract_fields(raw_rows(inputs.table("landing_lines"))))
+    ).count("parseJson") == 1
 
 
 def test_deduplication_reduces_hot_keys_before_each_shuffle(plan, inputs, names):
     text = plan(scoring.latest_alerts(scoring.first_alerts(names, inputs.watchlist)))
-    assert len(re.findall(r"Exchange.*\n.*WindowGroupLimit.*Partial", text)) == text.count("Exchange") == 2
+    assert len(
+        re.findall(r"Exchange.*\n.*WindowGroupLimit.*Partial", text)
+    ) == text.count("Exchange") == 2
 
 
 def test_scoring_pairs_reads_only_the_names(plan, inputs, names):
@@ -85,15 +89,21 @@ def test_scoring_pairs_reads_only_the_names(plan, inputs, names):
     assert "ReadSchema: struct<all_domains:array<string>>" in text
 
 
-@pytest.mark.parametrize("step", [scoring.alerts, scoring.score_pairs], ids=lambda step: step.__name__)
+@pytest.mark.parametrize(
+    "step", [scoring.alerts, scoring.score_pairs], ids=lambda step: step.__name__
+)
 def test_generated_methods_are_short_enough_to_be_compiled(spark, plan, inputs, names, step):
     with settings(spark, adaptive_enabled=False):
-        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(step(names, inputs.watchlist), "codegen"))
+        sizes = re.findall(
+            r"maxMethodCodeSize:(\d+)", plan(step(names, inputs.watchlist), "codegen")
+        )
     assert max(map(int, sizes)) < MAX_COMPILED_METHOD_BYTES
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, plan):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("md5(string(id)) AS id", "if(id % 3 = 0, -1, id) AS key")
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "md5(string(id)) AS id", "if(id % 3 = 0, -1, id) AS key"
+    )
     with settings(
         spark,
         autoBroadcastJoinThreshold=-1,

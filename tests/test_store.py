@@ -68,7 +68,9 @@ def test_replacing_partitions_leaves_the_others_and_older_reads(spark, tmp_path,
     assert not table.head().only_appended_since(first.version)
 
 
-def test_merging_appends_changes_neither_the_rows_nor_what_counts_as_new(spark, tmp_path, rows, monkeypatch):
+def test_merging_appends_changes_neither_the_rows_nor_what_counts_as_new(
+    spark, tmp_path, rows, monkeypatch
+):
     monkeypatch.setattr(store, "APPENDS_PER_MERGE", 2)
     table = Table(spark, str(tmp_path), SCHEMA, partition_by="key")
     commits = [table.append(rows(("a", value))) for value in range(6)]

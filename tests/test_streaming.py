@@ -13,12 +13,24 @@ from mimicwatch.sources.replay import LandingReplay, Replay, play
 from mimicwatch.streaming import indicators, monitors
 from mimicwatch.streaming.warehouse import Service, start_raw_load
 from tests.support.failures import forget_last_commit, stop_at
-from tests.support.tables import START, START_SECOND, assert_same_rows, frame, message, rows_of, write_tables
+from tests.support.tables import (
+    START,
+    START_SECOND,
+    assert_same_rows,
+    frame,
+    message,
+    rows_of,
+    write_tables,
+)
 
 NAME = "paypal-login.test"
 # The last delivery is late: it moves certificate "b" before "a", and bridges two waves.
 DELIVERIES = [
-    [message("a", NAME, second=100), message("a", NAME, second=100), message("c", "plain.test", second=200)],
+    [
+        message("a", NAME, second=100),
+        message("a", NAME, second=100),
+        message("c", "plain.test", second=200),
+    ],
     [message("b", NAME, "paypall.test", second=3_700, issuer="Other CA", log_name=None)],
     [
         message("b", NAME, second=9_000, seen=START_SECOND + 50.0),
@@ -40,7 +52,9 @@ SUMMARIES = {
 def land(warehouse, file_name, *names):
     Path(warehouse.landing).mkdir(parents=True, exist_ok=True)
     lines = [json.dumps({"data": {"leaf_cert": {"all_domains": [name]}}}) for name in names]
-    Path(warehouse.landing, file_name).write_bytes(gzip.compress("\n{broken\n".join(lines).encode()))
+    Path(warehouse.landing, file_name).write_bytes(
+        gzip.compress("\n{broken\n".join(lines).encode())
+    )
 
 
 def alerted(warehouse):
@@ -63,22 +77,36 @@ def test_late_rows_replay_and_compaction_leave_the_batch_result(
         replay.deliver(number)
         catch_up()
     forget_last_commit(next(Path(warehouse.root).rglob("_checkpoint")))
-    everything = write_tables(tmp_path, cert_messages=sum(DELIVERIES, []), brands=rows_of(watchlist.brands))
+    everything = write_tables(
+        tmp_path, cert_messages=sum(DELIVERIES, []), brands=rows_of(watchlist.brands)
+    )
     assert_same_rows(catch_up().read(), everything.rows(name))
 
 
 def test_verdicts_match_whichever_stream_runs_ahead(spark, warehouse, watchlist):
-    messages = Replay([frame(spark, "cert_messages", [message("a", name)]) for name in (NAME, "paypall.test")])
+    messages = Replay(
+        [frame(spark, "cert_messages", [message("a", name)]) for name in (NAME, "paypall.test")]
+    )
     decisions = [(1, "PAYPALL.test", "benign", START), (2, NAME, "phishing", START)]
     verdicts = Replay([frame(spark, "verdicts", [decision]) for decision in decisions])
     job = indicators.AlertVerdicts(warehouse, watchlist)
-    play(lambda: job.start(job.events(messages.stream(), verdicts.stream()), None), messages, verdicts)
-    assert {row.domain: row.verdict_id for row in job.read().collect()} == {"paypall.test": 1, NAME: 2}
-
-
-def test_the_service_resumes_between_stages_and_idles_without_new_files(spark, warehouse, watchlist):
+    play(
+        lambda: job.start(job.events(messages.stream(), verdicts.stream()), None),
+        messages,
+        verdicts,
+    )
+    assert {row.domain: row.verdict_id for row in job.read().collect()} == {
+        "paypall.test": 1, NAME: 2
+    }
+
+
+def test_the_service_resumes_between_stages_and_idles_without_new_files(
+    spark, warehouse, watchlist
+):
     def catch_up():
-        Service(warehouse, landing.stream_lines(spark, warehouse.landing), lambda: watchlist).catch_up()
+        Service(
+            warehouse, landing.stream_lines(spark, warehouse.landing), lambda: watchlist
+        ).catch_up()
 
     land(warehouse, "one.jsonl.gz", NAME, "plain.test")
     with stop_at(Location, "create_text", when=lambda file, text: "/domains/" in file.uri):
@@ -93,7 +121,9 @@ def test_the_service_resumes_between_stages_and_idles_without_new_files(spark, w
     catch_up()
     assert [table.head() for table in tables] == heads
     assert [table.read().count() for table in tables] == [3, 3, 2]
-    assert sorted(path.name for path in Path(warehouse.landing).iterdir()) == ["one.jsonl.gz", "two.jsonl.gz"]
+    assert sorted(path.name for path in Path(warehouse.landing).iterdir()) == [
+        "one.jsonl.gz", "two.jsonl.gz"
+    ]
 
 
 def test_the_service_runs_its_stages_side_by_side_until_stopped(spark, warehouse, watchlist):
@@ -102,7 +132,9 @@ def test_the_service_runs_its_stages_side_by_side_until_stopped(spark, warehouse
     deadline = time.monotonic() + 180
     with service.running(load_every="1 second", refresh_every="1 second") as queries:
         while warehouse.alerts.head().version < 0:
-            assert not any(query.awaitTermination(1) for query in queries) and time.monotonic() < deadline
+            assert not any(
+                query.awaitTermination(1) for query in queries
+            ) and time.monotonic() < deadline
     assert alerted(warehouse) == [NAME]
     assert not any(query.isActive for query in queries)
 

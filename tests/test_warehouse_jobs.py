@@ -32,7 +32,9 @@ def load(spark):
 @pytest.fixture(scope="module")
 def alerts(spark, watchlist):
     """A made-up critical alert without a fingerprint, and a medium one."""
-    return scoring.alerts(sightings(spark, message(None, "paypall.test"), message("b", "paypal.test")), watchlist)
+    return scoring.alerts(
+        sightings(spark, message(None, "paypall.test"), message("b", "paypal.test")), watchlist
+    )
 
 
 def domains_in(rows):
@@ -41,10 +43,16 @@ def domains_in(rows):
 
 def test_a_merge_rewrites_only_changed_dates_and_survives_a_stop(warehouse, load):
     table = warehouse.domains
-    table.append(load(message("a", "moved.test", second=DAY), message("b", "still.test", second=2 * DAY)))
-    table.append(load(message(None, "dated.test", seen=None), message("c", "undated.test", seen=None)))
+    table.append(
+        load(message("a", "moved.test", second=DAY), message("b", "still.test", second=2 * DAY))
+    )
+    table.append(
+        load(message(None, "dated.test", seen=None), message("c", "undated.test", seen=None))
+    )
     later = load(
-        message("a", "moved.test", "new.test"), message(None, "dated.test"), message("b", "still.test", second=2 * DAY)
+        message("a", "moved.test", "new.test"),
+        message(None, "dated.test"),
+        message("b", "still.test", second=2 * DAY),
     )
     before = rows_of(table.read())
     with stop_at(Location, "create_text"):
@@ -54,7 +62,9 @@ def test_a_merge_rewrites_only_changed_dates_and_survives_a_stop(warehouse, load
     outcomes = {row.domain: row.outcome for row in merge_domains(table, later).collect()}
     assert outcomes == {"moved.test": "replaced", "dated.test": "replaced", "new.test": "inserted"}
     assert set(table.head().oldest_by_partition) == {"2025-03-03", "2025-03-04", "None"}
-    assert sorted((row.domain, row.seen_date and row.seen_date.day) for row in table.read().collect()) == [
+    assert sorted(
+        (row.domain, row.seen_date and row.seen_date.day) for row in table.read().collect()
+    ) == [
         ("dated.test", 3),
         ("moved.test", 3),
         ("new.test", 3),
@@ -67,7 +77,9 @@ def test_a_merge_rewrites_only_changed_dates_and_survives_a_stop(warehouse, load
 
 
 def test_a_search_opens_no_file_of_another_date(spark, warehouse, load):
-    warehouse.domains.append(load(message("a", "a%b.test", "axb.test"), message("b", "a%b.test", second=DAY)))
+    warehouse.domains.append(
+        load(message("a", "a%b.test", "axb.test"), message("b", "a%b.test", second=DAY))
+    )
     # Made-up damage: reading this date would fail.
     for file in Path(warehouse.domains.path).glob("*/seen_date=2025-03-04/*.parquet"):
         file.write_bytes(b"unreadable")
@@ -102,12 +114,16 @@ def test_a_refresh_does_only_what_has_become_necessary(spark, warehouse, watchli
 
 
 def test_rerunning_the_batch_service_repeats_no_row(spark, warehouse, watchlist):
-    entries = frame(spark, "log_entries", [der.entry("a", 0, der.certificate("paypall.test", "plain.test"))])
+    entries = frame(
+        spark, "log_entries", [der.entry("a", 0, der.certificate("paypall.test", "plain.test"))]
+    )
     with stop_at(Location, "create_text", when=lambda file, text: "/alerts/" in file.uri):
         rebuild_from_archive(warehouse, entries, watchlist)
     for _ in range(2):
         rebuild_from_archive(warehouse, entries, watchlist)
-        assert [table.read().count() for table in (warehouse.raw, warehouse.domains, warehouse.alerts)] == [1, 2, 1]
+        assert [
+            table.read().count() for table in (warehouse.raw, warehouse.domains, warehouse.alerts)
+        ] == [1, 2, 1]
         assert domains_in(export.read_feed(spark, warehouse.partner_export)) == ["paypall.test"]
 
 
@@ -119,7 +135,9 @@ def test_the_export_holds_no_internal_detail_and_replaces_only_itself(spark, ale
     (tmp_path / "agreement.txt").touch()
     export.publish_feed(alerts, str(tmp_path))
     export.publish_feed(alerts, str(tmp_path), "RED")
-    assert export.read_feed(spark, str(tmp_path)).select("domain", "tlp").collect() == [("paypall.test", "RED")]
+    assert export.read_feed(spark, str(tmp_path)).select("domain", "tlp").collect() == [
+        ("paypall.test", "RED")
+    ]
     for file in tmp_path.rglob("*.parquet"):
         content = pq.ParquetFile(file).read()
         assert content.column_names == [*governance.FEED_COLUMNS, "tlp"]
@@ -129,7 +147,9 @@ def test_the_export_holds_no_internal_detail_and_replaces_only_itself(spark, ale
 
 def test_unknown_and_missing_roles_are_outsiders(spark, alerts):
     edges = frame(spark, "role_edges", [("desk", "analyst"), ("analyst", "partner")])
-    insider, *outsiders = governance.resolve_readers(edges, ["desk", "partner", "Analyst", "nobody", None])
+    insider, *outsiders = governance.resolve_readers(
+        edges, ["desk", "partner", "Analyst", "nobody", None]
+    )
     assert governance.governed_alerts(alerts, insider) is alerts
     assert not any(reader.internal for reader in outsiders)
     seen = governance.governed_alerts(alerts, outsiders[-1]).select("domain", "cert_sha256")
