@@ -16,16 +16,17 @@ from mimicwatch.operators.labels import PHISHING
 from mimicwatch.operators.scoring import has_lure_word, score_pairs
 from mimicwatch.operators.watchlist import Watchlist
 
-MAX_TRAITS = 50_000
-# The prior on each weight is worth this many examples, so it fades as labels accumulate.
-PRIOR_STRENGTH = 5.0
+# Rarer traits are ignored. The share also bounds the model's size, however many labels there are.
+MIN_TRAIT_EXAMPLES = 3
+MIN_TRAIT_SHARE = 0.0005
+PENALTY = 0.1
 
 # A trait is a name and a value. These have one value per domain; words add any number more.
 _TRAITS = {
     "tld": "substring_index(domain, '.', -1)",
     "parent": "substring_index(domain, '.', -2)",
-    "labels": "size(split(domain, '[.]'))",
-    "hyphens": "least(regexp_count(domain, '-'), 4)",
+    "dots": "length(domain) - length(replace(domain, '.'))",
+    "hyphens": "least(length(domain) - length(replace(domain, '-')), 4)",
     "digits": "domain RLIKE '[0-9]'",
     "unicode": "octet_length(domain) > length(domain) OR contains(domain, 'xn--')",
     "lure": "has_lure",
@@ -57,7 +58,8 @@ def describe_domains(sightings: DataFrame, watchlist: Watchlist) -> DataFrame:
         "has_lure", has_lure_word(watchlist.rules)
     )
     single = ", ".join(f"concat_ws('=', '{name}', {value})" for name, value in _TRAITS.items())
-    words = "regexp_extract_all(replace(domain, coalesce(token, ''), '-'), '[a-z]+(?=.*[.])', 0)"
+    unbranded = "replace(domain, coalesce(token, ''), '-')"
+    words = f"regexp_extract_all({unbranded}, '[a-z]++(?=[^.]*+[.])', 0)"
     return known.selectExpr(
         "domain",
         f"array_union(array({single}), {words}) AS traits",
@@ -84,14 +86,10 @@ def train(examples: DataFrame) -> PipelineModel:
     # A featureless example of each class keeps the fit defined before both labels were given.
     neutral = examples.sparkSession.range(2, numPartitions=1).selectExpr("array('')", "double(id)")
     rows = labelled.union(neutral).hint("rebalance")
+    min_examples = max(MIN_TRAIT_EXAMPLES, MIN_TRAIT_SHARE * examples.count())
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", minDF=2, vocabSize=MAX_TRAITS),
-        LogisticRegression(
-            labelCol="target",
-            regParam=PRIOR_STRENGTH / rows.count(),
-            standardization=False,
-            tol=1e-7,
-        ),
+        CountVectorizer(inputCol="traits", outputCol="features", minDF=min_examples),
+        LogisticRegression(labelCol="target", regParam=PENALTY, tol=1e-9),
     ]
     return Pipeline(stages=stages).fit(rows)
 

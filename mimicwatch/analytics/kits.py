@@ -27,15 +27,12 @@ def naming_pattern(rules: Rules) -> Column:
     ``{lure}-{brand}{number}.{word}`` and ``verify.paypa1.example`` gives ``{lure}.{typo}``.
     """
     host = F.regexp_replace("domain", r"\Awww\.(?=.*\.)|\.[^.]*\z", "")
-    spelled_token = F.regexp_replace(
-        F.regexp_replace("token", "(?s).", r"\\Q$0\\E-*"), r"-\*\z", ""
-    )
-    pattern = F.when(F.col("contains_brand"), F.regexp_replace(host, spelled_token, "B")).otherwise(
-        F.regexp_replace(host, r"[^.]+\z", "T")
-    )
-    for part, slot in (
-        (any_word_pattern(rules.lure_words), "L"), ("[0-9]+", "N"), ("[^A-Z._-]+", "W")
-    ):
+    # The token's characters, each quoted, with any hyphens between them.
+    spelled = F.regexp_replace(F.regexp_replace("token", "(?s).", r"\\Q$0\\E-*"), r"-\*\z", "")
+    pattern = F.when(F.col("contains_brand"), F.regexp_replace(host, spelled, "B"))
+    pattern = pattern.otherwise(F.regexp_replace(host, r"[^.]+\z", "T"))
+    parts = {"L": any_word_pattern(rules.lure_words), "N": "[0-9]+", "W": "[^A-Z._-]+"}
+    for slot, part in parts.items():
         pattern = F.regexp_replace(pattern, part, slot)
     for slot, name in _SLOTS.items():
         pattern = F.replace(pattern, F.lit(slot), F.lit(name))

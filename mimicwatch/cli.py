@@ -17,7 +17,7 @@ from mimicwatch.operators.watchlist import Watchlist
 from mimicwatch.plans.registry import JOBS
 from mimicwatch.session import build_session
 from mimicwatch.settings import Polling
-from mimicwatch.sources.brands import read_brands
+from mimicwatch.sources.brands import read_brands, read_rules
 from mimicwatch.sources.landing import stream_lines
 from mimicwatch.sources.warehouse import Warehouse
 from mimicwatch.streaming.collector import POLL_INTERVAL, follow_live_logs
@@ -81,6 +81,9 @@ def build_parser() -> argparse.ArgumentParser:
     stored, watched, shown = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     stored.add_argument("warehouse", help="root folder of the service's tables")
     watched.add_argument("--brands", help="JSON watchlist; by default the one in the package")
+    watched.add_argument(
+        "--rules", help="JSON object of thresholds, weights or lure words to change"
+    )
     shown.add_argument("--result", help="write all rows to this new folder instead of showing some")
 
     parser = argparse.ArgumentParser(prog="mimicwatch")
@@ -129,7 +132,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _watchlist(spark: SparkSession, args: argparse.Namespace) -> Watchlist:
-    return Watchlist(read_brands(spark, args.brands))
+    return Watchlist(read_brands(spark, args.brands), read_rules(spark, args.rules))
 
 
 def _deliver(rows: DataFrame, folder: str | None) -> None:

@@ -17,7 +17,7 @@ from mimicwatch.operators.watchlist import Watchlist
 from mimicwatch.settings import Polling
 from mimicwatch.sources.files import Location, unique_name
 from mimicwatch.sources.landing import write_message_batches
-from mimicwatch.sources.scratch import Scratch
+from mimicwatch.sources.scratch import Scratch, pin
 from mimicwatch.sources.warehouse import Warehouse
 
 # Takes planned ranges and gives the entries in them that could be read. A log that fails gives
@@ -57,23 +57,21 @@ class LogReader(ABC):
 
     def run(self, logs: DataFrame, source: EntrySource, cycles: int = 1) -> Harvest:
         """Read ``logs``, given with their ``tree_size``, for one cycle or for several at once."""
-        spark, cursors = self.warehouse.spark, self.warehouse.cursors
-        self._reveal(cursors.head().notes.get("batch"))
-        batch = unique_name()
-        report_path = self.warehouse.folder(f"cycles/batch={batch}")
+        cursors = self.warehouse.cursors
+        saved = cursors.head()
+        self._reveal(saved.notes.get("batch"))
 
-        with Scratch(spark, "cycle") as scratch:
-            ranges = scratch.keep(plan_ranges(logs, cursors.read(), self.polling, cycles))
+        batch = unique_name()
+        ranges = pin(plan_ranges(logs, cursors.read(saved), self.polling, cycles))
+        with Scratch(self.warehouse.spark, "cycle") as scratch:
             screened = scratch.keep(self._screen(source(ranges)).distinct())
-            progress = scratch.keep(with_next_index(ranges, screened))
+            progress = pin(with_next_index(ranges, screened))
+            report = pin(cycle_report(screened, progress, self.polling))
             kept = within_ranges(screened.where("kept"), progress, end="next_index")
             self._write(kept, self._hidden, batch)
-            cursors.upsert(progress.where("next_index IS NOT NULL"), batch=batch)
-            self._reveal(batch)
-            report = cycle_report(screened, progress, self.polling)
-            report.write.parquet(report_path)
+        cursors.upsert(progress.where("next_index IS NOT NULL"), batch=batch)
+        self._reveal(batch)
 
-        report = spark.read.schema(report.schema).parquet(report_path)
         totals = report.groupBy("cycle").agg(F.sum("seen"), F.sum("kept"), F.max("seen")).collect()
         more_waiting = False
         for cycle, seen, kept_count, most in sorted(totals):
@@ -84,7 +82,7 @@ class LogReader(ABC):
     def _reveal(self, batch: str | None) -> None:
         output = Location(self.warehouse.spark, f"{self._hidden}/batch={batch}")
         if batch and output.exists():
-            output.rename(f"{self._folder}/batch={batch}")
+            output.move_folder(f"{self._folder}/batch={batch}")
 
 
 class Collector(LogReader):

@@ -38,16 +38,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Two steps alternate until every group is a star around its smallest node, which takes a
     logarithmic number of passes (Kiveris et al., "Connected Components in MapReduce and Beyond",
     2014). One points each edge at its target's smallest neighbour. The other contracts whatever
-    edges share a task, which finishes compact groups in the first pass.
+    edges share a task, among them all edges from one node.
     """
     scratch = Scratch(edges.sparkSession, "components")
     links, size = scratch.keep_counting(edges.select("src", "dst"))
+    # The first pass deals the edges out evenly. It leaves even a hub with at most one outgoing
+    # edge per task, so later passes can gather each node's edges.
+    keys = []
     while True:
-        # The fuller a task, the more it can contract.
         tasks = size // edges_per_task + 1
-        contracted = links.hint("rebalance", tasks, "src").mapInArrow(
-            lambda batches: _contract(batches, edges_per_task), links.schema
-        )
+        contracted = links.repartition(tasks, *keys).mapInArrow(_contract, links.schema)
         links, size = scratch.keep_counting(contracted)
         if _are_stars(links):
             roots = links.select("dst", "dst").distinct()
@@ -55,6 +55,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         lowest = links.groupBy("src").agg(F.min("dst")).toDF("dst", "next")
         jumped = lookup(links, lowest, ["dst"], "left")
         links = jumped.select("src", F.coalesce("next", "dst").alias("dst"))
+        keys = ["src"]
 
 
 def nearest_seeds(
@@ -119,20 +120,12 @@ def _are_stars(links: DataFrame) -> bool:
     return nodes.where("unsettled").isEmpty()
 
 
-def _contract(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Replace a task's edges by stars, about ``limit`` edges at a time."""
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= limit:
-            yield _stars(pa.Table.from_batches(held))
-            held = []
-    if held:
-        yield _stars(pa.Table.from_batches(held))
-
-
-def _stars(edges: pa.Table) -> pa.RecordBatch:
-    """One edge from each node to the smallest node that these edges connect it with."""
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges by one from each node to the smallest that they connect it with."""
+    batches = list(batches)
+    if not batches:
+        return
+    edges = pa.Table.from_batches(batches)
     nodes = pc.unique(pa.chunked_array(edges["src"].chunks + edges["dst"].chunks)).sort()
     src, dst = (pc.index_in(edges[end], nodes).to_numpy() for end in ("src", "dst"))
     root = np.arange(len(nodes))
@@ -141,7 +134,7 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
         while (root != root[root]).any():
             root = root[root]
     leaves = np.flatnonzero(root != np.arange(len(nodes)))
-    return pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], schema=edges.schema)
+    yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], schema=edges.schema)
 
 
 def _search_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,11 +38,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Deal a scan out by a column, if it has too few splits to occupy half of the cores.
+def spread(rows: DataFrame, splits_per_core: float, *by: str) -> DataFrame:
+    """Deal a scan out to all cores if it has no more than ``splits_per_core`` for each.
 
-    A few compressed megabytes make a single split but seconds of matching or parsing.
-    Larger inputs are returned as they are, without a shuffle.
+    A few compressed megabytes make a single row group, which one task must read, but seconds of
+    matching or parsing. Larger inputs are returned as they are, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    is_small = rows.rdd.getNumPartitions() <= splits_per_core * cores
+    return rows.repartition(cores, *by) if is_small else rows

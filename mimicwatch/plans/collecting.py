@@ -12,7 +12,7 @@ from mimicwatch.operators import decode, logs, prefilter
 from mimicwatch.sources import landing, replies
 from mimicwatch.sources.archive import read_archive
 from mimicwatch.sources.inputs import Inputs
-from mimicwatch.sources.scratch import materialize
+from mimicwatch.sources.scratch import pin
 from mimicwatch.sources.warehouse import Warehouse
 
 
@@ -38,7 +38,7 @@ def entry_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Save the entries as JSON replies, then read each planned range up to its first gap."""
     folder = Warehouse(spark, output_dir).folder("replies")
     replies.save_replies(Inputs(spark, data_dir).table("log_entries"), folder)
-    ranges = materialize(plan_ranges(spark, data_dir))
+    ranges = pin(plan_ranges(spark, data_dir))
     answers = replies.read_replies(ranges, folder)
     return logs.received(answers, logs.with_next_index(ranges, answers))
 
@@ -49,7 +49,7 @@ def advance_cursors(spark: SparkSession, data_dir: str, output_dir: str | None =
     table.initialise(inputs.table("log_cursors"))
     before = table.read()
     sized = inputs.log_sizes.where("tree_size IS NOT NULL")
-    ranges = materialize(logs.plan_ranges(sized, before))
+    ranges = pin(logs.plan_ranges(sized, before))
     table.upsert(logs.with_next_index(ranges, read_archive(ranges, inputs.table("log_entries"))))
     return (
         table.read()

@@ -18,7 +18,7 @@ from mimicwatch.operators.scoring import ALERT_COLUMNS
 from mimicwatch.sources.inputs import Inputs
 from mimicwatch.sources.landing import read_messages
 from mimicwatch.sources.replay import LandingReplay, Replay, play, split_by_index, split_by_time
-from mimicwatch.sources.scratch import materialize
+from mimicwatch.sources.scratch import pin
 from mimicwatch.sources.warehouse import Warehouse
 from mimicwatch.streaming import indicators, monitors
 from mimicwatch.streaming.collector import follow_answers
@@ -33,7 +33,7 @@ from mimicwatch.streaming.warehouse import (
 def stream_entries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive every log's entries from its cursor on; returns how much each log delivered."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    logs = materialize(inputs.log_sizes.where("tree_size IS NOT NULL"))
+    logs = pin(inputs.log_sizes.where("tree_size IS NOT NULL"))
     _follow(Archiver(warehouse), logs, inputs)
     delivered = warehouse.read_entries().groupBy("log_url").agg(
         F.count("*").alias("entries"),
@@ -52,7 +52,7 @@ def stream_collector(
 ) -> DataFrame:
     """Follow the busiest logs and land their suspect certificates; returns the landed messages."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    _follow(Collector(warehouse, inputs.watchlist), materialize(inputs.followed_logs), inputs)
+    _follow(Collector(warehouse, inputs.watchlist), pin(inputs.followed_logs), inputs)
     return read_messages(spark, warehouse.landing).drop("file_name")
 
 

@@ -1,13 +1,15 @@
-"""The watchlist as a hand-edited JSON file."""
+"""The watchlist and its rules as hand-edited JSON files."""
 
 from __future__ import annotations
 
+import json
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from mimicwatch.settings import Rules
 from mimicwatch.sources.files import Location
 from mimicwatch.sources.inputs import BRAND_SCHEMA
 
@@ -23,3 +25,11 @@ def read_brands(spark: SparkSession, path: str | None = None) -> DataFrame:
         text = Location(spark, path).read_text()
     schema = ArrayType(StructType.fromDDL(BRAND_SCHEMA))
     return spark.tvf.inline(F.from_json(F.lit(text), schema, {"mode": "FAILFAST"}))
+
+
+def read_rules(spark: SparkSession, path: str | None = None) -> Rules:
+    """The default rules, with the fields that a JSON object changes."""
+    changes = json.loads(Location(spark, path).read_text()) if path else {}
+    if "lure_words" in changes:
+        changes["lure_words"] = tuple(changes["lure_words"])
+    return Rules(**changes)

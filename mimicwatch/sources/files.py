@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from contextlib import suppress
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,16 @@ class Location:
         if not self._system.rename(self._path, destination._path):
             raise OSError(f"could not rename {self.uri} to {target}")
 
+    def move_folder(self, target: str) -> None:
+        """Rename a folder of files, or finish a rename that an object store left half done."""
+        if not Location(self._spark, target).exists():
+            self.rename(target)
+            return
+        for status in self._system.listStatus(self._path):
+            name = status.getPath().getName()
+            with suppress(FileExistsError):
+                Location(self._spark, f"{self.uri}/{name}").rename(f"{target}/{name}")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -62,17 +62,17 @@ class Inputs:
     @cached_property
     def entries(self) -> DataFrame:
         """Encoded log entries."""
-        return spread(self.table("log_entries"), by="entry_index")
+        return spread(self.table("log_entries"), splits_per_core=1)
 
     @cached_property
     def lines(self) -> DataFrame:
         """The lines of landing files."""
-        return spread(self.table("landing_lines"), by="line_no")
+        return spread(self.table("landing_lines"), splits_per_core=0.5)
 
     @cached_property
     def messages(self) -> DataFrame:
         """One flat message per sighting of a certificate in a log."""
-        return spread(self.table("cert_messages"), by="sha256")
+        return spread(self.table("cert_messages"), 0.5, "sha256")
 
     @cached_property
     def sightings(self) -> DataFrame:

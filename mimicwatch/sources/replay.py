@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mimicwatch.functions.times import MINUTE, period_number
 from mimicwatch.sources import landing
-from mimicwatch.sources.scratch import Scratch, materialize
+from mimicwatch.sources.scratch import Scratch, materialize, pin
 
 DELIVERIES = 2
 
@@ -34,7 +34,7 @@ def split_by_index(entries: DataFrame, count: int = DELIVERIES) -> list[DataFram
     """Cut log entries so that each part holds the next stretch of every log."""
     low, high = F.min("entry_index"), F.max("entry_index")
     spans = entries.groupBy("log_url").agg(low.alias("low"), (high - low).alias("width"))
-    placed = entries.join(materialize(spans), "log_url")
+    placed = entries.join(pin(spans), "log_url")
     part = F.expr(f"(entry_index - low) div (width div {count} + 1)")
     return [placed.where(part == number).select(entries.columns) for number in range(count)]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mimicwatch.operators.logs import within_ranges
@@ -22,16 +22,16 @@ def save_replies(entries: DataFrame, folder: str, page_size: int = ENTRIES_PER_R
     asked. Pages also spread a large log over many tasks.
     """
     page = ["log_url", "log_name", "page"]
-    paged = entries.distinct().withColumn("page", F.expr(f"entry_index div {page_size}"))
-    run = F.col("entry_index") - F.row_number().over(
-        Window.partitionBy(page).orderBy("entry_index")
+    pages = (
+        entries.withColumn("page", F.expr(f"entry_index div {page_size}"))
+        .groupBy(page)
+        .agg(F.collect_set(F.struct("entry_index", "leaf_input", "extra_data")).alias("rows"))
     )
+    # Along a run of consecutive indexes, an index less its position stays the same.
     runs = (
-        paged.withColumn("run", run)
-        .groupBy(*page, "run")
-        .agg(
-            F.expr("sort_array(collect_list(struct(entry_index, leaf_input, extra_data))) AS rows")
-        )
+        pages.select(*page, F.posexplode(F.sort_array("rows")).alias("position", "row"))
+        .groupBy(*page, F.expr("row.entry_index - position"))
+        .agg(F.sort_array(F.collect_list("row")).alias("rows"))
     )
     replies = runs.selectExpr(
         "log_url",

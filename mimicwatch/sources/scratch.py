@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from mimicwatch.sources.files import OwnFolder
 
+MAX_PINNED_ROWS = 10_000
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -55,3 +57,14 @@ class Scratch(OwnFolder):
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several uses; see ``Scratch.keep``."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+def pin(rows: DataFrame) -> DataFrame:
+    """``materialize`` rows that should be few, such as one per log.
+
+    If they are, they become part of the plan, which saves writing and scanning a file.
+    """
+    few = rows.limit(MAX_PINNED_ROWS + 1).toArrow()
+    if len(few) > MAX_PINNED_ROWS:
+        return materialize(rows)
+    return rows.sparkSession.createDataFrame(few, rows.schema).coalesce(1)

@@ -89,17 +89,19 @@ class Table:
 
     def head(self) -> Commit:
         """The latest commit. Versions are consecutive, so it is found without a listing."""
+
+        def is_missing(version: int) -> bool:
+            return not self._commit_file(version).exists()
+
         bound = 1
-        while self._commit_file(bound - 1).exists():
+        while not is_missing(bound - 1):
             bound *= 2
-        count = bisect_left(
-            range(bound),
-            True,
-            bound // 2,
-            bound - 1,
-            key=lambda n: not self._commit_file(n).exists(),
-        )
-        return Commit(**json.loads(self._commit_file(count - 1).read_text())) if count else Commit()
+        count = bisect_left(range(bound), True, lo=bound // 2, hi=bound - 1, key=is_missing)
+        return self.commit(count - 1) if count else Commit()
+
+    def commit(self, version: int) -> Commit:
+        """The commit of a version, with which ``read`` shows the table as it was then."""
+        return Commit(**json.loads(self._commit_file(version).read_text()))
 
     def read(self, at: Commit | None = None) -> DataFrame:
         """The rows as of a commit, by default the latest."""
@@ -126,7 +128,7 @@ class Table:
     def append(self, rows: DataFrame, **notes) -> Commit:
         """Add rows."""
         head = self._compacted(self._head_to_write())
-        return self._commit(rows, replace(head, version=head.version + 1), notes)
+        return self._write(rows, replace(head, version=head.version + 1), notes)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> Commit:
         """Add the rows of a micro-batch, unless they were stored before a stop."""
@@ -139,21 +141,20 @@ class Table:
         """Make these the only rows. The old ones stay readable until the new are all written."""
         head = self._head_to_write()
         version = head.version + 1
-        return self._commit(rows, Commit(version, oldest=version, notes=head.notes), notes)
+        return self._write(rows, Commit(version, oldest=version, notes=head.notes), notes)
 
     def replace_partitions(self, rows: DataFrame, values: Sequence) -> Commit:
         """Make these the only rows of the given partitions, leaving all others untouched."""
         head = self._head_to_write()
         version = head.version + 1
         oldest = {**head.oldest_by_partition, **{str(value): version for value in values}}
-        return self._commit(rows, replace(head, version=version, oldest_by_partition=oldest), {})
+        return self._write(rows, replace(head, version=version, oldest_by_partition=oldest), {})
 
     def superseded_folders(self) -> list[str]:
         """The folders that a retention policy may expire once all followers have caught up."""
         head = self.head()
-        return [
-            self._folder(version) for version in sorted(set(range(head.version)) - set(head.live))
-        ]
+        superseded = set(range(head.version)) - set(head.live)
+        return [self._folder(version) for version in sorted(superseded)]
 
     def _head_to_write(self) -> Commit:
         """The latest commit, after setting aside what a stopped writer left of the next version."""
@@ -169,7 +170,7 @@ class Table:
         if len(head.unmerged) >= APPENDS_PER_MERGE:
             version = head.version + 1
             merge = replace(head, version=version, merges=[*head.merges, version])
-            return self._commit(self._rows(head, head.unmerged), merge, {})
+            return self._write(self._rows(head, head.unmerged), merge, {})
         return head
 
     def _folder(self, version: int) -> str:
@@ -178,7 +179,7 @@ class Table:
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self._commits}/{version:010}.json")
 
-    def _commit(self, rows: DataFrame, commit: Commit, notes: dict) -> Commit:
+    def _write(self, rows: DataFrame, commit: Commit, notes: dict) -> Commit:
         layout = [self._partition_by] if self._partition_by else []
         rows = rows.select(self._columns)
         if layout:
@@ -192,9 +193,7 @@ class Table:
         return commit
 
     def _rows(self, commit: Commit, versions: Sequence[int] | None = None) -> DataFrame:
-        folders = [
-            self._folder(version) for version in (commit.live if versions is None else versions)
-        ]
+        folders = list(map(self._folder, commit.live if versions is None else versions))
         if not folders:
             return self.spark.createDataFrame([], self._schema).limit(0)
         rows = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)

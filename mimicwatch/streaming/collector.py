@@ -18,7 +18,7 @@ from mimicwatch.operators.logs import current_logs, log_catalog, log_sizes, top_
 from mimicwatch.sources.archive import read_archive
 from mimicwatch.sources.inputs import SCHEMAS
 from mimicwatch.sources.live import LiveLogs
-from mimicwatch.sources.scratch import materialize
+from mimicwatch.sources.scratch import pin
 from mimicwatch.sources.store import Table
 from mimicwatch.streaming.triggers import for_each_batch
 
@@ -59,7 +59,7 @@ def discover_live_logs(reader: LogReader, client: LiveLogs) -> DataFrame:
     catalog = log_catalog(client.log_list(reader.warehouse.spark), reader.polling)
     candidates = current_logs(catalog)
     chosen = top_logs(candidates, client.heads(candidates), reader.polling)
-    return materialize(chosen.select("log_url", "log_name"))
+    return pin(chosen.select("log_url", "log_name"))
 
 
 def poll_live_logs(reader: LogReader, client: LiveLogs, logs: DataFrame) -> Harvest:

@@ -24,16 +24,18 @@ def test_a_job_writes_its_result(spark, captured, tmp_path):
 
 
 def test_load_triage_rescore_and_publish(spark, warehouse, tmp_path, capsys):
-    messages = [message("a", "paypal-login.test"), message("b", "zorvane-login.test")]
+    messages = [message("a", "paypal-login.test"), message("b", "zorvane-wallet.test")]
     write_message_batches(frame(spark, "cert_messages", messages), warehouse.landing)
     main(["load", warehouse.root, "--once"])
     main(["triage", warehouse.root])
     shown = capsys.readouterr().out
-    assert "paypal-login.test" in shown and "zorvane-login.test" not in shown
+    assert "paypal-login.test" in shown and "zorvane-wallet.test" not in shown
 
     brands = tmp_path / "brands.json"
     brands.write_text(json.dumps([{"brand_name": "Zorvane", "brand_token": "zorvane"}]))
-    main(["rescore", warehouse.root, "--brands", str(brands)])
+    rules = tmp_path / "rules.json"
+    rules.write_text(json.dumps({"lure_words": ["wallet"]}))
+    main(["rescore", warehouse.root, "--brands", str(brands), "--rules", str(rules)])
     main(["publish", warehouse.root, "--tlp", "GREEN"])
     exported = read_feed(spark, warehouse.partner_export).select("domain", "tlp")
-    assert exported.collect() == [("zorvane-login.test", "GREEN")]
+    assert exported.collect() == [("zorvane-wallet.test", "GREEN")]

@@ -6,6 +6,7 @@ import pytest
 
 from mimicwatch.operators import graph
 from tests.support import brute_force
+from tests.support.session import settings
 
 
 def tangled_edges(chain_length):
@@ -25,10 +26,12 @@ def edge_table(spark, edges):
     return spark.createDataFrame(edges, "src string, dst string")
 
 
+@pytest.mark.parametrize("adaptive", [True, False])
 @pytest.mark.parametrize("edges_per_task", [graph.EDGES_PER_TASK, 60])
-def test_connected_components(spark, edges_per_task):
+def test_connected_components(spark, edges_per_task, adaptive):
     edges, _ = tangled_edges(300)
-    found = graph.connected_components(edge_table(spark, edges), edges_per_task).collect()
+    with settings(spark, adaptive_enabled=adaptive):
+        found = graph.connected_components(edge_table(spark, edges), edges_per_task).collect()
     linked = {node for edge in edges for node in edge if edge[0] != edge[1]}
     assert sorted(map(tuple, found)) == sorted(brute_force.components(linked, edges).items())
 

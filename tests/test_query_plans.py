@@ -1,7 +1,6 @@
 """The properties of physical plans that let the jobs scale."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 
@@ -11,6 +10,7 @@ from mimicwatch.operators.keys import lookup, spread
 from mimicwatch.operators.messages import extract_fields, raw_rows, typed_fields
 from mimicwatch.sources.archive import read_archive
 from mimicwatch.sources.inputs import Inputs
+from tests.support.session import settings
 
 # The JVM interprets longer methods instead of compiling them.
 MAX_COMPILED_METHOD_BYTES = 8_000
@@ -35,19 +35,6 @@ def plan(capsys):
     return explain
 
 
-@contextmanager
-def settings(spark, **changes):
-    keys = {f"spark.sql.{name.replace('_', '.')}": value for name, value in changes.items()}
-    before = {key: spark.conf.get(key) for key in keys}
-    try:
-        for key, value in keys.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def test_scoring_needs_no_shuffle_or_join_and_calls_python_once(plan, inputs, names):
     text = plan(scoring.alerts(names, inputs.watchlist))
     assert not re.search("Exchange|Join|Cartesian", text)
@@ -117,5 +104,7 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, plan):
 
 
 def test_only_scans_with_few_splits_are_spread(spark):
-    wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread(wide, by="id") is wide
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(100, numPartitions=splits) for splits in (1, cores + 1))
+    assert spread(narrow, splits_per_core=1).rdd.getNumPartitions() == cores
+    assert spread(wide, splits_per_core=1) is wide

@@ -7,7 +7,7 @@ import pytest
 
 from mimicwatch.sources import store
 from mimicwatch.sources.files import Location
-from mimicwatch.sources.scratch import Scratch
+from mimicwatch.sources.scratch import MAX_PINNED_ROWS, Scratch, pin
 from mimicwatch.sources.store import KeyedTable, Table
 from tests.support.failures import stop_at
 
@@ -91,6 +91,20 @@ def test_upserts_keep_the_newest_row_across_compaction(spark, tmp_path, rows, mo
     assert table.superseded_folders() and all(Path(f).exists() for f in table.superseded_folders())
 
 
+def test_a_half_done_folder_move_is_finished(spark, tmp_path):
+    for name in ("from/a", "from/b", "to/a"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).touch()
+    Location(spark, str(tmp_path / "from")).move_folder(str(tmp_path / "to"))
+    assert sorted(path.name for path in (tmp_path / "to").iterdir()) == ["a", "b"]
+
+
+def test_more_rows_than_can_be_pinned_are_written_instead(spark):
+    few, many = (pin(spark.range(MAX_PINNED_ROWS + extra)) for extra in (0, 2))
+    assert (few.inputFiles(), few.count()) == ([], MAX_PINNED_ROWS)
+    assert many.inputFiles() and many.count() == MAX_PINNED_ROWS + 2
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark, rows):
     with Scratch(spark) as scratch:
         assert values(scratch.keep(rows(("a", 1)))) == [1]
