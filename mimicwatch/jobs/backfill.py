@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from mimicwatch.jobs.alerts import refresh_alerts
 from mimicwatch.jobs.domains import domain_rows
 from mimicwatch.jobs.export import DEFAULT_LABEL, check_label, publish_feed
+from mimicwatch.jobs.raw import landed_rows
 from mimicwatch.operators.decode import suspect_messages
-from mimicwatch.operators.messages import extract_fields, raw_rows
+from mimicwatch.operators.messages import extract_fields
 from mimicwatch.operators.watchlist import Watchlist
 from mimicwatch.sources import landing
 from mimicwatch.sources.files import unique_name
@@ -34,7 +35,7 @@ def rebuild_from_archive(
     """
     check_label(tlp)
     lines = landing.read_lines(warehouse.spark, land_archive(warehouse, entries, watchlist))
-    loaded = warehouse.raw.replace(raw_rows(lines))
+    loaded = warehouse.raw.replace(landed_rows(lines))
     certificates = extract_fields(warehouse.raw.read(loaded))
     warehouse.domains.replace(domain_rows(certificates), raw_version=loaded.version)
     refresh_alerts(warehouse, watchlist)

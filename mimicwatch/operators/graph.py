@@ -6,9 +6,9 @@ folder, so plans stay short and a lost executor costs one pass at most.
 
 from __future__ import annotations
 
-import itertools
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,8 @@ from mimicwatch.sources.scratch import Scratch
 
 # How many edges a task may hold in memory at a time.
 EDGES_PER_TASK = 500_000
-# The levels of a search by joins are merged into one table this often, to keep its plan short.
-_STEPS_PER_MERGE = 8
+# How many steps a search takes by joins before it looks for components small enough to finish.
+STEPS_BY_JOINS = 16
 
 
 def edges_by_shared_key(members: DataFrame, node: str, key: str) -> DataFrame:
@@ -65,32 +65,27 @@ def nearest_seeds(
 
     Edges are directed. ``seeds`` places each ``seed`` on a ``node``, at most one per node.
 
-    A search by joins needs a pass per step, however few edges it concerns. So the graph is split
-    into components first: those that fit a task are searched side by side in a single pass, and
-    only larger ones step by step.
+    Joins can search a graph of any size, but need a pass for every step. A task follows a chain
+    of any length at once, but its component must fit. So the two alternate: joins take some steps
+    through the bulk, then the rest is split into components, and those that fit are finished.
     """
     scratch = Scratch(edges.sparkSession, "search")
-    # A seed is kept as an edge without a source.
-    graph = scratch.keep(
-        seeds.selectExpr("string(NULL) AS src", "node AS dst", "seed").union(
-            edges.selectExpr("src", "dst", "NULL")
-        )
-    )
-    components = connected_components(graph.where("src IS NOT NULL"), edges_per_task)
-    placed = lookup(graph, components.toDF("dst", "component"), ["dst"], "left")
-    placed = placed.withColumn("component", F.coalesce("component", "dst"))
-    sizes = placed.groupBy("component").agg(
-        F.count("*").alias("size"), F.count("seed").alias("seeds")
-    )
-    is_large = F.col("size") > edges_per_task
-    seeded, large_rows = scratch.keep_counting(
-        lookup(placed, sizes.where("seeds > 0"), ["component"]), is_large
-    )
+    graph, size = scratch.keep_counting(_with_seeds(edges, seeds))
+    parts, steps_taken = [], 0
 
-    small = seeded.where(~is_large).select("component", *graph.columns)
-    ordered = small.repartition("component").sortWithinPartitions("component")
-    found = ordered.mapInArrow(_search_components, "node string, steps int, seed string")
-    return found.union(_search_by_joins(seeded.where(is_large), scratch)) if large_rows else found
+    def record(found: DataFrame) -> None:
+        parts.append(found.withColumn("steps", F.col("steps") + steps_taken))
+
+    while True:
+        if size > edges_per_task:
+            found, graph = _search_by_joins(graph, scratch)
+            record(found)
+            steps_taken += STEPS_BY_JOINS
+        if graph is not None:
+            found, graph, size = _search_small_components(graph, scratch, edges_per_task)
+            record(found)
+        if graph is None or not size:
+            return reduce(DataFrame.union, parts)
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -137,7 +132,51 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], schema=edges.schema)
 
 
-def _search_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """One table for a search, in which a seed is an edge without a source."""
+    marks = seeds.selectExpr("string(NULL) AS src", "node AS dst", "seed")
+    return marks.union(edges.selectExpr("src", "dst", "NULL"))
+
+
+def _search_small_components(
+    graph: DataFrame, scratch: Scratch, edges_per_task: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """The nodes found in components that fit a task; then the larger ones, and their size."""
+    components = connected_components(graph.where("src IS NOT NULL"), edges_per_task)
+    placed = lookup(graph, components.toDF("dst", "component"), ["dst"], "left")
+    placed = placed.withColumn("component", F.coalesce("component", "dst"))
+    sizes = placed.groupBy("component").agg(
+        F.expr("count(*) AS size"), F.expr("count(seed) AS seeds")
+    )
+    is_large = F.col("size") > edges_per_task
+    seeded = lookup(placed, sizes.where("seeds > 0"), ["component"])
+    seeded, large_rows = scratch.keep_counting(seeded, is_large)
+
+    small = seeded.where(~is_large).select("component", *graph.columns)
+    ordered = small.repartition("component").sortWithinPartitions("component")
+    found = ordered.mapInArrow(_search_in_task, "node string, steps int, seed string")
+    return found, seeded.where(is_large).select(graph.columns), large_rows
+
+
+def _search_by_joins(graph: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
+    """The nodes nearer than ``STEPS_BY_JOINS``, and the search that remains from there, if any."""
+    edges = graph.where("src IS NOT NULL").select("src", "dst")
+    starts = graph.where("src IS NULL").selectExpr("dst AS node", "0 AS steps", "seed")
+    levels = [scratch.keep(starts)]
+    for steps in range(1, STEPS_BY_JOINS + 1):
+        found = reduce(DataFrame.union, levels)
+        offers = levels[-1].join(edges, F.expr("node = src")).groupBy("dst")
+        fresh = offers.agg(F.lit(steps), F.min("seed")).toDF(*found.columns)
+        level, size = scratch.keep_counting(fresh.join(found, "node", "left_anti"))
+        if not size:
+            return found, None
+        levels.append(level)
+    unvisited = edges.join(found, F.expr("dst = node"), "left_anti")
+    onward = unvisited.join(found, F.expr("src = node"), "left_anti")
+    return found, scratch.keep(_with_seeds(onward, levels[-1]))
+
+
+def _search_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Search edges that are sorted by component, holding back only the unfinished last one."""
     held = None
     for batch in batches:
@@ -166,19 +205,3 @@ def _breadth_first(edges: pa.RecordBatch) -> pa.RecordBatch:
                 queue.append((neighbour, steps + 1, seed))
     found = pa.struct({"node": pa.string(), "steps": pa.int32(), "seed": pa.string()})
     return pa.RecordBatch.from_struct_array(pa.array(queue, found))
-
-
-def _search_by_joins(graph: DataFrame, scratch: Scratch) -> DataFrame:
-    onward = graph.selectExpr("src AS node", "dst")
-    found = frontier = scratch.keep(
-        graph.where("src IS NULL").selectExpr("dst AS node", "0 AS steps", "seed")
-    )
-    for steps in itertools.count(1):
-        offers = frontier.join(onward, "node").groupBy("dst").agg(F.lit(steps), F.min("seed"))
-        fresh = offers.toDF(*found.columns).join(found, "node", "left_anti")
-        frontier, size = scratch.keep_counting(fresh)
-        if not size:
-            return found
-        found = found.union(frontier)
-        if steps % _STEPS_PER_MERGE == 0:
-            found = scratch.keep(found)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from mimicwatch.functions.columns import any_of, cached_expression, once, set_digest, substrings
+from mimicwatch.functions.columns import any_of, cached_expression, once, set_digest
 
 INLINE_LIMIT = 500
 _FRAGMENT_LENGTH = 4
@@ -57,7 +57,7 @@ class TermList:
         if self.is_short:
             # Generated code computes a column where it is first used. Naming it in a test that
             # always holds has it computed once per row, ahead of the loop over the list.
-            always = F.expr(f"hash({', '.join(['0', *computed])}) % 1 = 0")
+            always = F.expr(f"bit_count(hash({', '.join(['0', *computed])})) >= 0")
             terms = _constant(self._constants, ArrayType(self._frame.schema))
             return rows.select("*", F.inline(F.when(always, terms)))
         lanes = rows.sparkSession.sparkContext.defaultParallelism
@@ -130,16 +130,17 @@ class TokenList(TermList):
         names = [f"_text_{number}" for number in range(len(texts))]
         probe = {**dict(zip(names, texts)), "_label": label, "_label_length": F.length(label)}
         rows = rows.withColumns(probe)
-        inside = F.expr(" OR ".join(f"contains({name}, token)" for name in names))
         close = _row_is_close(self._max_distance)
         if self.is_short:
+            inside = F.expr(" OR ".join(f"contains({name}, token)" for name in names))
             found = self.with_every_term(rows, computed=list(probe)).where(inside | close)
         else:
-            # A pair may share several fragments; it is kept for its first reason to match only.
+            # A pair may be joined for several reasons; it is kept for the first that holds.
             whole = _whole_pieces(F.col("_label"), F.col, self._max_distance)
-            first_piece = F.coalesce(*[F.when(test, number) for number, test in enumerate(whole)])
-            reason = F.when(inside, -1).when(close, first_piece)
-            found = self._sharing_a_fragment(rows, names).where(F.col("_reason") == reason)
+            reasons = [F.when(F.contains(name, "token"), name) for name in names]
+            reasons += [F.when(test & close, piece) for test, piece in zip(whole, self._pieces)]
+            joined = self._sharing_a_fragment(rows, names)
+            found = joined.where(F.col("_reason") == F.coalesce(*reasons))
         return found.drop(*probe, "_reason", "_fuzzy", "_length", *self._pieces)
 
     def occurs_in(self, text: Column) -> Column:
@@ -164,35 +165,43 @@ class TokenList(TermList):
     def _sharing_a_fragment(self, rows: DataFrame, texts: Sequence[str]) -> DataFrame:
         """Join rows to the tokens whose start is in a text, or a piece's start in the label.
 
-        The key is a fragment and a scope: -1 for texts, the length of the label for labels.
+        ``_reason`` names that text or piece. A fragment is looked up within a scope, which is a
+        negative number for each text, and its length for the label.
         """
+        scopes = {text: -number for number, text in enumerate(texts, start=1)}
+        needles = [(f"'{text}'", scope, "token") for text, scope in scopes.items()]
+        needles += [
+            (f"'{piece}'", f"if(_fuzzy AND _length >= {-step}, _length + {step}, NULL)", piece)
+            for piece in self._pieces
+            for step in range(-self._max_distance, self._max_distance + 1)
+        ]
+        index = (
+            self.table.selectExpr("*", f"{_stack(needles)} AS (_reason, _scope, _fragment)")
+            .withColumn("_fragment", F.substring("_fragment", 1, _FRAGMENT_LENGTH))
+            .withColumn("_size", F.length("_fragment"))
+            .where("_scope IS NOT NULL")
+        )
 
-        def key(scope: Column, fragment: Column) -> Column:
-            return F.struct(scope.alias("scope"), fragment.alias("fragment"))
-
-        def entry(reason: int, scope: Column, needle: str) -> Column:
-            fragment = F.substring(needle, 1, _FRAGMENT_LENGTH)
-            return F.struct(F.lit(reason).alias("_reason"), key(scope, fragment).alias("_key"))
+        probes = [("int(NULL)", "''", 0)]
+        for in_texts, size in index.selectExpr("_scope < 0", "_size").distinct().collect():
+            haystacks = scopes if in_texts else {"_label": "_label_length"}
+            probes += [(scope, haystack, size) for haystack, scope in haystacks.items()]
+        fragments = (
+            rows.selectExpr("*", f"{_stack(probes)} AS (_scope, _haystack, _size)")
+            .selectExpr("*", "explode(sequence(0, greatest(length(_haystack) - _size, 0))) AS _at")
+            .withColumn("_fragment", F.expr("substring(_haystack, _at + 1, _size)"))
+        )
+        parts = ["_scope", "_size", "_fragment"]
+        key = F.xxhash64(*parts)
+        keyed_index = index.withColumn("_key", key).drop(*parts)
+        shared = fragments.withColumn("_key", key).join(keyed_index, "_key")
+        first_occurrence = "_at + 1 = instr(_haystack, _fragment)"
+        return shared.where(first_occurrence).drop(*parts, "_key", "_haystack", "_at")
 
-        def keys(scope: Column, text: str, size: int) -> Column:
-            return F.transform(substrings(F.col(text), size), lambda part: key(scope, part))
 
-        entries = [entry(-1, F.lit(-1), "token")] + [
-            entry(number, F.col("_length") + change, piece)
-            for number, piece in enumerate(self._pieces)
-            for change in range(-self._max_distance, self._max_distance + 1)
-        ]
-        index = self.table.select("*", F.inline(F.array(*entries)))
-        index = index.where("_reason < 0 OR (_fuzzy AND _key.scope >= 0)")
-        probes = [F.array()]
-        kinds = index.selectExpr("_reason < 0", "length(_key.fragment)").distinct().collect()
-        for in_texts, size in kinds:
-            if in_texts:
-                probes += [keys(F.lit(-1), text, size) for text in texts]
-            else:
-                probes.append(keys(F.col("_label_length"), "_label", size))
-        probing = rows.withColumn("_key", F.explode(F.array_distinct(F.concat(*probes))))
-        return probing.join(index, "_key").drop("_key")
+def _stack(rows: Sequence[tuple]) -> str:
+    """SQL that generates the given rows of expressions."""
+    return f"stack({len(rows)}, {', '.join(str(value) for row in rows for value in row)})"
 
 
 def _constant(value: list, schema: ArrayType | str) -> Column:

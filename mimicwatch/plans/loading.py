@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mimicwatch.functions.json_values import string_at
 from mimicwatch.jobs import quarantine
 from mimicwatch.jobs.domains import domain_rows, merge_domains
+from mimicwatch.jobs.raw import landed_rows
 from mimicwatch.jobs.watchlist import store_watchlist
 from mimicwatch.operators import domains, messages
 from mimicwatch.operators.keys import lookup
@@ -29,7 +30,7 @@ def load_raw(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """Restore the captured landing files and append their valid lines, whole, to the raw table."""
     warehouse = Warehouse(spark, output_dir)
     landing.restore_files(Inputs(spark, data_dir).table("landing_lines"), warehouse.landing)
-    loaded = warehouse.raw.append(messages.raw_rows(landing.read_lines(spark, warehouse.landing)))
+    loaded = warehouse.raw.append(landed_rows(landing.read_lines(spark, warehouse.landing)))
     return warehouse.raw.read(loaded).select(
         "file_name",
         string_at("v", "$.message_type").alias("message_type"),

@@ -1,6 +1,7 @@
 """The streaming jobs, fed with a replay of the captured tables (see ``sources.replay``).
 
 Each job is stopped midway and resumed from its checkpoint. The result is its final stored state.
+A replay is new input to its job, so give each run an ``output_dir`` of its own.
 """
 
 from __future__ import annotations

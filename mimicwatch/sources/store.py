@@ -133,9 +133,10 @@ class Table:
     def append_batch(self, rows: DataFrame, batch_id: int) -> Commit:
         """Add the rows of a micro-batch, unless they were stored before a stop."""
         head = self.head()
-        if batch_id <= head.notes.get("batch_id", -1):
-            return head
-        return self.append(rows, batch_id=batch_id)
+        stored = head.notes.get("batch_id", -1)
+        if batch_id < stored:
+            raise ValueError(f"{self.path} holds batch {stored}, but its stream is at {batch_id}")
+        return head if batch_id == stored else self.append(rows, batch_id=batch_id)
 
     def replace(self, rows: DataFrame, **notes) -> Commit:
         """Make these the only rows. The old ones stay readable until the new are all written."""

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mimicwatch.functions.times import MINUTE
 from mimicwatch.jobs.alerts import refresh_alerts
 from mimicwatch.jobs.domains import batched_domain_rows, refresh_domains
-from mimicwatch.operators.messages import raw_rows
+from mimicwatch.jobs.raw import landed_rows
 from mimicwatch.operators.watchlist import Watchlist
 from mimicwatch.sources.warehouse import Warehouse
 from mimicwatch.streaming.triggers import for_each_batch
@@ -29,13 +29,11 @@ def start_raw_load(
     warehouse: Warehouse, lines: DataFrame, every: str | None = LOAD_INTERVAL
 ) -> StreamingQuery:
     """Append each valid message of a stream of landing lines to the raw table, exactly once."""
-    table = warehouse.raw
-    return for_each_batch(
-        lines,
-        lambda batch, number: table.append_batch(raw_rows(batch), number),
-        table.checkpoint,
-        every,
-    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        warehouse.raw.append_batch(landed_rows(batch), batch_id)
+
+    return for_each_batch(lines, handle, warehouse.raw.checkpoint, every)
 
 
 def start_domain_refresh(warehouse: Warehouse, every: str | None = LOAD_INTERVAL) -> StreamingQuery:

@@ -36,8 +36,13 @@ def test_connected_components(spark, edges_per_task, adaptive):
     assert sorted(map(tuple, found)) == sorted(brute_force.components(linked, edges).items())
 
 
-@pytest.mark.parametrize("edges_per_task, chain_length", [(graph.EDGES_PER_TASK, 25_000), (10, 12)])
-def test_nearest_seeds(spark, edges_per_task, chain_length):
+@pytest.mark.parametrize(
+    "edges_per_task, steps_by_joins, chain_length",
+    [(graph.EDGES_PER_TASK, 3, 25_000), (10, 16, 12), (10, 3, 17)],
+    ids=["in tasks", "by joins", "alternating"],
+)
+def test_nearest_seeds(spark, monkeypatch, edges_per_task, steps_by_joins, chain_length):
+    monkeypatch.setattr(graph, "STEPS_BY_JOINS", steps_by_joins)
     edges, chain = tangled_edges(chain_length)
     edges += [("tie b", "middle"), ("tie a", "middle"), ("middle", "zhub")]
     seeds = [chain[0], "tie a", "tie b", "alone", "é", "n1", "n2", "n3"]

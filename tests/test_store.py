@@ -35,6 +35,8 @@ def test_a_replayed_batch_is_stored_once(spark, tmp_path, rows):
         assert table.head().version == batch_id
     assert values(table.read()) == [0, 1, 2, 3, 4]
     assert values(table.appended(2, table.head())) == [3, 4]
+    with pytest.raises(ValueError, match="holds batch 4"):
+        table.append_batch(rows(("a", 0)), 0)
 
 
 def test_a_write_stopped_before_its_commit_is_never_seen(spark, tmp_path, rows):
