@@ -46,17 +46,11 @@ def describe_domains(sightings: DataFrame, watchlist: Watchlist) -> DataFrame:
     """
     certificate = ["issuer", "not_before", "not_after", "is_wildcard"]
     order = [F.asc_nulls_last(column) for column in ("seen_at", *certificate)]
-    first_seen = first_per_key(
-        sightings.select("domain", "seen_at", *certificate), ["domain"], order
-    )
-    closest = first_per_key(
-        score_pairs(sightings, watchlist),
-        ["domain"],
-        [F.desc("threat_score"), "edit_dist", "brand_name"],
-    )
-    known = first_seen.join(closest, "domain", "left").withColumn(
-        "has_lure", has_lure_word(watchlist.rules)
-    )
+    first_seen = first_per_key(sightings, ["domain"], order)
+    closest_first = [F.desc("threat_score"), "edit_dist", "brand_name"]
+    closest = first_per_key(score_pairs(sightings, watchlist), ["domain"], closest_first)
+    known = first_seen.join(closest, "domain", "left")
+    known = known.withColumn("has_lure", has_lure_word(watchlist.rules))
     single = ", ".join(f"concat_ws('=', '{name}', {value})" for name, value in _TRAITS.items())
     unbranded = "replace(domain, coalesce(token, ''), '-')"
     words = f"regexp_extract_all({unbranded}, '[a-z]++(?=[^.]*+[.])', 0)"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mimicwatch.operators.keys import spread
+from mimicwatch.operators.keys import at_full_width
 from mimicwatch.sources.scratch import materialize
 
 
@@ -18,7 +18,7 @@ def name_oddness(sightings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("domains"))
         .where("registered_sld != ''")
     )
-    triples = _triples(spread(labels, splits_per_core=1))
+    triples = _triples(at_full_width(labels))
     scored = triples.join(trigram_model(triples), "triple")
     return scored.groupBy("registered_sld", "domains").agg(F.avg("bits").alias("oddness"))
 

@@ -56,13 +56,13 @@ def prefilter_token_yield(messages: DataFrame, watchlist: Watchlist) -> DataFram
     hits = token_hits(names, watchlist).selectExpr("name", "d AS domain", "token", "keyword_hit")
     alerting = alerting_pairs(normalize_domains(typed_fields(messages)), watchlist)
     # After ``distinct`` a name has at most one row per token.
-    judged = (
+    outcomes = (
         hits.distinct()
         .withColumn("tokens", F.count("*").over(Window.partitionBy("name")))
         .join(alerting.selectExpr("domain", "true AS alerts").distinct(), "domain", "left")
         .unionByName(watchlist.keywords.table.select("token"), allowMissingColumns=True)
     )
-    counts = judged.groupBy("token").agg(
+    counts = outcomes.groupBy("token").agg(
         F.count("name").alias("names_hit"),
         F.expr("count_if(NOT keyword_hit) AS fuzzy_only"),
         F.expr("count_if(tokens = 1) AS sole_hits"),

@@ -60,7 +60,7 @@ def load(args: argparse.Namespace) -> None:
 
 
 def rescore(args: argparse.Namespace) -> None:
-    """Bring the stored alerts in line with the watchlist. Not needed while ``load`` runs."""
+    """Bring the stored alerts in line with the watchlist. Stop ``load`` first."""
     spark = build_session()
     print(refresh_alerts(Warehouse(spark, args.warehouse), _watchlist(spark, args)).value)
 

@@ -20,8 +20,8 @@ from mimicwatch.sources.landing import write_message_batches
 from mimicwatch.sources.scratch import Scratch, pin
 from mimicwatch.sources.warehouse import Warehouse
 
-# Takes planned ranges and gives the entries in them that could be read. A log that fails gives
-# fewer or none, which holds back its own cursor and no other.
+# Takes planned ranges and gives the entries in them that could be read, the same at every use.
+# A log that fails gives fewer or none, which holds back its own cursor and no other.
 EntrySource = Callable[[DataFrame], DataFrame]
 
 logger = logging.getLogger(__name__)
@@ -63,12 +63,13 @@ class LogReader(ABC):
 
         batch = unique_name()
         ranges = pin(plan_ranges(logs, cursors.read(saved), self.polling, cycles))
+        answers = source(ranges)
+        progress = pin(with_next_index(ranges, answers))
+        unbroken = within_ranges(answers, progress, end="next_index")
         with Scratch(self.warehouse.spark, "cycle") as scratch:
-            screened = scratch.keep(self._screen(source(ranges)).distinct())
-            progress = pin(with_next_index(ranges, screened))
+            screened = scratch.keep(self._screen(unbroken).distinct())
             report = pin(cycle_report(screened, progress, self.polling))
-            kept = within_ranges(screened.where("kept"), progress, end="next_index")
-            self._write(kept, self._hidden, batch)
+            self._write(screened.where("kept"), self._hidden, batch)
         cursors.upsert(progress.where("next_index IS NOT NULL"), batch=batch)
         self._reveal(batch)
 

@@ -37,25 +37,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     Two steps alternate until every group is a star around its smallest node, which takes a
     logarithmic number of passes (Kiveris et al., "Connected Components in MapReduce and Beyond",
-    2014). One points each edge at its target's smallest neighbour. The other contracts whatever
+    2014). One points each edge at its target's smallest neighbour. The other collapses whatever
     edges share a task, among them all edges from one node.
     """
     scratch = Scratch(edges.sparkSession, "components")
     links, size = scratch.keep_counting(edges.select("src", "dst"))
-    # The first pass deals the edges out evenly. It leaves even a hub with at most one outgoing
-    # edge per task, so later passes can gather each node's edges.
-    keys = []
-    while True:
-        tasks = size // edges_per_task + 1
-        contracted = links.repartition(tasks, *keys).mapInArrow(_contract, links.schema)
-        links, size = scratch.keep_counting(contracted)
-        if _are_stars(links):
-            roots = links.select("dst", "dst").distinct()
-            return links.union(roots).toDF("node", "component")
-        lowest = links.groupBy("src").agg(F.min("dst")).toDF("dst", "next")
-        jumped = lookup(links, lowest, ["dst"], "left")
-        links = jumped.select("src", F.coalesce("next", "dst").alias("dst"))
-        keys = ["src"]
+    return _components(links, size, scratch, edges_per_task)
 
 
 def nearest_seeds(
@@ -78,14 +65,16 @@ def nearest_seeds(
 
     while True:
         if size > edges_per_task:
-            found, graph = _search_by_joins(graph, scratch)
+            found, graph, size = _search_by_joins(graph, scratch)
             record(found)
             steps_taken += STEPS_BY_JOINS
-        if graph is not None:
-            found, graph, size = _search_small_components(graph, scratch, edges_per_task)
-            record(found)
-        if graph is None or not size:
-            return reduce(DataFrame.union, parts)
+            if not size:
+                break
+        found, graph, size = _search_small_components(graph, size, scratch, edges_per_task)
+        record(found)
+        if not size:
+            break
+    return reduce(DataFrame.union, parts)
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -108,6 +97,23 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
             return paths
 
 
+def _components(links: DataFrame, size: int, scratch: Scratch, edges_per_task: int) -> DataFrame:
+    # The first pass deals the edges out evenly. It leaves even a hub with at most one outgoing
+    # edge per task, so later passes can gather each node's edges.
+    keys = []
+    while True:
+        tasks = size // edges_per_task + 1
+        collapsed = links.repartition(tasks, *keys).mapInArrow(_collapse, links.schema)
+        links, size = scratch.keep_counting(collapsed)
+        if _are_stars(links):
+            roots = links.select("dst", "dst").distinct()
+            return links.union(roots).toDF("node", "component")
+        lowest = links.groupBy("src").agg(F.min("dst")).toDF("dst", "next")
+        jumped = lookup(links, lowest, ["dst"], "left")
+        links = jumped.select("src", F.coalesce("next", "dst").alias("dst"))
+        keys = ["src"]
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether each node has either one outgoing link and no other, or only incoming ones."""
     ends = links.selectExpr("stack(2, src, true, dst, false) AS (node, outgoing)")
@@ -115,7 +121,7 @@ def _are_stars(links: DataFrame) -> bool:
     return nodes.where("unsettled").isEmpty()
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's edges by one from each node to the smallest that they connect it with."""
     batches = list(batches)
     if not batches:
@@ -138,11 +144,15 @@ def _with_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     return marks.union(edges.selectExpr("src", "dst", "NULL"))
 
 
+def _edges_of(graph: DataFrame) -> DataFrame:
+    return graph.where("src IS NOT NULL").select("src", "dst")
+
+
 def _search_small_components(
-    graph: DataFrame, scratch: Scratch, edges_per_task: int
+    graph: DataFrame, size: int, scratch: Scratch, edges_per_task: int
 ) -> tuple[DataFrame, DataFrame, int]:
     """The nodes found in components that fit a task; then the larger ones, and their size."""
-    components = connected_components(graph.where("src IS NOT NULL"), edges_per_task)
+    components = _components(_edges_of(graph), size, scratch, edges_per_task)
     placed = lookup(graph, components.toDF("dst", "component"), ["dst"], "left")
     placed = placed.withColumn("component", F.coalesce("component", "dst"))
     sizes = placed.groupBy("component").agg(
@@ -158,9 +168,9 @@ def _search_small_components(
     return found, seeded.where(is_large).select(graph.columns), large_rows
 
 
-def _search_by_joins(graph: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
-    """The nodes nearer than ``STEPS_BY_JOINS``, and the search that remains from there, if any."""
-    edges = graph.where("src IS NOT NULL").select("src", "dst")
+def _search_by_joins(graph: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, int]:
+    """The nodes nearer than ``STEPS_BY_JOINS``; then the search that remains, and its size."""
+    edges = _edges_of(graph)
     starts = graph.where("src IS NULL").selectExpr("dst AS node", "0 AS steps", "seed")
     levels = [scratch.keep(starts)]
     for steps in range(1, STEPS_BY_JOINS + 1):
@@ -169,11 +179,11 @@ def _search_by_joins(graph: DataFrame, scratch: Scratch) -> tuple[DataFrame, Dat
         fresh = offers.agg(F.lit(steps), F.min("seed")).toDF(*found.columns)
         level, size = scratch.keep_counting(fresh.join(found, "node", "left_anti"))
         if not size:
-            return found, None
+            return found, graph.limit(0), 0
         levels.append(level)
     unvisited = edges.join(found, F.expr("dst = node"), "left_anti")
     onward = unvisited.join(found, F.expr("src = node"), "left_anti")
-    return found, scratch.keep(_with_seeds(onward, levels[-1]))
+    return found, *scratch.keep_counting(_with_seeds(onward, levels[-1]))
 
 
 def _search_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

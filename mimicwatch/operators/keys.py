@@ -38,6 +38,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def at_full_width(rows: DataFrame) -> DataFrame:
+    """Deal rows out as widely as the session allows, ahead of costly work per row.
+
+    Adaptive execution sizes tasks by bytes, and would give a few of them all of that work.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism))
+
+
 def spread(rows: DataFrame, splits_per_core: float, *by: str) -> DataFrame:
     """Deal a scan out to all cores if it has no more than ``splits_per_core`` for each.
 

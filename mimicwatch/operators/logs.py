@@ -123,12 +123,11 @@ def received(answers: DataFrame, progress: DataFrame) -> DataFrame:
 def cycle_report(screened: DataFrame, progress: DataFrame, polling: Polling) -> DataFrame:
     """Entries ``seen`` and messages ``kept`` per log and ``cycle``, with the indexes covered.
 
-    ``screened`` has one row per answer, with ``kept``. A log that read nothing has one empty cycle.
+    ``screened`` has ``kept`` for each entry received. A log that read nothing has one empty cycle.
     """
     size = polling.entries_per_cycle
     marks = (
         screened.join(progress.select("log_url", "start_index", "next_index"), "log_url")
-        .where("entry_index < next_index")
         .selectExpr(
             "log_url", "start_index", f"(entry_index - start_index) div {size} AS cycle", "kept"
         )

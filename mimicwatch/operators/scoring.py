@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from mimicwatch.functions.columns import cached_expression, contains_any, fields_once
 from mimicwatch.functions.hostnames import without_hyphens
 from mimicwatch.functions.similarity import could_reach, jaro_winkler, letter_mask, most_matches
-from mimicwatch.operators.domains import dedup_domains
-from mimicwatch.operators.keys import first_per_key
+from mimicwatch.operators.domains import dedup_domains, with_labels
+from mimicwatch.operators.keys import at_full_width, first_per_key
 from mimicwatch.operators.watchlist import Watchlist
 from mimicwatch.settings import SERIOUS_SEVERITIES, Rules
 
 PAIR_KEY = ("domain", "brand_name")
 # What ``score`` needs to know of a pair.
 PAIR_COLUMNS = (*PAIR_KEY, "token", "registered_sld", "sld_norm")
+FEATURE_COLUMNS = ("edit_dist", "jw_sim", "contains_brand", "has_combo_term")
 SCORE_COLUMNS = ("edit_dist", "jw_sim", "attack_type", "threat_score", "severity")
 ALERT_COLUMNS = (*PAIR_KEY, "cert_sha256", "issuer", "seen_at", "not_before", "tld", *SCORE_COLUMNS)
 QUEUE_COLUMNS = ("severity", "attack_type", *PAIR_KEY, "threat_score", "issuer", "seen_at")
@@ -87,6 +88,13 @@ def pair_features(pairs: DataFrame, rules: Rules) -> DataFrame:
     return pairs.select("*", fields_once(features))
 
 
+def brand_pair_features(domains: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """The ``pair_features`` of every distinct domain that is not allowlisted, for every brand."""
+    distinct = remove_allowlisted(domains, watchlist).select("domain").distinct()
+    pairs = brand_pairs(with_labels(at_full_width(distinct)), watchlist)
+    return pair_features(pairs, watchlist.rules).select(*PAIR_KEY, *FEATURE_COLUMNS)
+
+
 def is_lookalike() -> Column:
     """Whether the label uses look-alike characters and is at most one more edit from the brand."""
     return F.expr("sld_norm != registered_sld AND edit_dist <= 1")

@@ -9,7 +9,7 @@ from mimicwatch.jobs import alerts
 from mimicwatch.jobs.backfill import rebuild_from_archive
 from mimicwatch.jobs.domains import domain_rows
 from mimicwatch.operators import scoring
-from mimicwatch.operators.domains import DOMAIN_KEY, with_labels
+from mimicwatch.operators.domains import DOMAIN_KEY
 from mimicwatch.operators.keys import lookup
 from mimicwatch.operators.messages import typed_fields
 from mimicwatch.sources.inputs import Inputs
@@ -40,12 +40,7 @@ def remove_allowlisted(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four measures of resemblance for every brand and every domain not allowlisted."""
     inputs = Inputs(spark, data_dir)
-    watchlist = inputs.watchlist
-    foreign = scoring.remove_allowlisted(inputs.sightings, watchlist).select("domain").distinct()
-    pairs = scoring.brand_pairs(with_labels(foreign), watchlist)
-    return scoring.pair_features(pairs, watchlist.rules).select(
-        *scoring.PAIR_KEY, "edit_dist", "jw_sim", "contains_brand", "has_combo_term"
-    )
+    return scoring.brand_pair_features(inputs.sightings, inputs.watchlist)
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

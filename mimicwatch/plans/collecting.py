@@ -111,8 +111,8 @@ def backfill_landing(
 
 def collect_cycle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run one collector cycle against the captured logs; returns what each log read and kept."""
-    inputs = Inputs(spark, data_dir)
-    collector = Collector(Warehouse(spark, output_dir), inputs.watchlist)
-    collector.warehouse.cursors.initialise(inputs.table("log_cursors"))
-    harvest = collector.run(inputs.followed_logs, partial(read_archive, entries=inputs.entries))
-    return harvest.report.drop("cycle")
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    warehouse.cursors.initialise(inputs.table("log_cursors"))
+    source = partial(read_archive, entries=inputs.entries)
+    report = Collector(warehouse, inputs.watchlist).run(inputs.followed_logs, source).report
+    return report.drop("cycle", "next_index").join(warehouse.cursors.read(), "log_url", "left")

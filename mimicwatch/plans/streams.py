@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from mimicwatch.functions.times import DAY
 from mimicwatch.jobs.collector import Archiver, Collector, LogReader
@@ -82,10 +83,9 @@ def refresh_alerts(spark: SparkSession, data_dir: str, output_dir: str | None =
     messages = Replay(split_by_time(inputs.messages, "received_at", DAY))
     certificates = typed_fields(messages.stream())
 
-    def catch_up():
-        start_domain_load(
-            warehouse, certificates, "received_at", DAY, every=None
-        ).awaitTermination()
+    def catch_up() -> StreamingQuery:
+        load = start_domain_load(warehouse, certificates, "received_at", DAY, every=None)
+        load.awaitTermination()
         return start_alert_refresh(warehouse, lambda: inputs.watchlist, every=None)
 
     play(catch_up, messages)
@@ -161,7 +161,9 @@ def _follow(reader: LogReader, logs: DataFrame, inputs: Inputs) -> None:
     play(lambda: follow_answers(reader, logs, answers.stream(), every=None), answers)
 
 
-def _replay_messages(job_type: type, spark: SparkSession, data_dir: str, output_dir: str | None):
+def _replay_messages(
+    job_type: type, spark: SparkSession, data_dir: str, output_dir: str | None
+) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     job = job_type(Warehouse(spark, output_dir), inputs.watchlist)
     messages = Replay(split_by_time(inputs.messages, "received_at"))

@@ -18,7 +18,7 @@ from mimicwatch.operators.logs import current_logs, log_catalog, log_sizes, top_
 from mimicwatch.sources.archive import read_archive
 from mimicwatch.sources.inputs import SCHEMAS
 from mimicwatch.sources.live import LiveLogs
-from mimicwatch.sources.scratch import pin
+from mimicwatch.sources.scratch import Scratch, pin
 from mimicwatch.sources.store import Table
 from mimicwatch.streaming.triggers import for_each_batch
 
@@ -65,7 +65,8 @@ def discover_live_logs(reader: LogReader, client: LiveLogs) -> DataFrame:
 def poll_live_logs(reader: LogReader, client: LiveLogs, logs: DataFrame) -> Harvest:
     """Ask the logs for their sizes and run one cycle. A log that is down waits for the next."""
     sized = logs.join(log_sizes(client.heads(logs)), "log_url", "left")
-    return reader.run(sized, client.entries)
+    with Scratch(reader.warehouse.spark, "answers") as scratch:
+        return reader.run(sized, lambda ranges: scratch.keep(client.entries(ranges)))
 
 
 def follow_live_logs(
