@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mimicwatch.functions.hostnames import parent_domain
-from mimicwatch.operators.keys import lookup, top_per_key
+from mimicwatch.operators.keys import among, top_per_key
 from mimicwatch.operators.labels import BENIGN, PHISHING
 from mimicwatch.sources.scratch import materialize
 
@@ -108,7 +108,7 @@ def abused_parent_domains(
         )
         .where(F.col("alerted_domains") >= min_alerted)
     )
-    below = lookup(sightings.select(parent, "domain"), abused, ["parent"], "left_semi")
+    below = among(sightings.select(parent, "domain"), abused, ["parent"])
     sizes = below.groupBy("parent").agg(F.count_distinct("domain").alias("domains"))
     return abused.join(sizes, "parent").selectExpr(
         "parent",
@@ -133,7 +133,7 @@ def multi_brand_certificates(sightings: DataFrame, alerts: DataFrame) -> DataFra
         )
         .where("size(brand_names) > 1")
     )
-    names = lookup(sightings, kits, ["cert_sha256"], "left_semi").groupBy("cert_sha256")
+    names = among(sightings, kits, ["cert_sha256"]).groupBy("cert_sha256")
     sizes = names.agg(F.count_distinct("domain").alias("total_domains"))
     return kits.join(sizes, "cert_sha256").select(
         "cert_sha256",

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mimicwatch.operators.keys import lookup
+from mimicwatch.operators.keys import among
 from mimicwatch.operators.labels import PHISHING
 from mimicwatch.operators.scoring import is_lookalike, score_pairs
 from mimicwatch.operators.watchlist import Watchlist
@@ -35,7 +35,7 @@ def fit_score_weights(
         "intercept": F.lit(True),
     }
     labels = materialize(labels.select("domain", "label"))
-    labelled = lookup(sightings, labels, ["domain"], "left_semi")
+    labelled = among(sightings, labels, ["domain"])
     examples = score_pairs(labelled, watchlist).join(labels, "domain")
     patterns = examples.withColumns(signals).groupBy(*signals, F.col("label") == PHISHING).count()
 

@@ -12,7 +12,7 @@ from mimicwatch.operators.domains import (
     normalize_domains,
     sighting_order,
 )
-from mimicwatch.operators.keys import lookup
+from mimicwatch.operators.keys import among, lookup
 from mimicwatch.operators.messages import extract_fields
 from mimicwatch.sources.scratch import materialize
 from mimicwatch.sources.store import Table
@@ -54,7 +54,7 @@ def merge_domains(table: Table, load: DataFrame) -> DataFrame:
     """
     stored = table.read()
     load = materialize(load)
-    rivals = lookup(stored, load.select(*DOMAIN_KEY), DOMAIN_KEY, "left_semi")
+    rivals = among(stored, load, DOMAIN_KEY)
     contest = rivals.withColumn("is_new", F.lit(False)).unionByName(
         load.withColumn("is_new", F.lit(True))
     )

@@ -19,6 +19,7 @@ from mimicwatch.operators.watchlist import Watchlist
 from mimicwatch.settings import SERIOUS_SEVERITIES, Rules
 
 PAIR_KEY = ("domain", "brand_name")
+ALERT_KEY = ("cert_sha256", *PAIR_KEY)
 # What ``score`` needs to know of a pair.
 PAIR_COLUMNS = (*PAIR_KEY, "token", "registered_sld", "sld_norm")
 FEATURE_COLUMNS = ("edit_dist", "jw_sim", "contains_brand", "has_combo_term")
@@ -190,13 +191,13 @@ def is_serious() -> Column:
 
 
 def latest_alerts(alert_rows: DataFrame) -> DataFrame:
-    """The most recent alert of each domain and brand, with ``QUEUE_COLUMNS``."""
+    """The most recent alert of each domain and brand."""
     newest = [F.desc_nulls_last("seen_at"), F.asc_nulls_last("cert_sha256")]
-    return first_per_key(alert_rows, PAIR_KEY, newest).select(*QUEUE_COLUMNS)
+    return first_per_key(alert_rows, PAIR_KEY, newest)
 
 
 def triage_queue(alert_rows: DataFrame) -> DataFrame:
     """The ``latest_alerts`` in the order analysts take them: worst first, then newest."""
     # The key settles ties, so that many equal scores and times still spread over many tasks.
     order = [F.desc("threat_score"), F.desc_nulls_last("seen_at"), *PAIR_KEY]
-    return latest_alerts(alert_rows).orderBy(*order)
+    return latest_alerts(alert_rows).select(*QUEUE_COLUMNS).orderBy(*order)

@@ -65,7 +65,7 @@ def rescore_alerts(spark: SparkSession, data_dir: str, output_dir: str | None =
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     warehouse.domains.initialise(domain_rows(typed_fields(inputs.messages)))
     alerts.refresh_alerts(warehouse, inputs.watchlist)
-    key = [*DOMAIN_KEY, "brand_name"]
+    key = scoring.ALERT_KEY
     before = warehouse.alerts.read().selectExpr(*key, "threat_score AS previous_score")
     alerts.refresh_alerts(warehouse, inputs.revised_watchlist)
     return lookup(warehouse.alerts.read().select(*scoring.ALERT_COLUMNS), before, key, "left")

@@ -1,6 +1,7 @@
 -- Alerting domains with the smallest domain that shared certificates lead to.
 WITH RECURSIVE alerts AS {build_alerts}, links AS (
-    SELECT DISTINCT a.domain AS here, b.domain AS there FROM alerts a JOIN alerts b USING (cert_sha256)
+    SELECT DISTINCT a.domain AS here, b.domain AS there
+    FROM alerts a JOIN alerts b USING (cert_sha256)
 ), reached(domain, here) AS (
     SELECT domain, domain FROM alerts
     UNION
@@ -10,7 +11,8 @@ WITH RECURSIVE alerts AS {build_alerts}, links AS (
 )
 FROM placed JOIN (
     SELECT campaign, count(DISTINCT domain) AS campaign_domains,
-           count(DISTINCT cert_sha256) AS campaign_certificates, count(DISTINCT brand_name) AS campaign_brands
+           count(DISTINCT cert_sha256) AS campaign_certificates,
+           count(DISTINCT brand_name) AS campaign_brands
     FROM placed JOIN alerts USING (domain)
     GROUP BY ALL
 ) USING (campaign)

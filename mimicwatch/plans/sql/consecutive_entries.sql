@@ -2,4 +2,5 @@
 SELECT *
 FROM (SELECT DISTINCT * FROM log_entries) JOIN {log_starts} USING (log_url)
 WHERE entry_index >= start_index AND entry_index < tree_size
-QUALIFY entry_index = start_index + row_number() OVER (PARTITION BY log_url ORDER BY entry_index) - 1
+QUALIFY entry_index = start_index + row_number() OVER (PARTITION BY log_url
+    ORDER BY entry_index) - 1

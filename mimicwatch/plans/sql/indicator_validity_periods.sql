@@ -4,12 +4,14 @@ WITH spans AS (
         PARTITION BY domain ORDER BY not_before ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ) AS covered
     FROM {dedup_domains}
-    WHERE not_before <= not_after AND domain IN (SELECT domain FROM {alerting_pairs} WHERE severity != 'MEDIUM')
+    WHERE not_before <= not_after
+        AND domain IN (SELECT domain FROM {alerting_pairs} WHERE severity != 'MEDIUM')
 ), runs AS (
     SELECT *, count(*) FILTER (not_before > covered + INTERVAL 1 SECOND)
         OVER (PARTITION BY domain ORDER BY not_before) AS run
     FROM spans
 )
-SELECT domain, min(not_before) AS valid_from, max(not_after) AS valid_until, count(*) AS certificates
+SELECT domain, min(not_before) AS valid_from, max(not_after) AS valid_until,
+       count(*) AS certificates
 FROM runs
 GROUP BY domain, run

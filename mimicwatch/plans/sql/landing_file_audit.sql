@@ -2,7 +2,8 @@
 WITH lines AS (
     SELECT l.*, m.line_no IS NOT NULL AS loaded, trim(line, ' ' || chr(9)) = '' AS blank,
            coalesce(list_count(all_domains), 0) = 0 AS nameless,
-           row_number() OVER (PARTITION BY line ORDER BY landed_at, file_name, line_no) > 1 AS resent
+           row_number() OVER (PARTITION BY line ORDER BY landed_at, file_name, line_no) > 1
+               AS resent
     FROM landing_lines l LEFT JOIN {landed_messages} m USING (file_name, line_no)
 )
 SELECT file_name, count(*) AS line_count,

@@ -1,6 +1,7 @@
 -- The usable high-volume logs of each list, in document order.
 WITH lists AS (
-    SELECT fetched_at, CASE WHEN json_valid(body) THEN json_extract(body, '$.operators[*].logs[*]') END AS logs
+    SELECT fetched_at, CASE WHEN json_valid(body) THEN json_extract(body,
+        '$.operators[*].logs[*]') END AS logs
     FROM log_lists
 ), listed AS (
     SELECT fetched_at, unnest(logs) AS entry, generate_subscripts(logs, 1) AS place FROM lists

@@ -5,7 +5,8 @@ WITH names AS (
     ) AS is_target
     FROM (SELECT DISTINCT domain FROM {sightings})
 ), words AS (
-    SELECT DISTINCT *, unnest(regexp_extract_all(array_to_string(string_split(domain, '.')[:-2], '.'), '[a-z]+')) AS word
+    SELECT DISTINCT *, unnest(regexp_extract_all(array_to_string(string_split(domain, '.')[:-2],
+        '.'), '[a-z]+')) AS word
     FROM names
     WHERE contains(domain, '.')
 )

@@ -1,6 +1,7 @@
 -- What each prefilter token lets through.
 WITH hits AS (
-    SELECT *, count(*) OVER (PARTITION BY name) AS tokens, d IN (SELECT domain FROM {alerting_pairs}) AS alerts
+    SELECT *, count(*) OVER (PARTITION BY name) AS tokens,
+           d IN (SELECT domain FROM {alerting_pairs}) AS alerts
     FROM {token_hits}
 )
 SELECT token, count(name) AS names_hit, count(*) FILTER (NOT keyword_hit) AS fuzzy_only,

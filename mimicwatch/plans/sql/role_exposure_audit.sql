@@ -5,7 +5,8 @@ WITH RECURSIVE ways(role_name, steps) AS (
     SELECT e.role_name, steps + 1 FROM ways JOIN role_edges e ON e.inherits = ways.role_name
     WHERE steps < (SELECT count(*) FROM role_edges)
 ), totals AS (
-    SELECT count(*) AS everything, count(*) FILTER (severity != 'MEDIUM') AS serious FROM {build_alerts}
+    SELECT count(*) AS everything, count(*) FILTER (severity != 'MEDIUM') AS serious
+    FROM {build_alerts}
 )
 SELECT role_name, steps AS steps_to_analyst, steps IS NOT NULL AS sees_fingerprints,
        (SELECT if(steps IS NULL, serious, everything) FROM totals) AS visible_alerts

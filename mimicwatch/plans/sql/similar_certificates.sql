@@ -1,6 +1,7 @@
 -- Certificates of eight names or more whose Jaccard index is at least 0.7.
 WITH members AS (
-    SELECT *, count(*) OVER (PARTITION BY cert_sha256) AS size FROM {certificate_members} QUALIFY size >= 8
+    SELECT *, count(*) OVER (PARTITION BY cert_sha256) AS size
+    FROM {certificate_members} QUALIFY size >= 8
 )
 SELECT a.cert_sha256 AS sha256_a, b.cert_sha256 AS sha256_b, count(*) AS shared_domains,
        count(*) / (a.size + b.size - count(*)) AS jaccard

@@ -9,6 +9,7 @@ WITH readings AS (
 )
 SELECT readings.domain, brand_name, read_as, attack_type, threat_score, severity
 FROM readings
-JOIN (WITH cert_messages AS (FROM respelled) FROM {scored_resemblances}) scored ON scored.domain = read_as
+JOIN (WITH cert_messages AS (FROM respelled) FROM {scored_resemblances}) scored
+    ON scored.domain = read_as
 WHERE threat_score >= 60
   AND (readings.domain, brand_name) NOT IN (SELECT (domain, brand_name) FROM {alerting_pairs})

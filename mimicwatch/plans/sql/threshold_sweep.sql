@@ -3,7 +3,8 @@ WITH cases AS (
     SELECT threshold::INT AS threshold, label, coalesce(best >= threshold, false) AS is_flagged
     FROM range(15, 101, 5) thresholds(threshold)
     LEFT JOIN (SELECT DISTINCT domain FROM {sightings}) ON true
-    LEFT JOIN (SELECT domain, max(threat_score) AS best FROM {score_pairs} GROUP BY ALL) USING (domain)
+    LEFT JOIN (SELECT domain, max(threat_score) AS best
+        FROM {score_pairs} GROUP BY ALL) USING (domain)
     LEFT JOIN {domain_labels} USING (domain)
 )
 SELECT threshold, count(*) FILTER (is_flagged) AS flagged,

@@ -2,7 +2,8 @@
 -- DuckDB measures distance in bytes; for ASCII tokens, any other character can be one '?'.
 WITH forms AS (
     SELECT name, ltrim(lower(name), '*.') AS d,
-           [regexp_replace(replace(translate(part, '0134578', 'oleastb'), 'rn', 'm'), '[-_]', '', 'g')
+           [regexp_replace(replace(translate(part, '0134578', 'oleastb'), 'rn', 'm'), '[-_]', '',
+               'g')
             FOR part IN [d, coalesce(string_split(d, '.')[-2], d)]] AS squashed
     FROM (SELECT DISTINCT unnest(all_domains) AS name FROM cert_messages)
 )

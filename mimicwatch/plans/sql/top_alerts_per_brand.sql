@@ -5,7 +5,8 @@ SELECT brand_name, seen_date,
        )::INT AS position,
        domain, threat_score, certificates, coalesce(label = 'phishing', false) AS confirmed
 FROM (
-    SELECT brand_name, seen_at::DATE AS seen_date, domain, threat_score, count(DISTINCT cert_sha256) AS certificates
+    SELECT brand_name, seen_at::DATE AS seen_date, domain, threat_score,
+           count(DISTINCT cert_sha256) AS certificates
     FROM {build_alerts} WHERE seen_at IS NOT NULL GROUP BY ALL
 )
 LEFT JOIN {domain_labels} USING (domain)

@@ -1,5 +1,6 @@
 -- Issuers with at most a twentieth of the certificates below an allowlist entry.
-SELECT legit_domain, issuer, count(DISTINCT cert_sha256) AS certificates, min(seen_at) AS first_seen_at,
+SELECT legit_domain, issuer, count(DISTINCT cert_sha256) AS certificates,
+       min(seen_at) AS first_seen_at,
        certificates / sum(certificates) OVER (PARTITION BY legit_domain) AS share
 FROM {sightings}
 JOIN (

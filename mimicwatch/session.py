@@ -22,6 +22,7 @@ _SETTINGS = {
 }
 
 _LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     # A local disk lists thousands of folders faster than a Spark job starts.
@@ -40,7 +41,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
+def local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session on this machine alone."""
-    resources = {"spark.master": f"local[{cores}]", "spark.driver.memory": memory}
-    return build_session({**_LOCAL_SETTINGS, **resources})
+    return build_session({**_LOCAL_SETTINGS, "spark.master": f"local[{cores}]", **(settings or {})})

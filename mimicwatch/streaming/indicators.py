@@ -2,7 +2,8 @@
 
 These results must count a message however late it is, and their keys never expire. So the state
 is kept in tables, not in a watermarked state store. Each batch is reduced before it is stored,
-and only the keys it touches are summarised again.
+and only the keys it touches are summarised again. Stored rows are narrowed to those the batch
+bears on before they are shuffled, so a domain with a long history does not slow every batch.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mimicwatch.functions.times import HOUR, seconds_between
 from mimicwatch.operators.domains import normalize_domains, sighting_order
-from mimicwatch.operators.keys import first_per_key, lookup
+from mimicwatch.operators.keys import among, first_per_key, lookup, not_yet_in
 from mimicwatch.operators.labels import decisive_verdicts
 from mimicwatch.operators.messages import typed_fields
 from mimicwatch.operators.scoring import (
+    ALERT_KEY,
     PAIR_COLUMNS,
     PAIR_KEY,
+    QUEUE_COLUMNS,
     candidate_pairs,
     first_alerts,
     is_serious,
@@ -28,6 +31,7 @@ from mimicwatch.operators.scoring import (
     score,
 )
 from mimicwatch.operators.watchlist import Watchlist
+from mimicwatch.sources.scratch import Scratch
 from mimicwatch.sources.store import KeyedTable, Table
 from mimicwatch.sources.warehouse import Warehouse
 from mimicwatch.streaming.triggers import for_each_batch
@@ -39,7 +43,7 @@ ANSWER_WITHIN = 48 * HOUR
 class KeyedSummary(ABC):
     """A table with one row per key, derived from facts that accumulate batch by batch.
 
-    A batch's facts are stored once. The summary of its keys is then computed from all their
+    A batch's facts are stored once. The summary of its keys is then computed from the stored
     facts and upserted, so replaying the batch changes nothing.
     """
 
@@ -55,8 +59,8 @@ class KeyedSummary(ABC):
         self._summary = KeyedTable(spark, f"{folder}/summary", self.summary_schema, self.keys)
 
     @abstractmethod
-    def facts_of(self, batch: DataFrame) -> DataFrame:
-        """What must be remembered of a batch."""
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """``record`` what must be remembered of a batch."""
 
     @abstractmethod
     def condense(self, facts: DataFrame) -> DataFrame:
@@ -64,13 +68,18 @@ class KeyedSummary(ABC):
 
     @abstractmethod
     def summarise(self, facts: DataFrame) -> DataFrame:
-        """The summary rows, given all facts of their keys."""
+        """The summary rows, given the ``deciding`` facts of their keys."""
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        commit = self._facts.append_batch(self.facts_of(batch), batch_id)
-        touched = self._facts.written_by(commit).select(*self.keys).distinct()
-        facts = lookup(self._facts.read(commit), touched, self.keys, "left_semi")
-        self._summary.upsert(self.summarise(facts))
+    def deciding(self, stored: DataFrame, new: DataFrame, scratch: Scratch) -> DataFrame:
+        """The stored facts that decide the summary of the keys with ``new`` facts."""
+        return among(stored, new.select(*self.keys).distinct(), self.keys)
+
+    def record(self, facts: DataFrame, batch_id: int) -> None:
+        """Store a batch's facts and bring the summary of their keys up to date."""
+        commit = self._facts.append_batch(facts, batch_id)
+        stored, new = self._facts.read(commit), self._facts.written_by(commit)
+        with Scratch(facts.sparkSession) as scratch:
+            self._summary.upsert(self.summarise(self.deciding(stored, new, scratch)))
 
     def start(self, stream: DataFrame, every: str | None = UPDATE_INTERVAL) -> StreamingQuery:
         return for_each_batch(stream, self.update, self._facts.checkpoint, every)
@@ -86,30 +95,51 @@ class TriageQueue(KeyedSummary):
     keys = PAIR_KEY
     summary_schema = """
         severity string, attack_type string, domain string, brand_name string, threat_score int,
-        issuer string, seen_at timestamp_ntz
+        issuer string, seen_at timestamp_ntz, cert_sha256 string
     """
     fact_schema = f"""
-        {summary_schema}, cert_sha256 string, is_wildcard boolean, ct_log string,
-        not_before timestamp_ntz, not_after timestamp_ntz, tld string
+        {summary_schema}, is_wildcard boolean, ct_log string, not_before timestamp_ntz,
+        not_after timestamp_ntz, tld string
     """
 
-    def facts_of(self, batch: DataFrame) -> DataFrame:
-        return first_alerts(normalize_domains(typed_fields(batch)), self.watchlist)
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        self.record(first_alerts(normalize_domains(typed_fields(batch)), self.watchlist), batch_id)
 
     def condense(self, facts: DataFrame) -> DataFrame:
-        return first_per_key(facts, ["cert_sha256", *PAIR_KEY], sighting_order())
+        return first_per_key(facts, ALERT_KEY, sighting_order())
+
+    def deciding(self, stored: DataFrame, new: DataFrame, scratch: Scratch) -> DataFrame:
+        # The batch's certificates only have to beat the one in the queue. The others come into
+        # question again only if that one turns out to be older than was known.
+        leaders = among(super().read(), new.select(*PAIR_KEY).distinct(), PAIR_KEY)
+        times = new.selectExpr(*ALERT_KEY, "seen_at AS new_time")
+        checked = lookup(leaders, times, ALERT_KEY, "left")
+        contenders = scratch.keep(
+            checked.selectExpr(*ALERT_KEY, "new_time < seen_at AS unseated").union(
+                new.selectExpr(*ALERT_KEY, "false")
+            )
+        )
+        reopened = among(stored, contenders.where("unseated"), PAIR_KEY)
+        return among(stored, contenders, ALERT_KEY).union(reopened)
 
     def summarise(self, facts: DataFrame) -> DataFrame:
         return latest_alerts(self.condense(facts))
 
+    def read(self) -> DataFrame:
+        return super().read().select(*QUEUE_COLUMNS)
+
 
 class IndicatorHistory(KeyedSummary):
-    """Each alerting pair's first and last sighting, and its reach in certificates and logs."""
+    """Each alerting pair's first and last sighting, and its reach in certificates and logs.
+
+    Facts are sums per pair and log. A certificate adds to them only when it is first seen, which
+    a second table remembers.
+    """
 
     name = "indicator_history"
     keys = PAIR_KEY
     fact_schema = """
-        domain string, brand_name string, cert_sha256 string, ct_log string, hits bigint,
+        domain string, brand_name string, ct_log string, hits bigint, certificates bigint,
         first_seen_at timestamp_ntz, last_seen_at timestamp_ntz
     """
     summary_schema = """
@@ -118,22 +148,32 @@ class IndicatorHistory(KeyedSummary):
     """
     _TOTALS = (
         "sum(hits) AS hits",
+        "zeroifnull(sum(certificates)) AS certificates",
         "min(first_seen_at) AS first_seen_at",
         "max(last_seen_at) AS last_seen_at",
     )
 
-    def facts_of(self, batch: DataFrame) -> DataFrame:
-        return summarised_hits(batch, self.watchlist, "cert_sha256", "ct_log")
+    def __init__(self, warehouse: Warehouse, watchlist: Watchlist):
+        super().__init__(warehouse, watchlist)
+        folder = warehouse.folder(f"{self.name}/certificates")
+        schema = "cert_sha256 string, domain string, brand_name string"
+        self._certificates = Table(warehouse.spark, folder, schema)
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        with Scratch(batch.sparkSession) as scratch:
+            hits = scratch.keep(summarised_hits(batch, self.watchlist, "cert_sha256", "ct_log"))
+            known = hits.where("cert_sha256 IS NOT NULL").select(*ALERT_KEY)
+            fresh = not_yet_in(known, self._certificates.read(), ALERT_KEY).distinct()
+            commit = self._certificates.append_batch(fresh, batch_id)
+            added = self._certificates.written_by(commit).withColumn("certificates", F.lit(1))
+            self.record(self.condense(hits.unionByName(added, allowMissingColumns=True)), batch_id)
 
     def condense(self, facts: DataFrame) -> DataFrame:
-        return facts.groupBy(*PAIR_KEY, "cert_sha256", "ct_log").agg(*map(F.expr, self._TOTALS))
+        return facts.groupBy(*PAIR_KEY, "ct_log").agg(*map(F.expr, self._TOTALS))
 
     def summarise(self, facts: DataFrame) -> DataFrame:
-        return facts.groupBy(*PAIR_KEY).agg(
-            *map(F.expr, self._TOTALS),
-            F.count_distinct("cert_sha256").alias("certificates"),
-            F.count_distinct("ct_log").alias("logs"),
-        )
+        logs = F.count_distinct("ct_log").alias("logs")
+        return facts.groupBy(*PAIR_KEY).agg(*map(F.expr, self._TOTALS), logs)
 
 
 class AlertVerdicts(KeyedSummary):
@@ -156,12 +196,14 @@ class AlertVerdicts(KeyedSummary):
         """The two streams as the one to ``start`` with, so that they share a checkpoint."""
         return messages.unionByName(decisive_verdicts(verdicts), allowMissingColumns=True)
 
-    def facts_of(self, batch: DataFrame) -> DataFrame:
-        alerted = summarised_hits(batch, self.watchlist)
-        decided = batch.where("verdict IS NOT NULL")
-        return decided.selectExpr(
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        decided = batch.where("verdict IS NOT NULL").selectExpr(
             "domain", "decided_at AS happened_at", "verdict_id", "verdict"
-        ).union(alerted.selectExpr("domain", "first_received_at", "NULL", "NULL"))
+        )
+        alerted = summarised_hits(batch, self.watchlist).selectExpr(
+            "domain", "first_received_at AS happened_at"
+        )
+        self.record(decided.unionByName(alerted, allowMissingColumns=True), batch_id)
 
     def condense(self, facts: DataFrame) -> DataFrame:
         earliest = F.min("happened_at").alias("happened_at")
@@ -195,8 +237,9 @@ class NewIndicators:
         self.table = Table(warehouse.spark, warehouse.folder("notifications"), self.SCHEMA)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        raised = summarised_hits(batch, self._watchlist).where(is_serious())
-        self.table.append_batch(raised.join(self.read(), list(PAIR_KEY), "left_anti"), batch_id)
+        with Scratch(batch.sparkSession) as scratch:
+            raised = scratch.keep(summarised_hits(batch, self._watchlist).where(is_serious()))
+            self.table.append_batch(not_yet_in(raised, self.read(), PAIR_KEY), batch_id)
 
     def start(self, messages: DataFrame, every: str | None = UPDATE_INTERVAL) -> StreamingQuery:
         return for_each_batch(messages, self.update, self.table.checkpoint, every)

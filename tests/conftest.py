@@ -1,6 +1,7 @@
 """Shared fixtures. ``TEST_DATA_DIR`` must name the folder that holds the captured data sets."""
 
 import os
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from mimicwatch.session import local_session
 from mimicwatch.sources.brands import read_brands
 from mimicwatch.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
+from tests.support.failures import RETRYING, losing_executors
 from tests.support.tables import DataSet, write_tables
 
 BUILT_DATA_SETS = {"awkward": awkward_tables, "empty": dict}
@@ -21,6 +23,11 @@ def pytest_addoption(parser):
         default="sf0.01,awkward",
         help="where whole jobs are checked: folders of TEST_DATA_DIR, 'awkward' or 'empty'",
     )
+    parser.addoption(
+        "--lose-executors",
+        action="store_true",
+        help="kill tasks and discard shuffle output at random while the tests run",
+    )
 
 
 def pytest_generate_tests(metafunc):
@@ -30,12 +37,14 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = local_session()
+def spark(pytestconfig):
+    disturbed = pytestconfig.getoption("--lose-executors")
+    session = local_session(settings=RETRYING if disturbed else None)
     session.sparkContext.setLogLevel("OFF")
     # A zone whose clocks change during the captured month; no result may depend on it.
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
-    return session
+    with losing_executors(session) if disturbed else nullcontext():
+        yield session
 
 
 @pytest.fixture(scope="session")

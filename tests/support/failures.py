@@ -1,10 +1,15 @@
-"""Stopping a job at a chosen point."""
+"""Stopping a job at a chosen point, and disturbing it at random ones."""
 
+import random
+import threading
 from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
 
+# A local session retries nothing unless told to.
+RETRYING = {"spark.master": "local[*,20]", "spark.stage.maxConsecutiveAttempts": "100"}
+
 
 @contextmanager
 def stop_at(owner, method: str, when=lambda *arguments: True):
@@ -28,3 +33,25 @@ def forget_last_commit(checkpoint) -> None:
     for path in (checkpoint / "commits").iterdir():
         if path.name.strip(".").split(".")[0] == str(last):
             path.unlink()
+
+
+@contextmanager
+def losing_executors(spark):
+    """Inside the block, keep killing running tasks and discarding all shuffle output."""
+    context, done = spark.sparkContext._jsc.sc(), threading.Event()
+
+    def disturb():
+        while not done.wait(random.uniform(0.1, 0.4)):
+            running = list(context.taskScheduler().taskIdToTaskSetManager().keySet().toArray())
+            if running and random.random() < 0.3:
+                context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+            elif running:
+                context.killTaskAttempt(random.choice(running), False, "killed for the test")
+
+    thread = threading.Thread(target=disturb)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()

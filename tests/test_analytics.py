@@ -1,4 +1,4 @@
-"""Analyses that split their work into slices give the same rows however fine the slices are."""
+"""Analyses at the extremes of their slices, sketches and groups. The names are made up."""
 
 import random
 from fractions import Fraction

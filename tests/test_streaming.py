@@ -2,16 +2,19 @@
 
 import gzip
 import json
+import random
 import time
 from pathlib import Path
 
 import pytest
 
+from mimicwatch import Watchlist
 from mimicwatch.sources import landing, store
 from mimicwatch.sources.files import Location
 from mimicwatch.sources.replay import LandingReplay, Replay, play
 from mimicwatch.streaming import indicators, monitors
 from mimicwatch.streaming.warehouse import Service, start_raw_load
+from tests.support.awkward import awkward_tables
 from tests.support.failures import forget_last_commit, stop_at
 from tests.support.tables import (
     START,
@@ -83,6 +86,19 @@ def test_late_rows_replay_and_compaction_leave_the_batch_result(
     assert_same_rows(catch_up().read(), everything.rows(name))
 
 
+@pytest.mark.parametrize("name", ["stream_triage", "stream_indicator_history"])
+def test_the_order_of_messages_does_not_matter(spark, warehouse, tmp_path, name):
+    tables = awkward_tables()
+    messages = random.Random(3).sample(tables["cert_messages"], len(tables["cert_messages"]))
+    # Few certificates, so that each is sighted again, earlier and later, in other batches.
+    messages = [{**row, "sha256": [None, "a", "b"][n % 3]} for n, row in enumerate(messages)]
+    job = SUMMARIES[name](warehouse, Watchlist(frame(spark, "brands", tables["brands"])))
+    for number in range(5):
+        job.update(frame(spark, "cert_messages", messages[number::5]), number)
+    everything = write_tables(tmp_path, cert_messages=messages, brands=tables["brands"])
+    assert_same_rows(job.read(), everything.rows(name))
+
+
 def test_verdicts_match_whichever_stream_runs_ahead(spark, warehouse, watchlist):
     messages = Replay(
         [frame(spark, "cert_messages", [message("a", name)]) for name in (NAME, "paypall.test")]

@@ -1,4 +1,4 @@
-"""Jobs that change stored tables: what they rewrite, and what a stop leaves behind."""
+"""What jobs on stored tables rewrite, and what a stop leaves behind. The names are made up."""
 
 from datetime import date
 from pathlib import Path
