@@ -77,13 +77,14 @@ def train(examples: DataFrame) -> PipelineModel:
     labelled = examples.select(
         "traits", (F.col("label") == PHISHING).cast("double").alias("target")
     )
-    # A featureless example of each class keeps the fit defined before both labels were given.
-    neutral = examples.sparkSession.range(2, numPartitions=1).selectExpr("array('')", "double(id)")
+    # A few featureless examples of each class keep the fit defined before both labels were given.
+    copies = examples.sparkSession.range(MIN_TRAIT_EXAMPLES, numPartitions=1)
+    neutral = copies.selectExpr("array('')", "explode(array(0D, 1D))")
     rows = labelled.union(neutral).hint("rebalance")
     min_examples = max(MIN_TRAIT_EXAMPLES, MIN_TRAIT_SHARE * examples.count())
     stages = [
         CountVectorizer(inputCol="traits", outputCol="features", minDF=min_examples),
-        LogisticRegression(labelCol="target", regParam=PENALTY, tol=1e-9),
+        LogisticRegression(labelCol="target", regParam=PENALTY, tol=1e-7),
     ]
     return Pipeline(stages=stages).fit(rows)
 

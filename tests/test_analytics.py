@@ -176,3 +176,12 @@ def test_the_classifier_learns_a_word_the_rules_lack_and_is_repeatable(spark, wa
     }
     beliefs = [dict(scored.select("domain", "probability").collect()) for scored in (first, second)]
     assert beliefs[0] == pytest.approx(beliefs[1], abs=1e-4)
+
+
+@pytest.mark.parametrize("labels", [[], ["phishing"]])
+def test_the_classifier_can_be_trained_before_both_labels_exist(spark, labels):
+    examples = spark.createDataFrame(
+        [(["a"], label) for label in labels], "traits array<string>, label string"
+    )
+    unseen = spark.createDataFrame([(["b"],)], "traits array<string>")
+    assert 0.5 <= classifier.predict(classifier.train(examples), unseen).first().probability < 1
