@@ -5,8 +5,7 @@ from __future__ import annotations
 import itertools
 import tempfile
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from mimicwatch.sources.files import OwnFolder
 
@@ -48,10 +47,11 @@ class Scratch(OwnFolder):
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def keep_counting(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-        """``keep`` the rows, and in the same pass count them, or those that meet a condition."""
-        observation = Observation()
-        count = F.count("*") if where is None else F.count_if(where)
-        return self.keep(rows.observe(observation, count.alias("rows"))), observation.get["rows"]
+        """``keep`` the rows and count them, or those that meet a condition."""
+        # An ``Observation`` would save this small job, but in Spark 4.1 it leaves the session
+        # unserialisable, which breaks any ML model fitted in it afterwards.
+        kept = self.keep(rows)
+        return kept, (kept if where is None else kept.where(where)).count()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from mimicwatch.analytics import (
 from mimicwatch.operators import scoring
 from mimicwatch.operators.domains import dedup_domains
 from mimicwatch.sources.inputs import Inputs
+from mimicwatch.sources.scratch import Scratch
 from tests.support.awkward import awkward_tables
 from tests.support.tables import assert_same_rows, message, rows_of, sightings, write_tables
 
@@ -183,5 +184,6 @@ def test_the_classifier_can_be_trained_before_both_labels_exist(spark, labels):
     examples = spark.createDataFrame(
         [(["a"], label) for label in labels], "traits array<string>, label string"
     )
-    unseen = spark.createDataFrame([(["b"],)], "traits array<string>")
+    # Counting kept rows must leave the session fit for shipping a model to its tasks.
+    unseen, _ = Scratch(spark).keep_counting(spark.sql("SELECT array('b') AS traits"))
     assert 0.5 <= classifier.predict(classifier.train(examples), unseen).first().probability < 1
