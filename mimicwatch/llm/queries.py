@@ -16,6 +16,9 @@ from mimicwatch.llm import bpe
 from mimicwatch.llm.decontamination import find_contamination
 from mimicwatch.llm.jaccard import Similarity, near_duplicate_groups
 from mimicwatch.llm.language import fit_language_model, identify_languages
+from mimicwatch.llm.licenses import scan_licenses
+from mimicwatch.llm.pii import find_personal_data
+from mimicwatch.llm.pii_patterns import PATTERN_KINDS
 from mimicwatch.llm.quality import assess_quality, fit_line_model
 from mimicwatch.llm.sharding import hilbert_shards
 from mimicwatch.llm.substring_dedup import remove_repeated_words
@@ -44,6 +47,42 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: what the patterns find, and all ``spans`` with the model's."""
+    base = F.filter("spans", lambda span: span.by_pattern)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
+
+    def spelled(spans: Column | str) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    return find_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        _digest(spelled(base)).alias("base_sha256"),
+        F.array_join(spelled("spans"), ",").alias("spans"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence labels, with the confidence of its surest detection as ``score``."""
+
+    def distinct(labels: Column | str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        distinct("phrases.label").alias("base_labels"),
+        distinct(F.concat("phrases.label", "detections.label")).alias("labels"),
+        F.coalesce(F.array_max("detections.confidence"), F.lit(0.0)).alias("score"),
+    )
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents whose three-word shingles agree in 90% or more."""
     docs = read_table(spark, data_dir, "documents")
