@@ -3,15 +3,19 @@
 A list is counted first. A short one becomes a constant of the plan, so matching is a map-side
 step without a join or a shuffle. A long one stays a table and is matched by equi-joins on
 fragments of the names. Both ways give the same rows.
+
+Asking only whether a name matches any token needs no pairs, and is map-side for every list.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,10 +41,11 @@ class TermList:
 
     @cached_property
     def _constants(self) -> list[dict] | None:
-        rows = self._frame.take(self._inline_limit + 1)
-        if len(rows) > self._inline_limit:
-            return None
-        return [row.asDict() for row in sorted(set(rows))]
+        for candidates in (self._frame, self.table):
+            rows = candidates.take(self._inline_limit + 1)
+            if len(rows) <= self._inline_limit:
+                return [row.asDict() for row in sorted(set(rows))]
+        return None
 
     @property
     def is_short(self) -> bool:
@@ -143,15 +148,19 @@ class TokenList(TermList):
             found = joined.where(F.col("_reason") == F.coalesce(*reasons))
         return found.drop(*probe, "_reason", "_fuzzy", "_length", *self._pieces)
 
+    @cached_property
+    def _all_rows(self) -> list[dict]:
+        """The whole list. People keep it by hand, so it does not grow with the traffic."""
+        return self._constants if self.is_short else self.table.toArrow().to_pylist()
+
     def occurs_in(self, text: Column) -> Column:
-        """Whether a token of a short list is a substring of the text."""
-        tokens = _constant([row["token"] for row in self._constants], "array<string>")
-        return F.exists(tokens, lambda token: F.contains(text, token))
+        """Whether any token is a substring of the text."""
+        return text.rlike(_prefix_tree(sorted({row["token"] for row in self._all_rows})))
 
     def is_close_to(self, label: Column) -> Column:
-        """Whether a token of a short list is within the edit distance of the label."""
+        """Whether any token is within the edit distance of the label."""
         distance = self._max_distance
-        fuzzy = [row for row in self._constants if row["_fuzzy"]]
+        fuzzy = [row for row in self._all_rows if row["_fuzzy"]]
         longest = max((row["_length"] for row in fuzzy), default=0)
         by_length = [
             [row for row in fuzzy if abs(row["_length"] - length) <= distance]
@@ -199,6 +208,17 @@ class TokenList(TermList):
         return shared.where(first_occurrence).drop(*parts, "_key", "_haystack", "_at")
 
 
+def _prefix_tree(words: Sequence[str]) -> str:
+    """A pattern for any of the sorted words, which tests a beginning that they share only once."""
+    if not words or not words[0]:
+        return "" if words else "(?!)"
+    branches = [
+        re.escape(first) + _prefix_tree([word[1:] for word in group])
+        for first, group in groupby(words, key=lambda word: word[0])
+    ]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+
+
 def _stack(rows: Sequence[tuple]) -> str:
     """SQL that generates the given rows of expressions."""
     return f"stack({len(rows)}, {', '.join(str(value) for row in rows for value in row)})"

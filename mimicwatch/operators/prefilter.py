@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from mimicwatch.functions.columns import cached_expression, once
 from mimicwatch.functions.hostnames import bare_domain, main_label, squash
-from mimicwatch.operators.keys import lookup
 from mimicwatch.operators.watchlist import Watchlist
 
 
@@ -43,10 +42,11 @@ def candidate_names(messages: DataFrame, watchlist: Watchlist) -> DataFrame:
 
 
 def with_suspect_hits(messages: DataFrame, watchlist: Watchlist) -> DataFrame:
-    """Add ``hits``: the names in ``all_domains`` that pass, as written and in order; never null."""
+    """Add ``hits``: the names in ``all_domains`` that pass, as written and in order; never null.
+
+    This is one map-side expression however many keywords there are, so it also runs on streams.
+    """
     keywords = watchlist.keywords
-    if not keywords.is_short:
-        return _with_joined_hits(messages, watchlist)
 
     def passes(forms: Column) -> Column:
         bare, squashed = forms["d"], forms["dn"]
@@ -70,13 +70,3 @@ def _forms_of_all_names() -> Column:
     )
     squashed = F.transform(bare, lambda forms: forms.withField("dn", squash(forms["d"])))
     return F.transform(squashed, lambda forms: forms.withField("sldn", main_label(forms["dn"])))
-
-
-def _with_joined_hits(messages: DataFrame, watchlist: Watchlist) -> DataFrame:
-    keyed = messages.withColumn("_list", F.sha2(F.to_json("all_domains"), 256))
-    names = keyed.select("_list", F.posexplode("all_domains").alias("position", "name"))
-    # A group never holds more than the names of one message.
-    in_order = F.array_sort(F.collect_set(F.struct("position", "name")))
-    hits = token_hits(names, watchlist).groupBy("_list").agg(in_order["name"].alias("hits"))
-    joined = lookup(keyed, hits, ["_list"], "left")
-    return joined.withColumn("hits", F.coalesce("hits", F.array())).drop("_list")

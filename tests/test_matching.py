@@ -98,3 +98,15 @@ def test_the_digest_follows_what_decides_alerts(spark, inline_limit):
     assert digest(two, ("One", "one", ["one.test", None], ["uno"])) == original
     assert digest(two, ("One", "uno", ["one.test"], ["one"])) != original
     assert digest(two, ("One", "one", [], ["one"])) != original
+
+
+def test_repeats_do_not_make_a_list_long(spark):
+    assert DomainList(column(spark, "legit_domain", ["a.test"] * 5), inline_limit=2).is_short
+
+
+@pytest.mark.parametrize("tokens", [[], [""], ["a", "ab", "é😀", "b.", "b.é", "(", "\\E", "b b"]])
+def test_one_pattern_finds_any_token(spark, tokens):
+    texts = random_words(6, 300, ["ab", "b", "é", "😀", ".", "(", "\\E", " "])
+    occurs = TokenList(column(spark, "token", tokens), 2).occurs_in(F.col("text"))
+    found = column(spark, "text", texts).where(occurs).collect()
+    assert sorted(row.text for row in found) == [t for t in texts if any(k in t for k in tokens)]
