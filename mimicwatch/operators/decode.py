@@ -89,17 +89,22 @@ def extract_certificates(entries: DataFrame) -> DataFrame:
     """Names, issuer and validity of each distinct entry that holds a well-formed certificate."""
     fields = ("sha256", "san_dns", "subject_cn", "issuer", "not_before", "not_after")
     parsed = with_certificate(entries).where("serial IS NOT NULL")
-    return parsed.select(*ENTRY_KEY, *fields).distinct()
+    return _once_each(parsed.select(*ENTRY_KEY, *fields))
 
 
 def build_messages(entries: DataFrame) -> DataFrame:
     """The flat message of each distinct entry whose certificate has a host name."""
     named = with_message(entries).where("size(all_domains) > 0")
     kind = F.lit(MESSAGE_TYPE).alias("message_type")
-    return named.select(*ENTRY_KEY, kind, *MESSAGE_COLUMNS).distinct()
+    return _once_each(named.select(*ENTRY_KEY, kind, *MESSAGE_COLUMNS))
 
 
 def suspect_messages(entries: DataFrame, watchlist: Watchlist) -> DataFrame:
     """The ``build_messages`` that pass the prefilter. Only these few are shuffled."""
     kept = with_verdict(entries, watchlist).where("kept")
-    return kept.select(*ENTRY_KEY, *MESSAGE_COLUMNS).distinct()
+    return _once_each(kept.select(*ENTRY_KEY, *MESSAGE_COLUMNS))
+
+
+def _once_each(entries: DataFrame) -> DataFrame:
+    """Rows with one key are copies, so only the key has to be compared."""
+    return entries.dropDuplicates(list(ENTRY_KEY))

@@ -5,10 +5,10 @@ from __future__ import annotations
 import json
 import logging
 import time
-import urllib.request
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from http.client import HTTPException
+from dataclasses import dataclass, field
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
+from urllib.parse import urljoin, urlsplit, urlunsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from mimicwatch.functions.times import utc_now
 # The list of logs that the Chrome browser trusts.
 LOG_LIST_URL = "https://www.gstatic.com/ct/log_list/v3/log_list.json"
 
+_HEADERS = {"User-Agent": "mimicwatch"}
 _HEAD = pa.schema({"log_url": pa.string(), "reachable": pa.bool_(), "tree_size": pa.int64()})
 _ENTRY = pa.schema(
     {
@@ -34,12 +35,37 @@ _ENTRY = pa.schema(
 logger = logging.getLogger(__name__)
 
 
-def http_get(url: str, timeout: float) -> bytes:
-    """The body of a web address. Addresses come from downloads, so no other scheme is read."""
-    if not url.startswith(("https://", "http://")):
-        raise ValueError(f"not a web address: {url}")
-    with urllib.request.urlopen(url, timeout=timeout) as response:
-        return response.read()
+class Connections:
+    """Fetches web addresses over one connection per host. Every task opens its own."""
+
+    def __init__(self):
+        self._open: dict[tuple[str, str], HTTPConnection] = {}
+
+    def __reduce__(self):
+        return Connections, ()
+
+    def __call__(self, url: str, timeout: float, redirects: int = 5) -> bytes:
+        """The body of the answer. Addresses come from downloads, so no other scheme is read."""
+        scheme, host, path, query, _ = urlsplit(url)
+        if scheme not in ("https", "http"):
+            raise ValueError(f"not a web address: {url}")
+        if (scheme, host) not in self._open:
+            kind = HTTPSConnection if scheme == "https" else HTTPConnection
+            self._open[scheme, host] = kind(host, timeout=timeout)
+        connection = self._open[scheme, host]
+        try:
+            connection.request("GET", urlunsplit(("", "", path or "/", query, "")), headers=_HEADERS)
+            response = connection.getresponse()
+            body = response.read()
+        except (OSError, HTTPException):
+            # A closed connection opens again on its next request.
+            connection.close()
+            raise
+        if redirects and response.status // 100 == 3 and (moved := response.getheader("Location")):
+            return self(urljoin(url, moved), timeout, redirects - 1)
+        if response.status != 200:
+            raise HTTPException(f"status {response.status}")
+        return body
 
 
 @dataclass(frozen=True)
@@ -54,7 +80,7 @@ class LiveLogs:
     attempts: int = 3
     first_pause_seconds: float = 1.0
     entries_per_slice: int = 1024
-    get: Callable[[str, float], bytes] = http_get
+    get: Callable[[str, float], bytes] = field(default_factory=Connections)
 
     def log_list(self, spark: SparkSession) -> DataFrame:
         """Today's list of logs, as one row of ``fetched_at`` and ``body``."""

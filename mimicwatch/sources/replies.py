@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mimicwatch.operators.logs import within_ranges
@@ -10,9 +10,11 @@ from mimicwatch.operators.logs import within_ranges
 # One reply per line: the log's JSON body, plus the request it answers.
 REPLY_SCHEMA = """
     log_url string, log_name string, start bigint,
-    entries array<struct<leaf_input: string, extra_data: string>>
+    entries array<struct<leaf_input: string, extra_data: string>>, block string
 """
 ENTRIES_PER_REPLY = 32
+# Each log has a folder for every block of this many indexes.
+ENTRIES_PER_BLOCK = 1 << 16
 
 
 def save_replies(entries: DataFrame, folder: str, page_size: int = ENTRIES_PER_REPLY) -> None:
@@ -21,9 +23,10 @@ def save_replies(entries: DataFrame, folder: str, page_size: int = ENTRIES_PER_R
     As with real logs, a reply ends at a multiple of ``page_size``, so it can be shorter than
     asked. Pages also spread a large log over many tasks.
     """
-    page = ["log_url", "log_name", "page"]
+    page = ["log_url", "log_name", "block", "page"]
     pages = (
         entries.withColumn("page", F.expr(f"entry_index div {page_size}"))
+        .withColumn("block", _block(F.expr(f"entry_index div {ENTRIES_PER_BLOCK}")))
         .groupBy(page)
         .agg(F.collect_set(F.struct("entry_index", "leaf_input", "extra_data")).alias("rows"))
     )
@@ -38,13 +41,25 @@ def save_replies(entries: DataFrame, folder: str, page_size: int = ENTRIES_PER_R
         "log_name",
         "rows[0].entry_index AS start",
         "transform(rows, row -> struct(row.leaf_input, row.extra_data)) AS entries",
+        "block",
     )
-    replies.write.json(folder, mode="append")
+    writer = replies.hint("rebalance", "block").write.partitionBy("block")
+    writer.json(folder, mode="append", compression="gzip")
 
 
 def read_replies(ranges: DataFrame, folder: str) -> DataFrame:
-    """The saved answers to the ranges. What was never saved is simply missing."""
-    replies = ranges.sparkSession.read.json(folder, REPLY_SCHEMA)
+    """The saved answers to the ranges. What was never saved is simply missing.
+
+    Only the blocks that the ranges touch are opened; for one cycle, at most two for each log.
+    """
+    ends = (F.expr(f"{end} div {ENTRIES_PER_BLOCK}") for end in ("start_index", "(end_index - 1)"))
+    touched = ranges.where("start_index < end_index").withColumn("n", F.explode(F.sequence(*ends)))
+    blocks = [block for (block,) in touched.select(_block(F.col("n"))).collect()]
+    replies = ranges.sparkSession.read.json(folder, REPLY_SCHEMA).where(F.col("block").isin(blocks))
     numbered = replies.select("*", F.posexplode("entries").alias("offset", "entry"))
     entries = numbered.selectExpr("log_url", "start + offset AS entry_index", "log_name", "entry.*")
     return within_ranges(entries, ranges)
+
+
+def _block(number: Column) -> Column:
+    return F.concat_ws("-", F.md5("log_url"), number)

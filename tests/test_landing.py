@@ -81,3 +81,18 @@ def test_the_length_of_saved_replies_does_not_matter(spark, tmp_path):
         answers = replies.read_replies(ranges, str(tmp_path / str(page_size)))
         read = logs.received(answers, logs.with_next_index(ranges, answers)).collect()
         assert sorted((row.log_url, row.entry_index) for row in read) == expected
+
+
+def test_only_the_planned_blocks_of_saved_replies_are_opened(spark, tmp_path):
+    far = replies.ENTRIES_PER_BLOCK
+    indexes = [("a/", 0), ("a/", 2 * far - 1), ("a/", 2 * far), ("b/", 2 * far)]
+    entries = frame(spark, "log_entries", [der.entry(url, i, b"x") for url, i in indexes])
+    replies.save_replies(entries, str(tmp_path))
+    # Made-up damage: reading the first block, or the other log, would fail.
+    for file in tmp_path.rglob("*.gz"):
+        reply = json.loads(gzip.decompress(file.read_bytes()))
+        if (reply["log_url"], reply["start"]) not in indexes[1:3]:
+            file.write_bytes(b"unreadable")
+    ranges = spark.sql(f"SELECT 'a/' log_url, {2 * far - 1}L start_index, {2 * far + 1}L end_index")
+    answers = replies.read_replies(ranges, str(tmp_path)).collect()
+    assert sorted((row.log_url, row.entry_index) for row in answers) == indexes[1:3]

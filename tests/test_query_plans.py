@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from mimicwatch import Watchlist
 from mimicwatch.operators import decode, prefilter, scoring
 from mimicwatch.operators.domains import normalize_domains
 from mimicwatch.operators.keys import lookup, spread
@@ -11,6 +12,7 @@ from mimicwatch.operators.messages import extract_fields, raw_rows, typed_fields
 from mimicwatch.sources.archive import read_archive
 from mimicwatch.sources.inputs import Inputs
 from tests.support.session import settings
+from tests.support.tables import frame
 
 # The JVM interprets longer methods instead of compiling them.
 MAX_COMPILED_METHOD_BYTES = 8_000
@@ -46,9 +48,11 @@ def test_the_prefilter_stays_in_the_jvm_and_in_one_stage(plan, inputs):
     assert not re.search("Exchange|Join|Python", text)
 
 
-def test_an_entry_is_parsed_once_and_only_suspects_are_shuffled(plan, inputs):
-    text = plan(decode.suspect_messages(inputs.table("log_entries"), inputs.watchlist))
-    assert (text.count("ArrowEvalPython"), text.count("Exchange")) == (1, 1)
+@pytest.mark.parametrize("keywords", [20, 2_000])
+def test_an_entry_is_parsed_once_and_only_suspects_are_shuffled(spark, plan, inputs, keywords):
+    brands = frame(spark, "brands", [("A", "a", None, [f"brand{n}" for n in range(keywords)])])
+    text = plan(decode.suspect_messages(inputs.table("log_entries"), Watchlist(brands)))
+    assert [text.count(node) for node in ("FileScan", "EvalPython", "Exchange")] == [1, 1, 1]
     assert text.index("Exchange") < text.index("Filter") < text.index("ArrowEvalPython")
 
 
@@ -71,8 +75,10 @@ def test_deduplication_reduces_hot_keys_before_each_shuffle(plan, inputs, names)
     ) == text.count("Exchange") == 2
 
 
-def test_scoring_pairs_reads_only_the_names(plan, inputs, names):
+def test_scoring_pairs_reads_only_the_names_and_pairs_each_once(plan, inputs, names):
     text = plan(scoring.score_pairs(names, inputs.watchlist))
+    below_pairing = text[text.rindex("Generate inline") :]
+    assert re.search(r"HashAggregate\(keys=\[domain#\d+\]", below_pairing)
     assert "ReadSchema: struct<all_domains:array<string>>" in text
 
 
