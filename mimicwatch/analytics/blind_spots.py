@@ -6,60 +6,106 @@ everything below a brand's own domains. Each analysis here drops one of those as
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mimicwatch.functions.columns import once
+from mimicwatch.functions.hostnames import parent_domain
 from mimicwatch.functions.scripts import latin_spelling
 from mimicwatch.operators.domains import with_labels
+from mimicwatch.operators.keys import first_per_key
 from mimicwatch.operators.scoring import PAIR_KEY, alerts, close_pairs, remove_allowlisted, score
 from mimicwatch.operators.watchlist import Watchlist
 from mimicwatch.sources.scratch import materialize
 
-# Second-level labels under which country registries sell names, as in co.uk or com.au.
-REGISTRY_LABELS = ("ac", "co", "com", "edu", "gouv", "gov", "net", "org")
-
+# By country, the second-level labels under which its registry sells names.
+_REGISTRY_LABELS = {
+    "ar": "com net org",
+    "at": "co or",
+    "au": "com edu gov id net org",
+    "br": "com gov net org",
+    "cn": "com gov net org",
+    "co": "com net",
+    "es": "com nom org",
+    "fr": "asso com gouv nom tm",
+    "hk": "com net org",
+    "id": "co my or web",
+    "il": "co org",
+    "in": "co net org",
+    "jp": "ac co go ne or",
+    "kr": "co ne or",
+    "ma": "co net",
+    "mx": "com gob org",
+    "ng": "com org",
+    "nz": "co net org",
+    "pl": "com net org",
+    "sg": "com net",
+    "tr": "com gen net org",
+    "tw": "com org",
+    "ua": "com in org",
+    "uk": "ac co gov ltd me net org plc",
+    "za": "co net org",
+}
+TWO_PART_SUFFIXES = tuple(
+    f"{label}.{tld}" for tld, labels in _REGISTRY_LABELS.items() for label in labels.split()
+)
+
+
+def unicode_lookalikes(
+    sightings: DataFrame, watchlist: Watchlist, confusables: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Names in punycode, with accents or in other scripts that would alert in Latin letters.
 
-def unicode_lookalikes(sightings: DataFrame, watchlist: Watchlist) -> DataFrame:
-    """Names in punycode, with accents or in other scripts that would alert in Latin letters."""
+    ``confusables`` adds to, and overrides, the look-alikes that ``latin_spelling`` knows.
+    """
     foreign = sightings.where("contains(domain, 'xn--') OR octet_length(domain) > length(domain)")
-    names = remove_allowlisted(foreign, watchlist).select("domain").distinct()
-    return _missed_alerts(
-        names.withColumn("read_as", once(latin_spelling(F.col("domain")))), watchlist
-    )
+    reading = latin_spelling(F.col("rootless"), confusables or {})
+    return _missed_alerts(_unowned(foreign, watchlist).withColumn("read_as", once(reading)), watchlist)
 
 
 def suffix_lookalikes(
-    sightings: DataFrame, watchlist: Watchlist, registry_labels: Sequence[str] = REGISTRY_LABELS
+    sightings: DataFrame, watchlist: Watchlist, suffixes: Sequence[str] = TWO_PART_SUFFIXES
 ) -> DataFrame:
     """Names under a two-part suffix that would alert if the label before it were compared."""
-    below = sightings.where(F.col("registered_sld").isin(list(registry_labels)))
-    names = remove_allowlisted(below, watchlist).select("domain").distinct()
-    shortened = F.regexp_replace("domain", r"\.[^.]*(\.[^.]*)\z", "$1")
-    return _missed_alerts(names.withColumn("read_as", shortened), watchlist)
+    name = F.rtrim("domain", F.lit("."))
+    below = sightings.where(parent_domain(name).isin(list(suffixes)) & ~name.isin(list(suffixes)))
+    shortened = F.regexp_replace("rootless", r"\.[^.]*(\.[^.]*)\z", "$1")
+    return _missed_alerts(_unowned(below, watchlist).withColumn("read_as", shortened), watchlist)
 
 
 def unexpected_issuers(
-    sightings: DataFrame, watchlist: Watchlist, max_share: float = 0.05
+    sightings: DataFrame, watchlist: Watchlist, min_loyalty: int = 10, days: int = 7
 ) -> DataFrame:
-    """Issuers behind at most ``max_share`` of the certificates for one of the brands' own domains.
+    """Certificates for a brand's own domain from an issuer that the domain had never used.
 
-    Such names never alert, yet a certificate from an authority that the owner hardly uses is the
-    usual trace of a hijacked domain or a misissued certificate.
+    Such names never alert, yet a sudden new authority is the usual trace of a hijacked domain or a
+    misissued certificate. It is a surprise only if the owner had kept to its issuers, with at least
+    ``min_loyalty`` earlier certificates for each. All that the newcomer signs for the domain in its
+    first ``days`` are returned, with the counts of what came before.
     """
-    owned = watchlist.allowlist.with_longest_cover(sightings)
-    per_issuer = (
-        owned.dropna(subset=["legit_domain", "issuer", "cert_sha256"])
-        .groupBy("legit_domain", "issuer")
-        .agg(
-            F.count_distinct("cert_sha256").alias("certificates"),
-            F.min("seen_at").alias("first_seen_at"),
-        )
-    )
-    share = F.col("certificates") / F.sum("certificates").over(Window.partitionBy("legit_domain"))
-    return per_issuer.withColumn("share", share).where(F.col("share") <= max_share)
+    owned = watchlist.allowlist.with_longest_cover(sightings).withColumn("issuer", F.trim("issuer"))
+    columns = ("legit_domain", "cert_sha256", "issuer", "seen_at")
+    usable = owned.select(*columns).dropna().where("issuer != ''")
+    certificates = materialize(first_per_key(usable, columns[:2], ["seen_at", "issuer"]))
+
+    debuts = certificates.groupBy("legit_domain", "issuer").agg(F.min("seen_at").alias("debut"))
+    earlier = certificates.selectExpr("legit_domain", "issuer AS earlier_issuer", "seen_at")
+    history = debuts.join(earlier, "legit_domain").where("seen_at < debut")
+    surprises = history.groupBy(*debuts.columns).agg(
+        F.count("*").alias("earlier_certificates"),
+        F.count_distinct("earlier_issuer").alias("earlier_issuers"),
+    ).where(F.col("earlier_certificates") >= min_loyalty * F.col("earlier_issuers"))
+    signed = certificates.join(surprises, ["legit_domain", "issuer"])
+    return signed.where(f"seen_at < debut + make_dt_interval({days})").drop("debut")
+
+
+def _unowned(sightings: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """Each ``domain`` that no brand owns, with its ``rootless`` form: without a final dot."""
+    names = sightings.select(F.col("domain").alias("written")).distinct()
+    rootless = names.withColumn("domain", F.rtrim("written", F.lit(".")))
+    return remove_allowlisted(rootless, watchlist).toDF("domain", "rootless")
 
 
 def _missed_alerts(readings: DataFrame, watchlist: Watchlist) -> DataFrame:

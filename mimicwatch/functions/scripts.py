@@ -1,33 +1,57 @@
 """How an internationalised host name reads to someone who expects Latin letters."""
 
+import re
 import unicodedata
+from collections.abc import Mapping
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Cyrillic, Greek and extended Latin letters, and below each the ASCII letter it looks like.
-_CONFUSABLE = "асԁеһіјкӏморԛѕухαεικνορτυıłøđɡ"
-_LOOKS_LIKE = "acdehijklmopqsyxaeikvoptuilodg"
+# Cyrillic, Greek, Armenian and phonetic letters, and below each the ASCII letter it looks like.
+_CONFUSABLE = "асԁеһіјкӏморԛѕухԝѵαεικνορτυχγհոօսզɑɩʋɣ"
+_LOOKS_LIKE = "acdehijklmopqsyxwvaeikvoptuxyhnouqaivy"
+# Other forms of Latin letters are known by their Unicode names.
+_LATIN_FORM = re.compile(
+    r"LATIN (?:SMALL LETTER|LETTER SMALL CAPITAL) (?:DOTLESS |SCRIPT |BARRED )?([A-Z])(?: .+)?"
+)
 
 
-def latin_spelling(domain: Column) -> Column:
-    """The domain with punycode decoded, accents dropped and confusable letters replaced."""
-    decoded = F.lower(F.arrow_udf(decode_batch, StringType())(domain))
-    return F.translate(F.regexp_replace(decoded, r"\p{M}", ""), _CONFUSABLE, _LOOKS_LIKE)
+def latin_spelling(domain: Column, confusables: Mapping[str, str]) -> Column:
+    """The domain with punycode decoded, and look-alike characters replaced by plain ones.
 
+    ``confusables`` maps characters to the text they pass for. Any other loses its accents and its
+    styling, vanishes if it is invisible, and is replaced if it is a well-known look-alike.
+    """
 
-def decode_batch(domains: pa.Array) -> pa.Array:
-    """Decode punycode labels (RFC 3492) and split accents from their letters."""
-    decoded = [
-        domain and unicodedata.normalize("NFKD", ".".join(map(_decode_label, domain.split("."))))
-        for domain in domains.to_pylist()
-    ]
-    return pa.array(decoded, pa.string())
+    def spell_batch(domains: pa.Array) -> pa.Array:
+        read = cache(lambda character: _read(character, confusables))
+        decoded = (d and ".".join(map(_decode_label, d.split("."))) for d in domains.to_pylist())
+        return pa.array([name and "".join(map(read, name)) for name in decoded], pa.string())
+
+    return F.arrow_udf(spell_batch, StringType())(domain)
+
+
+def _read(character: str, confusables: Mapping[str, str]) -> str:
+    def plain(part: str) -> str:
+        if part in confusables:
+            return confusables[part]
+        if unicodedata.category(part) in ("Mn", "Mc", "Me", "Cf"):
+            return ""
+        if part in _CONFUSABLE:
+            return _LOOKS_LIKE[_CONFUSABLE.index(part)]
+        form = _LATIN_FORM.fullmatch(unicodedata.name(part, ""))
+        return form[1] if form else part
+
+    listed = character in confusables
+    parts = character if listed else unicodedata.normalize("NFKD", character).lower()
+    return "".join(map(plain, parts)).lower()
 
 
 def _decode_label(label: str) -> str:
+    """Decode punycode (RFC 3492); a broken label stays as it is."""
     if not label.startswith("xn--"):
         return label
     try:

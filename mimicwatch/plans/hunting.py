@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mimicwatch.analytics import blind_spots, hunting, kits, oddness, reissues, timelines
-from mimicwatch.operators.domains import dedup_domains
+from mimicwatch.operators.domains import dedup_domains, normalize_domains
+from mimicwatch.operators.messages import typed_fields
 from mimicwatch.sources.inputs import Inputs
 
 
@@ -55,7 +56,9 @@ def naming_kit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def unicode_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look-alikes that escape the rules by punycode, accents or letters of other scripts."""
     inputs = Inputs(spark, data_dir)
-    return blind_spots.unicode_lookalikes(inputs.sightings, inputs.watchlist)
+    names = normalize_domains(typed_fields(inputs.messages.union(inputs.table("idn_messages"))))
+    confusables = dict(inputs.table("confusable_letters").collect())
+    return blind_spots.unicode_lookalikes(names, inputs.watchlist, confusables)
 
 
 def suffix_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +68,6 @@ def suffix_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unexpected_issuers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Certificates for the brands' own domains from issuers that they hardly ever use."""
+    """Certificates for the brands' own domains from issuers that they had never used."""
     inputs = Inputs(spark, data_dir)
     return blind_spots.unexpected_issuers(inputs.sightings, inputs.watchlist)

@@ -16,6 +16,10 @@ from mimicwatch.operators.watchlist import Watchlist
 BRAND_SCHEMA = (
     "brand_name string, brand_token string, legit_domains array<string>, keywords array<string>"
 )
+_MESSAGE_SCHEMA = """
+    sha256 string, all_domains array<string>, issuer string, not_before bigint, not_after bigint,
+    seen double, log_name string, received_at timestamp_ntz
+"""
 
 # Declared schemas save a job per read and make a changed column fail loudly.
 SCHEMAS = {
@@ -25,10 +29,9 @@ SCHEMAS = {
     "log_entries": """
         log_url string, entry_index bigint, log_name string, leaf_input string, extra_data string
     """,
-    "cert_messages": """
-        sha256 string, all_domains array<string>, issuer string, not_before bigint,
-        not_after bigint, seen double, log_name string, received_at timestamp_ntz
-    """,
+    "cert_messages": _MESSAGE_SCHEMA,
+    "idn_messages": _MESSAGE_SCHEMA,
+    "confusable_letters": "letter string, looks_like string",
     "landing_lines": "file_name string, line_no bigint, line string, landed_at timestamp_ntz",
     "brands": BRAND_SCHEMA,
     "brands_revised": BRAND_SCHEMA,
