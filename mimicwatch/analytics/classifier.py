@@ -6,9 +6,9 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mimicwatch.operators.keys import first_per_key
@@ -16,10 +16,11 @@ from mimicwatch.operators.labels import PHISHING
 from mimicwatch.operators.scoring import has_lure_word, score_pairs
 from mimicwatch.operators.watchlist import Watchlist
 
-# Rarer traits are ignored. The share also bounds the model's size, however many labels there are.
-MIN_TRAIT_EXAMPLES = 3
-MIN_TRAIT_SHARE = 0.0005
-PENALTY = 0.1
+# Traits are hashed, so the model has a fixed size and yet no trait is left out.
+HASHED_FEATURES = 1 << 16
+# The strengths of regularisation to choose from; the first serves when labels are too few to tell.
+PENALTIES = (0.003, 0.03, 0.0003)
+VALIDATION_SHARE = 0.25
 
 # A trait is a name and a value. These have one value per domain; words add any number more.
 _TRAITS = {
@@ -62,31 +63,46 @@ def describe_domains(sightings: DataFrame, watchlist: Watchlist) -> DataFrame:
 
 
 def split_by_decision_time(domains: DataFrame, labels: DataFrame, cutoff: datetime) -> DataFrame:
-    """Add ``label`` and ``subset``: 'train' before the cutoff, then 'test', or 'unlabelled'."""
+    """Add each label and the ``subset``: 'train' before the cutoff, then 'test', or 'unlabelled'."""
     decided, cutoff = F.col("decided_at"), F.lit(cutoff.isoformat()).cast("timestamp_ntz")
     subset = (
         F.when(decided < cutoff, "train").when(decided >= cutoff, "test").otherwise("unlabelled")
     )
     return domains.join(labels, "domain", "left").select(
-        *domains.columns, subset.alias("subset"), "label"
+        *domains.columns, subset.alias("subset"), "label", "decided_at"
     )
 
 
-def train(examples: DataFrame) -> PipelineModel:
+def choose_penalty(examples: DataFrame) -> float:
+    """The penalty whose model, fitted on the earlier examples, ranks the latest ones best."""
+    second = F.expr("timestampdiff(SECOND, timestamp_ntz'1970-01-01', decided_at)")
+    first, last = (end or 0 for end in examples.agg(F.min(second), F.max(second)).first())
+    is_late = second > last - VALIDATION_SHARE * (last - first)
+
+    def area(penalty: float) -> float:
+        model = train(examples.where(~is_late), penalty, tolerance=1e-3)
+        scored = predict(model, examples.where(is_late))
+        return round(area_under_curve(scored, "probability")["probability"] or 0, 3)
+
+    return max(PENALTIES, key=area)
+
+
+def train(
+    examples: DataFrame, penalty: float = PENALTIES[0], tolerance: float = 1e-7
+) -> PipelineModel:
     """Fit a regularised logistic model on the ``traits`` and ``label`` of the examples."""
     labelled = examples.select(
         "traits", (F.col("label") == PHISHING).cast("double").alias("target")
     )
-    # A few featureless examples of each class keep the fit defined before both labels were given.
-    copies = examples.sparkSession.range(MIN_TRAIT_EXAMPLES, numPartitions=1)
-    neutral = copies.selectExpr("array('')", "explode(array(0D, 1D))")
-    rows = labelled.union(neutral).hint("rebalance")
-    min_examples = max(MIN_TRAIT_EXAMPLES, MIN_TRAIT_SHARE * examples.count())
+    # A featureless example of each class keeps the fit defined before both labels were given.
+    neutral = examples.sparkSession.sql("SELECT array(''), explode(array(0D, 1D))")
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", minDF=min_examples),
-        LogisticRegression(labelCol="target", regParam=PENALTY, tol=1e-7),
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES),
+        LogisticRegression(
+            labelCol="target", regParam=penalty, tol=tolerance, standardization=False
+        ),
     ]
-    return Pipeline(stages=stages).fit(rows)
+    return Pipeline(stages=stages).fit(labelled.union(neutral).hint("rebalance"))
 
 
 def predict(model: PipelineModel, domains: DataFrame) -> DataFrame:
@@ -95,22 +111,27 @@ def predict(model: PipelineModel, domains: DataFrame) -> DataFrame:
     return model.transform(domains).select(*domains.columns, phishing)
 
 
-def area_under_curve(
-    examples: DataFrame, *scores: str, decimals: int = 4
-) -> dict[str, float | None]:
-    """For each score column, the chance that it ranks a phishing example above a benign one.
+def area_under_curve(examples: DataFrame, *scores: str) -> dict[str, float | None]:
+    """For each score column, the exact chance that it ranks a phishing example above a benign one.
 
-    Ties count half. Scores are rounded, so only a histogram of bounded size has to be sorted.
+    Ties count half. Scores are sorted within narrow bands, and only the bands among each other.
     """
-    rounded = [F.round(name, decimals).cast("double").alias(name) for name in scores]
-    rows = examples.select("label", *rounded).unpivot("label", list(scores), "name", "score")
+    numbers = [F.col(name).cast("double") for name in scores]
+    rows = examples.select("label", *numbers).unpivot("label", list(scores), "name", "score")
     is_phishing = F.col("label") == PHISHING
-    histogram = rows.groupBy("name", "score").agg(
+    histogram = rows.groupBy("name", "score", F.floor(F.col("score") * 1000).alias("band")).agg(
         F.count_if(is_phishing).alias("phishing"), F.count_if(~is_phishing).alias("benign")
     )
-    up_to_here = F.sum("benign").over(Window.partitionBy("name").orderBy("score"))
+
+    def benign_below(order: str, *within: str) -> Column:
+        return F.sum("benign").over(Window.partitionBy(*within).orderBy(order)) - F.col("benign")
+
+    bands = histogram.groupBy("name", "band").agg(F.sum("benign").alias("benign"))
+    bands = bands.select("name", "band", benign_below("band", "name").alias("below_band"))
+    beaten = F.col("below_band") + benign_below("score", "name", "band") + F.col("benign") / 2
     areas = (
-        histogram.withColumn("beaten", up_to_here - F.col("benign") / 2)
+        histogram.join(bands, ["name", "band"])
+        .withColumn("beaten", beaten)
         .groupBy("name")
         .agg(F.expr("try_divide(sum(phishing * beaten), double(sum(phishing)) * sum(benign))"))
     )

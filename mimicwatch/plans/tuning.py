@@ -86,14 +86,15 @@ def phishing_classifier(
 ) -> DataFrame:
     """Train on the labels decided before ``test_since``, save the model and score every domain.
 
-    The area under the ROC curve on the later labels, for the model and for the rules, is logged
-    and saved beside the model as ``evaluation.json``.
+    The regularisation is chosen within those labels. The area under the ROC curve on the later
+    ones, for the model and for the rules, is logged and saved beside it as ``evaluation.json``.
     """
     inputs = Inputs(spark, data_dir)
     folder = Warehouse(spark, output_dir).folder(f"classifiers/{unique_name()}")
     described = classifier.describe_domains(inputs.sightings, inputs.watchlist)
     domains = materialize(classifier.split_by_decision_time(described, inputs.labels, test_since))
-    classifier.train(domains.where("subset = 'train'")).save(folder)
+    examples = materialize(domains.where("subset = 'train'").hint("rebalance"))
+    classifier.train(examples, classifier.choose_penalty(examples)).save(folder)
     scored = classifier.predict(PipelineModel.load(folder), domains)
 
     areas = classifier.area_under_curve(

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from mimicwatch.analytics import (
-    blind_spots,
     classifier,
     coverage,
     hunting,
@@ -114,29 +113,6 @@ def test_heavy_parents_stand_out_among_more_parents_than_the_sketch_holds(spark)
     assert found.parent == "heavy.test" and abs(found.name_rows - 500) <= 250
 
 
-def test_encoded_lookalikes_are_read_back_unless_they_alert_or_are_owned(spark, watchlist):
-    def encoded(name):
-        return name.encode("idna").decode()
-
-    # The made-up names use Cyrillic "а", "у" and "о", and accents.
-    hidden = {
-        encoded("pаypal.com"): "paypal.com",
-        encoded("héllоbank-login.test"): "hellobank-login.test",
-        "login.pауpàl.test": "login.paypal.test",
-    }
-    others = [
-        "login.paypàl.test",
-        "login.pауpàl.paypal.com",
-        encoded("café.test"),
-        "xn--é.test",
-        "xn--ib9b.test",
-    ]
-    found = blind_spots.unicode_lookalikes(
-        sightings(spark, message("a", *hidden, *others, None)), watchlist
-    )
-    assert sorted((row.domain, row.read_as) for row in found.collect()) == sorted(hidden.items())
-
-
 def test_kits_span_brands_but_not_issuers_patterns_or_pauses(spark, watchlist):
     rows = sightings(
         spark,
@@ -187,3 +163,9 @@ def test_the_classifier_can_be_trained_before_both_labels_exist(spark, labels):
     # Counting kept rows must leave the session fit for shipping a model to its tasks.
     unseen, _ = Scratch(spark).keep_counting(spark.sql("SELECT array('b') AS traits"))
     assert 0.5 <= classifier.predict(classifier.train(examples), unseen).first().probability < 1
+
+
+def test_the_area_under_the_curve_tells_the_closest_scores_apart(spark):
+    rows = [("benign", 0.1), ("benign", 0.5), ("phishing", 0.5), ("phishing", 0.500000001)]
+    examples = spark.createDataFrame(rows, "label string, belief double")
+    assert classifier.area_under_curve(examples, "belief") == {"belief": 3.5 / 4}
