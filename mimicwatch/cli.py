@@ -47,12 +47,12 @@ def collect(args: argparse.Namespace) -> None:
 
 
 def load(args: argparse.Namespace) -> None:
-    """Turn landing files into raw messages, domains and alerts, until stopped."""
+    """Turn landing files into raw messages, domains, alerts and the partner export, until stopped."""
     spark = build_session()
     warehouse = Warehouse(spark, args.warehouse)
     options = {"cleanSource": "archive", "sourceArchiveDir": args.archive} if args.archive else {}
     lines = stream_lines(spark, warehouse.landing, **options)
-    service = Service(warehouse, lines, lambda: _watchlist(spark, args))
+    service = Service(warehouse, lines, lambda: _watchlist(spark, args), args.tlp)
     if args.once:
         service.catch_up()
     else:
@@ -78,13 +78,14 @@ def publish(args: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    stored, watched, shown = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    stored, watched, shown, shared = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("warehouse", help="root folder of the service's tables")
     watched.add_argument("--brands", help="JSON watchlist; by default the one in the package")
     watched.add_argument(
         "--rules", help="JSON object of thresholds, weights or lure words to change"
     )
     shown.add_argument("--result", help="write all rows to this new folder instead of showing some")
+    shared.add_argument("--tlp", choices=SHARING_LABELS, default=DEFAULT_LABEL, help="sharing label")
 
     parser = argparse.ArgumentParser(prog="mimicwatch")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -109,18 +110,15 @@ def build_parser() -> argparse.ArgumentParser:
         "--entries", type=int, default=Polling.entries_per_cycle, help="per log and cycle"
     )
 
-    options = command("load", load, stored, watched)
+    options = command("load", load, stored, watched, shared)
     options.add_argument("--once", action="store_true", help="catch up, then stop")
     options.add_argument("--archive", help="move loaded landing files to this folder")
 
     command("rescore", rescore, stored, watched)
     command("triage", triage, stored, shown)
 
-    options = command("publish", publish, stored)
+    options = command("publish", publish, stored, shared)
     options.add_argument("--to", help="export folder; by default partner_export in the warehouse")
-    options.add_argument(
-        "--tlp", choices=SHARING_LABELS, default=DEFAULT_LABEL, help="sharing label"
-    )
     return parser
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mimicwatch.functions.times import utc_now
 from mimicwatch.operators.scoring import alerts, first_alerts
 from mimicwatch.operators.watchlist import Watchlist
+from mimicwatch.sources.store import partition_text
 from mimicwatch.sources.warehouse import Warehouse
 
 
@@ -18,6 +19,7 @@ class Refresh(Enum):
 
     NOTHING = "nothing had changed"
     APPENDED = "scored the new domain rows"
+    PATCHED = "scored the new domain rows and the rewritten dates"
     REBUILT = "scored all domain rows"
 
 
@@ -32,8 +34,8 @@ def refresh_alerts(warehouse: Warehouse, watchlist: Watchlist) -> Refresh:
     """Make the alert table equal to the scored domain table, doing as little as that takes.
 
     Each commit of alerts records the watchlist and the version of the domain table behind it.
-    If domains were only appended since, only they are scored. After a change to the watchlist or
-    to old domain rows the alerts are rebuilt, and the old ones serve readers until that is done.
+    Only the domain rows written since are scored. After a change to the watchlist the alerts are
+    rebuilt, and the old ones serve readers until that is done.
     """
     source, notes = warehouse.domains.head(), warehouse.alerts.head().notes
     scored_up_to = notes.get("domains_version")
@@ -47,11 +49,17 @@ def refresh_alerts(warehouse: Warehouse, watchlist: Watchlist) -> Refresh:
     if (
         scored_up_to is None
         or notes["watchlist"] != watchlist.scoring_digest
-        or not source.only_appended_since(scored_up_to)
+        or source.replaced_since(scored_up_to)
     ):
         warehouse.alerts.replace(scored(warehouse.domains.read(source)), **basis)
         return Refresh.REBUILT
     if source.version == scored_up_to:
         return Refresh.NOTHING
-    warehouse.alerts.append(scored(warehouse.domains.appended(scored_up_to, source)), **basis)
+    new = scored(warehouse.domains.read(source, after=scored_up_to))
+    if dates := source.partitions_replaced_since(scored_up_to):
+        dated = warehouse.alerts.read().withColumn("seen_date", F.to_date("seen_at"))
+        staying = dated.where(~partition_text("seen_date").isin(dates))
+        warehouse.alerts.replace(staying.union(new.select(staying.columns)), **basis)
+        return Refresh.PATCHED
+    warehouse.alerts.append(new, **basis)
     return Refresh.APPENDED

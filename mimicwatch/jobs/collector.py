@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mimicwatch.operators.decode import ENTRY_COLUMNS, ENTRY_KEY, with_verdict
-from mimicwatch.operators.logs import cycle_report, plan_ranges, with_next_index, within_ranges
+from mimicwatch.operators.logs import (
+    cycle_report,
+    moved_cursors,
+    plan_ranges,
+    with_next_index,
+    within_ranges,
+)
 from mimicwatch.operators.messages import MESSAGE_COLUMNS
 from mimicwatch.operators.watchlist import Watchlist
 from mimicwatch.settings import Polling
@@ -70,7 +76,7 @@ class LogReader(ABC):
             screened = scratch.keep(self._screen(unbroken).distinct())
             report = pin(cycle_report(screened, progress, self.polling))
             self._write(screened.where("kept"), self._hidden, batch)
-        cursors.upsert(progress.where("next_index IS NOT NULL"), batch=batch)
+        cursors.replace(moved_cursors(cursors.read(saved), progress), batch=batch)
         self._reveal(batch)
 
         totals = report.groupBy("cycle").agg(F.sum("seen"), F.sum("kept"), F.max("seen")).collect()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from mimicwatch.operators.domains import (
 )
 from mimicwatch.operators.keys import among, lookup
 from mimicwatch.operators.messages import extract_fields
-from mimicwatch.sources.scratch import materialize
-from mimicwatch.sources.store import Table
+from mimicwatch.sources.scratch import Scratch, materialize
+from mimicwatch.sources.store import Table, partition_text
 from mimicwatch.sources.warehouse import Warehouse
 
 
@@ -36,50 +38,66 @@ def batched_domain_rows(certificates: DataFrame, arrival: str, period: int) -> D
     return _stamped(dedup_domains(sightings, within=["batch_start"]))
 
 
+def add_batches(table: Table, rows: DataFrame, arrivals: DataFrame, period: int, **notes) -> None:
+    """Store ``batched_domain_rows``, given the one column of times at which their input arrived.
+
+    Usually they are simply appended. If they reopen a period that the table has rows of, they are
+    merged with the rows of that period, so a batch that is split between triggers stays one batch.
+    """
+    ends = (period_start(end(arrivals.columns[0]), period) for end in (F.min, F.max))
+    first, last = arrivals.agg(*(end.cast("string") for end in ends)).first()
+    newest = table.head().notes.get("newest_period")
+    notes["newest_period"] = max({last, newest} - {None}, default=None)
+    if first is None or newest is None or first > newest:
+        table.append(rows, **notes)
+        return
+    key = (*DOMAIN_KEY, "batch_start")
+    reopened = table.read().where(F.col("batch_start") >= F.lit(first).cast("timestamp_ntz"))
+    with Scratch(table.spark, "merge") as scratch:
+        _apply(table, _contest(reopened, rows, key, scratch), key, **notes)
+
+
 def refresh_domains(warehouse: Warehouse) -> None:
-    """Append the names of the raw rows not consumed yet, deduplicated per minute of landing."""
+    """Add the names of the raw rows not consumed yet, deduplicated per minute of landing."""
     source = warehouse.raw.head()
     consumed = warehouse.domains.head().notes.get("raw_version", -1)
     if source.version > consumed:
-        certificates = extract_fields(warehouse.raw.appended(consumed, source))
-        rows = batched_domain_rows(certificates, "landed_at", MINUTE)
-        warehouse.domains.append(rows, raw_version=source.version)
+        raw = warehouse.raw.read(source, after=consumed)
+        rows = batched_domain_rows(extract_fields(raw), "landed_at", MINUTE)
+        arrivals = raw.select("landed_at")
+        add_batches(warehouse.domains, rows, arrivals, MINUTE, raw_version=source.version)
 
 
 def merge_domains(table: Table, load: DataFrame) -> DataFrame:
     """Merge ``domain_rows`` into the table so that each key keeps its earliest sighting.
 
-    Only the dates that gain or lose a row are rewritten, all in one commit. Returns the keys
-    that changed, with the ``outcome`` 'inserted' or 'replaced'.
+    New rows are appended, and only the dates that lose a row are rewritten, all in one commit.
+    Returns the keys that changed, with the ``outcome`` 'inserted' or 'replaced'.
     """
-    stored = table.read()
-    load = materialize(load)
-    rivals = among(stored, load, DOMAIN_KEY)
-    contest = rivals.withColumn("is_new", F.lit(False)).unionByName(
-        load.withColumn("is_new", F.lit(True))
-    )
-    ranked = Window.partitionBy(*DOMAIN_KEY).orderBy(*sighting_order(), "is_new")
+    with Scratch(table.spark, "merge") as scratch:
+        changes = _contest(table.read(), load, DOMAIN_KEY, scratch)
+        if not changes.isEmpty():
+            _apply(table, changes, DOMAIN_KEY)
+        outcome = F.when(F.col("contenders") > 1, "replaced").otherwise("inserted")
+        return materialize(changes.where("is_new").select(*DOMAIN_KEY, outcome.alias("outcome")))
+
+
+def _contest(stored: DataFrame, load: DataFrame, key: Sequence[str], scratch: Scratch) -> DataFrame:
+    """The loaded rows that win their key (``is_new``), and the stored rows that lose to them."""
+    load = scratch.keep(load).withColumn("is_new", F.lit(True))
+    contenders = among(stored, load, key).withColumn("is_new", F.lit(False)).unionByName(load)
+    ranked = Window.partitionBy(*key).orderBy(*sighting_order(), "is_new")
     whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    changes = materialize(
-        contest.select(
-            "*",
-            F.first("is_new").over(whole).alias("new_wins"),
-            F.count("*").over(whole).alias("contenders"),
-        ).where("new_wins")
-    )
-    winners = changes.where("is_new")
-
-    dates = [row.seen_date for row in changes.select("seen_date").distinct().collect()]
-    if dates:
-        touched = F.coalesce(F.col("seen_date").isin([d for d in dates if d]), F.lit(False))
-        touched |= F.col("seen_date").isNull() & F.lit(None in dates)
-        staying = lookup(
-            stored.where(touched), winners.select(*DOMAIN_KEY), DOMAIN_KEY, "left_anti"
-        )
-        table.replace_partitions(staying.unionByName(winners.select(stored.columns)), dates)
-
-    outcome = F.when(F.col("contenders") > 1, "replaced").otherwise("inserted")
-    return winners.select(*DOMAIN_KEY, outcome.alias("outcome"))
+    results = {"new_wins": F.first("is_new").over(whole), "contenders": F.count("*").over(whole)}
+    return scratch.keep(contenders.withColumns(results).where("new_wins"))
+
+
+def _apply(table: Table, changes: DataFrame, key: Sequence[str], **notes) -> None:
+    losers, date = changes.where("NOT is_new"), partition_text("seen_date")
+    dates = losers.agg(F.collect_set(date)).first()[0]
+    staying = lookup(table.read().where(date.isin(dates)), losers.select(*key), key, "left_anti")
+    winners = changes.where("is_new").select(staying.columns)
+    table.append(staying.union(winners), replacing=dates, **notes)
 
 
 def _stamped(rows: DataFrame) -> DataFrame:

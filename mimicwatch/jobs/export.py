@@ -1,11 +1,20 @@
-"""The export for outside partners: serious indicators only, under a sharing label."""
+"""The export for outside partners: serious indicators only, under a sharing label.
+
+An export is a folder of plain Parquet files with fixed, numbered names. A new one is computed
+elsewhere, and then written into those files; any that it does not need are left without rows. So no
+withdrawn indicator stays readable, and nothing else in the folder is ever touched or removed.
+"""
 
 from __future__ import annotations
 
+import json
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mimicwatch.operators.governance import Reader, ioc_feed
+from mimicwatch.sources.files import Location, OwnFolder
 from mimicwatch.sources.store import Table
 
 # The labels of the Traffic Light Protocol, from the widest audience to the narrowest.
@@ -16,6 +25,9 @@ EXPORT_SCHEMA = """
     domain string, brand_name string, attack_type string, threat_score int, severity string,
     seen_at timestamp_ntz, tlp string
 """
+# Holds the label and the number of files in use. It is empty while an export is being replaced.
+MANIFEST = "_mimicwatch-feed.json"
+_FILE_NAME = "mimicwatch-feed-{:06}.parquet"
 
 
 def check_label(tlp: str) -> None:
@@ -26,14 +38,68 @@ def check_label(tlp: str) -> None:
 def publish_feed(alerts: DataFrame, folder: str, tlp: str = DEFAULT_LABEL) -> None:
     """Make an outsider's feed the export in ``folder``, in place of the previous one.
 
-    Partners keep reading the previous export until this one is complete. The label is a column,
-    so it stays with the data when someone copies a single file.
+    The label is a column, so it stays with the data when someone copies a single file.
+    """
+    _export(alerts, folder, {"tlp": tlp})
+
+
+def refresh_feed(alerts: Table, folder: str, tlp: str = DEFAULT_LABEL) -> None:
+    """Bring the export in line with the alert table, writing as little as that takes.
+
+    Alerts that were only appended become further files. After a stop at any point, the next
+    refresh writes the same files again, so nothing is lost or repeated.
     """
-    check_label(tlp)
-    feed = ioc_feed(alerts, Reader()).withColumn("tlp", F.lit(tlp))
-    Table(alerts.sparkSession, folder, EXPORT_SCHEMA).replace(feed, tlp=tlp)
+    source, exported = alerts.head(), _manifest(alerts.spark, folder)
+    wanted = {"tlp": tlp, "alerts_version": source.version}
+    since = exported.get("alerts_version") if exported.get("tlp") == tlp else None
+    if since is None or since > source.version or source.replaced_since(since):
+        _export(alerts.read(source), folder, wanted)
+    elif since < source.version:
+        _export(alerts.read(source, after=since), folder, wanted, first_file=exported["files"])
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The current export, as a partner reads it."""
-    return Table(spark, folder, EXPORT_SCHEMA).read()
+    """The export as a partner reads it: every Parquet file in the folder."""
+    return spark.read.schema(EXPORT_SCHEMA).parquet(folder, pathGlobFilter="*.parquet")
+
+
+def _manifest(spark: SparkSession, folder: str) -> dict:
+    manifest = Location(spark, f"{folder}/{MANIFEST}")
+    with suppress(json.JSONDecodeError):
+        return json.loads(manifest.read_text() if manifest.exists() else "")
+    return {}
+
+
+def _export(alerts: DataFrame, folder: str, facts: dict, first_file: int = 0) -> None:
+    """Make the feed of these alerts the content of the files from ``first_file`` on."""
+    check_label(facts["tlp"])
+    spark = alerts.sparkSession
+    feed = ioc_feed(alerts, Reader()).withColumn("tlp", F.lit(facts["tlp"]))
+    manifest, staging = Location(spark, f"{folder}/{MANIFEST}"), OwnFolder(spark, folder, "_staging")
+
+    def staged(rows: DataFrame, name: str) -> list[Location]:
+        rows.write.parquet(f"{staging.path}/{name}")
+        return Location(spark, f"{staging.path}/{name}").files("part-")
+
+    def numbered(number: int) -> Location:
+        return Location(spark, f"{folder}/{_FILE_NAME.format(number)}")
+
+    try:
+        parts = staged(feed, "rows")
+        if not first_file:
+            manifest.write_text("")
+        for number, part in enumerate(parts, first_file):
+            if numbered(number).exists():
+                part.copy_into(numbered(number))
+            else:
+                part.rename(numbered(number).uri)
+        in_use = spare = first_file + len(parts)
+        if numbered(spare).exists():
+            (no_rows,) = staged(feed.limit(0), "none")
+            while (file := numbered(spare)).exists():
+                if file.size() != no_rows.size():
+                    no_rows.copy_into(file)
+                spare += 1
+        manifest.write_text(json.dumps({**facts, "files": in_use}))
+    finally:
+        staging.remove()

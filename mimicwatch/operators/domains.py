@@ -26,6 +26,7 @@ DOMAIN_COLUMNS = (
     "seen_at",
     "ct_log",
 )
+_TIE_BREAKS = ("ct_log", "issuer", "not_before", "not_after", "tld")
 
 
 @cached_expression
@@ -63,8 +64,19 @@ def normalize_domains(certificates: DataFrame, carry: Sequence[str] = ()) -> Dat
 @cached_expression
 def sighting_order() -> tuple[Column, ...]:
     """Earliest first. The rest only settles ties, so that reruns keep the same row."""
-    others = ("ct_log", "issuer", "not_before", "not_after", "tld")
-    return F.asc_nulls_last("seen_at"), F.desc("is_wildcard"), *map(F.asc_nulls_last, others)
+    return F.asc_nulls_last("seen_at"), F.desc("is_wildcard"), *map(F.asc_nulls_last, _TIE_BREAKS)
+
+
+@cached_expression
+def earliest_sighting() -> Column:
+    """The first row in ``sighting_order`` as an aggregate: a struct with the columns it compares."""
+
+    def nulls_last(name: str) -> tuple[Column, str]:
+        return F.isnull(name).alias(f"lacks_{name}"), name
+
+    wildcards_first = (~F.col("is_wildcard")).alias("is_plain"), "is_wildcard"
+    others = [field for name in _TIE_BREAKS for field in nulls_last(name)]
+    return F.min(F.struct(*nulls_last("seen_at"), *wildcards_first, *others))
 
 
 def dedup_domains(sightings: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -43,15 +43,6 @@ def among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(rows, others.select(*keys), keys, "left_semi")
 
 
-def not_yet_in(few: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``few`` whose key is not in ``stored``.
-
-    An anti-join cannot broadcast its left side, and would shuffle all of ``stored``. So that is
-    first narrowed to the keys in question.
-    """
-    return lookup(few, among(stored.select(*keys), few, keys), keys, "left_anti")
-
-
 def at_full_width(rows: DataFrame) -> DataFrame:
     """Deal rows out as widely as the session allows, ahead of costly work per row.
 

@@ -115,6 +115,12 @@ def with_next_index(ranges: DataFrame, answers: DataFrame) -> DataFrame:
     return ranges.join(holes, "log_url")
 
 
+def moved_cursors(cursors: DataFrame, progress: DataFrame) -> DataFrame:
+    """The cursors of all logs, after some have reached the ``next_index`` of ``progress``."""
+    positions = cursors.union(progress.select(cursors.columns)).where("next_index IS NOT NULL")
+    return positions.groupBy("log_url").agg(F.max("next_index").alias("next_index"))
+
+
 def received(answers: DataFrame, progress: DataFrame) -> DataFrame:
     """The answers before the ``next_index`` of ``with_next_index``, each once."""
     return within_ranges(answers, progress, end="next_index").select(*ENTRY_COLUMNS).distinct()

@@ -27,6 +27,10 @@ MESSAGE_SCHEMA = """
         source: struct<name: string>
     >
 """
+# A number with very many digits or a huge exponent, or an escape that may be a lone surrogate.
+_BEYOND_VARIANTS = (
+    r"(?:\A|[\s:,\[])-?(?:[0-9.]{19}|[0-9.]++[eE][-+]?[0-9]{3})|\\u[dD][89a-fA-F]"
+)
 
 
 def nest_messages(messages: DataFrame) -> DataFrame:
@@ -66,9 +70,13 @@ def parse_documents(rows: DataFrame, text: str) -> DataFrame:
 
 
 def raw_rows(lines: DataFrame) -> DataFrame:
-    """Rows of the raw table: each valid ``line`` whole as ``v``, stamped with ``loaded_at``."""
+    """Rows of the raw table: each valid ``line`` whole as ``v``, stamped with ``loaded_at``.
+
+    The few lines that a variant may not hold faithfully are also kept as ``exact_text``.
+    """
     valid = parse_documents(lines, "line").where("v IS NOT NULL")
-    return valid.drop("line").withColumn("loaded_at", utc_now())
+    exact_text = F.when(F.col("line").rlike(_BEYOND_VARIANTS), F.col("line"))
+    return valid.withColumns({"exact_text": exact_text, "loaded_at": utc_now()}).drop("line")
 
 
 def extract_fields(raw: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def rescore_alerts(spark: SparkSession, data_dir: str, output_dir: str | None =
     Returns the new alerts, each with the ``previous_score`` it had, if any.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    warehouse.domains.initialise(domain_rows(typed_fields(inputs.messages)))
+    warehouse.domains.replace(domain_rows(typed_fields(inputs.messages)))
     alerts.refresh_alerts(warehouse, inputs.watchlist)
     key = scoring.ALERT_KEY
     before = warehouse.alerts.read().selectExpr(*key, "threat_score AS previous_score")

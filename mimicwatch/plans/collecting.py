@@ -12,7 +12,7 @@ from mimicwatch.operators import decode, logs, prefilter
 from mimicwatch.sources import landing, replies
 from mimicwatch.sources.archive import read_archive
 from mimicwatch.sources.inputs import Inputs
-from mimicwatch.sources.scratch import pin
+from mimicwatch.sources.scratch import materialize, pin
 from mimicwatch.sources.warehouse import Warehouse
 
 
@@ -39,7 +39,7 @@ def entry_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None
     folder = Warehouse(spark, output_dir).folder("replies")
     replies.save_replies(Inputs(spark, data_dir).table("log_entries"), folder)
     ranges = pin(plan_ranges(spark, data_dir))
-    answers = replies.read_replies(ranges, folder)
+    answers = materialize(replies.read_replies(ranges, folder))
     return logs.received(answers, logs.with_next_index(ranges, answers))
 
 
@@ -50,7 +50,8 @@ def advance_cursors(spark: SparkSession, data_dir: str, output_dir: str | None =
     before = table.read()
     sized = inputs.log_sizes.where("tree_size IS NOT NULL")
     ranges = pin(logs.plan_ranges(sized, before))
-    table.upsert(logs.with_next_index(ranges, read_archive(ranges, inputs.table("log_entries"))))
+    progress = logs.with_next_index(ranges, read_archive(ranges, inputs.table("log_entries")))
+    table.replace(logs.moved_cursors(before, progress))
     return (
         table.read()
         .join(before.toDF("log_url", "previous_index"), "log_url", "left")

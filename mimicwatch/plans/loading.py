@@ -35,7 +35,7 @@ def load_raw(spark: SparkSession, data_dir: str, output_dir: str | None = None)
         "file_name",
         string_at("v", "$.message_type").alias("message_type"),
         string_at("v", "$.data.leaf_cert.sha256").alias("sha256"),
-        F.to_json("v").alias("v"),
+        F.coalesce("exact_text", F.to_json("v")).alias("v"),
     )
 
 
@@ -100,8 +100,8 @@ def search_domains(
     first: date = date(2025, 3, 10),
     last: date = date(2025, 3, 23),
 ) -> DataFrame:
-    """Search the domain table, which is built first if need be, for each brand's token."""
+    """Store the messages as the domain table, and search it for each brand's token."""
     inputs, table = Inputs(spark, data_dir), Warehouse(spark, output_dir).domains
-    table.initialise(domain_rows(messages.typed_fields(inputs.messages)))
+    table.replace(domain_rows(messages.typed_fields(inputs.messages)))
     needles = inputs.table("brands").selectExpr("brand_token AS needle")
     return domains.search_domains(table.read(), needles, first, last)

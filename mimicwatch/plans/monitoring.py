@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mimicwatch.analytics import coverage, ingest, sketches
+from mimicwatch.analytics import coverage, ingest, sketches, tree_hashes
 from mimicwatch.operators.messages import extract_fields, raw_rows
 from mimicwatch.operators.prefilter import prefilter_certificates
 from mimicwatch.sources.inputs import Inputs
@@ -27,6 +27,11 @@ def log_index_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.log_index_gaps(Inputs(spark, data_dir).table("log_entries"))
 
 
+def log_tree_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle hashes of the archive's largest whole subtrees, to check against the logs."""
+    return tree_hashes.log_tree_hashes(Inputs(spark, data_dir).entries)
+
+
 def log_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliably each log answers, and how far the collector is behind it."""
     inputs = Inputs(spark, data_dir)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mimicwatch.jobs import export
+from mimicwatch.jobs.revocation import store_revocation_requests
 from mimicwatch.operators import governance
 from mimicwatch.plans.alerting import build_alerts
 from mimicwatch.sources.inputs import Inputs
@@ -58,6 +60,17 @@ def publish_feed(
     return export.read_feed(spark, folder)
 
 
+def revocation_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    valid_at: datetime = datetime(2025, 4, 1),
+) -> DataFrame:
+    """Store, per issuer, the unexpired certificates behind serious alerts, each with its proof."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    return store_revocation_requests(warehouse, inputs.entries, inputs.watchlist, valid_at)
+
+
 def _by_reader(views: dict[str, DataFrame]) -> DataFrame:
     tagged = [rows.select(F.lit(role).alias("reader_role"), "*") for role, rows in views.items()]
     return reduce(DataFrame.union, tagged)

@@ -6,30 +6,30 @@ A replay is new input to its job, so give each run an ``output_dir`` of its own.
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from mimicwatch.functions.times import DAY
+from mimicwatch.jobs import alerts
 from mimicwatch.jobs.collector import Archiver, Collector, LogReader
+from mimicwatch.jobs.export import read_feed
 from mimicwatch.operators.domains import DOMAIN_COLUMNS
 from mimicwatch.operators.governance import Reader, ioc_feed
 from mimicwatch.operators.logs import plan_ranges
 from mimicwatch.operators.messages import extract_fields, raw_rows, typed_fields
 from mimicwatch.operators.scoring import ALERT_COLUMNS
+from mimicwatch.operators.watchlist import Watchlist
 from mimicwatch.sources.inputs import Inputs
 from mimicwatch.sources.landing import read_messages
 from mimicwatch.sources.replay import LandingReplay, Replay, play, split_by_index, split_by_time
-from mimicwatch.sources.scratch import pin
+from mimicwatch.sources.scratch import materialize, pin
 from mimicwatch.sources.warehouse import Warehouse
 from mimicwatch.streaming import indicators, monitors
 from mimicwatch.streaming.collector import follow_answers
-from mimicwatch.streaming.warehouse import (
-    Service,
-    start_alert_refresh,
-    start_domain_load,
-    start_raw_load,
-)
+from mimicwatch.streaming.warehouse import Service, start_domain_load, start_raw_load
 
 
 def stream_entries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def stream_collector(
 def stream_load_raw(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load landing files once each as they arrive, and purge them; returns a summary per file."""
     warehouse = Warehouse(spark, output_dir)
-    files = LandingReplay(Inputs(spark, data_dir).table("landing_lines"))
+    files = LandingReplay(split_by_time(Inputs(spark, data_dir).table("landing_lines"), "landed_at"))
     play(lambda: start_raw_load(warehouse, files.stream(), every=None), files)
     return extract_fields(warehouse.raw.read()).groupBy("file_name").agg(
         F.count("*").alias("rows_loaded"), F.count_distinct("cert_sha256").alias("certificates")
@@ -72,8 +72,11 @@ def stream_domains(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Append the names of new raw rows to the domain table, deduplicated within each minute."""
     warehouse = Warehouse(spark, output_dir)
     lines = Replay(split_by_time(Inputs(spark, data_dir).lines, "landed_at"))
-    certificates = extract_fields(raw_rows(lines.stream()))
-    play(lambda: start_domain_load(warehouse, certificates, every=None), lines)
+
+    def certificates(batch: DataFrame) -> DataFrame:
+        return extract_fields(raw_rows(batch))
+
+    play(lambda: start_domain_load(warehouse, lines.stream(), certificates, every=None), lines)
     return warehouse.domains.read().selectExpr("batch_start AS batch_minute", *DOMAIN_COLUMNS)
 
 
@@ -81,12 +84,12 @@ def refresh_alerts(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Load messages into the domain table by day, while the alert table scores only what is new."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     messages = Replay(split_by_time(inputs.messages, "received_at", DAY))
-    certificates = typed_fields(messages.stream())
 
-    def catch_up() -> StreamingQuery:
-        load = start_domain_load(warehouse, certificates, "received_at", DAY, every=None)
+    def catch_up() -> None:
+        stream = messages.stream()
+        load = start_domain_load(warehouse, stream, typed_fields, "received_at", DAY, every=None)
         load.awaitTermination()
-        return start_alert_refresh(warehouse, lambda: inputs.watchlist, every=None)
+        alerts.refresh_alerts(warehouse, inputs.watchlist)
 
     play(catch_up, messages)
     return warehouse.alerts.read().selectExpr("date(batch_start) AS batch_date", *ALERT_COLUMNS)
@@ -97,11 +100,41 @@ def stream_landing_to_feed(
 ) -> DataFrame:
     """Run all warehouse stages on arriving landing files; returns the partners' feed."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    files = LandingReplay(inputs.table("landing_lines"))
-    play(Service(warehouse, files.stream(), lambda: inputs.watchlist).catch_up, files)
+    files = LandingReplay(split_by_time(inputs.table("landing_lines"), "landed_at"))
+    play(Service(warehouse, files.stream(), lambda: inputs.watchlist, tlp=None).catch_up, files)
     return ioc_feed(warehouse.alerts.read(), Reader("partner"))
 
 
+def stream_partner_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    revised_at: datetime = datetime(2025, 3, 24),
+    purge: bool = False,
+) -> DataFrame:
+    """Run the service across a change of watchlist; returns what partners find after each phase.
+
+    In phase 1 the files from before ``revised_at`` arrive, in phase 2 only the watchlist changes,
+    and in phase 3 the other files arrive. With ``purge``, each file is removed once it is loaded.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    lines = inputs.table("landing_lines")
+    is_early = F.col("landed_at") < F.lit(revised_at.isoformat()).cast("timestamp_ntz")
+    files = LandingReplay([lines.where(is_early), lines.limit(0), lines.where(~is_early)], purge)
+    found = []
+
+    def watchlist() -> Watchlist:
+        return inputs.revised_watchlist if found else inputs.watchlist
+
+    def catch_up() -> None:
+        Service(warehouse, files.stream(), watchlist).catch_up()
+        export = read_feed(spark, warehouse.partner_export)
+        found.append(materialize(export.select(F.lit(len(found) + 1).alias("phase"), "*")))
+
+    play(catch_up, files)
+    return reduce(DataFrame.union, found)
+
+
 def stream_triage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a stored analyst queue current as messages arrive, in whatever order."""
     return _replay_messages(indicators.TriageQueue, spark, data_dir, output_dir)

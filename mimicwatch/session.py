@@ -9,12 +9,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keeps the state of streams on disk, and checkpoints only what a batch has changed.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams run the same plans again and again; keep all of their generated classes.

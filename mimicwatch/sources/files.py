@@ -36,6 +36,16 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        return self._system.getFileStatus(self._path).getLen()
+
+    def files(self, *prefixes: str) -> list[Location]:
+        """The files directly in this folder whose names start with one of the prefixes."""
+        pattern = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{{{','.join(prefixes)}}}*")
+        found = self._system.listStatus(self._path, pattern)
+        paths = sorted(status.getPath().toString() for status in found if status.isFile())
+        return [Location(self._spark, path) for path in paths]
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -68,12 +78,21 @@ class Location:
         """Create the file in one step, so that no reader sees part of it."""
         uri = self.uri
         draft = Location(self._spark, f"{posixpath.dirname(uri)}/.{uuid.uuid4().hex}")
-        stream = self._system.create(draft._path)
+        draft.write_text(text)
+        draft.rename(uri)
+
+    def write_text(self, text: str) -> None:
+        """Make the text the content of this file."""
+        stream = self._system.create(self._path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.rename(uri)
+
+    def copy_into(self, target: Location) -> None:
+        """Make this file's bytes the content of another."""
+        streams = self._system.open(self._path), target._system.create(target._path)
+        self._spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(*streams, 1 << 16, True)
 
 
 class OwnFolder(Location):

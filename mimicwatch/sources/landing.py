@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import gzip
 import itertools
+import logging
 import re
 import uuid
 from collections.abc import Iterator
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,6 +22,12 @@ from mimicwatch.sources.files import Location, unique_name
 
 MESSAGES_PER_FILE = 200
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+# Spark takes files whose names start like this for unfinished ones, and does not read them.
+_HIDDEN = ("_", ".")
+# Marks a file whose real name follows, percent-encoded.
+_ESCAPED = "escaped~"
+
+logger = logging.getLogger(__name__)
 
 
 def write_message_batches(
@@ -46,17 +54,32 @@ def read_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line`` below the folder, valid or not, with ``file_name`` and ``landed_at``."""
+    _report_hidden_files(spark, folder)
     return _describe(spark.read.text(folder, **_LINE_OPTIONS))
 
 
 def stream_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
     """``read_lines`` as a stream of new files; ``options`` are those of Spark's file source."""
     Location(spark, folder).make_folder()
+    _report_hidden_files(spark, folder)
     return _describe(spark.readStream.options(**options).text(folder, **_LINE_OPTIONS))
 
 
+def readable_name(name: str) -> str:
+    """What to call a landing file so that it is loaded, with ``name`` as its ``file_name``."""
+    if name.startswith((*_HIDDEN, _ESCAPED)) or ":" in name:
+        return _ESCAPED + quote(name, safe="")
+    return name
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The gzip files directly in the folder that no load reads until they get a ``readable_name``."""
+    hidden = (file.uri for file in Location(spark, folder).files(*_HIDDEN))
+    return [uri for uri in hidden if uri.endswith(".gz")]
+
+
 def restore_files(lines: DataFrame, folder: str) -> None:
-    """Rebuild captured landing files, under their own names, from a table of their lines.
+    """Rebuild captured landing files, each under its ``readable_name``, from a table of their lines.
 
     Spark's writers choose file names themselves, so here tasks stream their sorted rows to the
     files. A file gets its name only when complete, which makes a retried task harmless.
@@ -76,7 +99,7 @@ def restore_files(lines: DataFrame, folder: str) -> None:
                 with gzip.open(sink, "wt", compresslevel=1, encoding="utf-8", newline="") as text:
                     for number, (_, line) in enumerate(file_rows):
                         text.write(f"\n{line}" if number else line)
-            system.move(draft, f"{root}/{name}")
+            system.move(draft, f"{root}/{readable_name(name)}")
         return iter(())
 
     ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
@@ -92,7 +115,14 @@ def _arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
 
 def _file_name() -> Column:
     # Spark reports the name percent-encoded, but with "+" standing for itself.
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    stored = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    original = F.try_url_decode(F.substr(stored, F.lit(len(_ESCAPED) + 1)))
+    return F.coalesce(F.when(stored.startswith(_ESCAPED), original), stored)
+
+
+def _report_hidden_files(spark: SparkSession, folder: str) -> None:
+    for uri in hidden_files(spark, folder):
+        logger.warning("%s is not loaded until its name is prefixed with %r", uri, _ESCAPED)
 
 
 def _describe(text: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ caught up and stops, so every delivery but the first is handled by a resumed job
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,23 +61,31 @@ class Replay:
 
 
 class LandingReplay(Replay):
-    """Captured landing lines, delivered as their original gzip files, whole minutes at a time."""
+    """Captured landing lines, delivered as their original gzip files.
 
-    def __init__(self, lines: DataFrame, count: int = DELIVERIES):
-        super().__init__(split_by_time(lines, "landed_at", MINUTE, count))
-        self._upload_times = materialize(lines.select("file_name", "landed_at").distinct())
+    The files are this replay's own copies. With ``purging``, each is removed once it is loaded.
+    """
 
-    def stream(self) -> DataFrame:
-        """The lines with their original ``landed_at``.
+    def __init__(self, deliveries: list[DataFrame], purging: bool = True):
+        super().__init__(deliveries)
+        self._purging = purging
+        files = reduce(DataFrame.union, deliveries).select("file_name", "landed_at")
+        self._upload_times = materialize(files.distinct())
 
-        The files are this replay's own copies, so Spark purges each once its batch is committed.
-        """
-        lines = landing.stream_lines(self._spark, self.folder, cleanSource="delete")
+    def stream(self) -> DataFrame:
+        """The lines with their original ``landed_at``."""
+        cleaning = "delete" if self._purging else "off"
+        lines = landing.stream_lines(self._spark, self.folder, cleanSource=cleaning)
         return lines.drop("landed_at").join(self._upload_times, "file_name")
 
     def deliver(self, number: int) -> None:
         landing.restore_files(self.deliveries[number], self.folder)
 
+    def purge(self) -> None:
+        """Remove the files of the last batch, unless one is there that the load passed over."""
+        if self._purging and not landing.hidden_files(self._spark, self.folder):
+            super().purge()
+
 
 def play(catch_up: Callable[[], StreamingQuery | None], *replays: Replay) -> None:
     """Make the deliveries in turn, calling ``catch_up`` after each and awaiting the query it gives.

@@ -10,20 +10,18 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mimicwatch.operators.keys import first_per_key
+from mimicwatch.operators.keys import among, lookup
 from mimicwatch.sources.files import Location
+from mimicwatch.sources.scratch import Scratch
 
-# How many appends may pile up before they are rewritten as one folder. A table that condenses
-# its rows stays small and is rewritten whole; in any other, only those appends are.
-APPENDS_PER_CONDENSE = 24
-APPENDS_PER_MERGE = 240
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -35,57 +33,42 @@ class Commit:
     oldest: int = 0
     # The same for single partitions, by their value as text.
     oldest_by_partition: dict[str, int] = field(default_factory=dict)
-    # Versions that add no rows, but stand for those since ``oldest`` or the merge before.
-    merges: list[int] = field(default_factory=list)
     # Versions whose writer was stopped before it could commit them.
     abandoned: list[int] = field(default_factory=list)
     # What writers record with their rows. A note lasts until a later commit changes it.
     notes: dict = field(default_factory=dict)
 
-    def additions(self, after: int) -> list[int]:
-        """The versions later than ``after`` that added rows still in the table."""
+    def versions(self, after: int = -1) -> list[int]:
+        """The versions later than ``after`` that hold rows of the table."""
         versions = range(max(self.oldest, after + 1), self.version + 1)
-        return sorted(set(versions).difference(self.merges, self.abandoned))
+        return sorted(set(versions).difference(self.abandoned))
 
-    @property
-    def unmerged(self) -> list[int]:
-        return self.additions(after=max([self.oldest, *self.merges]))
+    def replaced_since(self, version: int) -> bool:
+        """Whether all rows that the table held at ``version`` have been replaced."""
+        return self.oldest > max(version, 0)
 
-    @property
-    def live(self) -> list[int]:
-        """The versions that together hold the table's rows."""
-        has_base = self.oldest <= self.version and self.oldest not in self.abandoned
-        return [*([self.oldest] if has_base else []), *self.merges, *self.unmerged]
+    def partitions_replaced_since(self, version: int) -> list[str]:
+        return [value for value, oldest in self.oldest_by_partition.items() if oldest > version]
 
-    def only_appended_since(self, version: int) -> bool:
-        """Whether every row that the table held at ``version`` is still there."""
-        return max([self.oldest, *self.oldest_by_partition.values()]) <= max(version, 0)
 
+def partition_text(column: str) -> Column:
+    """A partition's value as commits spell it."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(str(None)))
 
-class Table:
-    """A stored table with a declared schema, optionally laid out by one of its columns.
 
-    ``condense`` may reduce the rows of many versions to fewer that mean the same, for example by
-    summing partial counts.
-    """
+class Table:
+    """A stored table with a declared schema, optionally laid out by one of its columns."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition_by: str | None = None,
-        condense: Callable[[DataFrame], DataFrame] | None = None,
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
     ):
         self.spark = spark
         self.path = path
         # The progress of the stream that writes a table is kept with it, so neither goes stale.
         self.checkpoint = f"{path}/_checkpoint"
-        self._commits = f"{path}/commits"
         self._schema = f"{schema}, version int"
         self._columns = StructType.fromDDL(schema).fieldNames()
         self._partition_by = partition_by
-        self._condense = condense
 
     def head(self) -> Commit:
         """The latest commit. Versions are consecutive, so it is found without a listing."""
@@ -97,46 +80,39 @@ class Table:
         while not is_missing(bound - 1):
             bound *= 2
         count = bisect_left(range(bound), True, lo=bound // 2, hi=bound - 1, key=is_missing)
-        return self.commit(count - 1) if count else Commit()
-
-    def commit(self, version: int) -> Commit:
-        """The commit of a version, with which ``read`` shows the table as it was then."""
-        return Commit(**json.loads(self._commit_file(version).read_text()))
+        return Commit(**json.loads(self._commit_file(count - 1).read_text())) if count else Commit()
 
-    def read(self, at: Commit | None = None) -> DataFrame:
-        """The rows as of a commit, by default the latest."""
-        return self._rows(at or self.head()).select(self._columns)
-
-    def appended(self, after: int, at: Commit) -> DataFrame:
-        """The rows of commit ``at`` that were written after version ``after``."""
-        return self._rows(at, at.additions(after)).select(self._columns)
+    def read(self, at: Commit | None = None, after: int = -1) -> DataFrame:
+        """The rows as of a commit, by default the latest, that are newer than version ``after``."""
+        commit = at or self.head()
+        return self._rows(commit, commit.versions(after))
 
     def written_by(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
-        return self.appended(commit.version - 1, commit)
-
-    def commit_stream(self) -> DataFrame:
-        """A stream with one row per commit, for jobs that follow this table."""
-        Location(self.spark, self._commits).make_folder()
-        return self.spark.readStream.text(self._commits)
+        return self.read(commit, after=commit.version - 1)
 
     def initialise(self, rows: DataFrame) -> None:
         """Start the table with these rows, unless it has been written before."""
-        if not self.head().live:
+        if not self.head().versions():
             self.append(rows)
 
-    def append(self, rows: DataFrame, **notes) -> Commit:
-        """Add rows."""
-        head = self._compacted(self._head_to_write())
-        return self._write(rows, replace(head, version=head.version + 1), notes)
+    def append(self, rows: DataFrame, replacing: Iterable = (), **notes) -> Commit:
+        """Add rows, and in the same step drop the old ones of the partitions in ``replacing``."""
+        head = self._head_to_write()
+        version = head.version + 1
+        oldest = {**head.oldest_by_partition, **{str(value): version for value in replacing}}
+        return self._write(rows, replace(head, version=version, oldest_by_partition=oldest), notes)
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> Commit:
-        """Add the rows of a micro-batch, unless they were stored before a stop."""
-        head = self.head()
-        stored = head.notes.get("batch_id", -1)
+    def holds_batch(self, batch_id: int) -> bool:
+        """Whether a micro-batch was stored before a stop, with its number as the note."""
+        stored = self.head().notes.get("batch_id", -1)
         if batch_id < stored:
             raise ValueError(f"{self.path} holds batch {stored}, but its stream is at {batch_id}")
-        return head if batch_id == stored else self.append(rows, batch_id=batch_id)
+        return batch_id == stored
+
+    def append_batch(self, rows: DataFrame, batch_id: int) -> Commit:
+        """Add the rows of a micro-batch, unless the table holds them already."""
+        return self.head() if self.holds_batch(batch_id) else self.append(rows, batch_id=batch_id)
 
     def replace(self, rows: DataFrame, **notes) -> Commit:
         """Make these the only rows. The old ones stay readable until the new are all written."""
@@ -144,19 +120,15 @@ class Table:
         version = head.version + 1
         return self._write(rows, Commit(version, oldest=version, notes=head.notes), notes)
 
-    def replace_partitions(self, rows: DataFrame, values: Sequence) -> Commit:
-        """Make these the only rows of the given partitions, leaving all others untouched."""
-        head = self._head_to_write()
-        version = head.version + 1
-        oldest = {**head.oldest_by_partition, **{str(value): version for value in values}}
-        return self._write(rows, replace(head, version=version, oldest_by_partition=oldest), {})
-
     def superseded_folders(self) -> list[str]:
-        """The folders that a retention policy may expire once all followers have caught up."""
+        """The folders that a retention policy may expire once all readers have moved on."""
         head = self.head()
-        superseded = set(range(head.version)) - set(head.live)
+        superseded = set(range(head.version)).difference(self._needed_versions(head))
         return [self._folder(version) for version in sorted(superseded)]
 
+    def _needed_versions(self, commit: Commit) -> Iterable[int]:
+        return commit.versions()
+
     def _head_to_write(self) -> Commit:
         """The latest commit, after setting aside what a stopped writer left of the next version."""
         head = self.head()
@@ -165,20 +137,11 @@ class Table:
             return head
         return self._publish(replace(head, version=version, abandoned=[*head.abandoned, version]))
 
-    def _compacted(self, head: Commit) -> Commit:
-        if self._condense and len(head.unmerged) >= APPENDS_PER_CONDENSE:
-            return self.replace(self._condense(self._rows(head)))
-        if len(head.unmerged) >= APPENDS_PER_MERGE:
-            version = head.version + 1
-            merge = replace(head, version=version, merges=[*head.merges, version])
-            return self._write(self._rows(head, head.unmerged), merge, {})
-        return head
-
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
     def _commit_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self._commits}/{version:010}.json")
+        return Location(self.spark, f"{self.path}/commits/{version:010}.json")
 
     def _write(self, rows: DataFrame, commit: Commit, notes: dict) -> Commit:
         layout = [self._partition_by] if self._partition_by else []
@@ -193,33 +156,65 @@ class Table:
         self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
         return commit
 
-    def _rows(self, commit: Commit, versions: Sequence[int] | None = None) -> DataFrame:
-        folders = list(map(self._folder, commit.live if versions is None else versions))
+    def _rows(self, commit: Commit, versions: Iterable[int]) -> DataFrame:
+        folders = list(map(self._folder, sorted(set(versions))))
         if not folders:
-            return self.spark.createDataFrame([], self._schema).limit(0)
+            return self.spark.createDataFrame([], self._schema).limit(0).select(self._columns)
         rows = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)
-        if not commit.oldest_by_partition:
-            return rows
-        oldest = F.from_json(F.lit(json.dumps(commit.oldest_by_partition)), "map<string, int>")
-        value = F.coalesce(F.col(self._partition_by).cast("string"), F.lit(str(None)))
-        return rows.where(F.col("version") >= F.coalesce(F.try_element_at(oldest, value), F.lit(0)))
+        if commit.oldest_by_partition:
+            oldest = F.from_json(F.lit(json.dumps(commit.oldest_by_partition)), "map<string, int>")
+            first_version = F.try_element_at(oldest, partition_text(self._partition_by))
+            rows = rows.where(F.col("version") >= F.coalesce(first_version, F.lit(0)))
+        return rows.select(self._columns)
 
 
 class KeyedTable(Table):
-    """A table with one row per key. An upsert writes only the changed rows; the newest wins."""
+    """A table with one row per key, in buckets. A change touches only the buckets of its keys.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema, condense=self._newest)
+    ``bucket`` derives an integer from the key; by default it is a hash.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        bucket: Column | None = None,
+    ):
+        super().__init__(spark, path, f"{schema}, bucket int", partition_by="bucket")
         self.keys = list(keys)
+        self._bucket = F.pmod(F.hash(*keys), F.lit(BUCKETS)) if bucket is None else bucket
+
+    def read(self, at: Commit | None = None) -> DataFrame:
+        commit = at or self.head()
+        return self._rows(commit, self._needed_versions(commit)).drop("bucket")
+
+    def rows_for(self, others: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``others``."""
+        keys = others.select(*self.keys).distinct()
+        return among(self._read_buckets(self._buckets_of(others)), keys, self.keys).drop("bucket")
+
+    def initialise(self, rows: DataFrame) -> None:
+        if not self.head().versions():
+            self.upsert(rows)
 
     def upsert(self, rows: DataFrame, **notes) -> Commit:
         """Insert the rows, or replace those with the same key. Doing so twice changes nothing."""
-        return self.append(rows, **notes)
+        with Scratch(self.spark, "upsert") as scratch:
+            changed = scratch.keep(rows.withColumn("bucket", self._bucket).select(self._columns))
+            buckets = self._buckets_of(changed)
+            stored = self._read_buckets(buckets)
+            staying = lookup(stored, changed.select(*self.keys), self.keys, "left_anti")
+            return self.append(staying.union(changed), replacing=buckets, **notes)
 
-    def read(self, at: Commit | None = None) -> DataFrame:
-        commit = at or self.head()
-        rows = self._rows(commit)
-        return (self._newest(rows) if len(commit.live) > 1 else rows).select(self._columns)
+    def _needed_versions(self, commit: Commit) -> Iterable[int]:
+        return commit.oldest_by_partition.values()
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, [F.desc("version")])
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return rows.agg(F.collect_set(self._bucket)).first()[0]
+
+    def _read_buckets(self, buckets: list[int]) -> DataFrame:
+        head = self.head()
+        versions = {head.oldest_by_partition.get(str(bucket)) for bucket in buckets} - {None}
+        return self._rows(head, versions).where(F.col("bucket").isin(buckets))

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mimicwatch.sources.inputs import SCHEMAS
 from mimicwatch.sources.scratch import Scratch
-from mimicwatch.sources.store import KeyedTable, Table
+from mimicwatch.sources.store import Table
 
-RAW_SCHEMA = "file_name string, landed_at timestamp_ntz, v variant, loaded_at timestamp_ntz"
+RAW_SCHEMA = """
+    file_name string, landed_at timestamp_ntz, v variant, exact_text string, loaded_at timestamp_ntz
+"""
 
 # ``batch_start`` opens the arrival period a row was deduplicated in; it is null for a bulk load.
 DOMAIN_SCHEMA = """
@@ -40,9 +42,9 @@ class Warehouse:
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make the rows the whole content of the table ``name``, and read them back."""
-        table = Table(self.spark, self.folder(name), rows.schema.toNullable().toDDL())
+        table = Table(self.spark, self.folder(name), rows.schema.toNullable().toDDL(), partition_by)
         return table.read(table.replace(rows))
 
     def read_entries(self) -> DataFrame:
@@ -51,9 +53,9 @@ class Warehouse:
         return reader.parquet(self.entries, recursiveFileLookup=True)
 
     @cached_property
-    def cursors(self) -> KeyedTable:
+    def cursors(self) -> Table:
         """The first unread index of each log."""
-        return KeyedTable(self.spark, self.folder("cursors"), SCHEMAS["log_cursors"], ["log_url"])
+        return Table(self.spark, self.folder("cursors"), SCHEMAS["log_cursors"])
 
     @cached_property
     def raw(self) -> Table:

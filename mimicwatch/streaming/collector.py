@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mimicwatch.jobs.collector import Harvest, LogReader
+from mimicwatch.operators.decode import ENTRY_KEY
 from mimicwatch.operators.logs import current_logs, log_catalog, log_sizes, top_logs
 from mimicwatch.sources.archive import read_archive
 from mimicwatch.sources.inputs import SCHEMAS
 from mimicwatch.sources.live import LiveLogs
 from mimicwatch.sources.scratch import Scratch, pin
 from mimicwatch.sources.store import Table
-from mimicwatch.streaming.triggers import for_each_batch
+from mimicwatch.streaming.triggers import for_each_batch, periodically
 
 POLL_INTERVAL = "20 seconds"
 # Answers already at hand need no pause between cycles, so many cycles run side by side.
@@ -37,19 +38,20 @@ def follow_answers(
     """Feed the reader from a stream of entries that may come repeated and in any order.
 
     ``logs`` has ``log_url`` and ``tree_size``. Entries that arrive ahead of a missing one are
-    held in a table, and delivered when the gap closes.
+    held in a table, which they leave when the gap closes and they are delivered.
     """
     warehouse = reader.warehouse
     held = Table(warehouse.spark, warehouse.folder("held_entries"), SCHEMAS["log_entries"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        source = partial(read_archive, entries=held.read().unionByName(batch))
+        at_hand = held.read().unionByName(batch)
+        source = partial(read_archive, entries=at_hand)
         harvest = reader.run(logs, source, cycles_per_commit)
         while harvest.more_waiting:
             harvest = reader.run(logs, source, cycles_per_commit)
         reached = harvest.report.groupBy("log_url").agg(F.max("next_index").alias("next_index"))
-        ahead = batch.join(reached, "log_url").where("entry_index >= coalesce(next_index, 0)")
-        held.append_batch(ahead, batch_id)
+        ahead = at_hand.join(reached, "log_url").where("entry_index >= coalesce(next_index, 0)")
+        held.replace(ahead.dropDuplicates(list(ENTRY_KEY)))
 
     return for_each_batch(answers, handle, held.checkpoint, every)
 
@@ -74,10 +76,5 @@ def follow_live_logs(
 ) -> StreamingQuery:
     """Choose the busiest public logs, then run a cycle over HTTP at every trigger until stopped."""
     logs = discover_live_logs(reader, client)
-    clock = reader.warehouse.spark.readStream.format("rate").option("numPartitions", 1).load()
-    return for_each_batch(
-        clock,
-        lambda ticks, number: poll_live_logs(reader, client, logs),
-        reader.warehouse.cursors.checkpoint,
-        every,
-    )
+    warehouse, poll = reader.warehouse, partial(poll_live_logs, reader, client, logs)
+    return periodically(warehouse.spark, poll, warehouse.cursors.checkpoint, every)

@@ -1,22 +1,21 @@
 """Tables about alerting domains that a stream of flat messages keeps current.
 
-These results must count a message however late it is, and their keys never expire. So the state
-is kept in tables, not in a watermarked state store. Each batch is reduced before it is stored,
-and only the keys it touches are summarised again. Stored rows are narrowed to those the batch
-bears on before they are shuffled, so a domain with a long history does not slow every batch.
+These results must count a message however late it is, so there is no watermark. What they have to
+remember lives in Spark's state store, which a batch consults only for its own keys. The rows that
+changed are then written to a table, of which only the affected buckets are read and replaced.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mimicwatch.functions.times import HOUR, seconds_between
-from mimicwatch.operators.domains import normalize_domains, sighting_order
-from mimicwatch.operators.keys import among, first_per_key, lookup, not_yet_in
+from mimicwatch.operators.domains import earliest_sighting, normalize_domains, sighting_order
+from mimicwatch.operators.keys import among, first_per_key, lookup
 from mimicwatch.operators.labels import decisive_verdicts
 from mimicwatch.operators.messages import typed_fields
 from mimicwatch.operators.scoring import (
@@ -24,8 +23,8 @@ from mimicwatch.operators.scoring import (
     PAIR_COLUMNS,
     PAIR_KEY,
     QUEUE_COLUMNS,
+    alerts,
     candidate_pairs,
-    first_alerts,
     is_serious,
     latest_alerts,
     score,
@@ -38,155 +37,120 @@ from mimicwatch.streaming.triggers import for_each_batch
 
 UPDATE_INTERVAL = "1 minute"
 ANSWER_WITHIN = 48 * HOUR
+_RATING = ("attack_type", "threat_score", "severity")
 
 
-class KeyedSummary(ABC):
-    """A table with one row per key, derived from facts that accumulate batch by batch.
+class RunningSummary(ABC):
+    """A streaming aggregation whose changed rows are upserted into a table.
 
-    A batch's facts are stored once. The summary of its keys is then computed from the stored
-    facts and upserted, so replaying the batch changes nothing.
+    Rows are totals rather than increments, so storing one twice is harmless.
     """
 
     name: str
     keys: tuple[str, ...]
-    fact_schema: str
-    summary_schema: str
+    schema: str
 
     def __init__(self, warehouse: Warehouse, watchlist: Watchlist):
-        spark, folder = warehouse.spark, warehouse.folder(self.name)
         self.watchlist = watchlist
-        self._facts = Table(spark, f"{folder}/facts", self.fact_schema, condense=self.condense)
-        self._summary = KeyedTable(spark, f"{folder}/summary", self.summary_schema, self.keys)
+        folder = warehouse.folder(self.name)
+        self.table = KeyedTable(warehouse.spark, folder, self.schema, self.keys, self.bucket())
 
     @abstractmethod
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        """``record`` what must be remembered of a batch."""
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        """The state to keep of a stream of messages."""
 
-    @abstractmethod
-    def condense(self, facts: DataFrame) -> DataFrame:
-        """The facts of several batches, as if they had been one."""
-
-    @abstractmethod
-    def summarise(self, facts: DataFrame) -> DataFrame:
-        """The summary rows, given the ``deciding`` facts of their keys."""
+    def bucket(self) -> Column | None:
+        """Which keys tend to change together, if any do."""
+        return None
 
-    def deciding(self, stored: DataFrame, new: DataFrame, scratch: Scratch) -> DataFrame:
-        """The stored facts that decide the summary of the keys with ``new`` facts."""
-        return among(stored, new.select(*self.keys).distinct(), self.keys)
+    def store(self, changed: DataFrame, batch_id: int) -> None:
+        self.table.upsert(changed)
 
-    def record(self, facts: DataFrame, batch_id: int) -> None:
-        """Store a batch's facts and bring the summary of their keys up to date."""
-        commit = self._facts.append_batch(facts, batch_id)
-        stored, new = self._facts.read(commit), self._facts.written_by(commit)
-        with Scratch(facts.sparkSession) as scratch:
-            self._summary.upsert(self.summarise(self.deciding(stored, new, scratch)))
-
-    def start(self, stream: DataFrame, every: str | None = UPDATE_INTERVAL) -> StreamingQuery:
-        return for_each_batch(stream, self.update, self._facts.checkpoint, every)
+    def start(self, messages: DataFrame, every: str | None = UPDATE_INTERVAL) -> StreamingQuery:
+        state = self.aggregate(messages)
+        return for_each_batch(state, self.store, self.table.checkpoint, every, "update")
 
     def read(self) -> DataFrame:
-        return self._summary.read()
+        return self.table.read()
+
 
+class TriageQueue(RunningSummary):
+    """The analyst queue. The state is the earliest sighting of each alerting name and certificate.
 
-class TriageQueue(KeyedSummary):
-    """The analyst queue. A late, earlier sighting can change which certificate is the newest."""
+    A changed certificate only has to beat the one in the queue. The others come into question
+    again only if that one turns out to be older than was known; for this they are logged.
+    """
 
     name = "triage_queue"
     keys = PAIR_KEY
-    summary_schema = """
+    schema = """
         severity string, attack_type string, domain string, brand_name string, threat_score int,
-        issuer string, seen_at timestamp_ntz, cert_sha256 string
-    """
-    fact_schema = f"""
-        {summary_schema}, is_wildcard boolean, ct_log string, not_before timestamp_ntz,
-        not_after timestamp_ntz, tld string
+        issuer string, seen_at timestamp_ntz, cert_sha256 string, is_wildcard boolean,
+        ct_log string, not_before timestamp_ntz, not_after timestamp_ntz, tld string
     """
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.record(first_alerts(normalize_domains(typed_fields(batch)), self.watchlist), batch_id)
-
-    def condense(self, facts: DataFrame) -> DataFrame:
-        return first_per_key(facts, ALERT_KEY, sighting_order())
-
-    def deciding(self, stored: DataFrame, new: DataFrame, scratch: Scratch) -> DataFrame:
-        # The batch's certificates only have to beat the one in the queue. The others come into
-        # question again only if that one turns out to be older than was known.
-        leaders = among(super().read(), new.select(*PAIR_KEY).distinct(), PAIR_KEY)
-        times = new.selectExpr(*ALERT_KEY, "seen_at AS new_time")
-        checked = lookup(leaders, times, ALERT_KEY, "left")
-        contenders = scratch.keep(
-            checked.selectExpr(*ALERT_KEY, "new_time < seen_at AS unseated").union(
-                new.selectExpr(*ALERT_KEY, "false")
-            )
-        )
-        reopened = among(stored, contenders.where("unseated"), PAIR_KEY)
-        return among(stored, contenders, ALERT_KEY).union(reopened)
-
-    def summarise(self, facts: DataFrame) -> DataFrame:
-        return latest_alerts(self.condense(facts))
+    def __init__(self, warehouse: Warehouse, watchlist: Watchlist):
+        super().__init__(warehouse, watchlist)
+        self._log = Table(warehouse.spark, warehouse.folder("triage_sightings"), self.schema)
+
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        grouped = _hits(messages, self.watchlist).groupBy(*ALERT_KEY, *_RATING)
+        return grouped.agg(earliest_sighting().alias("first")).select("*", "first.*")
+
+    def store(self, changed: DataFrame, batch_id: int) -> None:
+        with Scratch(changed.sparkSession) as scratch:
+            changed = self._log.written_by(self._log.append_batch(scratch.keep(changed), batch_id))
+            leaders = scratch.keep(self.table.rows_for(changed))
+            times = changed.selectExpr(*ALERT_KEY, "seen_at AS new_time")
+            unseated = lookup(leaders, times, ALERT_KEY).where("new_time < seen_at")
+            contenders = leaders.union(changed)
+            if not unseated.isEmpty():
+                contenders = contenders.union(among(self._log.read(), unseated, PAIR_KEY))
+            self.table.upsert(latest_alerts(first_per_key(contenders, ALERT_KEY, sighting_order())))
 
     def read(self) -> DataFrame:
         return super().read().select(*QUEUE_COLUMNS)
 
 
-class IndicatorHistory(KeyedSummary):
+class IndicatorHistory(RunningSummary):
     """Each alerting pair's first and last sighting, and its reach in certificates and logs.
 
-    Facts are sums per pair and log. A certificate adds to them only when it is first seen, which
-    a second table remembers.
+    Every certificate and log of a pair is a key of its own in the state, and counts when it is new.
     """
 
     name = "indicator_history"
     keys = PAIR_KEY
-    fact_schema = """
-        domain string, brand_name string, ct_log string, hits bigint, certificates bigint,
-        first_seen_at timestamp_ntz, last_seen_at timestamp_ntz
-    """
-    summary_schema = """
+    schema = """
         domain string, brand_name string, hits bigint, certificates bigint, logs bigint,
         first_seen_at timestamp_ntz, last_seen_at timestamp_ntz
     """
-    _TOTALS = (
-        "sum(hits) AS hits",
-        "zeroifnull(sum(certificates)) AS certificates",
-        "min(first_seen_at) AS first_seen_at",
-        "max(last_seen_at) AS last_seen_at",
-    )
-
-    def __init__(self, warehouse: Warehouse, watchlist: Watchlist):
-        super().__init__(warehouse, watchlist)
-        folder = warehouse.folder(f"{self.name}/certificates")
-        schema = "cert_sha256 string, domain string, brand_name string"
-        self._certificates = Table(warehouse.spark, folder, schema)
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(batch.sparkSession) as scratch:
-            hits = scratch.keep(summarised_hits(batch, self.watchlist, "cert_sha256", "ct_log"))
-            known = hits.where("cert_sha256 IS NOT NULL").select(*ALERT_KEY)
-            fresh = not_yet_in(known, self._certificates.read(), ALERT_KEY).distinct()
-            commit = self._certificates.append_batch(fresh, batch_id)
-            added = self._certificates.written_by(commit).withColumn("certificates", F.lit(1))
-            self.record(self.condense(hits.unionByName(added, allowMissingColumns=True)), batch_id)
 
-    def condense(self, facts: DataFrame) -> DataFrame:
-        return facts.groupBy(*PAIR_KEY, "ct_log").agg(*map(F.expr, self._TOTALS))
-
-    def summarise(self, facts: DataFrame) -> DataFrame:
-        logs = F.count_distinct("ct_log").alias("logs")
-        return facts.groupBy(*PAIR_KEY).agg(*map(F.expr, self._TOTALS), logs)
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        hits = _hits(messages, self.watchlist)
+        members = "stack(2, 'certificates', cert_sha256, 'logs', ct_log) AS (kind, member)"
+        reach = hits.selectExpr(*PAIR_KEY, members).where("member IS NOT NULL").dropDuplicates()
+        events = hits.selectExpr(*PAIR_KEY, "'hits' AS kind", "seen_at").union(
+            reach.selectExpr(*PAIR_KEY, "kind", "NULL")
+        )
+        counts = [
+            F.count_if(F.col("kind") == kind).alias(kind)
+            for kind in ("hits", "certificates", "logs")
+        ]
+        return events.groupBy(*PAIR_KEY).agg(
+            *counts, F.min("seen_at").alias("first_seen_at"), F.max("seen_at").alias("last_seen_at")
+        )
 
 
-class AlertVerdicts(KeyedSummary):
+class AlertVerdicts(RunningSummary):
     """Each alerting domain with the first verdict that followed it within two days.
 
-    Both kinds of event are kept as facts, so it does not matter which stream runs ahead.
+    A domain's state is its first alert and the verdicts that analysts gave it, so it does not
+    matter which stream runs ahead.
     """
 
     name = "alert_verdicts"
     keys = ("domain",)
-    # A fact without a verdict is an alert.
-    fact_schema = "domain string, happened_at timestamp_ntz, verdict_id bigint, verdict string"
-    summary_schema = """
+    schema = """
         domain string, alerted_at timestamp_ntz, verdict_id bigint, verdict string,
         wait_seconds bigint
     """
@@ -196,36 +160,26 @@ class AlertVerdicts(KeyedSummary):
         """The two streams as the one to ``start`` with, so that they share a checkpoint."""
         return messages.unionByName(decisive_verdicts(verdicts), allowMissingColumns=True)
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        decided = batch.where("verdict IS NOT NULL").selectExpr(
-            "domain", "decided_at AS happened_at", "verdict_id", "verdict"
-        )
-        alerted = summarised_hits(batch, self.watchlist).selectExpr(
-            "domain", "first_received_at AS happened_at"
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        decision = F.struct("decided_at", "verdict_id", "verdict").alias("decision")
+        decided = messages.where("verdict IS NOT NULL").select("domain", decision)
+        alerted = _hits(messages, self.watchlist).select("domain", "received_at")
+        return alerted.unionByName(decided, allowMissingColumns=True).groupBy("domain").agg(
+            F.min("received_at").alias("alerted_at"), F.collect_set("decision").alias("decisions")
         )
-        self.record(decided.unionByName(alerted, allowMissingColumns=True), batch_id)
-
-    def condense(self, facts: DataFrame) -> DataFrame:
-        earliest = F.min("happened_at").alias("happened_at")
-        return facts.groupBy("domain", "verdict_id", "verdict").agg(earliest)
-
-    def summarise(self, facts: DataFrame) -> DataFrame:
-        alerts = facts.where("verdict IS NULL")
-        alerted = alerts.groupBy("domain").agg(F.min("happened_at").alias("alerted_at"))
-        wait = seconds_between(F.col("alerted_at"), F.col("happened_at"))
-        answer = F.when(
-            F.col("verdict").isNotNull() & wait.between(0, ANSWER_WITHIN),
-            F.struct("happened_at", "verdict_id", "verdict", F.floor(wait).alias("wait_seconds")),
-        )
-        timeline = lookup(facts, alerted, ["domain"]).groupBy("domain", "alerted_at")
-        return timeline.agg(F.min(answer).alias("answer")).select("*", "answer.*")
 
+    def store(self, changed: DataFrame, batch_id: int) -> None:
+        def wait(decision: Column) -> Column:
+            return seconds_between(F.col("alerted_at"), decision["decided_at"])
 
-class NewIndicators:
-    """Notifications for partners: each serious pair once, when it is first raised.
+        timely = F.filter("decisions", lambda decision: wait(decision).between(0, ANSWER_WITHIN))
+        answered = changed.where("alerted_at IS NOT NULL").withColumn("answer", F.array_min(timely))
+        seconds = F.floor(wait(F.col("answer"))).cast("long").alias("wait_seconds")
+        self.table.upsert(answered.select("domain", "alerted_at", "answer.*", seconds))
 
-    The table of notifications is also the memory of what has been sent.
-    """
+
+class NewIndicators:
+    """Notifications for partners: each serious pair once, when it is first raised."""
 
     SCHEMA = """
         domain string, brand_name string, attack_type string, threat_score int, severity string,
@@ -236,26 +190,36 @@ class NewIndicators:
         self._watchlist = watchlist
         self.table = Table(warehouse.spark, warehouse.folder("notifications"), self.SCHEMA)
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(batch.sparkSession) as scratch:
-            raised = scratch.keep(summarised_hits(batch, self._watchlist).where(is_serious()))
-            self.table.append_batch(not_yet_in(raised, self.read(), PAIR_KEY), batch_id)
-
     def start(self, messages: DataFrame, every: str | None = UPDATE_INTERVAL) -> StreamingQuery:
-        return for_each_batch(messages, self.update, self.table.checkpoint, every)
+        # On a stream this time is that of the batch, also when the batch is replayed. A pair is
+        # new exactly if the batch that changes it is the only one that has raised it.
+        raised = _hits(messages, self._watchlist).withColumn("batch", F.current_timestamp())
+        pairs = raised.where(is_serious()).groupBy(*PAIR_KEY, *_RATING).agg(
+            F.min("received_at").alias("first_received_at"),
+            (F.min("batch") == F.max("batch")).alias("is_new"),
+        )
+        return for_each_batch(pairs, self._notify, self.table.checkpoint, every, "update")
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _notify(self, changed: DataFrame, batch_id: int) -> None:
+        # The state advances only if the batch is computed, even when the table holds it already.
+        with Scratch(changed.sparkSession) as scratch:
+            self.table.append_batch(scratch.keep(changed.where("is_new")), batch_id)
+
 
 def summarised_hits(messages: DataFrame, watchlist: Watchlist, *grain) -> DataFrame:
     """Count and time the alerting sightings per pair and ``grain``; each group is scored once."""
-    sightings = normalize_domains(typed_fields(messages), carry=["received_at"])
+    sightings = normalize_domains(typed_fields(messages))
     groups = candidate_pairs(sightings, watchlist).groupBy(*PAIR_COLUMNS, *grain)
     counted = groups.agg(
         F.count("*").alias("hits"),
         F.min("seen_at").alias("first_seen_at"),
         F.max("seen_at").alias("last_seen_at"),
-        F.min("received_at").alias("first_received_at"),
     )
     return score(counted, watchlist.rules)
+
+
+def _hits(messages: DataFrame, watchlist: Watchlist) -> DataFrame:
+    return alerts(normalize_domains(typed_fields(messages), carry=["received_at"]), watchlist)

@@ -1,14 +1,14 @@
 """Time-based monitors over a stream of flat messages: alert rates, attack waves and log health.
 
-Logs deliver some entries months late, and those must still count, so there is no watermark.
+Logs deliver some entries months late, and those must still count, so there is no watermark. The
+state is a few numbers per time window and brand or log: it grows with the calendar, not with traffic.
 """
 
 from __future__ import annotations
 
 import logging
-from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,9 +18,9 @@ from mimicwatch.operators.messages import typed_fields
 from mimicwatch.operators.prefilter import with_suspect_hits
 from mimicwatch.operators.scoring import alerts
 from mimicwatch.operators.watchlist import Watchlist
-from mimicwatch.sources.store import KeyedTable, Table
+from mimicwatch.sources.store import Table
 from mimicwatch.sources.warehouse import Warehouse
-from mimicwatch.streaming.indicators import UPDATE_INTERVAL, summarised_hits
+from mimicwatch.streaming.indicators import UPDATE_INTERVAL, RunningSummary, summarised_hits
 from mimicwatch.streaming.triggers import for_each_batch
 
 LATE_AFTER = HOUR
@@ -29,39 +29,7 @@ QUIET_GAP = 30 * MINUTE
 logger = logging.getLogger(__name__)
 
 
-class WindowedMonitor(ABC):
-    """A streaming aggregation whose changed rows are upserted into a table.
-
-    Its state is a few numbers per time window and brand or log. It grows with the calendar, not
-    with traffic. Rows are totals rather than increments, so storing one twice is harmless.
-    """
-
-    name: str
-    keys: tuple[str, ...]
-    schema: str
-
-    def __init__(self, warehouse: Warehouse, watchlist: Watchlist):
-        self.watchlist = watchlist
-        self._table = KeyedTable(
-            warehouse.spark, warehouse.folder(self.name), self.schema, self.keys
-        )
-
-    @abstractmethod
-    def aggregate(self, messages: DataFrame) -> DataFrame:
-        """The monitor's rows, for a stream or a table of messages."""
-
-    def store(self, changed: DataFrame, batch_id: int) -> None:
-        self._table.upsert(changed)
-
-    def start(self, messages: DataFrame, every: str | None = UPDATE_INTERVAL) -> StreamingQuery:
-        totals = self.aggregate(messages)
-        return for_each_batch(totals, self.store, self._table.checkpoint, every, "update")
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-
-class AlertRates(WindowedMonitor):
+class AlertRates(RunningSummary):
     """Alerting sightings per brand, in one-hour windows that start every quarter hour."""
 
     name = "alert_rates"
@@ -71,6 +39,9 @@ class AlertRates(WindowedMonitor):
         max_score int
     """
 
+    def bucket(self) -> Column:
+        return _week_of("window_start")
+
     def aggregate(self, messages: DataFrame) -> DataFrame:
         hits = alerts(normalize_domains(typed_fields(messages)), self.watchlist)
         rates = hits.groupBy(F.window("seen_at", "1 hour", "15 minutes"), "brand_name").agg(
@@ -81,7 +52,7 @@ class AlertRates(WindowedMonitor):
         return rates.withColumn("window_start", F.col("window.start")).drop("window")
 
 
-class LogHeartbeat(WindowedMonitor):
+class LogHeartbeat(RunningSummary):
     """Per log and hour of arrival: messages, and how many are kept, undated or late."""
 
     name = "log_heartbeat"
@@ -91,6 +62,9 @@ class LogHeartbeat(WindowedMonitor):
         late bigint
     """
 
+    def bucket(self) -> Column:
+        return _week_of("hour_start")
+
     def aggregate(self, messages: DataFrame) -> DataFrame:
         seen, arrived = F.col("seen_at"), F.col("received_at")
         hours = typed_fields(with_suspect_hits(messages, self.watchlist)).groupBy(
@@ -105,7 +79,8 @@ class LogHeartbeat(WindowedMonitor):
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
         super().store(changed, batch_id)
-        logger.info("totals after batch %d: %s", batch_id, self.totals())
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("totals after batch %d: %s", batch_id, self.totals())
 
     def totals(self) -> dict[str, int]:
         """The running totals over all logs and hours."""
@@ -136,7 +111,7 @@ class AlertWaves:
     def __init__(self, warehouse: Warehouse, watchlist: Watchlist):
         self._watchlist = watchlist
         folder = warehouse.folder("alert_slots")
-        self._slots = Table(warehouse.spark, folder, self.SCHEMA, condense=self._condense)
+        self._slots = Table(warehouse.spark, folder, self.SCHEMA)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         slot = period_number(F.col("seen_at"), QUIET_GAP).alias("slot")
@@ -162,5 +137,6 @@ class AlertWaves:
             *map(F.expr, self._TOTALS), F.count_distinct("domain").alias("domains")
         ).select("brand_name", "first_seen_at", "last_seen_at", "hits", "domains", "max_score")
 
-    def _condense(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("brand_name", "slot", "domain").agg(*map(F.expr, self._TOTALS))
+
+def _week_of(time: str) -> Column:
+    return F.unix_date(F.trunc(F.to_date(time), "week"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -23,3 +23,11 @@ def for_each_batch(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).foreachBatch(handle).start()
+
+
+def periodically(
+    spark: SparkSession, action: Callable[[], object], checkpoint: str, every: str
+) -> StreamingQuery:
+    """Start calling ``action`` at once and then at every interval, whether or not data arrives."""
+    clock = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return for_each_batch(clock, lambda ticks, number: action(), checkpoint, every)

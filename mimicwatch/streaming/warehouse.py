@@ -1,4 +1,4 @@
-"""The continuous load: landing files to raw messages, to domains, to alerts.
+"""The continuous load: landing files to raw messages, to domains, to alerts, to the export.
 
 Each stage reads the table before it and keeps its own position, so it can be stopped, restarted
 or fall behind without affecting the others.
@@ -15,11 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mimicwatch.functions.times import MINUTE
 from mimicwatch.jobs.alerts import refresh_alerts
-from mimicwatch.jobs.domains import batched_domain_rows, refresh_domains
+from mimicwatch.jobs.domains import add_batches, batched_domain_rows, refresh_domains
+from mimicwatch.jobs.export import DEFAULT_LABEL, check_label, refresh_feed
 from mimicwatch.jobs.raw import landed_rows
 from mimicwatch.operators.watchlist import Watchlist
 from mimicwatch.sources.warehouse import Warehouse
-from mimicwatch.streaming.triggers import for_each_batch
+from mimicwatch.streaming.triggers import for_each_batch, periodically
 
 LOAD_INTERVAL = "1 minute"
 REFRESH_INTERVAL = "5 minutes"
@@ -36,75 +37,70 @@ def start_raw_load(
     return for_each_batch(lines, handle, warehouse.raw.checkpoint, every)
 
 
-def start_domain_refresh(warehouse: Warehouse, every: str | None = LOAD_INTERVAL) -> StreamingQuery:
-    """Extend the domain table whenever the raw table has new rows."""
-    return for_each_batch(
-        warehouse.raw.commit_stream(),
-        lambda commits, number: refresh_domains(warehouse),
-        warehouse.domains.checkpoint,
-        every,
-    )
-
-
 def start_domain_load(
     warehouse: Warehouse,
-    certificates: DataFrame,
+    stream: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
     arrival: str = "landed_at",
     period: int = MINUTE,
     every: str | None = LOAD_INTERVAL,
 ) -> StreamingQuery:
-    """Feed the domain table straight from a stream of certificates, instead of the raw table.
+    """Feed the domain table straight from a stream, instead of the raw table.
 
-    Names are deduplicated within each ``period`` of seconds of the time column ``arrival``.
+    ``prepare`` turns its rows into certificates with typed fields. Names are deduplicated within
+    each ``period`` of seconds of the time column ``arrival``.
     """
     table = warehouse.domains
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.append_batch(batched_domain_rows(batch, arrival, period), batch_id)
-
-    return for_each_batch(certificates, handle, table.checkpoint, every)
+        if not table.holds_batch(batch_id):
+            rows = batched_domain_rows(prepare(batch), arrival, period)
+            add_batches(table, rows, batch.select(arrival), period, batch_id=batch_id)
 
-
-def start_alert_refresh(
-    warehouse: Warehouse,
-    current_watchlist: Callable[[], Watchlist],
-    every: str | None = REFRESH_INTERVAL,
-) -> StreamingQuery:
-    """Refresh the alerts, under the watchlist of the moment, whenever domains have changed."""
-    return for_each_batch(
-        warehouse.domains.commit_stream(),
-        lambda commits, number: refresh_alerts(warehouse, current_watchlist()),
-        warehouse.alerts.checkpoint,
-        every,
-    )
+    return for_each_batch(stream, handle, table.checkpoint, every)
 
 
 class Service:
-    """The three stages behind one entry point. ``lines`` is a stream of landing lines."""
+    """All stages behind one entry point. ``lines`` is a stream of landing lines.
+
+    ``current_watchlist`` is asked at every refresh, so a change takes effect without new files.
+    The partner export follows the alerts in the same refresh, unless ``tlp`` is ``None``.
+    """
 
     def __init__(
-        self, warehouse: Warehouse, lines: DataFrame, current_watchlist: Callable[[], Watchlist]
+        self,
+        warehouse: Warehouse,
+        lines: DataFrame,
+        current_watchlist: Callable[[], Watchlist],
+        tlp: str | None = DEFAULT_LABEL,
     ):
-        self._stages = (
-            partial(start_raw_load, warehouse, lines),
-            partial(start_domain_refresh, warehouse),
-            partial(start_alert_refresh, warehouse, current_watchlist),
-        )
+        if tlp is not None:
+            check_label(tlp)
+        self._warehouse = warehouse
+        self._lines = lines
+        self._current_watchlist = current_watchlist
+        self._tlp = tlp
 
     def catch_up(self) -> None:
         """Have each stage in turn work off its backlog."""
-        for start in self._stages:
-            start(every=None).awaitTermination()
+        start_raw_load(self._warehouse, self._lines, every=None).awaitTermination()
+        refresh_domains(self._warehouse)
+        self._refresh_alerts()
 
     @contextmanager
     def running(
         self, load_every: str = LOAD_INTERVAL, refresh_every: str = REFRESH_INTERVAL
     ) -> Iterator[list[StreamingQuery]]:
         """Run all stages side by side, and stop them all when the block ends."""
-        queries = []
+        warehouse, queries = self._warehouse, []
+        refreshes = (
+            (partial(refresh_domains, warehouse), warehouse.domains, load_every),
+            (self._refresh_alerts, warehouse.alerts, refresh_every),
+        )
         try:
-            for start, every in zip(self._stages, (load_every, load_every, refresh_every)):
-                queries.append(start(every=every))
+            queries.append(start_raw_load(warehouse, self._lines, load_every))
+            for refresh, table, every in refreshes:
+                queries.append(periodically(warehouse.spark, refresh, table.checkpoint, every))
             yield queries
         finally:
             for query in queries:
@@ -115,3 +111,8 @@ class Service:
         with self.running() as queries:
             while not any(query.awaitTermination(timeout=1) for query in queries):
                 continue
+
+    def _refresh_alerts(self) -> None:
+        refresh_alerts(self._warehouse, self._current_watchlist())
+        if self._tlp is not None:
+            refresh_feed(self._warehouse.alerts, self._warehouse.partner_export, self._tlp)

@@ -49,6 +49,8 @@ def spark(pytestconfig):
 
 @pytest.fixture(scope="session")
 def captured():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

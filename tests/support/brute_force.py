@@ -7,6 +7,7 @@ import math
 import re
 import time
 from collections import defaultdict
+from contextlib import suppress
 
 _ATTRIBUTE_NAMES = {
     "550403": "CN", "550406": "C", "55040a": "O", "55040b": "OU", "0992268993f22c640119": "DC"
@@ -91,6 +92,34 @@ def read_entry(row: dict) -> dict:
     return result
 
 
+def subtrees(entries: list[dict]) -> list[dict]:
+    """The largest whole subtrees, each hashed by recursion from its root."""
+    leaves = {}
+    for row in entries:
+        with suppress(ValueError, TypeError):
+            leaves[row["log_url"], row["entry_index"]] = _base64(row["leaf_input"])
+
+    def root(url, start, size):
+        if size == 1:
+            return hashlib.sha256(b"\0" + leaves[url, start]).digest()
+        halves = (root(url, start + offset, size // 2) for offset in (0, size // 2))
+        return hashlib.sha256(b"".join([b"\1", *halves])).digest()
+
+    def is_whole(url, start, size):
+        return start % size == 0 and all((url, start + n) in leaves for n in range(size))
+
+    found, done = [], ("", 0)
+    for url, start in sorted(leaves):
+        if (url, start) >= done:
+            size = 1
+            while is_whole(url, start, 2 * size):
+                size *= 2
+            block = {"log_url": url, "start_index": start, "entries": size}
+            found.append({**block, "tree_hash": root(url, start, size).hex()})
+            done = url, start + size
+    return found
+
+
 def _base64(text: str) -> bytes:
     return base64.b64decode(re.sub("[^A-Za-z0-9+/=]", "", text), validate=True)
 

@@ -4,7 +4,9 @@ import json
 import logging
 import time
 from dataclasses import dataclass, field
+from http.client import HTTPException
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
@@ -13,10 +15,11 @@ from mimicwatch import Polling
 from mimicwatch.jobs.collector import Archiver, Collector
 from mimicwatch.sources.archive import read_archive
 from mimicwatch.sources.files import Location
+from mimicwatch.sources.inputs import SCHEMAS
 from mimicwatch.sources.landing import read_messages
-from mimicwatch.sources.live import LOG_LIST_URL, LiveLogs, http_get
+from mimicwatch.sources.live import LOG_LIST_URL, Connections, LiveLogs
 from mimicwatch.sources.replay import Replay, play
-from mimicwatch.sources.store import KeyedTable
+from mimicwatch.sources.store import Table
 from mimicwatch.streaming import collector as following
 from tests.support import certificates as der
 from tests.support.failures import stop_at
@@ -106,7 +109,23 @@ def test_following_live_logs_runs_cycle_after_cycle(warehouse, watchlist):
 
 def test_only_web_addresses_are_fetched():
     with pytest.raises(ValueError, match="not a web address"):
-        http_get("file:///etc/hostname", 1)
+        Connections()("file:///etc/hostname", 1)
+
+
+def test_a_host_is_asked_over_one_connection_which_a_failure_resets():
+    get = Connections()
+    with patch("mimicwatch.sources.live.HTTPSConnection") as connect:
+        connection = connect.return_value
+        response = connection.getresponse.return_value
+        response.status, response.read.side_effect = 200, [b"1", b"2", TimeoutError, b""]
+        assert [get(f"https://log.test/entries?start={n}", 1) for n in (1, 2)] == [b"1", b"2"]
+        assert connection.request.call_args.args == ("GET", "/entries?start=2")
+        with pytest.raises(TimeoutError):
+            get("https://log.test/", 1)
+        response.status = 503
+        with pytest.raises(HTTPException, match="503"):
+            get("https://log.test/", 1)
+    assert (connect.call_count, connection.close.call_count) == (1, 1)
 
 
 def test_stops_before_and_after_saving_cursors_lose_and_repeat_nothing(spark, warehouse, watchlist):
@@ -117,7 +136,7 @@ def test_stops_before_and_after_saving_cursors_lose_and_repeat_nothing(spark, wa
             sized(spark, a=4), lambda ranges: read_archive(ranges, archive)
         )
 
-    with stop_at(KeyedTable, "upsert"):
+    with stop_at(Table, "replace"):
         run()
     assert (cursors(warehouse), landed(warehouse)) == ({}, [])
 
@@ -141,3 +160,5 @@ def test_answers_ahead_of_a_gap_wait_and_no_cycle_exceeds_its_size(spark, wareho
         play(lambda: following.follow_answers(archiver, logs, answers.stream(), None, 2), answers)
     assert sorted(row.entry_index for row in warehouse.read_entries().collect()) == list(range(8))
     assert [record.args[2] for record in caplog.records if "cycle" in record.msg] == [1, 2, 2, 2, 1]
+    held = Table(spark, warehouse.folder("held_entries"), SCHEMAS["log_entries"]).read()
+    assert [row.entry_index for row in held.collect()] == [8]

@@ -9,11 +9,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from mimicwatch.analytics.tree_hashes import log_tree_hashes
 from mimicwatch.operators.decode import ENTRY_KEY
 from mimicwatch.operators.messages import MESSAGE_COLUMNS
 from mimicwatch.plans.registry import JOBS
+from mimicwatch.sources.inputs import Inputs
 from tests.support import brute_force
-from tests.support.tables import START, assert_same_rows, pick, rows_of, write_tables
+from tests.support.tables import EPOCH, START, assert_same_rows, pick, rows_of, write_tables
 
 
 @pytest.fixture
@@ -127,6 +129,39 @@ def test_precertificate_pairs(run, entries):
     assert_same_rows(run("precertificate_pairs"), expected)
 
 
+def test_revocation_requests(run, data, entries, tmp_path):
+    named = surviving(entries, 4)
+    expiries = sorted(row["not_after"] for row in named) or [0]
+    cutoff = expiries[len(expiries) // 4]
+    current = [row for row in named if row["not_after"] >= cutoff]
+    decoded = write_tables(tmp_path, cert_messages=current, brands=data.rows("brands"))
+    serious = grouped([r for r in decoded.rows("score_pairs") if r["threat_score"] >= 70], "domain")
+    expected = []
+    for (issuer, serial), rows in grouped(current, "issuer", "serial").items():
+        domains = {name.lower().lstrip("*.") for row in rows for name in row["all_domains"]}
+        if pairs := [pair for domain in domains for pair in serious[domain,]]:
+            names = sorted({pair["domain"] for pair in pairs})
+            proof = min((row["seen"], row["log_url"], row["entry_index"]) for row in rows)
+            request = {
+                "issuer": issuer,
+                "serial": serial,
+                "serious_domains": names,
+                "fingerprints": sorted({row["sha256"] for row in rows}),
+                "max_score": max(pair["threat_score"] for pair in pairs),
+                "other_domains": len(domains) - len(names),
+            }
+            expected.append({**request, **dict(zip(ENTRY_KEY, proof[1:]))})
+    assert expected or not entries
+    assert_same_rows(run("revocation_requests", None, EPOCH + timedelta(seconds=cutoff)), expected)
+
+
+def test_log_tree_hashes(spark, run, data):
+    expected = brute_force.subtrees(data.rows("log_entries"))
+    assert_same_rows(run("log_tree_hashes"), expected)
+    archive = Inputs(spark, data.path).table("log_entries")
+    assert_same_rows(log_tree_hashes(archive, levels_per_pass=3), expected)
+
+
 def test_write_message_batches_round_trip(run, data):
     written = run("write_message_batches")
     expected = [
@@ -319,7 +354,7 @@ def test_phishing_classifier_beats_the_rules_on_later_labels(run, data, tmp_path
     )
     assert model > rules + 0.05
     reported = json.loads(next(tmp_path.rglob("evaluation.json")).read_text())
-    assert reported == pytest.approx({"model_auc": model, "rules_auc": rules}, abs=1e-3)
+    assert reported == pytest.approx({"model_auc": model, "rules_auc": rules}, abs=1e-9)
 
 
 def test_naming_kit_clusters(run, data):

@@ -14,5 +14,6 @@ def columns(table):
 @pytest.mark.parametrize("name", list(filter(has_statement, JOBS)))
 def test_job_matches_its_statement(spark, data, name):
     actual, expected = JOBS[name](spark, data.path).toArrow(), data.query(statement(name))
+    assert len(expected) or not data.rows("cert_messages"), "nothing to compare"
     assert columns(actual) == columns(expected)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

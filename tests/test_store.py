@@ -5,7 +5,6 @@ from types import SimpleNamespace
 
 import pytest
 
-from mimicwatch.sources import store
 from mimicwatch.sources.files import Location
 from mimicwatch.sources.scratch import MAX_PINNED_ROWS, Scratch, pin
 from mimicwatch.sources.store import KeyedTable, Table
@@ -34,7 +33,7 @@ def test_a_replayed_batch_is_stored_once(spark, tmp_path, rows):
         table.append_batch(rows(("a", batch_id)), batch_id)
         assert table.head().version == batch_id
     assert values(table.read()) == [0, 1, 2, 3, 4]
-    assert values(table.appended(2, table.head())) == [3, 4]
+    assert values(table.read(after=2)) == [3, 4]
     with pytest.raises(ValueError, match="holds batch 4"):
         table.append_batch(rows(("a", 0)), 0)
 
@@ -52,7 +51,7 @@ def test_a_write_stopped_before_its_commit_is_never_seen(spark, tmp_path, rows):
 def test_a_stopped_first_write_does_not_count_as_a_start(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), SCHEMA)
     for value in (1, 2):
-        with stop_at(Table, "_publish", when=lambda table, commit: commit.live):
+        with stop_at(Table, "_publish", when=lambda table, commit: commit.versions()):
             table.initialise(rows(("a", value)))
     for value in (3, 4):
         table.initialise(rows(("a", value)))
@@ -62,35 +61,24 @@ def test_a_stopped_first_write_does_not_count_as_a_start(spark, tmp_path, rows):
 def test_replacing_partitions_leaves_the_others_and_older_reads(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), SCHEMA, partition_by="key")
     first = table.append(rows(("a", 1), ("b", 2), ("c", 3), (None, 4)))
-    second = table.replace_partitions(rows(("a", 5)), ["a", "b", None])
+    second = table.append(rows(("a", 5)), replacing=["a", "b", None])
     table.append(rows(("b", 6)))
     assert values(table.read()) == [3, 5, 6]
     assert values(table.read(first)) == [1, 2, 3, 4]
-    assert table.head().only_appended_since(second.version)
-    assert not table.head().only_appended_since(first.version)
+    assert table.head().partitions_replaced_since(second.version) == []
+    assert table.head().partitions_replaced_since(first.version) == ["a", "b", "None"]
 
 
-def test_merging_appends_changes_neither_the_rows_nor_what_counts_as_new(
-    spark, tmp_path, rows, monkeypatch
-):
-    monkeypatch.setattr(store, "APPENDS_PER_MERGE", 2)
-    table = Table(spark, str(tmp_path), SCHEMA, partition_by="key")
-    commits = [table.append(rows(("a", value))) for value in range(6)]
-    assert len(table.head().live) == 4
-    assert values(table.read()) == [0, 1, 2, 3, 4, 5]
-    assert values(table.appended(commits[1].version, table.head())) == [2, 3, 4, 5]
-    assert table.head().only_appended_since(commits[1].version)
-
-
-def test_upserts_keep_the_newest_row_across_compaction(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(store, "APPENDS_PER_CONDENSE", 2)
+def test_an_upsert_keeps_the_newest_row_and_rewrites_only_its_bucket(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    table.upsert(rows(("kept", 100), (None, -1)), origin="first")
-    for value in range(4):
-        table.upsert(rows((None, value)))
-    assert values(table.read()) == [3, 100]
+    table.upsert(rows(*[(str(n), n) for n in range(100, 260)], (None, -1)), origin="first")
+    for value in range(2):
+        commit = table.upsert(rows((None, value)))
+    assert values(table.read()) == [1, *range(100, 260)]
+    assert spark.read.parquet(f"{tmp_path}/version={commit.version}").count() < 25
     assert table.head().notes == {"origin": "first"}
-    assert table.superseded_folders() and all(Path(f).exists() for f in table.superseded_folders())
+    assert table.superseded_folders() == [f"{tmp_path}/version=1"]
+    assert Path(tmp_path, "version=1").exists()
 
 
 def test_a_half_done_folder_move_is_finished(spark, tmp_path):

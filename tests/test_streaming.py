@@ -4,12 +4,16 @@ import gzip
 import json
 import random
 import time
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from mimicwatch import Watchlist
-from mimicwatch.sources import landing, store
+from mimicwatch.jobs.export import MANIFEST
+from mimicwatch.plans.registry import JOBS
+from mimicwatch.sources import landing
 from mimicwatch.sources.files import Location
 from mimicwatch.sources.replay import LandingReplay, Replay, play
 from mimicwatch.streaming import indicators, monitors
@@ -64,11 +68,12 @@ def alerted(warehouse):
     return sorted(row.domain for row in warehouse.alerts.read().collect())
 
 
+def exported(warehouse):
+    return sorted(pq.read_table(warehouse.partner_export)["domain"].to_pylist())
+
+
 @pytest.mark.parametrize("name", SUMMARIES)
-def test_late_rows_replay_and_compaction_leave_the_batch_result(
-    spark, warehouse, watchlist, tmp_path, monkeypatch, name
-):
-    monkeypatch.setattr(store, "APPENDS_PER_CONDENSE", 1)
+def test_late_rows_and_replay_leave_the_batch_result(spark, warehouse, watchlist, tmp_path, name):
     replay = Replay([frame(spark, "cert_messages", rows).coalesce(1) for rows in DELIVERIES])
 
     def catch_up():
@@ -93,8 +98,8 @@ def test_the_order_of_messages_does_not_matter(spark, warehouse, tmp_path, name)
     # Few certificates, so that each is sighted again, earlier and later, in other batches.
     messages = [{**row, "sha256": [None, "a", "b"][n % 3]} for n, row in enumerate(messages)]
     job = SUMMARIES[name](warehouse, Watchlist(frame(spark, "brands", tables["brands"])))
-    for number in range(5):
-        job.update(frame(spark, "cert_messages", messages[number::5]), number)
+    replay = Replay([frame(spark, "cert_messages", messages[n::5]).coalesce(1) for n in range(5)])
+    play(lambda: job.start(replay.stream(), every=None), replay)
     everything = write_tables(tmp_path, cert_messages=messages, brands=tables["brands"])
     assert_same_rows(job.read(), everything.rows(name))
 
@@ -127,36 +132,121 @@ def test_the_service_resumes_between_stages_and_idles_without_new_files(
     land(warehouse, "one.jsonl.gz", NAME, "plain.test")
     with stop_at(Location, "create_text", when=lambda file, text: "/domains/" in file.uri):
         catch_up()
+    catch_up()
     land(warehouse, "two.jsonl.gz", "paypall.test")
+    with stop_at(Location, "write_text", when=lambda file, text: "/partner_export/" in file.uri):
+        catch_up()
     catch_up()
 
     tables = (warehouse.raw, warehouse.domains, warehouse.alerts)
     heads = [table.head() for table in tables]
-    for table in tables:
-        forget_last_commit(Path(table.checkpoint))
+    written = {file: file.stat().st_mtime_ns for file in Path(warehouse.partner_export).iterdir()}
+    forget_last_commit(Path(warehouse.raw.checkpoint))
     catch_up()
     assert [table.head() for table in tables] == heads
+    assert all(file.stat().st_mtime_ns == when for file, when in written.items())
+    assert exported(warehouse) == [NAME, "paypall.test"]
     assert [table.read().count() for table in tables] == [3, 3, 2]
     assert sorted(path.name for path in Path(warehouse.landing).iterdir()) == [
         "one.jsonl.gz", "two.jsonl.gz"
     ]
 
 
-def test_the_service_runs_its_stages_side_by_side_until_stopped(spark, warehouse, watchlist):
-    land(warehouse, "one.jsonl.gz", NAME)
-    service = Service(warehouse, landing.stream_lines(spark, warehouse.landing), lambda: watchlist)
+def test_the_running_service_follows_the_watchlist_without_new_files(spark, warehouse, watchlist):
+    land(warehouse, "one.jsonl.gz", NAME, "zorvane-login.test")
+    watchlists, manifest = [watchlist], Path(warehouse.partner_export, MANIFEST)
+    lines = landing.stream_lines(spark, warehouse.landing)
     deadline = time.monotonic() + 180
+
+    def await_export_of(version):
+        while not (manifest.exists() and f'"alerts_version": {version}' in manifest.read_text()):
+            assert not any(query.awaitTermination(1) for query in queries)
+            assert time.monotonic() < deadline
+
+    service = Service(warehouse, lines, lambda: watchlists[-1])
+    service.catch_up()
     with service.running(load_every="1 second", refresh_every="1 second") as queries:
-        while warehouse.alerts.head().version < 0:
-            assert not any(
-                query.awaitTermination(1) for query in queries
-            ) and time.monotonic() < deadline
-    assert alerted(warehouse) == [NAME]
+        land(warehouse, ".two", "paypall.test")
+        Path(warehouse.landing, ".two").rename(Path(warehouse.landing, "two.jsonl.gz"))
+        await_export_of(1)
+        assert exported(warehouse) == [NAME, "paypall.test"]
+        watchlists.append(Watchlist(frame(spark, "brands", [("Zorvane", "zorvane", None, None)])))
+        await_export_of(2)
+    assert alerted(warehouse) == exported(warehouse) == ["zorvane-login.test"]
     assert not any(query.isActive for query in queries)
 
 
+def test_a_minute_that_is_split_between_triggers_keeps_its_earliest_row(spark, warehouse, watchlist):
+    def upload(number, landed_second, seen_second):
+        leaf = {"all_domains": [NAME], "sha256": "a"}
+        line = json.dumps({"data": {"leaf_cert": leaf, "seen": START_SECOND + seen_second}})
+        landed_at = START + timedelta(seconds=landed_second)
+        return frame(spark, "landing_lines", [(f"{number}.jsonl.gz", 1, line, landed_at)])
+
+    files = LandingReplay([upload(1, 0, 5).union(upload(2, 60, 9)), upload(3, 59, -1), upload(4, 1, 0)])
+    play(Service(warehouse, files.stream(), lambda: watchlist).catch_up, files)
+    expected = [START - timedelta(seconds=1), START + timedelta(seconds=9)]
+    assert sorted(row.seen_at for row in warehouse.domains.read().collect()) == expected
+    assert sorted(pq.read_table(warehouse.partner_export)["seen_at"].to_pylist()) == expected
+
+
+@pytest.mark.parametrize("name", list(SUMMARIES)[:3])
+def test_a_batch_with_one_key_reads_little_of_what_is_stored(spark, warehouse, watchlist, name):
+    many = message("a", *[f"paypal-login{number}.test" for number in range(200)])
+    batches = [many], [message("b", "paypal-login0.test", second=60)]
+    replay = Replay([frame(spark, "cert_messages", rows) for rows in batches])
+    job = SUMMARIES[name](warehouse, watchlist)
+    replay.deliver(0)
+    job.start(replay.stream(), every=None).awaitTermination()
+
+    # Made-up damage: the next batch fails if it reads any file but that of its key's bucket.
+    intact = 0
+    for file in Path(warehouse.root).rglob("*.parquet"):
+        domains = pq.ParquetFile(file).read()["domain"].to_pylist()
+        if "bucket=" in str(file) and "paypal-login0.test" in domains:
+            intact += len(domains)
+        else:
+            file.write_bytes(b"unreadable")
+    replay.deliver(1)
+    job.start(replay.stream(), every=None).awaitTermination()
+    assert intact < 30 and job.table.head().version == 1
+
+
+def test_files_with_names_that_spark_hides_are_loaded(spark, watchlist, tmp_path):
+    names = [".b.jsonl.gz", "_a.jsonl.gz", "c:1.jsonl.gz", "escaped~%41.jsonl.gz"]
+    line = '{"x":1e999,"data":{"leaf_cert":{"sha256":"%s","all_domains":["paypall.test"]}}}'
+    lines = [(name, 1, line % name, START) for name in names]
+    folder = write_tables(tmp_path, landing_lines=lines, brands=rows_of(watchlist.brands)).path
+    loaded = JOBS["load_raw"](spark, folder).collect()
+    assert sorted((row.file_name, row.v) for row in loaded) == [(n, line % n) for n in names]
+    assert sorted(row.file_name for row in JOBS["stream_load_raw"](spark, folder).collect()) == names
+    assert JOBS["stream_landing_to_feed"](spark, folder).count() == len(names)
+
+
+def test_a_file_that_is_passed_over_is_reported_and_not_purged(spark, warehouse, caplog):
+    files = LandingReplay([frame(spark, "landing_lines", [("a.jsonl.gz", 1, "{}", START)])])
+    hidden = Location(spark, f"{files.folder}/_b.jsonl.gz")
+    hidden.create_text("")
+    play(lambda: start_raw_load(warehouse, files.stream(), every=None), files)
+    assert hidden.exists() and "_b.jsonl.gz is not loaded" in caplog.text
+
+
+def test_the_heartbeat_takes_thousands_of_keywords(spark, tmp_path):
+    chance = random.Random(1)
+    keywords = ["".join(chance.choices("abcdefgh", k=chance.randint(5, 9))) for _ in range(2_000)]
+    labels = ["".join(chance.choices("abcdefghijklm", k=8)) for _ in range(300)]
+    data = write_tables(
+        tmp_path,
+        brands=[(f"Brand {n}", keywords[n], None, keywords[n::500]) for n in range(500)],
+        cert_messages=[message(label, f"{label}.test", log_name=label) for label in labels],
+    )
+    expected = data.rows("stream_log_heartbeat")
+    assert {row["kept"] for row in expected} == {0, 1}
+    assert_same_rows(JOBS["stream_log_heartbeat"](spark, data.path), expected)
+
+
 def test_replayed_files_are_purged_only_once_their_rows_are_stored(spark, warehouse):
-    files = LandingReplay(frame(spark, "landing_lines", [("a.jsonl.gz", 1, "{}", START)]), count=1)
+    files = LandingReplay([frame(spark, "landing_lines", [("a.jsonl.gz", 1, "{}", START)])])
 
     def load():
         play(lambda: start_raw_load(warehouse, files.stream(), every=None), files)

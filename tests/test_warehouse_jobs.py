@@ -16,10 +16,11 @@ from mimicwatch.jobs.watchlist import store_watchlist
 from mimicwatch.operators import governance, scoring
 from mimicwatch.operators.domains import search_domains
 from mimicwatch.operators.messages import typed_fields
+from mimicwatch.plans import sharing
 from mimicwatch.sources.files import Location
 from tests.support import certificates as der
 from tests.support.failures import stop_at
-from tests.support.tables import assert_same_rows, frame, message, rows_of, sightings
+from tests.support.tables import START, assert_same_rows, frame, message, rows_of, sightings
 
 DAY = 86_400
 
@@ -41,7 +42,7 @@ def domains_in(rows):
     return sorted(row.domain for row in rows.collect())
 
 
-def test_a_merge_rewrites_only_changed_dates_and_survives_a_stop(warehouse, load):
+def test_a_merge_rewrites_only_dates_that_lose_a_row_and_survives_a_stop(warehouse, load):
     table = warehouse.domains
     table.append(
         load(message("a", "moved.test", second=DAY), message("b", "still.test", second=2 * DAY))
@@ -61,7 +62,7 @@ def test_a_merge_rewrites_only_changed_dates_and_survives_a_stop(warehouse, load
 
     outcomes = {row.domain: row.outcome for row in merge_domains(table, later).collect()}
     assert outcomes == {"moved.test": "replaced", "dated.test": "replaced", "new.test": "inserted"}
-    assert set(table.head().oldest_by_partition) == {"2025-03-03", "2025-03-04", "None"}
+    assert set(table.head().oldest_by_partition) == {"2025-03-04", "None"}
     assert sorted(
         (row.domain, row.seen_date and row.seen_date.day) for row in table.read().collect()
     ) == [
@@ -76,6 +77,14 @@ def test_a_merge_rewrites_only_changed_dates_and_survives_a_stop(warehouse, load
     assert merge_domains(table, later).isEmpty() and table.head() == merged
 
 
+def test_a_merge_of_new_keys_only_appends(warehouse, watchlist, load):
+    warehouse.domains.append(load(message("a", "paypall.test")))
+    refresh_alerts(warehouse, watchlist)
+    merge_domains(warehouse.domains, load(message("a", "paypall.test", "paypal-login.test")))
+    assert domains_in(warehouse.domains.written_by(warehouse.domains.head())) == ["paypal-login.test"]
+    assert refresh_alerts(warehouse, watchlist) is Refresh.APPENDED
+
+
 def test_a_search_opens_no_file_of_another_date(spark, warehouse, load):
     warehouse.domains.append(
         load(message("a", "a%b.test", "axb.test"), message("b", "a%b.test", second=DAY))
@@ -98,12 +107,15 @@ def test_a_refresh_does_only_what_has_become_necessary(spark, warehouse, watchli
     assert refresh_alerts(warehouse, Watchlist(watchlist.brands)) is Refresh.NOTHING
     assert warehouse.alerts.head() == unchanged
 
-    warehouse.domains.append(load(message("b", "paypal-login.test")))
+    warehouse.domains.append(load(message("b", "paypal-login.test", second=DAY)))
     assert refresh_alerts(warehouse, watchlist) is Refresh.APPENDED
     assert first in rows_of(warehouse.alerts.read())
 
+    (other_date,) = rows_of(warehouse.alerts.read().where("cert_sha256 = 'b'"))
     merge_domains(warehouse.domains, load(message("a", "paypall.test")))
-    assert refresh_alerts(warehouse, watchlist) is Refresh.REBUILT
+    assert refresh_alerts(warehouse, watchlist) is Refresh.PATCHED
+    earlier, untouched = rows_of(warehouse.alerts.read().orderBy("cert_sha256"))
+    assert (earlier["seen_at"], untouched) == (START, other_date)
 
     revised = Watchlist(frame(spark, "brands", [("Zorvane", "zorvane", None, None)]))
     with stop_at(Location, "create_text"):
@@ -124,7 +136,7 @@ def test_rerunning_the_batch_service_repeats_no_row(spark, warehouse, watchlist)
         assert [
             table.read().count() for table in (warehouse.raw, warehouse.domains, warehouse.alerts)
         ] == [1, 2, 1]
-        assert domains_in(export.read_feed(spark, warehouse.partner_export)) == ["paypall.test"]
+        assert domains_in(spark.read.parquet(warehouse.partner_export)) == ["paypall.test"]
 
 
 def test_the_export_holds_no_internal_detail_and_replaces_only_itself(spark, alerts, tmp_path):
@@ -133,7 +145,8 @@ def test_the_export_holds_no_internal_detail_and_replaces_only_itself(spark, ale
     assert list(tmp_path.iterdir()) == []
 
     (tmp_path / "agreement.txt").touch()
-    export.publish_feed(alerts, str(tmp_path))
+    export.publish_feed(alerts.union(alerts).union(alerts), str(tmp_path), "CLEAR")
+    assert len(list(tmp_path.glob("*.parquet"))) >= 3
     export.publish_feed(alerts, str(tmp_path), "RED")
     assert export.read_feed(spark, str(tmp_path)).select("domain", "tlp").collect() == [
         ("paypall.test", "RED")
@@ -142,6 +155,7 @@ def test_the_export_holds_no_internal_detail_and_replaces_only_itself(spark, ale
         content = pq.ParquetFile(file).read()
         assert content.column_names == [*governance.FEED_COLUMNS, "tlp"]
         assert "MEDIUM" not in content["severity"].to_pylist()
+        assert "CLEAR" not in content["tlp"].to_pylist()
     assert (tmp_path / "agreement.txt").exists()
 
 
@@ -167,3 +181,12 @@ def test_accepted_and_quarantined_messages_add_up_to_the_input(spark, warehouse)
     tables = validate_messages(warehouse, frame(spark, "cert_messages", [good, bad, good]))
     assert_same_rows(tables.accepted, [good, good])
     assert_same_rows(tables.quarantine, [{**bad, "reasons": ["fingerprint", "names", "issuer"]}])
+
+
+def test_each_issuers_revocation_requests_lie_in_one_folder(spark, captured, tmp_path):
+    requests = sharing.revocation_requests(spark, captured / "sf0.01", str(tmp_path))
+    folders = [pq.read_table(folder) for folder in tmp_path.rglob("recipient=*")]
+    assert sorted(sorted(set(rows["issuer"].to_pylist())) for rows in folders) == sorted(
+        [row.issuer] for row in requests.select("issuer").distinct().collect()
+    )
+    assert len(folders) > 1
