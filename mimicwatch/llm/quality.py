@@ -197,11 +197,14 @@ def _measure(texts: pa.Array) -> _Lines:
     short_lines = slices(data, byte_bounds).take(short).cast(pa.large_string())
     furniture = np.zeros(len(n_words))
     furniture[short] = pc.match_substring_regex(short_lines, FURNITURE, ignore_case=True)
+    # A symbol that stands alone, like the bars of a menu, is not a word that it could decorate.
+    is_symbol = (words.ends - words.starts == 1) & np.isin(data[words.starts], list(SYMBOLS))
+    real_words = np.maximum(sums(~is_symbol, word_bounds), 1)
     features = {
         "constant": np.ones(len(n_words)),
         "log_words": np.log(np.minimum(n_words, 40)),
         "ends_sentence": np.isin(data[words.ends[word_bounds[1:] - 1] - 1], list(b'.?"')),
-        "symbols_per_word": np.minimum(counts["n_symbols"] / n_words, 1),
+        "symbols_per_word": np.minimum(counts["n_symbols"] / real_words, 1),
         "exclamations_per_word": np.minimum(count(data == ord("!")) / n_words, 1),
         "capital_share": count(data - np.uint8(ord("A")) < 26) / (counts["word_chars"] + 4),
         "digit_share": count(data - np.uint8(ord("0")) < 10) / counts["word_chars"],
