@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mimicwatch.llm.arrays import bounds_of, changes, lists, owners, ranges, run_bounds, structs
+from mimicwatch.llm.arrays import bounds_of, changes, lists, owners, run_bounds, structs
 from mimicwatch.llm.pretokenize import Splitter
 from mimicwatch.llm.texts import per_text, slices, utf8
 

@@ -163,7 +163,7 @@ def _occurrences(
 
     # The words ride along only as long as no shuffle would copy them for every shingle.
     probes = in_documents if is_small else in_documents.drop("words")
-    matches = probes.join(hint(prefixes), "shingle").withColumn("start", F.expr("position - offset"))
+    matches = probes.join(hint(prefixes), "shingle").selectExpr("*", "position - offset AS start")
     candidates = matches.where("length <= n_words AND start BETWEEN 0 AND n_words - length")
     candidates = candidates.join(hint(windows.drop("length")), "window")
     if not is_small:

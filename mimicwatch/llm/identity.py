@@ -1,6 +1,6 @@
 """Telling documents apart when ids may be null or repeated.
 
-A document is known by ``doc``, its id with null as the largest, and ``variant``, a hash of its text.
+A document's key is ``doc``, its id with null as the largest, and ``variant``, a hash of its text.
 """
 
 from __future__ import annotations

@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mimicwatch.llm.arrays import (
-    bounds_of, changes, lists, mix, owners, ranges, sliding, structs, window_starts,
+    bounds_of,
+    changes,
+    lists,
+    mix,
+    owners,
+    ranges,
+    sliding,
+    structs,
+    window_starts,
 )
 from mimicwatch.llm.census import Census, Keys, with_census
 from mimicwatch.llm.identity import KEY, NO_ID, identified
@@ -90,7 +98,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per distinct document, its key, the ``size`` of its set and the ``first`` key of its group."""
+    """Per document, its key, the ``size`` of its set and the ``first`` key of its group."""
 
     def shingle_keys(chunk: pa.RecordBatch) -> Keys:
         shingles, _ = _shingle_sets(chunk["text"], similarity.words)
@@ -166,7 +174,8 @@ def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
 
 def _verified(candidates: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     sets = nodes.select("node", "size", "shingles")
-    pairs = candidates.join(sets, F.expr("src = node")).join(_as_other(sets), F.expr("dst = other_node"))
+    halves = candidates.join(sets, F.expr("src = node"))
+    pairs = halves.join(_as_other(sets), F.expr("dst = other_node"))
     overlap = F.size(F.array_intersect("shingles", "other_shingles"))
     return pairs.where(_suffices(overlap, percent)).select("src", "dst")
 

@@ -22,7 +22,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 from mimicwatch.llm.texts import per_text
 
 # Phrases that are reported wherever they stand, whatever the rules make of them.
-BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+BASE_PHRASES = {
+    "cc by": "cc-by",
+    "general public license": "gpl",
+    "all rights reserved": "reserved",
+}
 SILENT = "-"
 
 _SHORTHANDS = {
@@ -65,7 +69,8 @@ def parse_rules(source: str) -> list[Rule]:
             for shorthand, meaning in _SHORTHANDS.items():
                 expression = expression.replace(shorthand, meaning)
             gates = tuple(frozenset(gate.split(b"|")) for gate in keywords.encode().split(b","))
-            rules.append(Rule(label, gates, _whole_words(expression), int(priority), float(confidence)))
+            pattern = _whole_words(expression)
+            rules.append(Rule(label, gates, pattern, int(priority), float(confidence)))
     return rules
 
 

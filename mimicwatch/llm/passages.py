@@ -28,7 +28,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mimicwatch.llm.arrays import (
-    bounds_of, changes, combine, merge_spans, mix, owners, ranges, run_bounds, sliding, sums,
+    bounds_of,
+    changes,
+    combine,
+    mix,
+    owners,
+    ranges,
+    run_bounds,
+    sliding,
+    sums,
     window_starts,
 )
 from mimicwatch.llm.census import Census, Keys, with_census
@@ -202,8 +210,10 @@ class RepeatSearch:
 
     def _across_shards(self, leaders: DataFrame) -> DataFrame:
         position = F.struct(*KEY, "start")
-        groups = leaders.groupBy("leader").agg(F.min(position).alias("first"), F.count("*").alias("n"))
-        repeats = lookup(leaders, groups.where("n > 1"), ["leader"])
+        groups = leaders.groupBy("leader").agg(
+            F.min(position).alias("first"), F.count("*").alias("shards")
+        )
+        repeats = lookup(leaders, groups.where("shards > 1"), ["leader"])
         return repeats.where(position != F.col("first")) if self.keep_first else repeats
 
 

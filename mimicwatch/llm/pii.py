@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from mimicwatch.llm.arrays import changes, run_bounds
 from mimicwatch.llm.pii_examples import made_up_examples
 from mimicwatch.llm.pii_graph import (
-    EDGE_KINDS, FEATURES, LABELS, LOOSE, SKIP_FROM_LAST, SKIP_FROM_LEAD, TIGHT, GraphBuilder,
+    EDGE_KINDS,
+    FEATURES,
+    LABELS,
+    LOOSE,
+    SKIP_FROM_LAST,
+    SKIP_FROM_LEAD,
+    TIGHT,
+    GraphBuilder,
 )
 from mimicwatch.llm.pii_patterns import Span, pattern_spans
 from mimicwatch.llm.skip_chain import Potentials, fit, marginals

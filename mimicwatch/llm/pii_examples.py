@@ -17,7 +17,7 @@ from mimicwatch.llm.pii_patterns import Span
 _FORMS = {
     "phone": ("999-999-9999", "999 999 9999", "999-9999", "9999999999", "09 99 99 99 99"),
     "secret": ("x" * 40, "x" * 16, "*" * 24, "*" * 10, "aaaaaa99", "AAAA9A9AAA9AAAAA9AAA"),
-    "account": ("999-99-9999", "AA99999999999999999999", "AA99 9999 9999 9999 9999 99", "A99999999", "9" * 9),
+    "account": ("999-99-9999", "AA" + "9" * 20, "AA99 9999 9999 9999 9999 99", "A9999999", "9" * 9),
 }
 _HARMLESS_FORMS = (
     "9", "99", "9.9", "999", "9999", "9.99.9", "9999-99-99", "9 999", "999-9999", "9" * 9, "9" * 16,
@@ -53,8 +53,8 @@ def made_up_examples(count: int = 400, seed: int = 0) -> Iterator[tuple[str, lis
 
 
 def _word(random: Random) -> str:
-    syllables = random.randint(1, 4)
-    return "".join(random.choice("bgjkvwz") + random.choice("aeiou") for _ in range(syllables)) + "n"
+    syllables = range(random.randint(1, 4))
+    return "".join(random.choice("bgjkvwz") + random.choice("aeiou") for _ in syllables) + "n"
 
 
 def _fill(form: str, random: Random) -> str:

@@ -22,7 +22,12 @@ from mimicwatch.llm.arrays import bounds_of, changes, combine, owners, run_bound
 from mimicwatch.llm.pii_patterns import PATTERN_KINDS, Span
 from mimicwatch.llm.skip_chain import Graph
 from mimicwatch.llm.texts import (
-    CODE_POINTS, code_points, every_character, opens_character, slices, utf8,
+    CODE_POINTS,
+    code_points,
+    every_character,
+    opens_character,
+    slices,
+    utf8,
 )
 
 LABELS = ("none", *PATTERN_KINDS, "name", "secret", "account")

@@ -1,4 +1,4 @@
-"""Personal data that has a fixed form: e-mail addresses, IPv4 addresses, cards and phone numbers."""
+"""Personal data that has a fixed form: e-mail and IPv4 addresses, cards and phone numbers."""
 
 from __future__ import annotations
 

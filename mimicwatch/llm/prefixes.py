@@ -91,7 +91,7 @@ def signatures(
 def _combinations(
     tokens: np.ndarray, last: np.ndarray, group_start: np.ndarray, size: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Every combination of ``size`` tokens of a group that ends at one of ``last``: end and hash."""
+    """End and hash of each combination of ``size`` tokens of a group that ends in ``last``."""
     values, first = tokens[last], last
     for _ in range(size - 1):
         choices = first - group_start[first]

@@ -18,12 +18,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mimicwatch.llm.arrays import (
-    bounds_of, changes, combine, lists, merge_spans, owners, ranges, run_bounds, sliding, structs,
-    sums, window_starts,
+    bounds_of,
+    changes,
+    combine,
+    lists,
+    merge_spans,
+    owners,
+    ranges,
+    run_bounds,
+    sliding,
+    structs,
+    sums,
+    window_starts,
 )
 from mimicwatch.llm.line_crf import LineModel, fit_chain, viterbi
 from mimicwatch.llm.texts import (
-    Words, chunks, hash_spans, is_blank, opens_character, per_text, slices, split_words, utf8,
+    Words,
+    chunks,
+    hash_spans,
+    is_blank,
+    opens_character,
+    per_text,
+    slices,
+    split_words,
+    utf8,
 )
 
 SYMBOLS = b"#*$%&|<>"

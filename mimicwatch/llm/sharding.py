@@ -110,7 +110,8 @@ def _with_running_totals(rows: DataFrame, order: Sequence[str], scratch: Scratch
     The rows are dealt into ranges, and written so that the ranges cannot change on a retry. Each
     range then sums on its own, from the totals of those before it: one row per range.
     """
-    ranged = scratch.keep(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    ranged = scratch.keep(ranged)
     parts = ranged.groupBy("part").agg(F.count("*").alias("rows"), F.sum("weight").alias("weight"))
     earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
     offsets = parts.select(

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mimicwatch.llm.arrays import (
-    bounds_of, changes, mix, owners, ranges, run_bounds, sliding, window_starts,
+    bounds_of,
+    changes,
+    mix,
+    owners,
+    ranges,
+    run_bounds,
+    sliding,
+    window_starts,
 )
 from mimicwatch.llm.passages import COPIES_PER_SHARD, RepeatSearch, Units, anchor_length
 from mimicwatch.llm.texts import slices, split_words
@@ -38,9 +45,12 @@ def remove_repeated_words(
     and exclusive ``end``, and the ``kept`` words joined by single spaces. Null, empty and short
     texts lose nothing. ``copies_per_shard`` affects only how work is divided.
     """
-    search = RepeatSearch(_words, _earliest, min_words, _BYTES_PER_WORD, keep_first, copies_per_shard)
+    search = RepeatSearch(
+        _words, _earliest, min_words, _BYTES_PER_WORD, keep_first, copies_per_shard
+    )
     without_spans = F.arrow_udf(_without_spans, "n_words long, kept binary")
-    cut = search.spans(docs).withColumn("rest", without_spans(F.col("text").cast("binary"), "spans"))
+    rest = without_spans(F.col("text").cast("binary"), "spans")
+    cut = search.spans(docs).withColumn("rest", rest)
     return cut.selectExpr("doc_id", "rest.n_words", "spans", "string(rest.kept) AS kept")
 
 
@@ -72,10 +82,10 @@ def _earliest(units: Units, width: int) -> np.ndarray:
         per_seed = run_bounds(changes(anchors))
         seeds, seed_of = anchors[per_seed[:-1]], owners(per_seed)
         partners = seeds[_first_equal(hashes[seeds])]
-        left = _extend(words, seeds - 1, partners - 1, -1, width - length)
-        right = _extend(words, seeds, partners, 1, width)
+        match_starts = seeds - _extend(words, seeds - 1, partners - 1, -1, width - length)
+        match_ends = seeds + _extend(words, seeds, partners, 1, width)
 
-        inside = (unsettled >= (seeds - left)[seed_of]) & (unsettled + width <= (seeds + right)[seed_of])
+        inside = (unsettled >= match_starts[seed_of]) & (unsettled + width <= match_ends[seed_of])
         counterparts = np.where(inside, unsettled + (partners - seeds)[seed_of], 0)
         matched = inside & is_start[counterparts]
         earliest[unsettled[matched]] = counterparts[matched]

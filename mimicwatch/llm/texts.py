@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from mimicwatch.llm.arrays import bounds_of, changes, combine, mix, ranges, run_bounds
 
@@ -30,7 +31,9 @@ class Words(NamedTuple):
 
 
 def per_text(
-    function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str,
+    function: Callable[[pa.Array], pa.Array],
+    returns: DataType | str,
+    text: Column | str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """Apply ``function`` to chunks of a text column. It sees no nulls and only valid UTF-8."""

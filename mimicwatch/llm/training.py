@@ -8,7 +8,9 @@ import numpy as np
 
 
 def descend(
-    weights: Sequence[np.ndarray], gradient: Callable[[], Sequence[np.ndarray]], steps: int,
+    weights: Sequence[np.ndarray],
+    gradient: Callable[[], Sequence[np.ndarray]],
+    steps: int,
     rate: float,
 ) -> None:
     """Change the weights in place by Adam (Kingma and Ba, 2015), at a rate that falls to zero."""

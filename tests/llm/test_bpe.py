@@ -39,16 +39,16 @@ def test_the_scan_splits_like_the_pattern():
 
 
 def test_letters_and_numbers_are_those_of_the_library():
-    characters = every_character().filter(pa.array([True] * 0x32400 + [False] * 0xDDC00))
+    characters = every_character()[:0x40000].to_pylist()
     for kind, first in (("L", "a"), ("N", "1")):
-        data, bounds = utf8(pa.compute.binary_join_element_wise(first, characters.cast("string"), ""))
+        data, bounds = utf8(pa.array([first + character for character in characters]))
         pieces = slices(data, Splitter().piece_bounds(data, bounds)).cast(pa.large_string())
         joined = "".join(piece[1:] for piece in pieces.to_pylist())
         single_bytes = {bytes([byte]): byte for byte in range(256)}
         only = tiktoken.Encoding(
             kind, pat_str=rf"\p{{{kind}}}", mergeable_ranks=single_bytes, special_tokens={}
         )
-        assert joined == only.decode(only.encode_ordinary("".join(characters.to_pylist())))
+        assert joined == only.decode(only.encode_ordinary("".join(characters)))
 
 
 def test_ids_do_not_depend_on_the_cache_or_the_length_of_a_piece(ranks, library, monkeypatch):
@@ -83,6 +83,6 @@ def test_odd_rows_keep_their_offsets_and_decode_again(odd, empty, ranks, library
 def test_null_ids_decode_to_nothing_and_unknown_ones_fail(spark):
     ranks = {b"a": 0, b"bc": 2}
     rows = spark.createDataFrame([(None,), ([2, 0],), ([1],)], "ids array<int>").coalesce(1)
-    assert [row[0] for row in rows.limit(2).select(bpe.decode("ids", ranks)).collect()] == [b"", b"bca"]
+    assert rows.limit(2).select(bpe.decode("ids", ranks)).collect() == [(b"",), (b"bca",)]
     with pytest.raises(PythonException, match="not in the vocabulary"):
         rows.select(bpe.decode("ids", ranks)).collect()

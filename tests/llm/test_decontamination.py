@@ -18,10 +18,10 @@ def benchmark(spark, items):
 def test_the_job_matches_brute_force_without_python(spark, folder, texts):
     items = [tuple(row.values()) for row in pq.read_table(folder / "benchmark.parquet").to_pylist()]
     result = queries.decontamination(spark, folder)
-    assert {doc_id: row[1:] for doc_id, row in by_id(result).items()} == {
-        doc_id: (words, len(hit), len(ids), plain.digest(",".join(sorted(map(str, ids)))), bool(hit))
-        for doc_id, (words, hit, ids) in plain.contamination(texts, items, 10).items()
-    }
+    found = by_id(result)
+    for doc_id, (words, hit, ids) in plain.contamination(texts, items, 10).items():
+        digest = plain.digest(",".join(sorted(map(str, ids))))
+        assert found[doc_id][1:] == (words, len(hit), len(ids), digest, bool(hit))
     assert not uses_python(result)
 
 
@@ -30,7 +30,7 @@ def test_short_repeated_and_overlapping_items(spark, broadcast_rows):
     chance = random.Random(0)
 
     def text(size):
-        words = chance.choices(["a", "A", "b", "É", "é", "7", "rare"], [9, 9, 9, 3, 3, 3, 1], k=size)
+        words = chance.choices("a A b É é 7 rare".split(), [9, 9, 9, 3, 3, 3, 1], k=size)
         return "".join(word + chance.choice(" _\n.") for word in words)
 
     texts = {doc_id: text(chance.randrange(30)) for doc_id in range(200)}

@@ -55,7 +55,8 @@ def test_similar_sets_share_an_indexed_signature_that_reaches_far_enough(percent
 
 
 def test_the_job_matches_brute_force(spark, folder, texts):
-    assert groups_of(queries.jaccard_join(spark, folder)) == plain.near_duplicate_groups(texts, 3, 90)
+    expected = plain.near_duplicate_groups(texts, 3, 90)
+    assert groups_of(queries.jaccard_join(spark, folder)) == expected
 
 
 @pytest.mark.parametrize("similarity", [Similarity(1, 90, (4, 30)), Similarity(2, 80, (2, 20))])

@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_ROWS, by_id, documents, in_any_order, prose
 
 def found_in(spark, *texts):
     rows = by_id(find_personal_data(documents(spark, enumerate(texts))))
-    return [[(s.kind, text[s.start : s.end]) for s in rows[n].spans] for n, text in enumerate(texts)]
+    return [[(s.kind, texts[n][s.start : s.end]) for s in rows[n].spans] for n in sorted(rows)]
 
 
 def test_patterns_match_their_plain_definition():

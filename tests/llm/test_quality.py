@@ -64,7 +64,8 @@ def test_the_job_matches_brute_force(spark, folder, texts):
 
 
 def test_held_out_documents_get_their_labels(spark, captured):
-    docs, labels = (queries.read_table(spark, captured / "sf0.1", n) for n in ("documents", "labels"))
+    folder = captured / "sf0.1"
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
     judged = assess_quality(docs, fit_line_model(docs, labels.where("doc_id % 2 = 0")))
     rows = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").where("NOT base_failed").collect()
     assert np.mean([row.kept for row in rows if row.quality]) > 0.99

@@ -18,7 +18,8 @@ from tests.llm.corpus import ODD_ROWS, by_id, documents, in_any_order, prose
 def patchwork(seed, count):
     """Texts pieced together from parts of a few passages, periodic runs and words of their own."""
     chance = random.Random(seed)
-    passages = [prose(n, 40, vocabulary=6).split() for n in range(3)] + [["é"] * 400, ["a", "b"] * 9]
+    passages = [prose(n, 40, vocabulary=6).split() for n in range(3)]
+    passages += [["é"] * 400, ["a", "b"] * 9]
 
     def piece():
         passage = chance.choice([*passages, prose(chance.random(), 9).split()])
@@ -48,7 +49,8 @@ def expected_rows(rows, split, join, width, keep_first):
 
 
 def actual_rows(result):
-    return in_any_order((*row[:2], list(map(tuple, row.spans)), row.kept) for row in result.collect())
+    rows = result.collect()
+    return in_any_order((*row[:2], list(map(tuple, row.spans)), row.kept) for row in rows)
 
 
 def test_interval_expansion_gives_the_common_prefixes_of_sorted_rotations():
