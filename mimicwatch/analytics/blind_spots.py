@@ -61,8 +61,8 @@ def unicode_lookalikes(
     ``confusables`` adds to, and overrides, the look-alikes that ``latin_spelling`` knows.
     """
     foreign = sightings.where("contains(domain, 'xn--') OR octet_length(domain) > length(domain)")
-    reading = latin_spelling(F.col("rootless"), confusables or {})
-    return _missed_alerts(_unowned(foreign, watchlist).withColumn("read_as", once(reading)), watchlist)
+    reading = once(latin_spelling(F.col("rootless"), confusables or {}))
+    return _missed_alerts(_unowned(foreign, watchlist).withColumn("read_as", reading), watchlist)
 
 
 def suffix_lookalikes(

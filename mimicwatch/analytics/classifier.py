@@ -63,7 +63,7 @@ def describe_domains(sightings: DataFrame, watchlist: Watchlist) -> DataFrame:
 
 
 def split_by_decision_time(domains: DataFrame, labels: DataFrame, cutoff: datetime) -> DataFrame:
-    """Add each label and the ``subset``: 'train' before the cutoff, then 'test', or 'unlabelled'."""
+    """Add labels and the ``subset``: 'train' before the cutoff, then 'test', or 'unlabelled'."""
     decided, cutoff = F.col("decided_at"), F.lit(cutoff.isoformat()).cast("timestamp_ntz")
     subset = (
         F.when(decided < cutoff, "train").when(decided >= cutoff, "test").otherwise("unlabelled")

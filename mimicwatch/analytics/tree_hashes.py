@@ -16,7 +16,8 @@ from mimicwatch.sources.scratch import Scratch
 
 LEVELS_PER_PASS = 10
 _LEAF, _NODE = b"\0", b"\1"
-_BLOCKS = pa.list_(pa.struct({"start_index": pa.int64(), "entries": pa.int64(), "hash": pa.binary()}))
+_BLOCK = {"start_index": pa.int64(), "entries": pa.int64(), "hash": pa.binary()}
+_BLOCKS = pa.list_(pa.struct(_BLOCK))
 
 
 def log_tree_hashes(entries: DataFrame, levels_per_pass: int = LEVELS_PER_PASS) -> DataFrame:
@@ -30,17 +31,19 @@ def log_tree_hashes(entries: DataFrame, levels_per_pass: int = LEVELS_PER_PASS)
     """
     leaf = F.unhex(F.sha2(F.concat(F.lit(_LEAF), from_base64(F.col("leaf_input"))), 256))
     leaves = entries.select("log_url", "entry_index", F.lit(1).cast("long"), once(leaf))
-    blocks = leaves.toDF("log_url", *_BLOCKS.value_type.names).where("hash IS NOT NULL")
+    blocks = leaves.toDF("log_url", *_BLOCK).where("hash IS NOT NULL")
 
     scratch, finished, level = Scratch(entries.sparkSession, "trees"), [], 0
     join_siblings = F.arrow_udf(_join_siblings, from_arrow_type(_BLOCKS))
     while True:
         level += levels_per_pass
         groups = blocks.groupBy("log_url", F.shiftright("start_index", level))
-        members = F.sort_array(F.collect_set(F.struct(*_BLOCKS.value_type.names)))
-        joined = groups.agg(members.alias("blocks")).withColumn("blocks", once(join_siblings("blocks")))
+        members = F.sort_array(F.collect_set(F.struct(*_BLOCK)))
+        gathered = groups.agg(members.alias("blocks"))
+        joined = gathered.withColumn("blocks", once(join_siblings("blocks")))
+        subtrees = joined.select("log_url", F.inline("blocks"))
         is_whole = F.col("entries") == 1 << level
-        blocks, whole = scratch.keep_counting(joined.select("log_url", F.inline("blocks")), is_whole)
+        blocks, whole = scratch.keep_counting(subtrees, is_whole)
         finished.append(blocks.where(~is_whole))
         blocks = blocks.where(is_whole)
         if not whole:

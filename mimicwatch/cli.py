@@ -47,7 +47,7 @@ def collect(args: argparse.Namespace) -> None:
 
 
 def load(args: argparse.Namespace) -> None:
-    """Turn landing files into raw messages, domains, alerts and the partner export, until stopped."""
+    """Turn landing files into raw messages, domains, alerts and the export, until stopped."""
     spark = build_session()
     warehouse = Warehouse(spark, args.warehouse)
     options = {"cleanSource": "archive", "sourceArchiveDir": args.archive} if args.archive else {}
@@ -85,7 +85,9 @@ def build_parser() -> argparse.ArgumentParser:
         "--rules", help="JSON object of thresholds, weights or lure words to change"
     )
     shown.add_argument("--result", help="write all rows to this new folder instead of showing some")
-    shared.add_argument("--tlp", choices=SHARING_LABELS, default=DEFAULT_LABEL, help="sharing label")
+    shared.add_argument(
+        "--tlp", choices=SHARING_LABELS, default=DEFAULT_LABEL, help="sharing label of the export"
+    )
 
     parser = argparse.ArgumentParser(prog="mimicwatch")
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -75,7 +75,8 @@ def _export(alerts: DataFrame, folder: str, facts: dict, first_file: int = 0) ->
     check_label(facts["tlp"])
     spark = alerts.sparkSession
     feed = ioc_feed(alerts, Reader()).withColumn("tlp", F.lit(facts["tlp"]))
-    manifest, staging = Location(spark, f"{folder}/{MANIFEST}"), OwnFolder(spark, folder, "_staging")
+    manifest = Location(spark, f"{folder}/{MANIFEST}")
+    staging = OwnFolder(spark, folder, "_staging")
 
     def staged(rows: DataFrame, name: str) -> list[Location]:
         rows.write.parquet(f"{staging.path}/{name}")

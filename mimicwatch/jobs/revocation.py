@@ -23,7 +23,7 @@ REQUEST_KEY = ("issuer", "serial")
 def store_revocation_requests(
     warehouse: Warehouse, entries: DataFrame, watchlist: Watchlist, valid_at: datetime
 ) -> DataFrame:
-    """Store a request for each certificate with a serious name, unless it expired before ``valid_at``.
+    """Store a request for each certificate with a serious name that is unexpired at ``valid_at``.
 
     A request has the ``serious_domains`` and their ``max_score``, the ``fingerprints``, the number
     of ``other_domains`` that a revocation would hit too, and as proof the earliest log entry. Each

@@ -69,7 +69,7 @@ def sighting_order() -> tuple[Column, ...]:
 
 @cached_expression
 def earliest_sighting() -> Column:
-    """The first row in ``sighting_order`` as an aggregate: a struct with the columns it compares."""
+    """The first row in ``sighting_order`` as an aggregate: a struct of the columns it compares."""
 
     def nulls_last(name: str) -> tuple[Column, str]:
         return F.isnull(name).alias(f"lacks_{name}"), name

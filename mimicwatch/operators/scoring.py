@@ -165,10 +165,12 @@ def score(pairs: DataFrame, rules: Rules, min_score: int | None = None) -> DataF
 
 def score_pairs(domains: DataFrame, watchlist: Watchlist, min_score: int = 0) -> DataFrame:
     """One scored row per distinct domain and brand it resembles."""
-    if min_score <= watchlist.rules.best_distant_score:
+    if min_score > watchlist.rules.best_distant_score:
+        pairs = candidate_pairs(domains, watchlist, min_score).select(*PAIR_COLUMNS).distinct()
+    else:
         # So low a score takes a look at every brand, which no domain should get twice.
-        domains = with_labels(at_full_width(domains.select("domain").distinct()))
-    pairs = candidate_pairs(domains, watchlist, min_score).select(*PAIR_COLUMNS).distinct()
+        distinct = with_labels(at_full_width(domains.select("domain").distinct()))
+        pairs = candidate_pairs(distinct, watchlist, min_score).select(*PAIR_COLUMNS)
     return score(pairs, watchlist.rules, min_score)
 
 

@@ -73,13 +73,13 @@ def readable_name(name: str) -> str:
 
 
 def hidden_files(spark: SparkSession, folder: str) -> list[str]:
-    """The gzip files directly in the folder that no load reads until they get a ``readable_name``."""
+    """The gzip files directly in the folder that are not loaded without a ``readable_name``."""
     hidden = (file.uri for file in Location(spark, folder).files(*_HIDDEN))
     return [uri for uri in hidden if uri.endswith(".gz")]
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
-    """Rebuild captured landing files, each under its ``readable_name``, from a table of their lines.
+    """Rebuild captured landing files, each under its ``readable_name``, from a table of lines.
 
     Spark's writers choose file names themselves, so here tasks stream their sorted rows to the
     files. A file gets its name only when complete, which makes a retried task harmless.

@@ -53,8 +53,9 @@ class Connections:
             kind = HTTPSConnection if scheme == "https" else HTTPConnection
             self._open[scheme, host] = kind(host, timeout=timeout)
         connection = self._open[scheme, host]
+        target = urlunsplit(("", "", path or "/", query, ""))
         try:
-            connection.request("GET", urlunsplit(("", "", path or "/", query, "")), headers=_HEADERS)
+            connection.request("GET", target, headers=_HEADERS)
             response = connection.getresponse()
             body = response.read()
         except (OSError, HTTPException):

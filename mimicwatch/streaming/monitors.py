@@ -1,7 +1,7 @@
 """Time-based monitors over a stream of flat messages: alert rates, attack waves and log health.
 
 Logs deliver some entries months late, and those must still count, so there is no watermark. The
-state is a few numbers per time window and brand or log: it grows with the calendar, not with traffic.
+state is a few numbers per time window and brand or log, so it does not grow with traffic.
 """
 
 from __future__ import annotations

@@ -73,10 +73,10 @@ def test_only_real_two_part_suffixes_hide_lookalikes(run):
 
 def test_one_certificate_from_a_new_issuer_stands_out_unless_issuers_always_change(run):
     usual = [
-        message(f"usual{n}", f"h{n}.paypal.com", second=n, issuer=" Test CA " if n % 5 else "Test CA")
+        message(f"usual{n}", f"h{n}.paypal.com", second=n, issuer="Test CA" + " " * (n // 12))
         for n in range(14)
     ]
-    fickle = [message(f"fickle{n}", "paypal.fr", second=n, issuer=f"CA {n // 3}") for n in range(30)]
+    fickle = [message(str(n), "paypal.fr", second=n, issuer=f"CA {n // 3}") for n in range(30)]
     rogue = [
         message("rogue", "www.paypal.com", "paypal.com", second=DAY, issuer="Rogue CA"),
         message("accepted by now", "paypal.com", second=8 * DAY, issuer="Rogue CA"),

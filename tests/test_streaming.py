@@ -176,14 +176,15 @@ def test_the_running_service_follows_the_watchlist_without_new_files(spark, ware
     assert not any(query.isActive for query in queries)
 
 
-def test_a_minute_that_is_split_between_triggers_keeps_its_earliest_row(spark, warehouse, watchlist):
+def test_a_minute_split_between_triggers_keeps_its_earliest_row(spark, warehouse, watchlist):
     def upload(number, landed_second, seen_second):
         leaf = {"all_domains": [NAME], "sha256": "a"}
         line = json.dumps({"data": {"leaf_cert": leaf, "seen": START_SECOND + seen_second}})
         landed_at = START + timedelta(seconds=landed_second)
         return frame(spark, "landing_lines", [(f"{number}.jsonl.gz", 1, line, landed_at)])
 
-    files = LandingReplay([upload(1, 0, 5).union(upload(2, 60, 9)), upload(3, 59, -1), upload(4, 1, 0)])
+    two_minutes = upload(1, 0, 5).union(upload(2, 60, 9))
+    files = LandingReplay([two_minutes, upload(3, 59, -1), upload(4, 1, 0)])
     play(Service(warehouse, files.stream(), lambda: watchlist).catch_up, files)
     expected = [START - timedelta(seconds=1), START + timedelta(seconds=9)]
     assert sorted(row.seen_at for row in warehouse.domains.read().collect()) == expected
@@ -219,7 +220,8 @@ def test_files_with_names_that_spark_hides_are_loaded(spark, watchlist, tmp_path
     folder = write_tables(tmp_path, landing_lines=lines, brands=rows_of(watchlist.brands)).path
     loaded = JOBS["load_raw"](spark, folder).collect()
     assert sorted((row.file_name, row.v) for row in loaded) == [(n, line % n) for n in names]
-    assert sorted(row.file_name for row in JOBS["stream_load_raw"](spark, folder).collect()) == names
+    streamed = JOBS["stream_load_raw"](spark, folder).collect()
+    assert sorted(row.file_name for row in streamed) == names
     assert JOBS["stream_landing_to_feed"](spark, folder).count() == len(names)
 
 

@@ -81,7 +81,8 @@ def test_a_merge_of_new_keys_only_appends(warehouse, watchlist, load):
     warehouse.domains.append(load(message("a", "paypall.test")))
     refresh_alerts(warehouse, watchlist)
     merge_domains(warehouse.domains, load(message("a", "paypall.test", "paypal-login.test")))
-    assert domains_in(warehouse.domains.written_by(warehouse.domains.head())) == ["paypal-login.test"]
+    written = warehouse.domains.written_by(warehouse.domains.head())
+    assert domains_in(written) == ["paypal-login.test"]
     assert refresh_alerts(warehouse, watchlist) is Refresh.APPENDED
 
 

@@ -76,7 +76,8 @@ def test_top_alerts_per_brand(check):
         message("c", BARE, seen=None),
     ]
     verdicts = [(1, DOUBLED, "benign", START), (2, LURE, "phishing", START)]
-    ranked = [(LURE, 90, 1, True), (names[-1], 75, 2, False), *[(n, 75, 1, False) for n in names[:8]]]
+    ranked = [(LURE, 90, 1, True), (names[-1], 75, 2, False)]
+    ranked += [(name, 75, 1, False) for name in names[:8]]
     expected = [("Pay", MONDAY, position, *row) for position, row in enumerate(ranked, 1)]
     check("top_alerts_per_brand", expected, cert_messages=messages, verdicts=verdicts)
 
@@ -187,7 +188,8 @@ def test_review_sample(check):
     names = sorted(hosted(*range(25)), key=lambda name: sha256(f"review:{name}".encode()).digest())
     expected = [(name, "Pay", "COMBOSQUATTING", 75, 25, 1.25) for name in names[:20]]
     messages = [message("a", *names, TYPO), message("b", *names)]
-    check("review_sample", [*expected, (TYPO, "Pay", "TYPOSQUATTING", 60, 1, 1.0)], cert_messages=messages)
+    expected += [(TYPO, "Pay", "TYPOSQUATTING", 60, 1, 1.0)]
+    check("review_sample", expected, cert_messages=messages)
 
 
 def test_prefilter_missed_alerts(check):
@@ -202,9 +204,12 @@ def test_prefilter_missed_alerts(check):
 
 def test_prefilter_token_yield(check):
     names = [BARE, BARE.upper(), TYPO, "paypal.zorvbank.host.test", "plain.test", None]
-    expected = [("paypal", 4, 1, 3, 3, 0.75), ("zorvbank", 1, 0, 0, 0, 0.0), ("idle", 0, 0, 0, 0, None)]
+    expected = [
+        ("paypal", 4, 1, 3, 3, 0.75), ("zorvbank", 1, 0, 0, 0, 0.0), ("idle", 0, 0, 0, 0, None)
+    ]
     brands = [*BRANDS, ("Idle", "idlebrand", None, ["idle"])]
-    check("prefilter_token_yield", expected, cert_messages=[message("a", *names)] * 2, brands=brands)
+    messages = [message("a", *names)] * 2
+    check("prefilter_token_yield", expected, cert_messages=messages, brands=brands)
 
 
 def test_landing_file_audit(check):
