@@ -11,13 +11,14 @@ count is never too low, and always the same for equal keys. That is all the call
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mimicwatch.llm.arrays import bounds_of, changes, lists, owners, run_bounds
@@ -95,6 +96,21 @@ def with_census(
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the queries in the block as soon as each has ended.
+
+    Otherwise the shuffled corpus would fill the executors' disks until the next garbage collection.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _answer(questions: pa.Table) -> pa.Table:
     asked, bounds = _unpack(questions)
     totals, place = _add_up(asked)

@@ -31,7 +31,7 @@ from mimicwatch.llm.arrays import (
     structs,
     window_starts,
 )
-from mimicwatch.llm.census import Census, Keys, with_census
+from mimicwatch.llm.census import Census, Keys, releasing_shuffles, with_census
 from mimicwatch.llm.identity import KEY, NO_ID, identified
 from mimicwatch.llm.prefixes import signatures
 from mimicwatch.llm.texts import split_words
@@ -109,7 +109,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     signed = with_census(docs, shingle_keys, _BYTES_PER_SHINGLE, sign, _SIGNED)
     digest = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), "shingles")) for seed in (1, 2)))
-    with Scratch(docs.sparkSession, "jaccard") as scratch:
+    with Scratch(docs.sparkSession, "jaccard") as scratch, releasing_shuffles(docs.sparkSession):
         signed = scratch.keep(signed.withColumn("node", F.when(F.size("shingles") > 0, digest)))
         nodes = first_per_key(signed.where("node IS NOT NULL"), ["node"], KEY)
         nodes = scratch.keep(nodes.select("node", *KEY, "size", "shingles", "signatures"))
