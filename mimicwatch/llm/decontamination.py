@@ -23,6 +23,10 @@ from mimicwatch.sources.scratch import Scratch, materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_OF_EITHER_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# The most rows of a broadcast Bloom filter, each with 64 of its bits. A power of two.
+SIEVE_ROWS = 1 << 20
+# What a word of a window takes in the broadcast tables, besides its own bytes.
+_BYTES_PER_WORD = 80
 
 
 @dataclass(frozen=True)
@@ -30,14 +34,14 @@ class Matching:
     """What counts as an occurrence.
 
     A window has ``window_words``, or is a whole item that has fewer. It occurs where ``percent`` of
-    its shingles stand at their offsets; at 100 that means word for word. A benchmark of up to
-    ``broadcast_rows`` shingles is matched inside the scan, and a larger one by shuffles.
+    its shingles stand at their offsets; at 100 that means word for word. Windows that take up to
+    ``broadcast_bytes`` are matched inside the scan, and more by shuffles, with the same result.
     """
 
     window_words: int = 10
     shingle_words: int = 3
     percent: int = 100
-    broadcast_rows: int = 500_000
+    broadcast_bytes: int = 64 << 20
 
     def __post_init__(self):
         if min(self.window_words, self.shingle_words) < 1 or not 0 < self.percent <= 100:
@@ -98,27 +102,40 @@ def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
 
 
 def _window_shingles(windows: DataFrame, width: int) -> DataFrame:
-    """Each window's shingles. A window shorter than a shingle is one, of a smaller ``width``."""
+    """Each window's shingles. A window shorter than a shingle is one, of fewer words."""
+    sized = windows.withColumn("length", F.size("wording"))
     offsets = F.sequence(F.lit(0), F.greatest(F.col("length") - width, F.lit(0)))
-    return windows.select("*", F.explode(offsets).alias("offset")).select(
+    return sized.select("*", F.explode(offsets).alias("offset")).select(
         "window",
         "length",
         "offset",
         _shingle("wording", F.col("offset"), width).alias("shingle"),
-        F.least("length", F.lit(width)).alias("width"),
     )
 
 
 def _document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
     """Each document's ``words`` with the ``shingle`` of each width at every ``position``."""
+    split = texts.select(*KEY, _words("text").alias("words"))
     # The outer form keeps the optimiser from splitting every text once more to test for words.
-    placed = texts.select("*", F.posexplode_outer("words").alias("position", "word"))
+    placed = split.select("*", F.posexplode_outer("words").alias("position", "word"))
     shingles = [_shingle("words", F.col("position"), width) for width in widths]
     shingle = shingles[0] if len(shingles) == 1 else F.explode_outer(F.array(*shingles))
     n_words = F.size("words").alias("n_words")
     return placed.select(*KEY, "words", n_words, "position", shingle.alias("shingle"))
 
 
+def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``shingle`` is in ``wanted``, and a few others, without a shuffle.
+
+    The sieve is a Bloom filter of ``SIEVE_ROWS`` at most, so it can always be broadcast.
+    """
+    cell = F.expr(f"shiftright(shingle, 18) & {SIEVE_ROWS - 1} AS cell")
+    mask = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {bit}) & 63))" for bit in (0, 6, 12))
+    sieve = wanted.groupBy(cell).agg(F.expr(f"bit_or({mask}) AS bits"))
+    tested = rows.select("*", cell).join(F.broadcast(sieve), "cell")
+    return tested.where(f"({mask}) & ~bits = 0").select(rows.columns)
+
+
 def _required(shingles: Column, percent: int) -> Column:
     return F.ceil(shingles * percent / 100).cast("int")
 
@@ -132,13 +149,28 @@ def _prefixes(shingles: DataFrame, frequencies: DataFrame, percent: int) -> Data
     return windows.select("window", "length", F.inline(F.slice("ordered", 1, needed))).drop("count")
 
 
+def _candidates(in_documents: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The matches of a prefix whose ``window`` fits into the document, with its ``start``."""
+    matches = in_documents.join(prefixes, "shingle").selectExpr("*", "position - offset AS start")
+    return matches.where("length <= n_words AND start BETWEEN 0 AND n_words - length")
+
+
+def _with_words(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join each document's ``words`` to its candidates, splitting its text only once."""
+    candidate = F.struct("window", "start", "length")
+    per_document = candidates.groupBy(*KEY).agg(F.collect_set(candidate).alias("all"))
+    split = per_document.join(texts, KEY).withColumn("words", _words("text"))
+    # Generated code computes a column where it is first used, so name the words ahead of the loop.
+    return split.select(*KEY, "words", F.inline(F.when(F.size("words") > 0, F.col("all"))))
+
+
 def _is_contained(matching: Matching) -> Column:
-    """Whether enough shingles of ``wording`` stand in ``words`` from ``start`` on."""
+    """Whether enough shingles of ``wording`` stand at their offsets in ``stretch``."""
     width = F.least("length", F.lit(matching.shingle_words))
     offsets = F.sequence(F.lit(1), F.col("length") - width + 1)
 
     def stands(offset: Column) -> Column:
-        return F.slice("words", F.col("start") + offset, width) == F.slice("wording", offset, width)
+        return F.slice("stretch", offset, width) == F.slice("wording", offset, width)
 
     return F.size(F.filter(offsets, stands)) >= _required(F.size(offsets), matching.percent)
 
@@ -149,26 +181,25 @@ def _occurrences(
     """Each document key with ``window``, ``start`` and ``length``; and the items of each window."""
     scratch = Scratch(docs.sparkSession, "decontamination")
     items = scratch.keep(_item_windows(benchmark, matching.window_words))
-    windows = items.select("window", "wording", F.size("wording").alias("length")).distinct()
+    size, widths = items.selectExpr(
+        f"sum(octet_length(array_join(wording, '')) + {_BYTES_PER_WORD} * size(wording))",
+        f"collect_set(least(size(wording), {matching.shingle_words}))",
+    ).first()
+    windows = items.select("window", "wording").distinct()
     shingles = scratch.keep(_window_shingles(windows, matching.shingle_words))
-    size, widths = shingles.agg(F.count("*"), F.collect_set("width")).first()
-    is_small = size <= matching.broadcast_rows
-    hint = F.broadcast if is_small else lambda side: side
 
-    texts = identified(docs).select(*KEY, _words("text").alias("words"))
+    texts = identified(docs).select(*KEY, "text")
     in_documents = _document_shingles(texts, sorted(widths) or [matching.shingle_words])
-    wanted = hint(shingles.select("shingle").distinct())
-    frequencies = in_documents.join(wanted, "shingle", "left_semi").groupBy("shingle").count()
+    frequencies = _sieved(in_documents, shingles).groupBy("shingle").count()
     prefixes = scratch.keep(_prefixes(shingles, frequencies, matching.percent))
 
-    # The words ride along only as long as no shuffle would copy them for every shingle.
-    probes = in_documents if is_small else in_documents.drop("words")
-    matches = probes.join(hint(prefixes), "shingle").selectExpr("*", "position - offset AS start")
-    candidates = matches.where("length <= n_words AND start BETWEEN 0 AND n_words - length")
-    candidates = candidates.join(hint(windows.drop("length")), "window")
-    if not is_small:
-        candidate = F.struct("window", "wording", "start", "length")
-        per_document = candidates.groupBy(*KEY).agg(F.collect_list(candidate).alias("all"))
-        candidates = per_document.join(texts, KEY).select(*KEY, "words", F.inline("all"))
-    verified = candidates.where(_is_contained(matching)).select(*KEY, "window", "start", "length")
+    if (size or 0) <= matching.broadcast_bytes:
+        candidates, windows = _candidates(in_documents, F.broadcast(prefixes)), F.broadcast(windows)
+    else:
+        # A shuffle would copy a document's words for each of its shingles, so they stay behind.
+        probes = _sieved(in_documents.drop("words"), prefixes)
+        candidates = _with_words(_candidates(probes, prefixes), texts)
+    place = [*KEY, "window", "start", "length"]
+    stretches = candidates.selectExpr(*place, "slice(words, start + 1, length) AS stretch")
+    verified = stretches.join(windows, "window").where(_is_contained(matching)).select(place)
     return scratch.keep(verified), items.select("window", "item_id").distinct()

@@ -10,6 +10,10 @@ from mimicwatch.llm.decontamination import Matching, drop_contaminated, find_con
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, by_id, documents, in_any_order, prose, uses_python
 
+both_ways = pytest.mark.parametrize(
+    "broadcast_bytes", [1 << 20, 0], ids=["in the scan", "by shuffles"]
+)
+
 
 def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
@@ -25,8 +29,8 @@ def test_the_job_matches_brute_force_without_python(spark, folder, texts):
     assert not uses_python(result)
 
 
-@pytest.mark.parametrize("broadcast_rows", [500_000, 0], ids=["in the scan", "by shuffles"])
-def test_short_repeated_and_overlapping_items(spark, broadcast_rows):
+@both_ways
+def test_short_repeated_and_overlapping_items(spark, broadcast_bytes):
     chance = random.Random(0)
 
     def text(size):
@@ -36,12 +40,19 @@ def test_short_repeated_and_overlapping_items(spark, broadcast_rows):
     texts = {doc_id: text(chance.randrange(30)) for doc_id in range(200)}
     items = [(item_id % 12, text(4 + item_id % 9)) for item_id in range(15)]
     items += [(20, "rare"), (21, "7 é"), (21, "7 é"), (None, "É É É"), (22, None), (23, "?")]
-    matching = Matching(window_words=6, broadcast_rows=broadcast_rows)
+    matching = Matching(window_words=6, broadcast_bytes=broadcast_bytes)
     found = find_contamination(documents(spark, texts.items()), benchmark(spark, items), matching)
     expected = plain.contamination(texts, items, 6)
     assert {doc_id: row[1:] for doc_id, row in by_id(found).items()} == expected
 
 
+@both_ways
+def test_a_very_long_text_may_be_hit_all_over(spark, broadcast_bytes):
+    docs, items = documents(spark, [(1, "Ho hum. " * 100_000)]), benchmark(spark, [(7, "ho")])
+    (found,) = find_contamination(docs, items, Matching(broadcast_bytes=broadcast_bytes)).collect()
+    assert found == (1, 200_000, list(range(0, 200_000, 2)), [7])
+
+
 def test_a_lower_threshold_extends_the_prefix(spark):
     # Of the item's eight shingles, a changed first word spoils one, and a changed fifth word three.
     rows = [(1, "z x b c d e f g h i j"), (2, "a b c d x f g h i j"), (3, "b c d e f g h i j")]
