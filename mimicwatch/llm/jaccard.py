@@ -1,18 +1,16 @@
-"""Group near-duplicate documents by the Jaccard similarity of their word shingles, exactly.
+"""Join documents on the Jaccard similarity of their word shingles, exactly.
 
 1. Shingles are counted over the corpus, and each document gets the signatures of ``prefixes``. A
    document with too many shingles of its own gets none, and costs nothing further.
-2. Documents with equal sets become one node, so copies are never expanded into pairs.
-3. Every node is verified against one pivot per signature. That already connects a large group of
-   near copies, at a cost in proportion to its size.
-4. Nodes that share a signature but are still in different components are verified as well. Pairs
-   inside a component are skipped, as they cannot change the result. No other pair is.
+2. Documents with equal sets become one, so copies are never expanded into pairs.
+3. ``set_join`` verifies the sets that share a signature.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,19 +27,20 @@ from mimicwatch.llm.arrays import (
     ranges,
     sliding,
     structs,
+    sums,
     window_starts,
 )
 from mimicwatch.llm.census import Census, Keys, releasing_shuffles, with_census
 from mimicwatch.llm.identity import KEY, NO_ID, identified
 from mimicwatch.llm.prefixes import signatures
+from mimicwatch.llm.set_join import all_links, linked_components, with_component
 from mimicwatch.llm.texts import split_words
-from mimicwatch.operators.graph import connected_components
 from mimicwatch.operators.keys import first_per_key, lookup
 from mimicwatch.sources.scratch import Scratch, materialize
 
 _BYTES_PER_SHINGLE = 6
 _SIGNED = """
-    doc long, variant long, size int, shingles array<long>,
+    doc long, variant long, size int, shared int, tokens array<long>,
     signatures array<struct<signature: long, reach: int, indexed: boolean>>
 """
 
@@ -74,7 +73,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     return groups.select(
         "doc_id",
         F.col("size").cast("long").alias("n_shingles"),
-        F.nullif("first.doc", F.lit(NO_ID)).alias("component_id"),
+        _id_of(F.col("first")).alias("component_id"),
     )
 
 
@@ -97,87 +96,68 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return once.select("row.*")
 
 
-def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document, its key, the ``size`` of its set and the ``first`` key of its group."""
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The links behind ``near_duplicate_groups``: ``doc_id``, a later ``other_id``, ``jaccard``.
 
-    def shingle_keys(chunk: pa.RecordBatch) -> Keys:
-        shingles, _ = _shingle_sets(chunk["text"], similarity.words)
-        return Keys(shingles, np.ones(len(shingles), np.int8))
+    The first of the documents with one set stands for them all. Each further one is paired with it
+    alone, at 1.0, and every link between different sets is listed once. A thousand texts that all
+    resemble each other have half a million links, so ask for the groups unless pairs are needed.
+    """
+    with Scratch(docs.sparkSession, "jaccard") as scratch, releasing_shuffles(docs.sparkSession):
+        members, sets = _distinct_sets(docs, similarity, scratch)
+        key = F.struct(*KEY)
+        links = (
+            all_links(sets, similarity.percent)
+            .join(sets.select("node", key).toDF("node", "one"), "node")
+            .join(sets.select("node", key).toDF("other_node", "other"), "other_node")
+        )
+        copies = (
+            members.select("digest", key.alias("other"), F.lit(1.0).alias("jaccard"))
+            .join(sets.select("digest", key.alias("one")), "digest")
+            .where("one != other")
+        )
+        pairs = links.unionByName(copies, allowMissingColumns=True).select(
+            _id_of(F.least("one", "other")).alias("doc_id"),
+            _id_of(F.greatest("one", "other")).alias("other_id"),
+            "jaccard",
+        )
+        return materialize(pairs)
+
+
+def _id_of(key: Column) -> Column:
+    return F.nullif(key["doc"], F.lit(NO_ID))
 
-    def sign(chunk: pa.RecordBatch, census: Census) -> pa.RecordBatch:
-        return _sign(chunk, census, similarity)
 
-    signed = with_census(docs, shingle_keys, _BYTES_PER_SHINGLE, sign, _SIGNED)
-    digest = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), "shingles")) for seed in (1, 2)))
+def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per document, its key, the ``size`` of its set and the ``first`` key of its group."""
     with Scratch(docs.sparkSession, "jaccard") as scratch, releasing_shuffles(docs.sparkSession):
-        signed = scratch.keep(signed.withColumn("node", F.when(F.size("shingles") > 0, digest)))
-        nodes = first_per_key(signed.where("node IS NOT NULL"), ["node"], KEY)
-        nodes = scratch.keep(nodes.select("node", *KEY, "size", "shingles", "signatures"))
-        components = _components(nodes, similarity.percent, scratch)
-
-        placed = _with_component(nodes.select("node", *KEY), components)
+        members, sets = _distinct_sets(docs, similarity, scratch)
+        placed = with_component(sets, linked_components(sets, similarity.percent, scratch))
         firsts = placed.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first"))
-        first_of_node = lookup(placed.select("node", "component"), firsts, ["component"])
-        own = signed.select(*KEY, "size", "node")
-        alone = own.where("node IS NULL").select(*KEY, "size", F.struct(*KEY).alias("first"))
-        return materialize(alone.union(own.join(first_of_node, "node").select(alone.columns)))
-
-
-def _components(nodes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    entries = nodes.select("node", "size", F.inline("signatures"))
-    # The pivot has the fewest tokens ahead of the signature, so it is the most typical member.
-    typical = [F.col("size") - F.col("reach"), "node"]
-    pivots = _as_other(first_per_key(entries.where("indexed"), ["signature"], typical))
-    paired = lookup(entries, pivots, ["signature"]).where("node != other_node")
-    paired = scratch.keep(paired)
-    tried = scratch.keep(_candidates(paired, percent))
-    components = connected_components(_verified(tried, nodes, percent))
-
-    # Each pair left over has a node outside the largest component of its signature.
-    rest = scratch.keep(_with_component(paired.select(entries.columns), components))
-    sizes = rest.groupBy("signature", "component").count()
-    largest = sizes.groupBy("signature").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.count("*").alias("components"),
-    )
-    mixed = scratch.keep(lookup(rest, largest.where("components > 1"), ["signature"]))
-    strays = _as_other(mixed.where("component != largest"))
-    across = mixed.join(strays, "signature").where(
-        "component = largest OR component < other_component"
-    )
-    untried = _candidates(across, percent).join(tried, ["src", "dst"], "left_anti")
-    known = components.where("node != component").toDF("src", "dst")
-    return connected_components(_verified(scratch.keep(untried), nodes, percent).union(known))
-
-
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components, "node", "left")
-    return joined.withColumn("component", F.coalesce("component", "node"))
-
-
-def _as_other(entries: DataFrame) -> DataFrame:
-    names = {name: f"other_{name}" for name in entries.columns if name != "signature"}
-    return entries.withColumnsRenamed(names)
-
+        first_of_set = lookup(placed.select("digest", "component"), firsts, ["component"])
+        alone = members.where("digest IS NULL").select(*KEY, "size", F.struct(*KEY).alias("first"))
+        return materialize(alone.union(members.join(first_of_set, "digest").select(alone.columns)))
 
-def _suffices(overlap: Column, percent: int) -> Column:
-    sizes = F.col("size").cast("long") + F.col("other_size")
-    return (100 + percent) * overlap.cast("long") >= percent * sizes
 
+def _distinct_sets(
+    docs: DataFrame, similarity: Similarity, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Each document with the ``digest`` of its set, null if that can link with nothing.
 
-def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs of nodes whose sizes and reaches leave room for enough overlap."""
-    possible = pairs.where(_suffices(F.least("reach", "other_reach"), percent))
-    ends = "node", "other_node"
-    return possible.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).distinct()
+    Then, for each digest, the first such document as a row of ``set_join``'s table of sets.
+    """
 
+    def shingle_keys(chunk: pa.RecordBatch) -> Keys:
+        shingles, _ = _shingle_sets(chunk["text"], similarity.words)
+        return Keys(shingles, np.ones(len(shingles), np.int8))
 
-def _verified(candidates: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    sets = nodes.select("node", "size", "shingles")
-    halves = candidates.join(sets, F.expr("src = node"))
-    pairs = halves.join(_as_other(sets), F.expr("dst = other_node"))
-    overlap = F.size(F.array_intersect("shingles", "other_shingles"))
-    return pairs.where(_suffices(overlap, percent)).select("src", "dst")
+    sign = partial(_sign, similarity=similarity)
+    signed = with_census(docs, shingle_keys, _BYTES_PER_SHINGLE, sign, _SIGNED)
+    digest = F.expr("struct(xxhash64(1, tokens) AS low, xxhash64(2, tokens) AS high)")
+    signed = scratch.keep(signed.withColumn("digest", F.when(F.size("tokens") > 0, digest)))
+    firsts = first_per_key(signed.where("digest IS NOT NULL"), ["digest"], KEY)
+    sets = scratch.keep(firsts.withColumn("node", F.monotonically_increasing_id()))
+    return signed.select(*KEY, "size", "digest"), sets
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -212,6 +192,7 @@ def _sign(docs: pa.RecordBatch, census: Census, similarity: Similarity) -> pa.Re
         "doc": docs["doc"],
         "variant": docs["variant"],
         "size": np.diff(bounds).astype(np.int32),
-        "shingles": lists(bounds_of(needed), shingles[ranges(bounds[:-1], needed)].view(np.int64)),
+        "shared": sums(counts > 1, bounds).astype(np.int32),
+        "tokens": lists(bounds_of(needed), shingles[ranges(bounds[:-1], needed)].view(np.int64)),
         "signatures": lists(per_doc, entries),
     })

@@ -7,9 +7,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from mimicwatch.llm import queries
+from mimicwatch.llm import queries, set_join
 from mimicwatch.llm.arrays import bounds_of, mix
-from mimicwatch.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups
+from mimicwatch.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from mimicwatch.llm.prefixes import signatures
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, by_id, documents, in_any_order, prose
@@ -27,6 +32,11 @@ def variations(chance, count, vocabulary):
     return made
 
 
+def edited_texts(count):
+    sequences = variations(random.Random(1), count, 150)
+    return {n: " ".join(f"w{item}" for item in items) for n, items in enumerate(sequences)}
+
+
 def groups_of(result):
     return {doc_id: row[1:] for doc_id, row in by_id(result).items()}
 
@@ -60,9 +70,10 @@ def test_the_job_matches_brute_force(spark, folder, texts):
 
 
 @pytest.mark.parametrize("similarity", [Similarity(1, 90, (4, 30)), Similarity(2, 80, (2, 20))])
-def test_chains_of_edits_are_followed_exactly(spark, similarity):
-    sequences = variations(random.Random(1), 400, 150)
-    texts = {n: " ".join(f"w{item}" for item in items) for n, items in enumerate(sequences)}
+@pytest.mark.parametrize("pairs_per_round", [0, set_join.PAIRS_PER_ROUND])
+def test_chains_of_edits_are_followed_exactly(spark, monkeypatch, similarity, pairs_per_round):
+    monkeypatch.setattr(set_join, "PAIRS_PER_ROUND", pairs_per_round)
+    texts = edited_texts(400)
     expected = plain.near_duplicate_groups(texts, similarity.words, similarity.percent)
     assert 20 < len({group for _, group in expected.values()}) < 300
     assert groups_of(near_duplicate_groups(documents(spark, texts.items()), similarity)) == expected
@@ -79,6 +90,38 @@ def test_large_groups_of_copies_short_texts_and_the_threshold(spark):
     assert {found[n][1] for n in range(100, 3_100)} == {100}
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    texts, first, expected = edited_texts(200), {}, []
+    for doc_id, text in texts.items():
+        shingles = frozenset(plain.shingle_set(text, 2))
+        if shingles and first.setdefault(shingles, doc_id) != doc_id:
+            expected.append((first[shingles], doc_id, 1.0))
+    for a, b in combinations(first, 2):
+        if 100 * len(a & b) >= 80 * len(a | b):
+            expected.append((first[a], first[b], len(a & b) / len(a | b)))
+    found = similar_pairs(documents(spark, texts.items()), Similarity(2, 80, (4, 20)))
+    assert in_any_order(found.collect()) == in_any_order(expected)
+
+
+def test_large_groups_that_just_miss_each_other_are_not_paired(spark, monkeypatch):
+    # Three families share 86 of their 94 words, and half of each is too far from its own centre.
+    def text(doc_id):
+        own = [f"own{doc_id}x{n}" for n in range(1 if doc_id % 2 else 10)]
+        family = [f"family{doc_id % 3}x{n}" for n in range(8)]
+        return " ".join([*(f"w{n}" for n in range(86)), *family, *own])
+
+    def counting(pairs, sets, measure=set_join._measured):
+        paired.append(pairs.select("node", "other_node").distinct().count())
+        return measure(pairs, sets)
+
+    paired, ids = [], range(6_000)
+    monkeypatch.setattr(set_join, "_measured", counting)
+    docs = documents(spark, ((doc_id, text(doc_id)) for doc_id in ids))
+    found = groups_of(near_duplicate_groups(docs, Similarity(1, 90)))
+    assert [found[n][1] for n in ids] == [n % 6 if n % 2 else n for n in ids]
+    assert sum(paired) < 20 * len(ids)
+
+
 def test_odd_rows(odd, empty):
     expected = [
         (doc_id, len(plain.shingle_set(text, 5)), 5 if text and doc_id is None else doc_id)
@@ -86,6 +129,8 @@ def test_odd_rows(odd, empty):
     ]
     assert in_any_order(near_duplicate_groups(odd).collect()) == in_any_order(expected)
     assert near_duplicate_groups(empty).collect() == []
+    assert similar_pairs(odd).collect() == [(5, None, 1.0)]
+    assert similar_pairs(empty).collect() == []
 
 
 def test_dropping_keeps_one_whole_row_of_each_group(odd):
