@@ -1,7 +1,7 @@
 """The certificates of a domain over time.
 
 A shared hosting name can be on a third of all certificates, so no window here holds all rows of
-a domain. Rows are handled within slices of time, and only summaries of slices meet in one task.
+a domain. Rows are handled within slices of its timeline, and only their summaries meet in one task.
 """
 
 from __future__ import annotations
@@ -9,21 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mimicwatch.functions.times import DAY, MINUTE, epoch_seconds, from_epoch_seconds
+from mimicwatch.functions.times import DAY, epoch_seconds, from_epoch_seconds
 from mimicwatch.operators.scoring import PAIR_KEY, brand_pairs, is_serious
 from mimicwatch.operators.watchlist import Watchlist
 from mimicwatch.sources.scratch import materialize
 
-SLICE_SECONDS = 10 * MINUTE
-
 
 def certificate_renewals(
-    domains: DataFrame, recent: int = DAY, slice_seconds: int = SLICE_SECONDS
+    domains: DataFrame, recent: int = DAY, slices: int | None = None
 ) -> DataFrame:
     """Each certificate of a domain after its first, compared with the one before.
 
     ``recent_certificates`` counts those of the last ``recent`` seconds. It is a running sum, in
     which a certificate adds one when it is seen and takes it back once it is no longer recent.
+
+    All timelines are laid end to end and cut into equally long ``slices``, by default one for each
+    shuffle partition. So even a burst within one second is shared among tasks.
     """
     dated = domains.dropna(subset=["cert_sha256", "seen_at"])
     rows = materialize(
@@ -31,11 +32,22 @@ def certificate_renewals(
             "domain", epoch_seconds(F.col("seen_at")).alias("second"), "cert_sha256", "issuer"
         )
     )
-    events = rows.selectExpr(
+    changes = (
+        rows.selectExpr("domain", f"stack(2, second, 1, second + {recent + 1}, -1) AS (second, n)")
+        .groupBy("domain", "second")
+        .agg(F.sum("n").alias("change"))
+    )
+    arrivals = rows.selectExpr(
+        "domain", "second", "0L AS change", "struct(second, cert_sha256, issuer) AS certificate"
+    )
+    # The change of a second has no certificate, and so comes before all arrivals of that second.
+    events = arrivals.unionByName(changes, allowMissingColumns=True).repartitionByRange(
+        slices or int(domains.sparkSession.conf.get("spark.sql.shuffle.partitions")),
         "domain",
-        f"""stack(2, second, 1, struct(second, cert_sha256, issuer),
-                     second + {recent + 1}, -1, NULL) AS (second, change, certificate)""",
-    ).withColumn("slice", F.floor(F.col("second") / slice_seconds))
+        "second",
+        "certificate",
+    )
+    events = materialize(events.withColumn("slice", F.spark_partition_id()))
 
     in_time = Window.partitionBy("domain").orderBy("slice")
     earlier_slices = in_time.rowsBetween(Window.unboundedPreceding, -1)
@@ -57,16 +69,14 @@ def certificate_renewals(
         .where("arrivals > 0 AND arrivals + count_before > 1")
     )
 
-    in_slice = Window.partitionBy("domain", "slice")
-    earlier_rows = in_slice.orderBy("second", "certificate").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    in_slice = Window.partitionBy("domain", "slice").orderBy("second", "certificate")
+    earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     traced = events.join(carried, ["domain", "slice"]).select(
         "domain",
         "certificate",
         (F.col("count_before") + F.count("certificate").over(earlier_rows) + 1).alias("position"),
         F.coalesce(F.max("certificate").over(earlier_rows), "last_before").alias("previous"),
-        (F.col("recent_before") + F.sum("change").over(in_slice.orderBy("second"))).alias("recent"),
+        (F.col("recent_before") + F.zeroifnull(F.sum("change").over(earlier_rows))).alias("recent"),
     )
     return traced.where("certificate IS NOT NULL AND position > 1").select(
         "domain",

@@ -37,16 +37,21 @@ def inputs(spark, awkward):
     return Inputs(spark, awkward.path)
 
 
-@pytest.mark.parametrize("seconds", [1, 10**9])
-def test_timelines_do_not_depend_on_the_slice(awkward, inputs, seconds):
-    renewals = timelines.certificate_renewals(
-        dedup_domains(inputs.sightings), slice_seconds=seconds
-    )
+@pytest.mark.parametrize("slices, seconds", [(60, 1), (1, 10**9)])
+def test_timelines_do_not_depend_on_the_slice(awkward, inputs, slices, seconds):
+    renewals = timelines.certificate_renewals(dedup_domains(inputs.sightings), slices=slices)
     assert_same_rows(renewals, awkward.rows("certificate_renewals"))
     periods = timelines.indicator_validity_periods(inputs.alerts, slice_seconds=seconds)
     assert_same_rows(periods, awkward.rows("indicator_validity_periods"))
 
 
+def test_a_burst_within_one_second_is_traced_across_slices(spark):
+    burst = [message(f"{n:03}", "hot.test", second=DAY * (n // 200)) for n in range(201)]
+    renewals = timelines.certificate_renewals(sightings(spark, *burst), slices=8).collect()
+    found = sorted((row.position, row.previous_sha256, row.recent_certificates) for row in renewals)
+    assert found == [(n + 1, f"{n - 1:03}", max(n + 1, 200)) for n in range(1, 201)]
+
+
 @pytest.mark.parametrize("block_size", [1, 7])
 def test_index_gaps_do_not_depend_on_the_block(awkward, inputs, block_size):
     assert_same_rows(
