@@ -3,10 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents``,
 ``labels`` and ``benchmark``. It works on all of ``docs``. All stages but the last return the
 columns that they were given, further ones included, and no stage minds an empty table.
+
+Run it as ``python corpus_pipeline.py DATA RESULT``, or give the same to ``spark-submit``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from mimicwatch.llm.jaccard import Similarity, drop_near_duplicates
 from mimicwatch.llm.pii import redact
 from mimicwatch.llm.quality import fit_line_model, quality
 from mimicwatch.llm.queries import read_table, read_vocabulary
+from mimicwatch.session import build_session
 from mimicwatch.sources.scratch import Scratch
 
 
@@ -74,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("result", help="new folder for the tokens")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.result)
