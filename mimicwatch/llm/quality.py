@@ -43,6 +43,7 @@ from mimicwatch.llm.texts import (
     split_words,
     utf8,
 )
+from mimicwatch.llm.training import excerpt
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -102,13 +103,13 @@ def fit_line_model(
 ) -> LineModel:
     """Learn line labels from document labels: ``quality`` 1 (good) or 0 by ``doc_id``.
 
-    The sample is the first ``excerpt_chars`` of at most ``max_documents`` labelled documents,
+    The sample is ``excerpt_chars`` from anywhere in at most ``max_documents`` labelled documents,
     chosen by hash. Runs of lines from good and from bad ones are spliced into mixed sequences, in
     which each line has its document's label. Unless both kinds occur, the prior model is returned.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     chosen = known.orderBy(F.xxhash64("doc_id"), "quality").limit(max_documents)
-    excerpts = docs.select("doc_id", F.substring("text", 1, excerpt_chars).alias("text"))
+    excerpts = docs.select("doc_id", excerpt("text", excerpt_chars).alias("text"))
     labelled = excerpts.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
     ordered = labelled.orderBy("doc_id", "quality", "text").limit(max_documents)
     sample = ordered.select(F.make_valid_utf8("text").alias("text"), "quality").toArrow()

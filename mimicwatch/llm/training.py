@@ -1,10 +1,18 @@
-"""Gradient descent for the small models of this package."""
+"""Excerpts and gradient descent, for fitting the small models of this package."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def excerpt(text: str, chars: int) -> Column:
+    """Up to ``chars`` of a text, from a place that its hash chooses."""
+    places = F.greatest(F.length(text) - chars, F.lit(0)) + 1
+    return F.substr(text, F.pmod(F.xxhash64(text), places) + 1, F.lit(chars))
 
 
 def descend(
