@@ -71,7 +71,10 @@ def _spellings(ranks: Mapping[bytes, int]) -> pa.Array:
 
 
 class _Encoder:
-    """Encodes chunks of texts. Every task works on its own copy, and so fills its own cache."""
+    """Encodes chunks of texts. Every task works on its own copy, and so fills its own cache.
+
+    The cache starts with the vocabulary: a piece that is a token is one even if no merges reach it.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = dict(ranks)
@@ -85,8 +88,8 @@ class _Encoder:
             if token[:cut] in ranks and token[cut:] in ranks
         )
         self._pairs, self._merged = np.array([*pairs, (np.iinfo(np.int64).max, _NO_MERGE)]).T.copy()
-        self._cached_pieces = pa.array([], pa.large_binary())
-        self._cached_ids = pa.array([], pa.list_(pa.int32()))
+        self._cached_pieces = pa.array(ranks.keys(), pa.large_binary())
+        self._cached_ids = lists(np.arange(len(ranks) + 1), pa.array(ranks.values(), pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, bounds = utf8(texts)
@@ -101,7 +104,7 @@ class _Encoder:
         """The ids of distinct pieces, from the cache where it has them."""
         place = pc.index_in(pieces, self._cached_pieces).fill_null(-1).to_numpy().copy()
         is_short = pc.binary_length(pieces).to_numpy() <= SHORT_PIECE
-        short, long = np.flatnonzero((place < 0) & is_short), np.flatnonzero(~is_short)
+        short, long = (np.flatnonzero((place < 0) & fits) for fits in (is_short, ~is_short))
         merged_alone = [self._merge_one(piece) for piece in pieces.take(long).to_pylist()]
         ids = pa.concat_arrays([
             self._cached_ids,
@@ -111,7 +114,7 @@ class _Encoder:
         place[np.concatenate([short, long])] = np.arange(len(self._cached_ids), len(ids))
 
         # Frequent pieces turn up early, so a full cache simply stays as it is.
-        admitted = pieces.take(short[: CACHED_PIECES - len(self._cached_pieces)])
+        admitted = pieces.take(short[: len(self._ranks) + CACHED_PIECES - len(self._cached_pieces)])
         if len(admitted):
             self._cached_pieces = pa.concat_arrays([self._cached_pieces, admitted])
             self._cached_ids = ids[: len(self._cached_pieces)]

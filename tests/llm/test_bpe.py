@@ -61,6 +61,12 @@ def test_ids_do_not_depend_on_the_cache_or_the_length_of_a_piece(ranks, library,
         assert found == [library.encode_ordinary(text) for text in texts]
 
 
+def test_a_piece_that_is_a_token_needs_no_merges():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 256, b"-" * 99: 257}
+    found = bpe._Encoder(ranks)(pa.array(["abc", "abcd", "-" * 99])).field("ids").to_pylist()
+    assert found == [[256], list(b"abcd"), [257]]
+
+
 def test_the_job_matches_the_library(spark, folder, texts, library):
     found = by_id(queries.bpe_round_trip(spark, folder))
     for doc_id, text in texts.items():
