@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from mimicwatch.llm.arrays import bounds_of, changes, lists, owners, run_bounds
@@ -27,7 +27,7 @@ from mimicwatch.llm.texts import chunks
 
 BLOCK_BYTES = 1 << 22
 KEYS_PER_BUCKET = 1 << 20
-_PACKED = "bucket long, block long, keys array<int>, counts array<int>, tags array<long>"
+_PACKED = "bucket int, block int, keys array<int>, counts array<int>, tags array<long>"
 
 
 class Keys(NamedTuple):
@@ -74,26 +74,35 @@ def with_census(
     """
     texts = identified(docs).drop("doc_id")
     size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(partitions, size // BLOCK_BYTES)
-    buckets = max(partitions, int(size / bytes_per_key / KEYS_PER_BUCKET))
+    tasks = _tasks(docs)
+    blocks = tasks * (size // BLOCK_BYTES // tasks + 1)
+    buckets = tasks * (int(size / bytes_per_key) // KEYS_PER_BUCKET // tasks + 1)
 
-    by_block = texts.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(blocks))).groupBy("block")
+    number = F.pmod(F.xxhash64(*KEY), F.lit(blocks)).cast("int")
+    by_block = _grouped(texts.withColumn("block", number), "block")
 
     def ask(block: pa.Table) -> pa.Table:
         found = [keys_of(chunk) for chunk in _distinct_chunks(block)]
         columns = [None if parts[0] is None else np.concatenate(parts) for parts in zip(*found)]
         totals, _ = _add_up(Keys(_shorten(columns[0], buckets), *columns[1:]))
         bounds = run_bounds(changes(totals.keys >> 32))
-        bucket = totals.keys[bounds[:-1]] >> 32
-        return _pack(bucket, np.full(len(bucket), block["block"][0].as_py()), totals, bounds)
+        bucket = (totals.keys[bounds[:-1]] >> 32).astype(np.int32)
+        return _pack(bucket, np.full_like(bucket, block["block"][0].as_py()), totals, bounds)
 
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
         finish_chunk = partial(finish, census=Census(answers, buckets))
         return pa.Table.from_batches(map(finish_chunk, _distinct_chunks(block)))
 
-    answers = by_block.applyInArrow(ask, _PACKED).groupBy("bucket").applyInArrow(_answer, _PACKED)
-    return by_block.cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
+    answers = _grouped(by_block.applyInArrow(ask, _PACKED), "bucket").applyInArrow(_answer, _PACKED)
+    return by_block.cogroup(_grouped(answers, "block")).applyInArrow(apply, schema)
+
+
+def dealt_in_turn(rows: DataFrame, number: Column) -> DataFrame:
+    """Shuffle rows so that consecutive values of an integer go to different tasks.
+
+    With only a few values for each task, hashing would give some tasks many and others none.
+    """
+    return rows.repartitionById(_tasks(rows), number)
 
 
 @contextmanager
@@ -111,6 +120,14 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _grouped(rows: DataFrame, number: str) -> GroupedData:
+    return dealt_in_turn(rows, F.col(number)).groupBy(number)
+
+
 def _answer(questions: pa.Table) -> pa.Table:
     asked, bounds = _unpack(questions)
     totals, place = _add_up(asked)
@@ -162,5 +179,5 @@ def _unpack(packed: pa.Table) -> tuple[Keys, np.ndarray]:
     keys, counts, tags = (packed[name].combine_chunks() for name in ("keys", "counts", "tags"))
     bounds = bounds_of(keys.value_lengths().to_numpy())
     keys, counts, tags = (column.flatten().to_numpy() for column in (keys, counts, tags))
-    keys = packed["bucket"].to_numpy()[owners(bounds)] << 32 | keys.view(np.uint32)
+    keys = packed["bucket"].to_numpy().astype(np.int64)[owners(bounds)] << 32 | keys.view(np.uint32)
     return Keys(keys, counts, tags if len(tags) == len(keys) else None), bounds
