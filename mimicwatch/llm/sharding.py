@@ -7,9 +7,8 @@ a run covers a small box. Only DataFrame functions are used, and no step sorts i
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,18 +43,20 @@ def hilbert_shards(
     points = points.toDF("row", "weight", "tie_break", *names)
 
     quantiles = _quantiles(points, names, 1 << bits)
-    for name in names:
-        points = _quantise(points, name, quantiles[name])
-    placed = with_hilbert_index(points, names, bits).select("row", "weight", "tie_break", "curve")
+    cells = points.withColumns({name: _cell(F.col(name), quantiles[name], bits) for name in names})
+    placed = with_hilbert_index(cells, names, bits)
     placed = placed.withColumn("row_hash", F.xxhash64(F.col("row").cast("string")))
     order = ["curve", "tie_break", "row_hash"]
     ranked = _with_running_totals(placed, order, Scratch(rows.sparkSession, "shards"))
 
     share = F.expr(f"CAST(weight_before AS DECIMAL(20)) * {shards} DIV total_weight")
     cut = ranked.withColumn("shard", share.cast("int"))
-    starts = cut.groupBy("shard").agg(F.min("rows_before").alias("first"))
-    slot = (F.col("rows_before") - F.col("first")).alias("slot")
-    return cut.join(F.broadcast(starts), "shard").select("row", "curve", "shard", slot)
+    if size is None:
+        cut = cut.withColumn("first", F.expr(f"(shard * total_weight + {shards - 1}) DIV {shards}"))
+    else:
+        firsts = cut.groupBy("shard").agg(F.min("rows_before").alias("first"))
+        cut = cut.join(F.broadcast(firsts), "shard")
+    return cut.selectExpr("row", "curve", "shard", "rows_before - first AS slot")
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
@@ -80,28 +81,34 @@ def file_ranges(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
 def with_hilbert_index(cells: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
     """Replace coordinates of ``bits`` bits by their position ``curve`` on the Hilbert curve.
 
-    This is the transform of Skilling, "Programming the Hilbert curve" (2004). Each step is a
-    projection of its own, which keeps expressions small and inside generated code.
+    This is the transform of Skilling, "Programming the Hilbert curve" (2004), on the interleaved
+    bits. From the top down, each bit either mirrors the finer bits of the first axis, or swaps them
+    with those of its own axis. That leaves the Gray code of the position.
     """
-    first = F.col(axes[0])
-    for bit in range(bits - 1, 0, -1):
-        lower = (1 << bit) - 1
-        for name in axes:
-            is_set = F.getbit(name, F.lit(bit)) == 1
-            differing = first.bitwiseXOR(F.col(name)).bitwiseAND(lower)
-            step = {name: F.col(name).bitwiseXOR(F.when(is_set, 0).otherwise(differing))}
-            step[axes[0]] = first.bitwiseXOR(F.when(is_set, lower).otherwise(differing))
-            cells = cells.withColumns(step)
-    interleaved = (
-        F.shiftleft(F.getbit(name, F.lit(bit)).cast("long"), bit * len(axes) + place)
-        for place, name in enumerate(reversed(axes))
+
+    def place(axis: int, bit: int) -> int:
+        return (bit + 1) * len(axes) - 1 - axis
+
+    interleaved = " | ".join(
+        f"shiftleft(bigint(getbit(`{name}`, {bit})), {place(axis, bit)})"
+        for axis, name in enumerate(axes)
         for bit in range(bits)
     )
-    cells = cells.withColumn("curve", reduce(add, interleaved)).drop(*axes)
-    # The interleaved bits are the Gray code of the position.
-    for power in range((bits * len(axes)).bit_length()):
-        cells = cells.withColumn("curve", F.expr(f"curve ^ shiftright(curve, {1 << power})"))
-    return cells
+    steps = json.dumps([
+        {"axis": axis, "bit": place(axis, bit), "finer": sum(1 << place(0, n) for n in range(bit))}
+        for bit in reversed(range(1, bits))
+        for axis in range(len(axes))
+    ])
+    differing = "((code ^ shiftleft(code, step.axis)) & step.finer)"
+    gray = f"""aggregate(
+        from_json('{steps}', 'array<struct<axis: int, bit: int, finer: bigint>>'),
+        {interleaved},
+        (code, step) -> code ^ if(
+            getbit(code, step.bit) = 1, step.finer, {differing} | shiftright({differing}, step.axis)
+        )
+    )"""
+    curve = f"aggregate(array(1, 2, 4, 8, 16, 32), {gray}, (n, k) -> n ^ shiftright(n, k))"
+    return cells.withColumn("curve", F.expr(curve)).drop(*axes)
 
 
 def _with_running_totals(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
@@ -121,14 +128,15 @@ def _with_running_totals(rows: DataFrame, order: Sequence[str], scratch: Scratch
         F.sum("weight").over(Window.partitionBy()).alias("total_weight"),
     )
     so_far = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(F.broadcast(offsets), "part").withColumns({
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranged.repartitionById(tasks, "part").join(F.broadcast(offsets), "part").withColumns({
         "rows_before": F.col("rows_before") + F.count("*").over(so_far) - 1,
         "weight_before": F.col("weight_before") + F.sum("weight").over(so_far) - F.col("weight"),
     })
 
 
-def _quantiles(points: DataFrame, names: Sequence[str], cells: int) -> dict[str, list]:
-    """Per dimension, the least value of every occupied cell with that cell, in ascending order.
+def _quantiles(points: DataFrame, names: Sequence[str], cells: int) -> dict[str, Column]:
+    """Per dimension, a constant array of every occupied ``cell`` with its ``least`` value.
 
     A value's cell is the share of the rows that lie below its middle. All dimensions are counted
     and ranked together, and at most ``cells`` values of each are collected.
@@ -140,18 +148,21 @@ def _quantiles(points: DataFrame, names: Sequence[str], cells: int) -> dict[str,
         per_axis = f"(total_weight DIV {len(names)})"
         cell = F.expr(f"(weight_before % {per_axis} + weight DIV 2) * {cells} DIV {per_axis}")
         lowest = ranked.groupBy(cell.alias("cell")).agg(*(F.min(n).alias(n) for n in names))
-        found = sorted(lowest.collect())
-    return {n: [(row[n], row.cell) for row in found if row[n] is not None] for n in names}
-
-
-def _quantise(points: DataFrame, name: str, quantiles: list) -> DataFrame:
-    """Replace a column by its cell, found by binary search. Null falls into cell 0."""
-    kind = points.schema[name].dataType
-    values = F.array(F.lit(None).cast(kind), *(F.lit(value).cast(kind) for value, _ in quantiles))
-    points = points.withColumn("found", F.lit(0))
-    for bit in range(len(quantiles).bit_length() - 1, -1, -1):
-        probe = F.col("found") + (1 << bit)
-        reached = F.get(values, probe) <= F.col(name)
-        points = points.withColumn("found", F.when(reached, probe).otherwise(F.col("found")))
-    cells = F.lit([0, *(cell for _, cell in quantiles)])
-    return points.withColumn(name, F.get(cells, "found")).drop("found")
+        occupied = (f"if({n} IS NULL, NULL, struct(cell, {n} AS least))" for n in names)
+        arrays = lowest.select(*(F.sort_array(F.collect_list(F.expr(one))) for one in occupied))
+        found = arrays.toDF(*names).select(*map(F.to_json, names)).first()
+    return {
+        name: F.from_json(F.lit(text), field.dataType)
+        for name, text, field in zip(names, found, arrays.schema)
+    }
+
+
+def _cell(value: Column, quantiles: Column, bits: int) -> Column:
+    """The last cell whose least value is not above this one, by binary search. For null it is 0."""
+
+    def advance(found: Column, step: Column) -> Column:
+        reached = F.get(quantiles, found + step)["least"] <= value
+        return F.when(reached, found + step).otherwise(found)
+
+    last = F.aggregate(F.lit([1 << bit for bit in range(bits, -1, -1)]), F.lit(-1), advance)
+    return F.zeroifnull(F.get(quantiles, last)["cell"])

@@ -61,6 +61,17 @@ def test_written_files_can_be_pruned_by_either_dimension(spark, tmp_path):
         assert sum(f[column].min <= value <= f[column].max for f in files) <= len(files) / 3
 
 
+@pytest.mark.parametrize(
+    "value", ["double('nan') * nullif(id % 2, 0)", "timestamp_seconds(-id)", "binary('é' || id)"]
+)
+def test_one_dimension_of_any_type_gives_its_own_order_in_uneven_shards(spark, value):
+    rows = spark.range(101).selectExpr("id AS doc_id", f"{value} AS x")
+    shards = shards_of(hilbert_shards(rows, ["x"], 3).collect())
+    assert [len(members) for members in shards.values()] == [34, 34, 33]
+    expected = [row.doc_id for row in rows.orderBy("x", "doc_id").collect()]
+    assert [row.row.doc_id for row in sum(shards.values(), [])] == expected
+
+
 def test_odd_rows(odd, empty):
     dimensions = ["doc_id", F.length("text"), F.lit(None).cast("string")]
     sharded = hilbert_shards(odd, dimensions, 20, bits=3).collect()
