@@ -3,7 +3,7 @@
 A corpus has a key for every word or so, too many to shuffle as rows. So documents are grouped into
 blocks of a few megabytes. A block sends each of its keys once, packed in one array per bucket. The
 bucket adds up the counts and answers only for the keys that occur more than once. A key found in
-every document thus costs one entry per block, and no task grows with the corpus or its skew.
+every document thus costs one entry per block, and no group grows with the corpus or its skew.
 
 Within a bucket a key is known by 32 bits. The rare keys that collide there share a count, so a
 count is never too low, and always the same for equal keys. That is all the callers rely on.
@@ -72,8 +72,7 @@ def with_census(
     Both functions receive chunks of distinct documents with the columns ``doc``, ``variant`` and
     ``text``. ``bytes_per_key`` is an estimate that sizes the buckets. The texts are shuffled once.
     """
-    texts = identified(docs).drop("doc_id")
-    size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+    texts, size = _sized_texts(docs)
     tasks = _tasks(docs)
     blocks = tasks * (size // BLOCK_BYTES // tasks + 1)
     buckets = tasks * (int(size / bytes_per_key) // KEYS_PER_BUCKET // tasks + 1)
@@ -120,6 +119,14 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def _sized_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """The keyed texts and their bytes. Repeated rows are merged now if they could flood a block."""
+    texts, size = identified(docs).drop("doc_id"), F.octet_length("text") + 16
+    by_id = texts.groupBy("doc").agg(F.sum(size).alias("bytes"), F.max(size).alias("one"))
+    total, repeated = (n or 0 for n in by_id.selectExpr("sum(bytes)", "max(bytes - one)").first())
+    return texts.dropDuplicates(KEY) if repeated > BLOCK_BYTES else texts, total
+
+
 def _tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
