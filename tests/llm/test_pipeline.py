@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from mimicwatch.llm import bpe, queries
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose
 
 CLEAN, COPIED, ITEM = prose(1, 200), prose(2, 200), prose(3, 30)
 PRIVATE = prose(4, 48) + " Ask {} now."
@@ -53,6 +53,19 @@ def test_redaction_keeps_the_columns_and_recounts_characters(spark, tables):
     assert (changed.doc_id, changed.n_chars) == (8, len(changed.text))
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_stages_take_odd_rows(spark, tables, odd, name, stage):
+    expected = {
+        "quality_rules": [row for row in ODD_ROWS if len((row[1] or "").split()) >= 10],
+        "near_duplicates": set(ODD_ROWS) - {(None, prose(3, 60))},
+        "decontamination": [row for row in ODD_ROWS if row[1] != prose(3, 60)],
+        "personal_data": ODD_ROWS,
+    }
+    result = stage(spark, odd, tables)
+    assert result.dtypes == odd.dtypes
+    assert in_any_order(row[:2] for row in result.collect()) == in_any_order(expected[name])
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_an_empty_table(spark, tables, empty, name, stage):
     result = stage(spark, empty, tables)
