@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents``,
 ``labels`` and ``benchmark``. It works on all of ``docs``. All stages but the last return the
-columns that they were given, further ones included, and no stage minds an empty table.
+columns that they were given, further ones included, whatever their names. Only ``doc_id`` and
+``text`` are looked at, and either may be null. Texts of any length are handled whole, and an empty
+table gives an empty one.
 
 Run it as ``python corpus_pipeline.py DATA RESULT``, or give the same to ``spark-submit``.
 """
@@ -25,23 +27,36 @@ from mimicwatch.sources.scratch import Scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or largely boilerplate; null texts too."""
+    """Drop documents that are too short, repetitive or largely boilerplate.
+
+    Null and empty texts go. Repeated rows stay or go together.
+    """
     labelled, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return docs.where(quality("text", fit_line_model(labelled, labels))["kept"])
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group linked by 80% of five-word shingles."""
+    """Keep one row, with the smallest id, of each group linked by 80% of five-word shingles.
+
+    A null id is the largest, and hashes settle ties. Repeated rows become one. Null and empty
+    texts link with nothing, and so stay.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. ``n_chars`` is recounted where the text changes."""
+    """Replace personal data by placeholders. ``n_chars`` is recounted where the text changes.
+
+    Every row stays, and null and empty texts stay as they are.
+    """
     both = docs.select(F.struct("*").alias("row"), redact("text").alias("redacted"))
     columns = {name: F.col("row")[name] for name in docs.columns}
     if "n_chars" in columns:
@@ -52,7 +67,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, token ``ids``, their byte ``offsets``, and ``n_tokens``."""
+    """Each row's ``doc_id``, token ``ids``, their byte ``offsets``, and ``n_tokens``.
+
+    Every row stays, and null and empty texts have no tokens.
+    """
     return encode(docs, read_vocabulary()).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
