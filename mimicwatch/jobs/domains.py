@@ -46,13 +46,17 @@ def add_batches(table: Table, rows: DataFrame, arrivals: DataFrame, period: int,
     """
     ends = (period_start(end(arrivals.columns[0]), period) for end in (F.min, F.max))
     first, last = arrivals.agg(*(end.cast("string") for end in ends)).first()
-    newest = table.head().notes.get("newest_period")
-    notes["newest_period"] = max({last, newest} - {None}, default=None)
+    head = table.head()
+    newest, opened_after = head.notes.get("newest_period"), head.notes.get("opened_after", -1)
+    if last is not None and (newest is None or last > newest):
+        notes |= {"newest_period": last, "opened_after": head.version}
     if first is None or newest is None or first > newest:
         table.append(rows, **notes)
         return
     key = (*DOMAIN_KEY, "batch_start")
-    reopened = table.read().where(F.col("batch_start") >= F.lit(first).cast("timestamp_ntz"))
+    # The newest period is the one that triggers usually split, and lies in the last few versions.
+    stored = table.read(head, after=opened_after if first == newest else -1)
+    reopened = stored.where(F.col("batch_start") >= F.lit(first).cast("timestamp_ntz"))
     with Scratch(table.spark, "merge") as scratch:
         _apply(table, _contest(reopened, rows, key, scratch), key, **notes)
 

@@ -10,7 +10,7 @@ from mimicwatch import Watchlist
 from mimicwatch.jobs import export
 from mimicwatch.jobs.alerts import Refresh, refresh_alerts
 from mimicwatch.jobs.backfill import rebuild_from_archive
-from mimicwatch.jobs.domains import domain_rows, merge_domains
+from mimicwatch.jobs.domains import add_batches, batched_domain_rows, domain_rows, merge_domains
 from mimicwatch.jobs.quarantine import validate_messages
 from mimicwatch.jobs.watchlist import store_watchlist
 from mimicwatch.operators import governance, scoring
@@ -86,6 +86,22 @@ def test_a_merge_of_new_keys_only_appends(warehouse, watchlist, load):
     assert refresh_alerts(warehouse, watchlist) is Refresh.APPENDED
 
 
+def test_reopening_the_newest_period_opens_no_older_file(spark, warehouse):
+    def add(*messages):
+        arrived = typed_fields(frame(spark, "cert_messages", messages))
+        rows = batched_domain_rows(arrived, "received_at", 60)
+        add_batches(warehouse.domains, rows, arrived.select("received_at"), 60)
+
+    add(message("a", "old.test"))
+    add(message("b", "split.test", second=60))
+    # Made-up damage: reading the first minute would fail.
+    for file in Path(warehouse.domains.path).glob("version=0/*/*.parquet"):
+        file.write_bytes(b"unreadable")
+    for second in (61, 62):
+        add(message("b", "split.test", "new.test", second=second))
+    assert domains_in(warehouse.domains.read(after=0)) == ["new.test", "split.test"]
+
+
 def test_a_search_opens_no_file_of_another_date(spark, warehouse, load):
     warehouse.domains.append(
         load(message("a", "a%b.test", "axb.test"), message("b", "a%b.test", second=DAY))
