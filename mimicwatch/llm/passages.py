@@ -39,14 +39,14 @@ from mimicwatch.llm.arrays import (
     sums,
     window_starts,
 )
-from mimicwatch.llm.census import Census, Keys, with_census
+from mimicwatch.llm.census import Census, Keys, dealt_in_turn, releasing_shuffles, with_census
 from mimicwatch.llm.identity import KEY, identified
 from mimicwatch.llm.texts import slices
 from mimicwatch.operators.keys import lookup
 from mimicwatch.sources.scratch import Scratch, materialize
 
 # A shard receives about this many occurrences of an anchor at most.
-COPIES_PER_SHARD = 256
+COPIES_PER_SHARD = 64
 # A place is a stretch of a document that is this many windows wide.
 WINDOWS_PER_PLACE = 32
 # Small shards are matched together, until they make up this much text.
@@ -103,9 +103,10 @@ class RepeatSearch:
         """Each row's ``doc_id``, ``text``, and the maximal ``spans`` of units in repeats."""
         bytes_per_anchor = self.bytes_per_unit * max(self.width / 4, 1)
         passages = with_census(docs, self._anchors, bytes_per_anchor, self._passages, _PASSAGES)
-        in_shards = passages.repartition("shard").sortWithinPartitions("shard")
-        findings = in_shards.mapInArrow(self._match_shards, _FINDINGS)
-        with Scratch(docs.sparkSession, "repeats") as scratch:
+        dealt = dealt_in_turn(passages, F.expr(f"int(pmod(shard, {1 << 31}))"))
+        findings = dealt.sortWithinPartitions("shard").mapInArrow(self._match_shards, _FINDINGS)
+        spark = docs.sparkSession
+        with Scratch(spark, "repeats") as scratch, releasing_shuffles(spark):
             findings = scratch.keep(findings.withColumn("leader", F.unhex(F.sha2("leader", 256))))
             settled = findings.where("leader IS NULL").drop("leader")
             across = self._across_shards(findings.where("leader IS NOT NULL"))
@@ -153,9 +154,8 @@ class RepeatSearch:
 
         # A power of two, so that neighbouring anchors with similar counts agree on the salt.
         salts = 1 << np.ceil(np.log2(-(-counts[shared] // self.copies_per_shard))).astype(np.int64)
-        salt = salts + runs.anchors.tags[shared] % salts
-        shards = mix(combine(census.least_tags(runs.anchors.keys[shared]), salt)).view(np.int64)
-        bounds = run_bounds(changes(shards, rows) | (starts != np.roll(ends, 1)))
+        shards = census.least_tags(runs.anchors.keys[shared]) + runs.anchors.tags[shared] % salts
+        bounds = run_bounds(changes(shards, salts > 1, rows) | (starts != np.roll(ends, 1)))
         first, last = bounds[:-1], bounds[1:] - 1
         return pa.record_batch({
             "shard": shards[first],
