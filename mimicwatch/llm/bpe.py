@@ -55,16 +55,35 @@ def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
             bounds = bounds_of(batch.value_lengths().fill_null(0).to_numpy())
             cuts = run_bounds(changes(bounds[:-1] // _CHUNK))
             for start, end in zip(cuts, cuts[1:]):
-                tokens = spellings.take(batch[start:end].flatten())
-                if tokens.null_count:
-                    raise ValueError("an id is not in the vocabulary")
-                data, offsets = utf8(tokens)
-                texts = slices(data, offsets[bounds[start : end + 1] - bounds[start]])
-                yield texts.cast(pa.binary())
+                yield _spell(spellings, batch[start:end])
 
     return F.arrow_udf(decode_batches, "binary")(ids)
 
 
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Each row's ``doc_id``, the ``ids`` of ``encode``, and the bytes ``decoded`` from those.
+
+    It takes one Python worker per task, where ``decode`` after ``encode`` takes two.
+    """
+    encoder, spellings = _Encoder(ranks), _spellings(ranks)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts).field("ids")
+        return structs(ids=ids, decoded=_spell(spellings, ids))
+
+    tokens = per_text(there_and_back, "ids array<int>, decoded binary", "text", _CHUNK)
+    return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
+
+
+def _spell(spellings: pa.Array, ids: pa.Array) -> pa.Array:
+    tokens = spellings.take(ids.flatten())
+    if tokens.null_count:
+        raise ValueError("an id is not in the vocabulary")
+    data, offsets = utf8(tokens)
+    bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
+    return slices(data, offsets[bounds]).cast(pa.binary())
+
+
 def _spellings(ranks: Mapping[bytes, int]) -> pa.Array:
     tokens = {rank: token for token, rank in ranks.items()}
     return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())

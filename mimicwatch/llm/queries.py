@@ -156,12 +156,11 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's token ids, and the bytes that they decode to."""
-    ranks = read_vocabulary(tokenizer_dir)
-    return bpe.encode(_documents(spark, data_dir), ranks).select(
+    return bpe.round_trip(_documents(spark, data_dir), read_vocabulary(tokenizer_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
