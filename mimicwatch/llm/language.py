@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from mimicwatch.llm.arrays import bounds_of, owners, ranges, structs
 from mimicwatch.llm.gru import PAD, Network, gradient, label_probabilities, new_network
 from mimicwatch.llm.texts import per_text, utf8
-from mimicwatch.llm.training import descend
-from mimicwatch.operators.keys import top_per_key
+from mimicwatch.llm.training import descend, excerpt
 
 UNDETERMINED = "und"
 # A long text is labelled in segments that run side by side. Each is read together with a margin of
@@ -35,7 +34,11 @@ _RESULT = """
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. The sample is at most ``max_rows`` excerpts of ``excerpt_chars``."""
+    """How a model is fitted.
+
+    The sample has about ``rows_per_language`` distinct texts of each language and at most
+    ``max_rows`` in all, each as an excerpt of ``excerpt_chars`` from anywhere in it.
+    """
 
     rows_per_language: int = 1000
     max_rows: int = 40_000
@@ -96,13 +99,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(labelled: DataFrame, training: Training) -> DataFrame:
+    """Draw by a threshold from each language's count, so that only drawn rows leave the scan."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draw = F.xxhash64("text", F.lit(training.seed))
-    room = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0)) + 1
-    excerpt = F.substr("text", F.pmod(draw, room) + 1, F.lit(training.excerpt_chars))
-    excerpts = usable.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-    ranked = top_per_key(excerpts, ["lang"], ["draw"], training.rows_per_language, "rank")
-    return ranked.orderBy("rank", "lang").limit(training.max_rows).select("lang", "excerpt")
+    usable = usable.select("lang", "text", F.xxhash64("text", F.lit(training.seed)).alias("draw"))
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+    sized = usable.join(F.broadcast(sizes.orderBy("lang").limit(training.max_rows)), "lang")
+    # About how many texts of the language have a smaller draw.
+    rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts")
+    drawn = sized.where(rank <= training.rows_per_language).select(
+        rank.alias("rank"), "lang", excerpt("text", training.excerpt_chars).alias("excerpt")
+    )
+    return drawn.distinct().orderBy(drawn.columns).limit(training.max_rows)
 
 
 def _lanes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

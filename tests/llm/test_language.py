@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from mimicwatch.llm import gru, queries
+from mimicwatch.llm import gru, language, queries
 from mimicwatch.llm.language import Training, fit_language_model, identify_languages
 from tests.llm.corpus import ODD_ROWS, by_id, documents, in_any_order, prose
 
@@ -63,6 +63,16 @@ def test_the_model_does_not_depend_on_partitioning(labelled, model):
     assert all(map(np.array_equal, again.network, model.network))
 
 
+def test_the_sample_is_balanced_and_bounded_whatever_the_copies(spark):
+    rows = spark.range(30_000).selectExpr(
+        "if(id < 20, 'rare', 'common') AS lang", "'text ' || least(id, 5000) AS text"
+    )
+    sample = language._sample(rows, Training(rows_per_language=100))
+    sizes = dict(sample.groupBy("lang").count().collect())
+    assert sizes["rare"] == 20 and 70 < sizes["common"] < 130
+    assert language._sample(rows, Training(max_rows=30)).count() == 30
+
+
 def test_every_position_of_a_long_mixed_text_counts(spark, model):
     start, rest = prose(1, 5_000), prose(2, 10_000).lower().translate(GREEK)
     (row,) = identify_languages(documents(spark, [(1, start + rest)]), model).collect()
