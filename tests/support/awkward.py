@@ -96,7 +96,7 @@ def awkward_tables() -> dict[str, list]:
     return {
         "brands": BRANDS,
         "brands_revised": BRANDS_REVISED,
-        "cert_messages": messages,
+        "cert_messages": messages + _issuer_history(),
         "landing_lines": _landing_lines(chance, messages),
         "verdicts": _verdicts(chance),
         **_logs(chance),
@@ -152,6 +152,15 @@ def _messages(chance: random.Random) -> list[dict]:
     return rows + rows[::9]
 
 
+def _issuer_history() -> list[dict]:
+    """Just enough certificates from one issuer, then a newcomer's first week and its end."""
+    usual = [message(f"usual{n}", "qx.co.test", second=n) for n in range(10)]
+    return usual + [
+        message(f"new{second}", "www.qx.co.test", second=second, issuer="Other CA")
+        for second in (DAY, 8 * DAY - 1, 8 * DAY)
+    ]
+
+
 def _landing_lines(chance: random.Random, messages: list[dict]) -> list[tuple]:
     def line(row: dict) -> str:
         leaf = {key: row[key] for key in ("all_domains", "sha256", "not_before", "not_after")}

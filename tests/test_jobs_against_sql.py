@@ -6,14 +6,18 @@ from mimicwatch.plans.registry import JOBS
 from mimicwatch.plans.statements import has_statement, statement
 from tests.support.tables import assert_same_rows
 
+# No captured domain keeps to one issuer, so only the boundary cases can give this job a row.
+QUIET_ON_CAPTURES = {"unexpected_issuers"}
+
 
 def columns(table):
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
 
 @pytest.mark.parametrize("name", list(filter(has_statement, JOBS)))
-def test_job_matches_its_statement(spark, data, name):
+def test_job_matches_its_statement(spark, captured, data, name):
     actual, expected = JOBS[name](spark, data.path).toArrow(), data.query(statement(name))
-    assert len(expected) or not data.rows("cert_messages"), "nothing to compare"
+    is_quiet = name in QUIET_ON_CAPTURES and data.path.startswith(str(captured))
+    assert len(expected) or is_quiet or not data.rows("cert_messages"), "nothing to compare"
     assert columns(actual) == columns(expected)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

@@ -198,8 +198,11 @@ def test_prefilter_missed_alerts(check):
         message(None, "zorvane.test", "zorvane.example"),
         message("carried along", "zorvane.example", BARE),
     ]
+    # The token is two edits from the keyword "zorv-bank", and so passes; from "zorv-banks" three.
+    check("prefilter_missed_alerts", [], cert_messages=messages)
     expected = [("zorvane.test", "Zor", "BRAND_ABUSE", 65, 2)]
-    check("prefilter_missed_alerts", expected, cert_messages=messages * 2)
+    brands = [BRANDS[0], ("Zor", "zorvane", None, ["zorv-banks"])]
+    check("prefilter_missed_alerts", expected, cert_messages=messages * 2, brands=brands)
 
 
 def test_prefilter_token_yield(check):
