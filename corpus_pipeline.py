@@ -22,6 +22,7 @@ from mimicwatch.llm.jaccard import Similarity, drop_near_duplicates
 from mimicwatch.llm.pii import redact
 from mimicwatch.llm.quality import fit_line_model, quality
 from mimicwatch.llm.queries import read_table, read_vocabulary
+from mimicwatch.operators.keys import spread
 from mimicwatch.session import build_session
 from mimicwatch.sources.scratch import Scratch
 
@@ -89,7 +90,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written as Parquet to the shared checkpoint folder and read back, so a
     lost executor never repeats an earlier stage. It is removed once the next one is written.
     """
-    docs, previous = read_table(spark, sf_dir, "documents"), None
+    docs, previous = spread(read_table(spark, sf_dir, "documents"), splits_per_core=0.5), None
     for name, stage in STAGES:
         folder = Scratch(spark, name)
         docs = folder.keep(stage(spark, docs, sf_dir))
