@@ -3,6 +3,7 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,39 @@ def test_siblings_on_a_huge_reissued_certificate_are_counted_without_pairing(spa
     assert dict(counts.collect()) == {20_000: 19_999, 20_001: 1}
 
 
+def pivot(spark, watchlist, certificates, confirmed):
+    """Each reached domain with its hops and seed, when every certificate is seen twice."""
+    messages = [message(str(number), *names) for number, names in enumerate(certificates)]
+    labels = spark.createDataFrame([(name, "phishing") for name in confirmed], ["domain", "label"])
+    found = hunting.pivot_from_confirmed(sightings(spark, *messages * 2), watchlist, labels)
+    return sorted(map(tuple, found.select("domain", "hops", "seed_domain").collect()))
+
+
+def test_renewals_and_parallel_names_add_no_edges_to_the_pivot(spark, watchlist):
+    shared = [f"shared{n}.test" for n in range(30)]
+    certificates = [["seed.test", *shared], [*shared, "seed.test"], [*shared, "far.test"]] * 5
+    certificates += [[name] for name in shared]
+    with patch.object(hunting, "nearest_seeds", wraps=hunting.nearest_seeds) as search:
+        found = pivot(spark, watchlist, certificates, ["seed.test"])
+    hops = {"seed.test": 0, **dict.fromkeys(shared, 1), "far.test": 2}
+    assert found == sorted((name, count, "seed.test") for name, count in hops.items())
+    assert search.call_args.args[0].count() == 4
+
+
+def test_every_certificate_counts_towards_the_pivot_limit(spark, watchlist):
+    certificates = [["alone.test"]]
+    for count in (20, 21, 22):
+        renewed, single, varied = (f"{kind}{count}.test" for kind in "rsv")
+        certificates.append(["seed.test", renewed, single, varied])
+        for n in range(count - 1):
+            certificates += [[renewed, f"www.{renewed}"], [single], [varied, f"{n}.{varied}"]]
+    found = pivot(spark, watchlist, certificates, ["seed.test", "alone.test", "s21.test"])
+    expected = [(name, 0, name) for name in ("seed.test", "alone.test")]
+    expected += [(f"{kind}20.test", 1, "seed.test") for kind in "rsv"]
+    expected += [(f"{n}.v20.test", 2, "seed.test") for n in range(19)]
+    assert found == sorted([*expected, ("www.r20.test", 2, "seed.test")])
+
+
 def test_large_sketches_are_bounded_close_and_blind_to_repeats(spark):
     rows = spark.range(200_000).selectExpr(
         "string(id) AS domain",

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from mimicwatch.operators import graph
+from mimicwatch.sources.scratch import Scratch
 from tests.support import brute_force
 from tests.support.session import settings
 
@@ -26,6 +27,17 @@ def edge_table(spark, edges):
     return spark.createDataFrame(edges, "src string, dst string")
 
 
+def shuffled_rows(plan):
+    """How many rows the exchanges of a physical plan wrote when it ran."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.longMetric("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    children = plan.children()
+    return own + sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+
+
 @pytest.mark.parametrize("adaptive", [True, False])
 @pytest.mark.parametrize("edges_per_task", [graph.EDGES_PER_TASK, 60])
 def test_connected_components(spark, edges_per_task, adaptive):
@@ -52,6 +64,34 @@ def test_nearest_seeds(spark, monkeypatch, edges_per_task, steps_by_joins, chain
     assert sorted((node, (steps, seed)) for node, steps, seed in found) == sorted(expected.items())
 
 
+def test_a_step_shuffles_neither_distant_edges_nor_all_visited_nodes(spark, monkeypatch):
+    keep, shuffled = Scratch.keep, []
+
+    def measuring(scratch, rows):
+        rows.collect()
+        shuffled.append(shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", measuring)
+    edges = [("a", "b"), ("b", "c"), ("c", "a"), *[(f"x{n}", f"y{n}") for n in range(2_000)]]
+    seeds = ["a", *[f"alone{n}" for n in range(2_000)]]
+    placed = spark.createDataFrame(zip(seeds, seeds), "node string, seed string")
+    with settings(spark, autoBroadcastJoinThreshold=-1):
+        found = graph.nearest_seeds(edge_table(spark, edges), placed, 100).collect()
+    expected = brute_force.nearest_seeds(edges, seeds)
+    assert sorted((node, (steps, seed)) for node, steps, seed in found) == sorted(expected.items())
+    # A node travels twice, as itself and as its hash, in the one step that starts from it.
+    assert 0 < sum(shuffled) < 2 * len(expected) + 100
+
+
+def test_nodes_with_equal_hashes_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_SIEVE_SLOTS", 1)
+    edges = edge_table(spark, [("a", "b"), ("b", "a"), ("x", "y")])
+    placed = spark.createDataFrame([("a", "a")], "node string, seed string")
+    found = graph.nearest_seeds(edges, placed, 1).collect()
+    assert sorted(map(tuple, found)) == [("a", 0, "a"), ("b", 1, "a")]
+
+
 def test_transitive_closure(spark):
     edges, _ = tangled_edges(21)
     expected = [
