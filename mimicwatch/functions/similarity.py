Stop repeating per-name work in brand_pair_features

Symptom: brand_pair_features took 1720 CPU seconds per GB on 800,000 messages (JVM 1088, Python 584, GC 46), nearly all of it in the stage that pairs domains with brands.
Evidence: the 16 lure words were searched and the label was decoded again for every brand, and Jaro-Winkler ran NumPy's inner loops over the few characters of one name.
Fix: search lure words before the pairing, decode each distinct label and token once per batch, and run the same Jaro-Winkler steps across all pairs at once.
Effect: at 1 GB of input CPU 1239 -> 856 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5626 -> 3706 s, shuffle 1.58 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 38 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1074 -> 847 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -60,8 +60,8 @@ def jaro_winkler_batch(texts: pa.Array, tokens: pa.Array) -> pa.Array:
     for width in np.unique(width_class[width_class > 0]):
         rows = np.flatnonzero(width_class == width)
         similarity = _similarity(
-            _code_points(texts.take(rows), text_lengths[rows], padding=-1),
-            _code_points(tokens.take(rows), token_lengths[rows], padding=-2),
+            _code_points(texts.take(rows), padding=-1),
+            _code_points(tokens.take(rows), padding=-2),
             text_lengths[rows],
             token_lengths[rows],
         )
@@ -69,36 +69,50 @@ def jaro_winkler_batch(texts: pa.Array, tokens: pa.Array) -> pa.Array:
     return pa.array(scores)
 
 
-def _code_points(texts, lengths, padding):
-    """One row of code points per text, filled up with a value that matches nothing."""
-    joined = "".join(texts.to_numpy(zero_copy_only=False))
-    matrix = np.full((len(lengths), lengths.max()), padding, dtype=np.int32)
-    filled = np.arange(matrix.shape[1]) < lengths[:, None]
-    matrix[filled] = np.frombuffer(joined.encode("utf-32-le"), dtype="<i4")
-    return matrix
+def _code_points(texts, padding):
+    """One column of code points per text, filled up with a value that matches nothing."""
+    # Pairing repeats every label and token, so only the distinct ones are decoded.
+    encoded = texts.dictionary_encode()
+    lengths = pc.utf8_length(encoded.dictionary).to_numpy()
+    joined = "".join(encoded.dictionary.to_numpy(zero_copy_only=False))
+    points = np.frombuffer(joined.encode("utf-32-le"), dtype="<i4")
+    matrix = np.full((len(lengths), lengths.max()), padding, dtype=_signed_type(points.max()))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = points
+    return matrix.T.take(encoded.indices.to_numpy(), axis=1)
+
+
+def _signed_type(largest):
+    """The narrowest signed integer type that holds ``largest``."""
+    return np.min_scalar_type(-1 - largest)
 
 
 def _similarity(text, token, text_lengths, token_lengths):
-    """Row-wise similarity of two code point matrices, one token position at a time."""
-    rows = np.arange(len(text))
-    positions = np.arange(text.shape[1], dtype=np.int32)
-    reach = np.maximum(np.maximum(text_lengths, token_lengths) // 2 - 1, 0)[:, None]
-    text_matched = np.zeros(text.shape, dtype=bool)
+    """Column-wise similarity of two code point matrices, one token position at a time.
+
+    Names are short and pairs are many, so NumPy's inner loops run across the pairs.
+    """
+    narrow = _signed_type(max(len(text), len(token)))
+    positions = np.arange(len(text), dtype=narrow)[:, None]
+    from_end = len(text) - positions
+    reach = np.maximum(np.maximum(text_lengths, token_lengths) // 2 - 1, 0).astype(narrow)
+    text_free = np.ones(text.shape, dtype=bool)
     token_matched = np.zeros(token.shape, dtype=bool)
-    for position in range(token.shape[1]):
-        partners = (text == token[:, position, None]) & ~text_matched
+    for position, letters in enumerate(token):
+        partners = (text == letters) & text_free
         partners &= np.abs(positions - position) <= reach
-        first = partners.argmax(axis=1)
-        token_matched[:, position] = partners[rows, first]
-        text_matched[rows, first] |= token_matched[:, position]
-
-    matches = token_matched.sum(axis=1)
-    out_of_order = text[text_matched] != token[token_matched]
-    swaps = np.bincount(np.repeat(rows, matches)[out_of_order], minlength=len(rows)) // 2
+        # The first partner is the one furthest from the end; 0 stands for none.
+        first = (partners * from_end).max(axis=0)
+        token_matched[position] = first > 0
+        text_free &= from_end != first
+
+    matches = token_matched.sum(axis=0)
+    out_of_order = np.extract(~text_free.T, text.T) != np.extract(token_matched.T, token.T)
+    pairs = np.arange(len(matches))
+    swaps = np.bincount(np.repeat(pairs, matches), out_of_order, minlength=len(pairs)) // 2
     in_order = (matches - swaps) / np.maximum(matches, 1)
     jaro = (matches / text_lengths + matches / token_lengths + in_order) / 3
 
-    head = min(_PREFIX_LENGTH, text.shape[1], token.shape[1])
-    prefix = np.cumprod(text[:, :head] == token[:, :head], axis=1).sum(axis=1)
+    head = min(_PREFIX_LENGTH, len(text), len(token))
+    prefix = np.logical_and.accumulate(text[:head] == token[:head]).sum(axis=0)
     bonus = prefix * _PREFIX_WEIGHT * (1 - jaro)
     return np.where(jaro > _BONUS_THRESHOLD + _EPSILON, jaro + bonus, jaro)

@@ -77,14 +77,18 @@ def has_lure_word(rules: Rules) -> Column:
     return contains_any(F.col("domain"), rules.lure_words)
 
 
-def pair_features(pairs: DataFrame, rules: Rules) -> DataFrame:
-    """Add the four measures of resemblance between a domain and a brand's token."""
+def pair_features(pairs: DataFrame, rules: Rules, has_lure: Column | None = None) -> DataFrame:
+    """Add the four measures of resemblance between a domain and a brand's token.
+
+    ``has_lure`` is the domain's ``has_lure_word``, if that was computed ahead of the pairing.
+    """
     label, token = F.col("sld_norm"), F.col("token")
+    has_lure = has_lure_word(rules) if has_lure is None else has_lure
     features = F.struct(
         F.levenshtein(label, token).alias("edit_dist"),
         jaro_winkler(label, token).alias("jw_sim"),
         F.contains(without_hyphens(F.col("domain")), token).alias("contains_brand"),
-        has_lure_word(rules).alias("has_combo_term"),
+        has_lure.alias("has_combo_term"),
     )
     return pairs.select("*", fields_once(features))
 
@@ -92,8 +96,9 @@ def pair_features(pairs: DataFrame, rules: Rules) -> DataFrame:
 def brand_pair_features(domains: DataFrame, watchlist: Watchlist) -> DataFrame:
     """The ``pair_features`` of every distinct domain that is not allowlisted, for every brand."""
     distinct = remove_allowlisted(domains, watchlist).select("domain").distinct()
-    pairs = brand_pairs(with_labels(at_full_width(distinct)), watchlist)
-    return pair_features(pairs, watchlist.rules).select(*PAIR_KEY, *FEATURE_COLUMNS)
+    names = with_labels(at_full_width(distinct)).withColumn("_lure", has_lure_word(watchlist.rules))
+    pairs = brand_pairs(names, watchlist)
+    return pair_features(pairs, watchlist.rules, F.col("_lure")).select(*PAIR_KEY, *FEATURE_COLUMNS)
 
 
 def is_lookalike() -> Column:

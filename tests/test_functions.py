@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -147,3 +148,14 @@ def test_jaro_winkler_batches_equal_the_plain_definition(pairs):
     assert jaro_winkler_batch(texts, tokens).to_pylist() == [
         brute_force.jaro_winkler(*p) for p in pairs
     ]
+
+
+@pytest.mark.parametrize("letter", ["\x7f", "\x80", "\xfe", "\xff", "\u8000", "\uffff", "😀"])
+@pytest.mark.parametrize("length", [2, 127, 128, 300])
+def test_jaro_winkler_at_the_limits_of_narrow_integers(letter, length):
+    long = ("abc" * length)[: length - 1] + letter
+    pairs = [(a, b) for a in (long, long[::-1], "ab", "", None) for b in (long, "ba", None)] * 2
+    texts, tokens = (pa.array(side) for side in zip(*pairs))
+    assert jaro_winkler_batch(texts, tokens).to_pylist() == [
+        brute_force.jaro_winkler(a or "", b or "") for a, b in pairs
+    ]

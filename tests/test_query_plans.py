@@ -82,6 +82,12 @@ def test_scoring_pairs_reads_only_the_names_and_pairs_each_once(plan, inputs, na
     assert "ReadSchema: struct<all_domains:array<string>>" in text
 
 
+def test_lure_words_are_searched_once_per_domain_and_not_per_brand(plan, inputs, names):
+    text = plan(scoring.brand_pair_features(names, inputs.watchlist))
+    per_pair, per_domain = text.rsplit("Generate inline", 1)
+    assert "connexion" in per_domain and "connexion" not in per_pair
+
+
 @pytest.mark.parametrize(
     "step", [scoring.alerts, scoring.score_pairs], ids=lambda step: step.__name__
 )
