@@ -24,61 +24,32 @@ def certificate_renewals(
     which a certificate adds one when it is seen and takes it back once it is no longer recent.
 
     All timelines are laid end to end and cut into equally long ``slices``, by default one for each
-    shuffle partition. So even a burst within one second is shared among tasks.
+    shuffle partition. So even a burst within one second is shared among tasks. Each slice is traced
+    on its own, and the few timelines that were cut are then corrected.
     """
-    dated = domains.dropna(subset=["cert_sha256", "seen_at"])
-    rows = materialize(
-        dated.select(
-            "domain", epoch_seconds(F.col("seen_at")).alias("second"), "cert_sha256", "issuer"
-        )
-    )
-    changes = (
-        rows.selectExpr("domain", f"stack(2, second, 1, second + {recent + 1}, -1) AS (second, n)")
-        .groupBy("domain", "second")
-        .agg(F.sum("n").alias("change"))
-    )
-    arrivals = rows.selectExpr(
-        "domain", "second", "0L AS change", "struct(second, cert_sha256, issuer) AS certificate"
-    )
-    # The change of a second has no certificate, and so comes before all arrivals of that second.
-    events = arrivals.unionByName(changes, allowMissingColumns=True).repartitionByRange(
-        slices or int(domains.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+    slices = slices or int(domains.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dated = domains.dropna(subset=["domain", "cert_sha256", "seen_at"])
+    arrival = "second, 1, struct(second, cert_sha256, issuer)"
+    # An expiry has no certificate, and so comes before all arrivals of its second.
+    expiry = f"second + {recent + 1}, -1, NULL"
+    events = dated.withColumn("second", epoch_seconds(F.col("seen_at"))).selectExpr(
         "domain",
-        "second",
-        "certificate",
-    )
-    events = materialize(events.withColumn("slice", F.spark_partition_id()))
-
-    in_time = Window.partitionBy("domain").orderBy("slice")
-    earlier_slices = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        events.groupBy("domain", "slice")
-        .agg(
-            F.count("certificate").alias("arrivals"),
-            F.sum("change").alias("change"),
-            F.max("certificate").alias("last"),
-        )
-        .select(
-            "domain",
-            "slice",
-            "arrivals",
-            F.zeroifnull(F.sum("arrivals").over(earlier_slices)).alias("count_before"),
-            F.zeroifnull(F.sum("change").over(earlier_slices)).alias("recent_before"),
-            F.max("last").over(earlier_slices).alias("last_before"),
-        )
-        .where("arrivals > 0 AND arrivals + count_before > 1")
+        f"stack(2, {arrival}, {expiry}) AS (second, change, certificate)",
+        # Without it the expiries of a burst would all be equal, and could not be cut.
+        f"pmod(hash(cert_sha256), {slices}) AS salt",
     )
+    sliced = events.repartitionByRange(slices, "domain", "second", "certificate", "salt")
+    traced = materialize(_trace_slices(sliced.withColumn("slice", F.spark_partition_id())))
 
-    in_slice = Window.partitionBy("domain", "slice").orderBy("second", "certificate")
-    earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    traced = events.join(carried, ["domain", "slice"]).select(
+    cut_off = F.when(F.col("second") == F.col("next_second"), F.col("next_change")).otherwise(0)
+    whole = traced.join(F.broadcast(_across_cuts(traced)), ["domain", "slice"], "left").select(
         "domain",
         "certificate",
-        (F.col("count_before") + F.count("certificate").over(earlier_rows) + 1).alias("position"),
-        F.coalesce(F.max("certificate").over(earlier_rows), "last_before").alias("previous"),
-        (F.col("recent_before") + F.zeroifnull(F.sum("change").over(earlier_rows))).alias("recent"),
+        (F.zeroifnull("count_before") + F.col("position")).alias("position"),
+        F.coalesce("previous", "last_before").alias("previous"),
+        (F.zeroifnull("recent_before") + F.col("recent") + cut_off).alias("recent"),
     )
-    return traced.where("certificate IS NOT NULL AND position > 1").select(
+    return whole.where("certificate IS NOT NULL AND position > 1").select(
         "domain",
         "certificate.cert_sha256",
         "position",
@@ -141,6 +112,56 @@ def live_alert_exposure(alerts: DataFrame, days: DataFrame, watchlist: Watchlist
     ).where("live_date IS NOT NULL")
 
 
+def _trace_slices(events: DataFrame) -> DataFrame:
+    """Each arrival's ``position``, ``previous`` and ``recent``, as far as its own slice shows.
+
+    A domain's first event in a slice stays even if it is an expiry, to hold the ``slice_change``.
+    """
+    piece = Window.partitionBy("domain", "slice")
+    in_order = piece.orderBy("second", "certificate")
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    traced = events.select(
+        "*",
+        F.row_number().over(in_order).alias("event"),
+        F.count("certificate").over(in_order.rowsBetween(first, 0)).alias("position"),
+        F.max("certificate").over(in_order.rowsBetween(first, -1)).alias("previous"),
+        F.sum("change").over(in_order.rowsBetween(first, last)).alias("slice_change"),
+        F.sum("change").over(piece.orderBy("second")).alias("recent"),
+    )
+    return traced.where("certificate IS NOT NULL OR event = 1").drop("event", "change", "salt")
+
+
+def _across_cuts(traced: DataFrame) -> DataFrame:
+    """What other slices add to the first and the last domain of each: two rows a slice at most.
+
+    ``next_second`` is where the domain's next slice begins, and ``next_change`` what all later
+    slices hold of that second.
+    """
+    ends = traced.groupBy("slice").agg(
+        F.min(F.struct("domain", "second", "recent")).alias("head"),
+        F.max(F.struct("domain", "certificate", "position", "slice_change")).alias("tail"),
+    )
+    domain = F.explode(F.array_distinct(F.array("head.domain", "tail.domain")))
+    pieces = ends.withColumn("domain", domain).selectExpr(
+        "domain",
+        "slice",
+        "if(head.domain = domain, head, NULL) AS head",
+        "if(tail.domain = domain, tail, NULL) AS tail",
+    )
+    same_second = Window.partitionBy("domain", "head.second").orderBy(F.desc("slice"))
+    in_time = Window.partitionBy("domain").orderBy("slice")
+    earlier_slices = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    return pieces.withColumn("rest_of_second", F.sum("head.recent").over(same_second)).select(
+        "domain",
+        "slice",
+        F.sum("tail.position").over(earlier_slices).alias("count_before"),
+        F.sum("tail.slice_change").over(earlier_slices).alias("recent_before"),
+        F.max("tail.certificate").over(earlier_slices).alias("last_before"),
+        F.lead("head.second").over(in_time).alias("next_second"),
+        F.lead("rest_of_second").over(in_time).alias("next_change"),
+    )
+
+
 def _merge_spans(spans: DataFrame, part: Column) -> DataFrame:
     """Merge the spans of whole seconds that touch or overlap within a domain and ``part``."""
     in_time = Window.partitionBy("domain", "part").orderBy("first")

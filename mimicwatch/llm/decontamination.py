@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from mimicwatch.llm.identity import KEY, identified
 from mimicwatch.sources.scratch import Scratch, materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_OF_EITHER_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Java looks listed characters up in a table, whereas it tests
+# ranges one after another, which takes several times as long.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 # The most rows of a broadcast Bloom filter, each with 64 of its bits. A power of two.
 SIEVE_ROWS = 1 << 20
 # What a word of a window takes in the broadcast tables, besides its own bytes.
@@ -67,7 +68,7 @@ def find_contamination(
     sources = occurrences.select(*KEY, "window").distinct().join(items, "window").groupBy(*KEY)
     hits = words.join(sources.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), KEY)
 
-    n_words = F.regexp_count("text", F.lit(_WORD_OF_EITHER_CASE)).cast("long")
+    n_words = F.size(_split(F.col("text"))).cast("long")
     sizes = identified(docs).select("doc_id", *KEY, n_words.alias("n_words"))
     found = (F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids"))
     return sizes.join(hits, KEY, "left").select("doc_id", "n_words", *found)
@@ -82,9 +83,15 @@ def drop_contaminated(
     return rows.join(materialize(contaminated), KEY, "left_anti").select("row.*")
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{_SEPARATORS}]+"), "")
+
+
 def _words(text: str) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    # ``lower`` is much cheaper than ``translate``, but would also change letters beyond ASCII.
+    is_ascii = F.octet_length(text) == F.length(text)
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return _split(F.when(is_ascii, F.lower(text)).otherwise(translated))
 
 
 def _shingle(words: str, start: Column, width: int) -> Column:

@@ -53,6 +53,22 @@ def test_a_very_long_text_may_be_hit_all_over(spark, broadcast_bytes):
     assert found == (1, 200_000, list(range(0, 200_000, 2)), [7])
 
 
+def test_every_ascii_character_splits_and_folds_alike_in_any_text(spark):
+    bodies = [f"{character}Ab{character}cD{character}" for character in map(chr, range(129))]
+    others = ["É", "é", "\u212a", "K", "K é", "ab\u00a0cd", "ab😀cd", "", None]
+    texts = dict(enumerate([*bodies, *(f"{body} É" for body in bodies), *others]))
+    items = [(1, "aB Cd"), (2, "é"), (3, "k"), (4, "zabZcdz")]
+    found = find_contamination(documents(spark, texts.items()), benchmark(spark, items))
+    expected = plain.contamination(texts, items, 10)
+    assert {doc_id: row[1:] for doc_id, row in by_id(found).items()} == expected
+
+
+def test_words_are_counted_without_matching_each_of_them(spark, folder, capsys):
+    queries.decontamination(spark, folder).explain()
+    plan = capsys.readouterr().out
+    assert "split(" in plan and "regexp_extract_all" not in plan
+
+
 def test_a_lower_threshold_extends_the_prefix(spark):
     # Of the item's eight shingles, a changed first word spoils one, and a changed fifth word three.
     rows = [(1, "z x b c d e f g h i j"), (2, "a b c d x f g h i j"), (3, "b c d e f g h i j")]

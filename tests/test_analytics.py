@@ -1,6 +1,7 @@
 """Analyses at the extremes of their slices, sketches and groups. The names are made up."""
 
 import random
+from datetime import datetime, timedelta
 from fractions import Fraction
 from itertools import combinations
 from unittest.mock import patch
@@ -53,6 +54,37 @@ def test_a_burst_within_one_second_is_traced_across_slices(spark):
     assert found == [(n + 1, f"{n - 1:03}", max(n + 1, 200)) for n in range(1, 201)]
 
 
+@pytest.mark.parametrize("slices", [3, 90])
+def test_renewals_of_tied_null_empty_and_repeated_rows(spark, slices):
+    chance, start = random.Random(3), datetime(2025, 3, 8, 12)
+    times = [start + timedelta(seconds=n) for n in (0, 0, 0, 1, DAY, DAY + 1, DAY + 2, 5 * DAY)]
+    names = ["hot.test"] * 30 + ["", "", None, None, *(f"{n}.test" for n in range(30))]
+    choices = names, [*times, None], [*map(str, range(40)), "", None]
+    keys = [tuple(map(chance.choice, choices)) for _ in range(300)]
+    issuers = {key: chance.choice(["A", "B", None]) for key in keys}
+    rows = [(*key, issuers[key]) for key in keys + keys[:20]]
+
+    expected = []
+    for name in set(names):
+        own = sorted(row[1:] for row in rows if row[0] == name and None not in row[:3])
+        for position, (before, (at, sha256, issuer)) in enumerate(zip(own, own[1:]), start=2):
+            gap, changed = (at - before[0]).total_seconds(), issuer != before[2]
+            recent = sum(at - timedelta(days=1) <= other[0] <= at for other in own)
+            expected.append((name, sha256, position, at, before[1], gap, changed, recent))
+
+    schema = "domain string, seen_at timestamp_ntz, cert_sha256 string, issuer string"
+    renewals = timelines.certificate_renewals(spark.createDataFrame(rows, schema), slices=slices)
+    assert sorted(map(tuple, renewals.collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("count", [0, 100])
+def test_renewals_store_each_certificate_only_once(spark, count):
+    rows = sightings(spark, *[message(f"{n}", f"{n // 2}.test", second=n) for n in range(count)])
+    with patch.object(timelines, "materialize", wraps=timelines.materialize) as stored:
+        assert timelines.certificate_renewals(rows, slices=4).count() == count // 2
+    assert sum(call.args[0].count() for call in stored.call_args_list) < count + 4
+
+
 @pytest.mark.parametrize("block_size", [1, 7])
 def test_index_gaps_do_not_depend_on_the_block(awkward, inputs, block_size):
     assert_same_rows(
