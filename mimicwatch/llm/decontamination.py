Count words during the matching scan of decontamination

Symptom: decontamination took 342 CPU seconds per GB on 0.10 GB of documents (JVM 330, Python 0, GC 11).
Evidence: splitting texts into words is most of the cost, and three scans did it (11, 14 and 5 JVM CPU seconds), the last only to count words.
Fix: while the benchmark is broadcast, the matching scan also emits one row per document with its word count, so the third scan goes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1089 -> 435 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.24 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 10028 -> 1798 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 12.33 GB, longest task 80 -> 25 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 0.6 GB of input CPU 487 -> 296 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.38 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -61,15 +61,16 @@ def find_contamination(
     Null and empty texts have no words, on either side. An item with a null id still hits, but is
     not listed. Repeated items count once, and an empty benchmark hits nothing.
     """
-    occurrences, items = _occurrences(docs, benchmark, matching)
+    searched, items = _occurrences(docs, benchmark, matching)
+    searched = materialize(searched)
+    occurrences = searched.where("window IS NOT NULL")
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     words = occurrences.select(*KEY, F.explode(covered).alias("word")).groupBy(*KEY)
     words = words.agg(F.sort_array(F.collect_set("word")).alias("hit_words"))
     sources = occurrences.select(*KEY, "window").distinct().join(items, "window").groupBy(*KEY)
     hits = words.join(sources.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), KEY)
 
-    n_words = F.size(_split(F.col("text"))).cast("long")
-    sizes = identified(docs).select("doc_id", *KEY, n_words.alias("n_words"))
+    sizes = searched.where("window IS NULL").select("doc_id", *KEY, F.col("n_words").cast("long"))
     found = (F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids"))
     return sizes.join(hits, KEY, "left").select("doc_id", "n_words", *found)
 
@@ -78,7 +79,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The whole rows, repeats included, in which ``find_contamination`` hits no word."""
-    contaminated = _occurrences(docs, benchmark, matching)[0].select(*KEY).distinct()
+    occurrences = _occurrences(docs, benchmark, matching)[0].where("window IS NOT NULL")
+    contaminated = materialize(occurrences.select(*KEY)).distinct()
     rows = identified(docs, F.struct("*").alias("row"))
     return rows.join(materialize(contaminated), KEY, "left_anti").select("row.*")
 
@@ -121,14 +123,18 @@ def _window_shingles(windows: DataFrame, width: int) -> DataFrame:
 
 
 def _document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """Each document's ``words`` with the ``shingle`` of each width at every ``position``."""
-    split = texts.select(*KEY, _words("text").alias("words"))
+    """Each document's ``words`` with the ``shingle`` of each width at every ``position``.
+
+    One more row marks the document's end, at position ``n_words``, where no window fits.
+    """
+    split = texts.select("doc_id", *KEY, _words("text").alias("words"))
+    n_words = F.size("words")
     # The outer form keeps the optimiser from splitting every text once more to test for words.
-    placed = split.select("*", F.posexplode_outer("words").alias("position", "word"))
+    placed = split.select("*", F.explode_outer(F.sequence(F.lit(0), n_words)).alias("position"))
     shingles = [_shingle("words", F.col("position"), width) for width in widths]
-    shingle = shingles[0] if len(shingles) == 1 else F.explode_outer(F.array(*shingles))
-    n_words = F.size("words").alias("n_words")
-    return placed.select(*KEY, "words", n_words, "position", shingle.alias("shingle"))
+    of_each_width = F.when(F.col("position") < n_words, F.array(*shingles))
+    shingle = shingles[0] if len(shingles) == 1 else F.explode_outer(of_each_width)
+    return placed.select("*", n_words.alias("n_words"), shingle.alias("shingle"))
 
 
 def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -156,10 +162,13 @@ def _prefixes(shingles: DataFrame, frequencies: DataFrame, percent: int) -> Data
     return windows.select("window", "length", F.inline(F.slice("ordered", 1, needed))).drop("count")
 
 
-def _candidates(in_documents: DataFrame, prefixes: DataFrame) -> DataFrame:
+def _candidates(in_documents: DataFrame, prefixes: DataFrame, how: str = "inner") -> DataFrame:
     """The matches of a prefix whose ``window`` fits into the document, with its ``start``."""
-    matches = in_documents.join(prefixes, "shingle").selectExpr("*", "position - offset AS start")
-    return matches.where("length <= n_words AND start BETWEEN 0 AND n_words - length")
+    start = F.expr("position - offset")
+    fits = F.expr("length <= n_words") & start.between(0, F.expr("n_words - length"))
+    prefixes = prefixes.withColumnRenamed("shingle", "prefix")
+    matches = in_documents.join(prefixes, F.expr("shingle = prefix") & fits, how)
+    return matches.withColumn("start", start)
 
 
 def _with_words(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -182,10 +191,22 @@ def _is_contained(matching: Matching) -> Column:
     return F.size(F.filter(offsets, stands)) >= _required(F.size(offsets), matching.percent)
 
 
+def _verified(
+    candidates: DataFrame, windows: DataFrame, matching: Matching, how: str = "inner"
+) -> DataFrame:
+    """The candidates whose window does occur; a left join also keeps rows without a window."""
+    stretches = candidates.withColumn("stretch", F.expr("slice(words, start + 1, length)"))
+    compared = stretches.drop("words").join(windows, "window", how)
+    return compared.where(F.isnull("window") | _is_contained(matching))
+
+
 def _occurrences(
     docs: DataFrame, benchmark: DataFrame, matching: Matching
 ) -> tuple[DataFrame, DataFrame]:
-    """Each document key with ``window``, ``start`` and ``length``; and the items of each window."""
+    """Each document key with ``window``, ``start`` and ``length``; and the items of each window.
+
+    Each row of ``docs`` also gives one row without a window, for its ``doc_id`` and ``n_words``.
+    """
     scratch = Scratch(docs.sparkSession, "decontamination")
     items = scratch.keep(_item_windows(benchmark, matching.window_words))
     size, widths = items.selectExpr(
@@ -195,18 +216,22 @@ def _occurrences(
     windows = items.select("window", "wording").distinct()
     shingles = scratch.keep(_window_shingles(windows, matching.shingle_words))
 
-    texts = identified(docs).select(*KEY, "text")
+    texts = identified(docs)
     in_documents = _document_shingles(texts, sorted(widths) or [matching.shingle_words])
     frequencies = _sieved(in_documents, shingles).groupBy("shingle").count()
     prefixes = scratch.keep(_prefixes(shingles, frequencies, matching.percent))
 
     if (size or 0) <= matching.broadcast_bytes:
-        candidates, windows = _candidates(in_documents, F.broadcast(prefixes)), F.broadcast(windows)
+        # Each document's end passes the joins unmatched, which saves splitting it again to count.
+        matches = _candidates(in_documents, F.broadcast(prefixes), "left")
+        candidates = matches.where("window IS NOT NULL OR position = n_words")
+        found = _verified(candidates, F.broadcast(windows), matching, "left")
     else:
         # A shuffle would copy a document's words for each of its shingles, so they stay behind.
         probes = _sieved(in_documents.drop("words"), prefixes)
         candidates = _with_words(_candidates(probes, prefixes), texts)
-    place = [*KEY, "window", "start", "length"]
-    stretches = candidates.selectExpr(*place, "slice(words, start + 1, length) AS stretch")
-    verified = stretches.join(windows, "window").where(_is_contained(matching)).select(place)
-    return scratch.keep(verified), items.select("window", "item_id").distinct()
+        sizes = texts.select("doc_id", *KEY, F.size(_split(F.col("text"))).alias("n_words"))
+        verified = _verified(candidates, windows, matching)
+        found = verified.unionByName(sizes, allowMissingColumns=True)
+    found = found.select("doc_id", *KEY, "n_words", "window", "start", "length")
+    return found, items.select("window", "item_id").distinct()

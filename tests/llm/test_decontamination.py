@@ -1,11 +1,12 @@
 """Benchmark decontamination, against brute force. The benchmark items are made up."""
 
 import random
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from mimicwatch.llm import queries
+from mimicwatch.llm import decontamination, queries
 from mimicwatch.llm.decontamination import Matching, drop_contaminated, find_contamination
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, by_id, documents, in_any_order, prose, uses_python
@@ -63,8 +64,26 @@ def test_every_ascii_character_splits_and_folds_alike_in_any_text(spark):
     assert {doc_id: row[1:] for doc_id, row in by_id(found).items()} == expected
 
 
+def test_words_are_counted_without_another_scan_of_the_corpus(spark, folder):
+    files = queries.decontamination(spark, folder).inputFiles()
+    assert files and not any("documents.parquet" in name for name in files)
+
+
+@both_ways
+@pytest.mark.parametrize("short", [[], [(3, "a"), (4, "c d")]], ids=["one width", "three widths"])
+def test_every_row_is_counted_once_whatever_matches_at_its_ends(spark, broadcast_bytes, short):
+    rows = [(1, "a b c d"), (None, "A b c"), (1, "d"), (2, None), (3, ""), (4, "?!")] * 2
+    items = [(1, "a b c"), (2, "a b c d"), *short]
+    matching = Matching(broadcast_bytes=broadcast_bytes)
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), matching).collect()
+    expected = plain.contamination({row: row[1] for row in rows}, items, 10)
+    assert in_any_order(found) == in_any_order((row[0], *expected[row]) for row in rows)
+
+
 def test_words_are_counted_without_matching_each_of_them(spark, folder, capsys):
-    queries.decontamination(spark, folder).explain()
+    with patch.object(decontamination, "materialize", wraps=decontamination.materialize) as stored:
+        queries.decontamination(spark, folder).explain()
+    stored.call_args.args[0].explain()
     plan = capsys.readouterr().out
     assert "split(" in plan and "regexp_extract_all" not in plan
 
